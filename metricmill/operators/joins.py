@@ -5,16 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricmill.sources.scratch import materialize
+from metricmill.sources.scratch import materialize, stored_bytes
 
-BROADCAST_BYTES = 64 * 1024 * 1024
+# The largest table to broadcast, measured as Parquet; in memory it takes several times as much.
+BROADCAST_BYTES = 16 * 1024 * 1024
 ROWS_PER_SLICE = 1_000_000
-# Only the hottest keys are salted. No other key can hold more than this fraction of the rows.
+# Salting only this many keys bounds their list; any other key has under 0.001% of the rows.
 SALTED_KEYS = 100_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a flat ``table`` that has one entry, or a few, per key.
+    """Join ``rows`` to a ``table`` that has one entry, or a few, per key.
 
     Spark cannot estimate the size of an aggregate, so a plain join would shuffle ``rows`` by
     key. Here the table is computed and measured first. It is broadcast if it is small, and
@@ -25,22 +26,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     if not keys:
         only_row = table.select(F.struct(*table.columns)).scalar()
         return rows.withColumn("_only_row", only_row).select(*rows.columns, "_only_row.*")
-    if not table.is_cached:
-        table = materialize(table)
-    if _size_in_bytes(table) <= BROADCAST_BYTES:
+    table = materialize(table)
+    if stored_bytes(table) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
     return _salted_join(rows, table, list(keys), how)
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    """The table's size in memory: a word per field, two per row, and the text."""
-    row_bytes = F.lit(8 * (len(table.columns) + 2))
-    for name, data_type in table.dtypes:
-        if data_type in ("string", "binary"):
-            row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
-
-
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Cut each hot key's rows into slices, and give every slice a copy of the key's entries."""
     hot_keys = materialize(

@@ -42,8 +42,7 @@ def exact_quantiles(
     ``rows`` is read several times, so it should be a stored or materialized table.
     """
     rows = rows.dropna(subset=[*keys, value])
-    number = F.col(value).cast("double")
-    ranked = number
+    number = ranked = F.col(value).cast("double")
     bracketed = rows.withColumns(_open_brackets(levels))
     candidates = largest_group(rows, keys)
     while candidates > VALUES_HELD:
@@ -52,9 +51,9 @@ def exact_quantiles(
         ranked = _snapped(number, levels)
         candidates //= _NARROWING
 
-    found = F.percentile(ranked, list(levels.values()))
+    found = F.percentile("_ranked", list(levels.values()))
     quantiles = [found[index].alias(name) for index, name in enumerate(levels)]
-    return bracketed.groupBy(*keys).agg(*quantiles, *aggregates)
+    return bracketed.withColumn("_ranked", ranked).groupBy(*keys).agg(*quantiles, *aggregates)
 
 
 def _open_brackets(levels: Levels) -> dict[str, Column]:

@@ -1,4 +1,4 @@
-"""Bootstrap replicates of group means, without generating the individual draws.
+"""Bootstrap replicates of group means, without a table row per draw.
 
 A resample's mean depends only on how often each distinct value was drawn, and those counts are
 multinomial. Spark reduces every group to value frequencies, deals them into small blocks, and
@@ -17,7 +17,10 @@ from metricmill.operators.joins import lookup
 from metricmill.operators.reshape import task_count
 from metricmill.sources.scratch import materialize
 
-VALUES_PER_BLOCK = 500
+VALUES_PER_BLOCK = 2000
+# Drawing a value's count costs about as much as drawing this many single rows, so a block with
+# few repeated values is resampled row by row.
+_DRAWS_PER_BINOMIAL = 16
 
 
 def resampled_means(
@@ -74,9 +77,12 @@ def _block_sums(block: tuple, replicates: int) -> np.ndarray:
         _draws_among_first(limit, block.n, np.full(replicates, block.draws), block.seed)
         for limit in (block.end, block.end - rows)
     )
+    draws = through_block - before_block
     generator = np.random.default_rng([block.seed, block.end, block.end])
-    counts = generator.multinomial(through_block - before_block, block.frequencies / rows)
-    return (counts * block.numbers).sum(axis=1)
+    if max(rows, draws.mean()) <= _DRAWS_PER_BINOMIAL * len(block.numbers):
+        population = np.repeat(block.numbers, block.frequencies)
+        return np.array([population[generator.integers(rows, size=k)].sum() for k in draws])
+    return (generator.multinomial(draws, block.frequencies / rows) * block.numbers).sum(axis=1)
 
 
 def _draws_among_first(limit: int, population: int, draws: np.ndarray, seed: int) -> np.ndarray:

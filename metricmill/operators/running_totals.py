@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricmill.operators.joins import lookup
 from metricmill.sources.merged_table import MergedTable
 from metricmill.sources.sinks import OutputFolder
 
@@ -31,55 +30,53 @@ class RunningTotals:
         """Describe the totals of deliveries that have the columns of ``like``.
 
         ``distinct`` maps each distinct count to the condition under which a row's member counts.
-        ``sums`` maps the other totals to additive aggregates. The first key should be the one
-        that deliveries are clustered by, such as the date.
+        ``sums`` maps the other totals to additive aggregates. Keys and member must not be null,
+        and the first key should be the one that deliveries are clustered by, such as the date.
         """
         self._keys, self._identity = list(keys), [*keys, member]
         self._distinct, self._sums = distinct, sums
         members = self._per_member(like)
-        additive = dict.fromkeys([*distinct, *sums], F.sum)
+        member_merges = dict.fromkeys(distinct, F.bool_or) | dict.fromkeys(sums, F.sum)
         self._members = MergedTable(
-            output, f"{name}_members", members.schema, self._identity, additive
+            output, f"{name}_members", members.schema, self._identity, member_merges
         )
+        additive = dict.fromkeys([*distinct, *sums], F.sum)
         self.table = MergedTable(output, name, self._per_key(members).schema, keys, additive)
 
     def add(self, rows: DataFrame, delivery: int) -> None:
         """Merge one delivery. Repeating the call finishes what a stop left open, and no more."""
-        if not self._members.holds(delivery):
-            sightings = self._per_member(rows)
-            if delivery == 0:
-                self._members.upsert(sightings, delivery)
-            else:
-                try:
-                    self._members.upsert(self._first_only(sightings.persist()), delivery)
-                finally:
-                    sightings.unpersist()
-        stored = self._members.read(range(delivery, delivery + 1))
-        self.table.upsert(self._per_key(stored), delivery)
+        if self.table.holds(delivery):
+            return
+        self._members.upsert(self._per_member(rows), delivery)
+        self.table.upsert(self._per_key(self._first_sightings(delivery)), delivery)
 
     def _per_member(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self._identity).agg(
-            *((F.count_if(c) > 0).cast("int").alias(name) for name, c in self._distinct.items()),
+            *(F.bool_or(condition).alias(name) for name, condition in self._distinct.items()),
             *(aggregate.alias(name) for name, aggregate in self._sums.items()),
         )
 
     def _per_key(self, members: DataFrame) -> DataFrame:
-        totals = (F.sum(name).alias(name) for name in (*self._distinct, *self._sums))
-        return members.groupBy(*self._keys).agg(*totals)
+        return members.groupBy(*self._keys).agg(
+            *(F.count_if(name).alias(name) for name in self._distinct),
+            *(F.sum(name).alias(name) for name in self._sums),
+        )
 
-    def _first_only(self, sightings: DataFrame) -> DataFrame:
-        """Clear the distinct counts that a member has entered in an earlier delivery."""
-        leading = self._keys[0]
+    def _first_sightings(self, delivery: int) -> DataFrame:
+        """The delivery's members, flagged only for the distinct counts that they are new to."""
+        sightings = self._members.read_delivery(delivery)
+        if delivery == 0:
+            return sightings
+        leading = F.col(self._keys[0])
         lowest, highest = sightings.agg(F.min(leading), F.max(leading)).first()
-        nearby = self._members.read_unmerged().where(F.col(leading).between(lowest, highest))
         known = (
-            lookup(nearby, sightings, self._identity, "left_semi")
+            self._members.read_unmerged(range(delivery))
+            .where(leading.between(lowest, highest))
+            .join(sightings, self._identity, "left_semi")
             .groupBy(*self._identity)
-            .agg(*(F.max(name).alias(f"_had_{name}") for name in self._distinct))
-        )
-        return sightings.join(known, self._identity, "left").withColumns(
-            {
-                name: F.when(F.col(f"_had_{name}") > 0, 0).otherwise(F.col(name))
-                for name in self._distinct
-            }
+            .agg(*(F.bool_or(name).alias(f"_was_{name}") for name in self._distinct))
         )
+        is_new = {
+            name: F.col(name) & ~F.col(f"_was_{name}").eqNullSafe(True) for name in self._distinct
+        }
+        return sightings.join(known, self._identity, "left").withColumns(is_new)

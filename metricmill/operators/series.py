@@ -21,6 +21,7 @@ def fill_gaps(
     step: timedelta,
     keys: KeyValues | None = None,
     *,
+    zero: Sequence[str] | None = None,
     start: Column | None = None,
     end: Column | None = None,
 ) -> DataFrame:
@@ -28,7 +29,8 @@ def fill_gaps(
 
     All series cover the same span: by default from the first to the last time in ``counts``.
     Rows whose keys are not listed widen that span and are then left out. ``start`` and ``end``
-    set its ends instead, as literals or as aggregates over ``counts``.
+    set its ends instead, as literals or as aggregates over ``counts``. If only some columns are
+    counts, ``zero`` names them.
     """
     keys = keys or {}
     counts = materialize(counts)
@@ -37,7 +39,7 @@ def fill_gaps(
         (F.max(time) if end is None else end).alias("_end"),
     )
     calendar = span.select(F.explode(F.sequence("_start", "_end", F.lit(step))).alias(time))
-    return for_each(calendar, keys).join(counts, [*keys, time], "left").fillna(0)
+    return for_each(calendar, keys).join(counts, [*keys, time], "left").fillna(0, zero)
 
 
 def days_earlier(value: str, days: int, keys: Sequence[str], day: str) -> Column:

@@ -4,6 +4,8 @@ Each takes a query with a numeric column ``x``. ``keys`` lists group columns, ea
 comma.
 """
 
+from pyspark.sql.types import StructType
+
 SUMMARY = """
     count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std, min(x)::DOUBLE AS minimum,
     quantile_cont(x::DOUBLE, 0.25) AS q25, quantile_cont(x::DOUBLE, 0.5) AS median,
@@ -97,3 +99,17 @@ def welch_tested(samples: str, keys: str) -> str:
                  nullif(var1 / n1 + var2 / n2, 0) ** 2
                      / ((var1 / n1) ** 2 / (n1 - 1) + (var2 / n2) ** 2 / (n2 - 1)) AS df
           FROM ({_moments(samples, keys)}))"""
+
+
+def profiled(table: str, schema: StructType) -> str:
+    """The type and the missing values of each of a table's columns."""
+    return " UNION ALL ".join(
+        f"""
+        SELECT '{column.name}' AS column_name, '{column.dataType.simpleString()}' AS data_type,
+               count(*) AS row_count,
+               count(*) FILTER ({column.name} IS NULL OR typeof({column.name}) = 'DOUBLE'
+                                AND {column.name}::VARCHAR IN ('nan', '-nan')) AS missing,
+               missing / nullif(row_count, 0) AS missing_share
+        FROM {table}"""
+        for column in schema
+    )

@@ -45,11 +45,9 @@ def residual_alerts(messages: DataFrame, sigmas: float = 3) -> DataFrame:
 
     An hour is an alert if its residual is over ``sigmas`` deviations from the series' mean one.
     """
-    counts = messages.groupBy(
-        events.listed_or_null("os", events.PLATFORMS),
-        floor_time("event_time", HOUR).alias("hour_start"),
-    ).agg(F.count("user_id").alias("messages"))
-    series = fill_gaps(counts, "hour_start", HOUR, {"os": events.PLATFORMS})
+    sent = F.count("user_id").alias("messages")
+    counts = events.count_series(messages, events.PLATFORM_SERIES, "hour_start", HOUR, sent)
+    series = fill_gaps(counts, "hour_start", HOUR, events.PLATFORM_SERIES)
 
     platform = Window.partitionBy("os")
     spread = F.stddev_pop("residual").over(platform)

@@ -6,10 +6,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricmill.functions.dates import DAY, QUARTER_HOUR, floor_moment, floor_time
+from metricmill.functions.dates import DAY, QUARTER_HOUR, floor_moment, floor_time, wall_time
 from metricmill.functions.formatting import format_percent
 from metricmill.operators.bands import THREE_SIGMA, SigmaRule, with_bands
 from metricmill.operators.ranking import top_per_group
+from metricmill.operators.series import fill_gaps
 from metricmill.plans import events
 from metricmill.sources.outbox import post_messages
 from metricmill.sources.scratch import materialize
@@ -38,9 +39,13 @@ def bucket_counts(messages: DataFrame) -> DataFrame:
     return messages.groupBy(bucket_start()).agg(*platform_counts())
 
 
+def _watched_period(now: datetime) -> tuple[datetime, datetime]:
+    return floor_moment(now, DAY) - DAY, floor_moment(now, QUARTER_HOUR)
+
+
 def watched_messages(messages: DataFrame, now: datetime) -> DataFrame:
     """The messages from yesterday's midnight up to the quarter hour that is still open."""
-    return events.during(messages, now.date() - DAY, floor_moment(now, QUARTER_HOUR))
+    return events.during(messages, *_watched_period(now))
 
 
 def as_series(buckets: DataFrame) -> DataFrame:
@@ -88,17 +93,25 @@ def run_alert_check(
     rule: SigmaRule = THREE_SIGMA,
     *,
     always_notify: bool = False,
+    count_silence: bool = False,
 ) -> DataFrame:
     """Judge the newest closed bucket of each metric and return the verdicts.
 
     For every alert, or with ``always_notify`` for every metric, the series behind its chart goes
     to ``alert_charts`` and its text to the outbox. All runs within one quarter hour judge the
     same bucket and share one partition, so a rerun adds no second message.
+
+    A quarter hour without any row is skipped, which hides a total outage. ``count_silence``
+    judges it as 0 instead.
     """
     output = OutputFolder.at(messages.sparkSession, output_dir)
     run = f"{floor_moment(now, QUARTER_HOUR):%Y%m%dT%H%M}"
-    # Nothing follows the newest bucket, so its centered band is also its backward-looking one.
     buckets = bucket_counts(watched_messages(messages, now))
+    if count_silence:
+        start, end = _watched_period(now)
+        first, last = wall_time(start), wall_time(end - QUARTER_HOUR)
+        buckets = fill_gaps(buckets, "bucket_start", QUARTER_HOUR, start=first, end=last)
+    # Nothing follows the newest bucket, so its centered band is also its backward-looking one.
     bands = materialize(message_bands(buckets, rule, centered=True))
     verdicts = output.write("alert_verdicts", newest_verdicts(bands), run=run)
 

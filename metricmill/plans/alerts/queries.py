@@ -12,6 +12,11 @@ from metricmill.plans.defaults import NOW
 from metricmill.plans.events import read_activity, read_feed, read_messages
 
 
+def all_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message counts per platform of every quarter hour that has a row."""
+    return monitor.bucket_counts(read_messages(spark, data_dir))
+
+
 def watched_buckets(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The counts of the closed quarter hours since yesterday's midnight."""
     return monitor.bucket_counts(monitor.watched_messages(read_messages(spark, data_dir), now))
@@ -50,7 +55,7 @@ def anomaly_bands(spark: SparkSession, data_dir: str, now: datetime = NOW) -> Da
 
 def alert_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every quarter hour of the history, from what came before it."""
-    bands = monitor.message_bands(monitor.bucket_counts(read_messages(spark, data_dir)))
+    bands = monitor.message_bands(all_buckets(spark, data_dir))
     return bands.select(*monitor.BAND_COLUMNS, "is_alert")
 
 

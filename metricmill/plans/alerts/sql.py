@@ -144,3 +144,41 @@ POST_ALERTS = f"""
 SELECT post_id, hour_start, views, lower_bound, upper_bound
 FROM ({banded(_HOURLY_POST_VIEWS, keys="post_id", time="hour_start", value="views")})
 WHERE is_alert"""
+
+FEED_BUCKETS = f"""
+SELECT {BUCKET} AS bucket_start, count(user_id) FILTER (action = 'view') AS views,
+       count(user_id) FILTER (action = 'like') AS likes
+FROM feed_actions GROUP BY 1"""
+
+BUCKET_LABELS = f"""
+SELECT *, strftime(bucket_start, '%H:%M') AS hm, strftime(bucket_start, '%m-%d') AS short_day,
+       strftime(bucket_start, '%B %d, %Y') AS long_day,
+       strftime(bucket_start, '%Y, %B %d') AS heading
+FROM ({ALL_BUCKETS})"""
+
+
+def _series_with(column: str, frame: str = "") -> str:
+    return f"""
+    SELECT *, {column} FROM ({_WHOLE_SERIES})
+    WINDOW frame AS (PARTITION BY metric ORDER BY bucket_start {frame})"""
+
+
+_SIX_BEFORE = "ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING"
+_IF_SIX = "CASE count(*) OVER frame WHEN 6 THEN"
+
+PREVIOUS_COUNTS = _series_with("lag(messages) OVER frame AS previous")
+NEWEST_COUNTS = f"SELECT * FROM ({PREVIOUS_COUNTS}) QUALIFY bucket_start = max(bucket_start) OVER ()"
+TRAILING_MEANS = _series_with(f"{_IF_SIX} avg(messages) OVER frame END AS mean", _SIX_BEFORE)
+TRAILING_DEVIATIONS = _series_with(f"{_IF_SIX} stddev(messages) OVER frame END AS std", _SIX_BEFORE)
+SMOOTHED_COUNTS = _series_with(
+    "avg(messages) OVER frame AS smoothed", "ROWS BETWEEN 3 PRECEDING AND 2 FOLLOWING"
+)
+
+BAND_MOMENTS = f"""
+SELECT metric, bucket_start, rolling_mean, rolling_std FROM ({banded(_WHOLE_SERIES)})"""
+
+PAST_ALERT_MESSAGES = f"""
+SELECT metric || '@' || bucket_start AS key, {_ALERT_TEXT} AS text
+FROM ({banded(_WHOLE_SERIES)}) WHERE is_alert"""
+
+REPLAYED_OUTBOX = f"SELECT *, 'replay' AS kind, 'history' AS run FROM ({PAST_ALERT_MESSAGES})"

@@ -16,9 +16,13 @@ def _hour_start(time: str = "event_time") -> Column:
     return floor_time(time, HOUR).alias("hour_start")
 
 
-def actions_per_hour(feed: DataFrame, *also_by: Column) -> DataFrame:
+def _actions() -> Column:
+    return F.count("action").alias("actions")
+
+
+def actions_per_hour(feed: DataFrame) -> DataFrame:
     """``actions`` of any kind in each clock hour that has a row."""
-    return feed.groupBy(*also_by, _hour_start()).agg(F.count("action").alias("actions"))
+    return feed.groupBy(_hour_start()).agg(_actions())
 
 
 def posts_per_hour(posts: DataFrame) -> DataFrame:
@@ -63,12 +67,12 @@ def week_forecast(feed: DataFrame, origin: date) -> DataFrame:
     ``actual`` and the naive forecast ``week_before`` stand beside it for comparison.
     """
     end = wall_time(origin + WEEK)
-    platform = events.listed_or_null("os", events.PLATFORMS)
+    until_end = feed.where(F.col("event_time") < end)
     series = fill_gaps(
-        actions_per_hour(feed.where(F.col("event_time") < end), platform),
+        events.count_series(until_end, events.PLATFORM_SERIES, "hour_start", HOUR, _actions()),
         "hour_start",
         HOUR,
-        {"os": events.PLATFORMS},
+        events.PLATFORM_SERIES,
         start=F.least(F.min("hour_start"), wall_time(origin)),
         end=end - F.lit(HOUR),
     )

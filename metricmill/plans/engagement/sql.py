@@ -28,12 +28,6 @@ SELECT post_id, {VIEWS_AND_LIKES},
        count(DISTINCT event_time::DATE) AS num_days, min(event_time) AS published_at
 FROM feed_actions WHERE post_id IS NOT NULL GROUP BY post_id"""
 
-_MEASURE_NAMES = "['likes', 'views', 'ctr', 'num_days']"
-_POST_MEASURES = f"""
-SELECT post_id, unnest([1, 2, 3, 4]) AS place, unnest({_MEASURE_NAMES}) AS measure,
-       unnest([likes, views, ctr, num_days]) AS x
-FROM ({POST_TABLE})"""
-
 MEASURE_HISTOGRAMS = histogram(
     f"""SELECT 'user_views' AS measure, views AS x FROM ({USER_SCORES})
         UNION ALL SELECT 'user_likes', likes FROM ({USER_SCORES})
@@ -42,29 +36,59 @@ MEASURE_HISTOGRAMS = histogram(
     bins="CASE measure WHEN 'user_likes' THEN 22 ELSE 50 END",
 )
 
-POST_SUMMARY = f"""
-SELECT measure, {SUMMARY}
-FROM (SELECT unnest({_MEASURE_NAMES}) AS measure) LEFT JOIN ({_POST_MEASURES}) USING (measure)
-GROUP BY measure"""
-
-POST_CORRELATION = f"""
-WITH known AS (SELECT * FROM ({_POST_MEASURES}) WHERE x IS NOT NULL),
-paired AS (
-    SELECT a.measure AS measure_x, b.measure AS measure_y, a.x, b.x AS y
-    FROM known AS a JOIN known AS b USING (post_id))
-SELECT measure_x, measure_y, count(x) AS n,
-       CASE WHEN count(DISTINCT x) > 1 AND count(DISTINCT y) > 1 THEN corr(x, y) END AS correlation
-FROM (SELECT measure_x, unnest({_MEASURE_NAMES}) AS measure_y
-      FROM (SELECT unnest({_MEASURE_NAMES}) AS measure_x))
-LEFT JOIN paired USING (measure_x, measure_y)
-GROUP BY measure_x, measure_y"""
-
-POST_PAIR_CELLS = f"""
-WITH cells AS ({binned(_POST_MEASURES, keys="measure,", bins="20")})
-SELECT a.measure AS measure_x, b.measure AS measure_y, a.bin AS bin_x, b.bin AS bin_y,
-       count(*) AS posts
-FROM cells AS a JOIN cells AS b ON a.post_id = b.post_id AND a.place < b.place
-GROUP BY ALL"""
+
+def _melted(table: str, measures: list[str]) -> str:
+    """The known values ``x`` of the measures, with the ``id`` from the table's first column."""
+    return f"""
+    SELECT * FROM (
+        SELECT id, unnest(range({len(measures)})) AS place, unnest({measures}) AS measure,
+               unnest([{", ".join(measures)}]) AS x
+        FROM ({table}) AS entities(id))
+    WHERE x IS NOT NULL"""
+
+
+def _summary(table: str, measures: list[str]) -> str:
+    return f"""
+    SELECT measure, {SUMMARY}
+    FROM (SELECT unnest({measures}) AS measure)
+    LEFT JOIN ({_melted(table, measures)}) USING (measure)
+    GROUP BY measure"""
+
+
+def _correlations(table: str, measures: list[str]) -> str:
+    return f"""
+    WITH known AS ({_melted(table, measures)}),
+    paired AS (
+        SELECT a.measure AS measure_x, b.measure AS measure_y, a.x, b.x AS y
+        FROM known AS a JOIN known AS b USING (id))
+    SELECT measure_x, measure_y, count(x) AS n,
+           CASE WHEN count(DISTINCT x) > 1 AND count(DISTINCT y) > 1
+                THEN corr(x, y) END AS correlation
+    FROM (SELECT measure_x, unnest({measures}) AS measure_y
+          FROM (SELECT unnest({measures}) AS measure_x))
+    LEFT JOIN paired USING (measure_x, measure_y)
+    GROUP BY measure_x, measure_y"""
+
+
+def _pair_cells(table: str, measures: list[str], count: str) -> str:
+    return f"""
+    WITH cells AS ({binned(_melted(table, measures), keys="measure,", bins="20")})
+    SELECT a.measure AS measure_x, b.measure AS measure_y, a.bin AS bin_x, b.bin AS bin_y,
+           count(*) AS {count}
+    FROM cells AS a JOIN cells AS b ON a.id = b.id AND a.place < b.place
+    GROUP BY ALL"""
+
+
+_POST_MEASURES = ["likes", "views", "ctr", "num_days"]
+POST_SUMMARY = _summary(POST_TABLE, _POST_MEASURES)
+POST_CORRELATION = _correlations(POST_TABLE, _POST_MEASURES)
+POST_PAIR_CELLS = _pair_cells(POST_TABLE, _POST_MEASURES, count="posts")
+
+_USER_MEASURES = ["views", "likes"]
+USER_SUMMARY = f"SELECT * FROM ({_summary(USER_SCORES, _USER_MEASURES)}) WHERE n > 0"
+USER_CORRELATION = _correlations(USER_SCORES, _USER_MEASURES)
+USER_PAIR_CELLS = _pair_cells(USER_SCORES, _USER_MEASURES, count="frequency")
+USER_SCORE_HISTOGRAMS = histogram(_melted(USER_SCORES, ["z_views", "z_likes"]), "measure,", "50")
 
 LIFETIME_HISTOGRAM = histogram(
     f"SELECT num_days AS x FROM ({POST_TABLE})", keys="", bins=AUTOMATIC_BINS, count="posts"
@@ -109,3 +133,63 @@ POSTS_BY_HOUR_OF_DAY = f"""
 SELECT hour(published_at)::INT AS hour_of_day, count(DISTINCT published_at::DATE) AS hours_observed,
        count(*) AS posts, posts / hours_observed AS mean_posts
 FROM ({POST_TABLE}) GROUP BY 1"""
+
+STUDY_INPUT = "SELECT user_id, post_id, action, event_time FROM feed_actions"
+
+USER_ACTION_COUNTS = """
+SELECT user_id, action, count(post_id) AS actions
+FROM feed_actions WHERE user_id IS NOT NULL AND action IS NOT NULL GROUP BY ALL"""
+
+USER_ACTION_TABLE = f"""
+SELECT user_id, max(actions) FILTER (action = 'like') AS "like",
+       max(actions) FILTER (action = 'view') AS "view"
+FROM ({USER_ACTION_COUNTS}) GROUP BY user_id"""
+
+USER_FIRST_ACTIONS = """
+SELECT DISTINCT ON (user_id) user_id, event_time, post_id, action
+FROM feed_actions WHERE user_id IS NOT NULL
+ORDER BY event_time, post_id NULLS FIRST, action NULLS FIRST"""
+
+POST_RATES = f"SELECT post_id, views, likes, ctr FROM ({POST_TABLE})"
+
+POST_SCORES = f"""
+SELECT *,
+       (views - avg(views) OVER ()) / nullif(stddev_pop(views) OVER (), 0) AS z_views,
+       (ctr - avg(ctr) OVER ()) / nullif(stddev_pop(ctr) OVER (), 0) AS z_ctr
+FROM ({POST_RATES})"""
+
+CTR_HISTOGRAM = histogram(f"SELECT ctr AS x FROM ({POST_RATES})", keys="", bins=AUTOMATIC_BINS)
+
+POST_QUANTILE_PAIRS = f"""
+SELECT *
+FROM (SELECT row_number() OVER (ORDER BY views) AS sort_rank, views FROM ({POST_RATES}))
+JOIN (SELECT row_number() OVER (ORDER BY likes) AS sort_rank, likes FROM ({POST_RATES}))
+    USING (sort_rank)"""
+
+FIRST_DAY_VIEWS = f"""
+SELECT post_id, published_at::DATE AS event_date,
+       count(user_id) FILTER (action = 'view' AND event_time::DATE = published_at::DATE) AS views,
+       posts.views AS total_views, num_days
+FROM feed_actions JOIN ({POST_TABLE}) AS posts USING (post_id)
+GROUP BY post_id, published_at, posts.views, num_days"""
+
+EARLIEST_POSTS = f"""
+SELECT post_id, published_at FROM ({POST_TABLE}) ORDER BY published_at, post_id LIMIT 3"""
+
+HOURLY_POSTS = f"""
+SELECT date_trunc('hour', published_at) AS hour_start, count(*) AS posts
+FROM ({POST_TABLE}) GROUP BY ALL"""
+
+WEEK_HEATMAP = """
+SELECT (isodow(event_time) - 1)::INT AS weekday, hour(event_time)::INT AS hour,
+       count(action) AS actions
+FROM feed_actions GROUP BY ALL"""
+
+POSTS_BY_EVERY_HOUR_OF_DAY = f"""
+WITH hours AS ({HOURLY_POSTS})
+SELECT hour(hour_start)::INT AS hour_of_day, count(*) AS hours_observed,
+       sum(coalesce(hours.posts, 0))::BIGINT AS posts, avg(coalesce(hours.posts, 0)) AS mean_posts
+FROM (SELECT unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR))
+                 AS hour_start FROM hours)
+LEFT JOIN hours USING (hour_start)
+GROUP BY 1"""

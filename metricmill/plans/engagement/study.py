@@ -11,6 +11,7 @@ from metricmill.sources.csv_files import COMMAS, CsvFormat, Paths, read_csv
 from metricmill.sources.schemas import FEED_ACTIONS
 from metricmill.sources.sinks import OutputFolder
 
+USED_COLUMNS = ("user_id", "post_id", "action", "event_time")
 # Bins of the histograms. Likes per user take few values, so they get fewer.
 BINS = 50
 LIKE_BINS = 22
@@ -38,8 +39,7 @@ def run_feed_study(
     The text is parsed once, and the four columns that the study uses are kept as ``actions``.
     """
     output = OutputFolder.at(spark, output_dir)
-    used = ["user_id", "post_id", "action", "event_time"]
-    actions = read_csv(spark, action_files, FEED_ACTIONS, csv).select(*used)
+    actions = read_csv(spark, action_files, FEED_ACTIONS, csv).select(*USED_COLUMNS)
     return study_feed(output.write("actions", actions), output)
 
 

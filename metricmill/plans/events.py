@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from metricmill.functions.arithmetic import ratio
 from metricmill.functions.dates import floor_time, wall_time
-from metricmill.operators.reshape import stack
+from metricmill.operators.reshape import KeyValues, stack
 from metricmill.operators.series import fill_gaps
 from metricmill.sources.tables import read_table
 
@@ -16,6 +16,7 @@ IOS, ANDROID = PLATFORMS = ("iOS", "Android")
 ADS, ORGANIC = SOURCES = ("ads", "organic")
 VIEW, LIKE = "view", "like"
 
+PLATFORM_SERIES = {"os": PLATFORMS}
 SEGMENT_SERIES = {"metric": ("views", "likes", "messages"), "os": PLATFORMS, "source": SOURCES}
 
 
@@ -87,9 +88,22 @@ def click_through_rate() -> Column:
     return ratio("likes", "views").alias("ctr")
 
 
-def listed_or_null(column: str, listed: tuple[str, ...]) -> Column:
-    """The column with all unlisted values folded into null, which bounds its distinct values."""
-    return F.when(F.col(column).isin(*listed), F.col(column)).alias(column)
+def count_series(
+    events: DataFrame, keys: KeyValues, time: str, step: timedelta, count: Column
+) -> DataFrame:
+    """The aggregate ``count`` per time step and key; all unlisted key values share the key null.
+
+    Events are grouped by the position of their key values in the lists. That is faster than
+    grouping by text, and keeps the groups few whatever else the columns hold.
+    """
+
+    def position(column: str) -> Column:
+        matches = (F.when(F.col(column) == value, i) for i, value in enumerate(keys[column]))
+        return F.coalesce(*matches).alias(column)
+
+    counts = events.groupBy(*map(position, keys), floor_time("event_time", step).alias(time))
+    values = {column: F.get(F.lit(list(listed)), column) for column, listed in keys.items()}
+    return counts.agg(count).withColumns(values)
 
 
 def segment_series(activity: DataFrame, time: str, step: timedelta) -> DataFrame:
@@ -102,10 +116,6 @@ def segment_series(activity: DataFrame, time: str, step: timedelta) -> DataFrame
         .when(F.col("action") == VIEW, "views")
         .when(F.col("action") == LIKE, "likes")
     )
-    counts = activity.groupBy(
-        metric.alias("metric"),
-        listed_or_null("os", PLATFORMS),
-        listed_or_null("source", SOURCES),
-        floor_time("event_time", step).alias(time),
-    ).agg(F.count("user_id").alias("actions"))
+    actions = F.count("user_id").alias("actions")
+    counts = count_series(activity.withColumn("metric", metric), SEGMENT_SERIES, time, step, actions)
     return fill_gaps(counts, time, step, SEGMENT_SERIES)

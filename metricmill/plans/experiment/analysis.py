@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from metricmill.operators.bootstrap import Resampling
 from metricmill.operators.normality import shapiro_wilk
-from metricmill.operators.reshape import stack_tagged
+from metricmill.operators.reshape import stack, stack_tagged
 from metricmill.operators.summaries import column_profile
 from metricmill.plans.experiment import quality, revenue, verdicts
 from metricmill.plans.experiment.dataset import ARMS, Experiment, revenue_units
@@ -67,7 +67,7 @@ def analyse_experiment(experiment: Experiment, seed: int, output: OutputFolder)
     payers, buyers = prepared["payers"], prepared["buyer_revenue"]
     subscriptions = revenue_units(buyers, "subscription")
     with_coins = revenue_units(buyers, "subscription_coins")
-    samples = verdicts.hypothesis_samples(payers, buyers)
+    samples = stack([verdicts.total_samples(payers), verdicts.product_samples(buyers)])
     results = output.write_all(
         {
             "verdicts": lambda: verdicts.bootstrap_verdicts(samples, Resampling(seed)),

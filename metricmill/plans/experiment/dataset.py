@@ -40,6 +40,16 @@ def is_complete() -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in TRANSACTIONS.names))
 
 
+def is_tested() -> Column:
+    """Whether a payment is for one of the two tested products, in one of the tested regions."""
+    return F.col("product_type").isin(SUBSCRIPTION, COINS) & F.col("region").isin(*TESTED_REGIONS)
+
+
+def with_zeros(users: DataFrame) -> DataFrame:
+    """The profiles with 0 for coins and premium flags that are null or NaN."""
+    return users.fillna(0, list(ZERO_WHEN_MISSING))
+
+
 @dataclass(frozen=True)
 class Experiment:
     """The uncleaned profiles and transactions of all arms, and the countries' regions.
@@ -62,11 +72,17 @@ class Experiment:
             stack_arms(table, "users"), stack_arms(table, "transactions"), table("country_regions")
         )
 
+    def extreme_profiles(self) -> DataFrame:
+        return self.users.where(F.col("total_revenue") > self.outlier_revenue)
+
+    def complete_transactions(self) -> DataFrame:
+        return self.transactions.where(is_complete())
+
     @cached_property
     def outliers(self) -> DataFrame:
         """The extreme spenders of any arm, each with their largest ``total_revenue``."""
-        extreme = self.users.where(F.col("total_revenue") > self.outlier_revenue)
-        return materialize(extreme.groupBy("uid").agg(F.max("total_revenue").alias("total_revenue")))
+        largest = F.max("total_revenue").alias("total_revenue")
+        return materialize(self.extreme_profiles().groupBy("uid").agg(largest))
 
     def without_outliers(self, rows: DataFrame) -> DataFrame:
         return lookup(rows, self.outliers, ["uid"], "left_anti").select(rows.columns)
@@ -78,7 +94,7 @@ class Experiment:
 
     def clean_users(self) -> DataFrame:
         """The profiles without outliers, and with zeros for missing coins and premium flags."""
-        return self.without_outliers(self.users).fillna(0, list(ZERO_WHEN_MISSING))
+        return with_zeros(self.without_outliers(self.users))
 
     def payers(self) -> DataFrame:
         """The profiles with a positive total, without outliers."""
@@ -87,7 +103,7 @@ class Experiment:
 
     def payments(self) -> DataFrame:
         """The complete transactions of everyone but the outliers, each once."""
-        return self.without_outliers(self.transactions.where(is_complete()))
+        return self.without_outliers(self.complete_transactions())
 
     def with_premium_flag(self, payments: DataFrame) -> DataFrame:
         """Each payment once per profile row of its buyer, or once with a null flag if none.
@@ -105,17 +121,19 @@ class Experiment:
         """The payments with their buyer's premium flag and their region."""
         return self.with_region(self.with_premium_flag(self.payments()))
 
-    def buyer_revenue(self) -> DataFrame:
+    def buyer_revenue(self, *, premium_only: bool = False) -> DataFrame:
         """Per buyer, arm and tested region, the two revenue metrics; null where one has no rows.
 
-        ``subscription`` counts everyone's subscriptions. ``subscription_coins`` adds coins but
-        counts only current premium users. The result equals summing :meth:`clean_transactions`,
-        but both tables are reduced per buyer first and the copies become a factor.
+        ``subscription`` counts everyone's subscriptions, or with ``premium_only`` those of current
+        premium users. ``subscription_coins`` adds coins, and always counts only those users.
+
+        The result equals summing :meth:`clean_transactions`, but both tables are reduced per buyer
+        first and the copies become a factor.
         """
         product, revenue = F.col("product_type"), F.col("revenue")
         purchases = (
-            self.with_region(self.transactions.where(is_complete()))
-            .where(product.isin(SUBSCRIPTION, COINS) & F.col("region").isin(*TESTED_REGIONS))
+            self.with_region(self.complete_transactions())
+            .where(is_tested())
             .groupBy("uid", "arm", "region")
             .agg(
                 F.sum(F.when(product == SUBSCRIPTION, revenue)).alias("subscriptions"),
@@ -127,9 +145,10 @@ class Experiment:
             F.count_if(F.col("is_premium") == 1).alias("premium_profiles"),
             (F.max("total_revenue") > self.outlier_revenue).alias("is_outlier"),
         )
+        copies, premium_copies = F.coalesce("profiles", F.lit(1)), F.nullifzero("premium_profiles")
         metrics = {
-            "subscription": F.col("subscriptions") * F.coalesce("profiles", F.lit(1)),
-            "subscription_coins": F.col("both_products") * F.nullifzero("premium_profiles"),
+            "subscription": F.col("subscriptions") * (premium_copies if premium_only else copies),
+            "subscription_coins": F.col("both_products") * premium_copies,
         }
         return (
             purchases.join(profiles, "uid", "left")

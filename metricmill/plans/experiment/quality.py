@@ -108,7 +108,7 @@ def profile_values(experiment: Experiment) -> DataFrame:
 def outlier_payments(experiment: Experiment) -> DataFrame:
     """The complete payments of the extreme spenders, ranked by time within each spender."""
     shown = ("paid_at", "payment_id", "product_type", "revenue")
-    payments = experiment.transactions.where(is_complete()).select("uid", "arm", *shown)
+    payments = experiment.complete_transactions().select("uid", "arm", *shown)
     theirs = lookup(payments, experiment.outliers, ["uid"])
     ranked = rank_rows(theirs, ["uid"], ["paid_at"], "payment_rank")
     return ranked.select("uid", "total_revenue", "arm", "payment_rank", *shown)

@@ -7,10 +7,12 @@ from metricmill.operators.sql import (
     boxed,
     described,
     histogram,
+    profiled,
     student_tested,
     welch_tested,
 )
 from metricmill.plans.rfm.sql import scored, whole_days
+from metricmill.sources.schemas import TRANSACTIONS
 
 ALL_USERS = """
 SELECT 'A1' AS arm, * FROM users_a1
@@ -178,3 +180,44 @@ FROM (SELECT arm, unnest(['coins', 'was_premium', 'is_premium']) AS column_name,
       FROM ({ALL_USERS}))
 WHERE NOT isnan(column_value)
 GROUP BY arm, column_name, column_value"""
+
+COUNTRY_SPELLINGS = f"""
+SELECT country, count(*) AS frequency FROM ({ALL_USERS}) WHERE country IS NOT NULL GROUP BY ALL"""
+
+TRANSACTION_GAPS = profiled(f"({ALL_TRANSACTIONS})", TRANSACTIONS)
+
+PAYMENT_REGIONS = f"""
+SELECT payments.*, coalesce(region, 'other') AS region
+FROM ({PAYMENTS}) AS payments LEFT JOIN country_regions USING (country)"""
+
+PAYMENT_PREMIUM_FLAGS = f"SELECT arm, uid, payment_id, is_premium FROM ({CLEAN_TRANSACTIONS})"
+
+TESTED_PAYMENTS = f"""
+SELECT * FROM ({PAYMENT_REGIONS})
+WHERE product_type IN ('premium_no_trial', 'coins') AND region IN ('NA', 'EU')"""
+
+POOLED_PAYERS = f"SELECT * REPLACE (if(arm = 'B', 'B', 'AA') AS arm) FROM ({PAYERS})"
+PAYER_LOGARITHMS = f"SELECT *, ln(total_revenue) AS log_revenue FROM ({PAYERS})"
+
+PRODUCT_REVENUE = f"""
+SELECT arm, region, product_type, sum(revenue)::BIGINT AS revenue
+FROM ({PAYMENT_REGIONS}) GROUP BY ALL"""
+
+PRICE_BOXES = boxed(f"SELECT arm, product_type, revenue AS x FROM ({PAYMENTS})", "arm, product_type,")
+POOLED_PAYER_SUMMARY = described(f"SELECT arm, total_revenue AS x FROM ({POOLED_PAYERS})", "arm,")
+
+SUBSCRIPTION_COIN_SUMMARY = described(
+    f"SELECT arm, region, revenue AS x FROM ({SUBSCRIPTION_COIN_UNITS})", "arm, region,"
+)
+
+REVENUE_STUDENT_TESTS = student_tested(_compared(_TOTALS), "comparison,")
+REVENUE_WELCH_TESTS = welch_tested(_compared(_TOTALS), "comparison,")
+
+TTEST_VERDICT = f"""
+SELECT ab.n1 AS n_control, ab.n2 AS n_test, ab.mean1 AS mean_control, ab.mean2 AS mean_test,
+       aa.p_value AS p_aa, ab.p_value AS p_ab, 0.05::DOUBLE AS alpha,
+       coalesce(p_aa > alpha, false) AS aa_ok, coalesce(aa_ok AND p_ab <= alpha, false) AS reject,
+       CASE WHEN p_aa <= alpha THEN 'controls_differ' WHEN p_aa + p_ab IS NULL THEN 'not_testable'
+            WHEN reject THEN 'effect' ELSE 'no_effect' END AS verdict
+FROM (SELECT * FROM ({LOG_REVENUE_TTESTS}) WHERE comparison = 'A1_A2') AS aa
+POSITIONAL JOIN (SELECT * FROM ({LOG_REVENUE_TTESTS}) WHERE comparison = 'AA_B') AS ab"""

@@ -27,12 +27,13 @@ ALPHA = 0.05
 REGIONAL_ALPHA = ALPHA / len(TESTED_REGIONS)
 BETWEEN_CONTROLS, AGAINST_TREATMENT = COMPARISONS = ("A1_A2", "AA_B")
 # What the experiment is judged on: metric, segment and significance level.
-HYPOTHESES = (
-    ("total", ALL_REGIONS, ALPHA),
+TOTAL_HYPOTHESES = (("total", ALL_REGIONS, ALPHA),)
+PRODUCT_HYPOTHESES = (
     ("subscription", ALL_REGIONS, ALPHA),
     *(("subscription", region, REGIONAL_ALPHA) for region in TESTED_REGIONS),
     *(("subscription_coins", region, REGIONAL_ALPHA) for region in TESTED_REGIONS),
 )
+HYPOTHESES = TOTAL_HYPOTHESES + PRODUCT_HYPOTHESES
 
 TEST_COLUMNS = ("n1", "n2", "mean1", "mean2", "t_statistic", "df", "p_value")
 
@@ -126,14 +127,22 @@ def country_decisions(payers: DataFrame) -> DataFrame:
     return with_decision(tested.withColumn("alpha", F.lit(ALPHA / max(tested.count(), 1))))
 
 
-def hypothesis_samples(payers: DataFrame, buyer_revenue: DataFrame) -> DataFrame:
-    """The ``revenue`` values of every hypothesis in one table, by ``metric``, ``segment``, arm."""
-    totals = payers.withColumns({"segment": F.lit(ALL_REGIONS), "revenue": F.col("total_revenue")})
-    subscriptions = also_overall(revenue_units(buyer_revenue, "subscription"), "segment")
+def total_samples(payers: DataFrame) -> DataFrame:
+    """The payers' totals as rows of ``metric``, ``segment``, ``arm`` and ``revenue``."""
+    return payers.select(
+        F.lit("total").alias("metric"),
+        F.lit(ALL_REGIONS).alias("segment"),
+        "arm",
+        F.col("total_revenue").alias("revenue"),
+    )
+
+
+def product_samples(buyer_revenue: DataFrame) -> DataFrame:
+    """The buyers' two product metrics, in the same columns as :func:`total_samples`."""
+    subscriptions = revenue_units(buyer_revenue, "subscription")
     with_coins = revenue_units(buyer_revenue, "subscription_coins")
     samples = {
-        "total": totals,
-        "subscription": subscriptions,
+        "subscription": also_overall(subscriptions, "segment"),
         "subscription_coins": with_coins.withColumnRenamed("region", "segment"),
     }
     return stack_tagged(samples, "metric").select("metric", "segment", "arm", "revenue")
@@ -149,8 +158,7 @@ def bootstrap_verdicts(
     asked = literal_table(
         samples.sparkSession, hypotheses, "metric string, segment string, alpha double"
     )
-    relevant = samples.where(F.col("metric").isin([metric for metric, _, _ in hypotheses]))
-    tests = bootstrap_test(both_comparisons(relevant), [*keys, "comparison"], "revenue", resampling)
+    tests = bootstrap_test(both_comparisons(samples), [*keys, "comparison"], "revenue", resampling)
     results = side_by_side(tests, keys)
     answered = asked.join(results, keys, "left").select(*results.columns, "alpha")
     return with_verdict(with_decision(answered.fillna(0, ["n_control", "n_test"])))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from metricmill.functions.delimited import parse_field, split_fields
 from metricmill.operators.joins import lookup
 from metricmill.plans.ingest.layouts import ExportLayout
-from metricmill.sources.sinks import OutputFolder
+from metricmill.sources.sinks import OutputFolder, clustered
 
 OK = "ok"
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
@@ -78,7 +78,7 @@ def load_export(lines: DataFrame, layout: ExportLayout, output: OutputFolder) ->
         stored = output.read(layout.name, rows.schema).select(LINE_IDENTITY)
         loaded = lookup(stored, files, ["file_name"], "left_semi")
         rows = to_store(lines.join(loaded, LINE_IDENTITY, "left_anti").select(lines.columns))
-    return output.append(layout.name, rows, *folders)
+    return output.append(layout.name, clustered(rows, *folders), *folders)
 
 
 def read_accepted(layout: ExportLayout, output: OutputFolder) -> DataFrame:

@@ -1,5 +1,6 @@
 """The loading queries in DuckDB SQL, over views named after the input tables."""
 
+from metricmill.operators.sql import profiled
 from metricmill.plans.ingest import layouts
 from metricmill.plans.ingest.queries import ANALYSED_TABLES
 from metricmill.sources.schemas import TABLES
@@ -83,13 +84,6 @@ SELECT file_name, field_no, column_name,
 FROM cells GROUP BY file_name, field_no, column_name"""
 
 COLUMN_PROFILES = " UNION ALL ".join(
-    f"""
-    SELECT '{table}' AS table_name, '{column.name}' AS column_name,
-           '{column.dataType.simpleString()}' AS data_type, count(*) AS row_count,
-           count(*) FILTER ({column.name} IS NULL OR typeof({column.name}) = 'DOUBLE'
-                            AND isnan(TRY_CAST({column.name}::VARCHAR AS DOUBLE))) AS missing,
-           missing / nullif(row_count, 0) AS missing_share
-    FROM {table}"""
+    f"SELECT '{table}' AS table_name, * FROM ({profiled(table, TABLES[table])})"
     for table in ANALYSED_TABLES
-    for column in TABLES[table]
 )

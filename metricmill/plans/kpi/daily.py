@@ -6,7 +6,7 @@ very many events is collapsed before it.
 """
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,8 +40,6 @@ RATIO_METRICS = ("ctr", "messages_per_user")
 COUNT_METRICS = tuple(metric for metric in METRICS if metric not in RATIO_METRICS)
 SEGMENT_METRICS = ("dau", "views", "likes", "ctr", "messages", "messages_per_user")
 
-_ROW_COUNTS = ("ios_rows", "android_rows", "feed_rows", "views", "likes", "messages")
-
 
 def user_days(activity: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     """Row counts per user and day. Anonymous events only leave a row of zeros for their day."""
@@ -54,27 +52,28 @@ def user_days(activity: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _day_counts() -> list[Column]:
-    """Aggregates from user-days to the counts of a day."""
-    return [
+def usage_by_day(activity: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
+    """All metrics but the new users, for each day that has events."""
+    days = user_days(activity, also_by).groupBy("event_date", *also_by)
+    return days.agg(
         F.count("user_id").alias("dau"),
         F.count_if(F.col("ios_rows") > 0).alias("dau_ios"),
         F.count_if(F.col("android_rows") > 0).alias("dau_android"),
         F.count_if(F.col("feed_rows") > 0).alias("feed_dau"),
         F.count_if(F.col("messages") > 0).alias("messenger_dau"),
         *(F.sum(name).alias(name) for name in ("views", "likes", "messages")),
-    ]
-
-
-def _with_ratios(days: DataFrame) -> DataFrame:
-    per_user = ratio("messages", "messenger_dau")
-    return days.withColumns({"ctr": events.click_through_rate(), "messages_per_user": per_user})
+    ).withColumns(
+        {"ctr": events.click_through_rate(), "messages_per_user": ratio("messages", "messenger_dau")}
+    )
 
 
-def usage_by_day(activity: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
-    """All metrics but the new users, for each day that has events."""
-    days = user_days(activity, also_by).groupBy("event_date", *also_by).agg(*_day_counts())
-    return _with_ratios(days)
+def _count_arrivals(arrivals: DataFrame) -> DataFrame:
+    """The new-user metrics, from one row per day on which a user is new for a source."""
+    return arrivals.groupBy("event_date").agg(
+        F.count_distinct("user_id").alias("new_users"),
+        F.count_if(F.col("source") == events.ADS).alias("new_ads"),
+        F.count_if(F.col("source") == events.ORGANIC).alias("new_organic"),
+    )
 
 
 def new_users_by_day(activity: DataFrame, today: date) -> DataFrame:
@@ -87,46 +86,40 @@ def new_users_by_day(activity: DataFrame, today: date) -> DataFrame:
         .groupBy("user_id", "source")
         .agg(F.min("event_date").alias("event_date"))
     )
-    return (
-        first_days.where(F.col("event_date") >= today - timedelta(days=REPORT_DAYS))
-        .groupBy("event_date")
-        .agg(
-            F.count_distinct("user_id").alias("new_users"),
-            F.count_if(F.col("source") == events.ADS).alias("new_ads"),
-            F.count_if(F.col("source") == events.ORGANIC).alias("new_organic"),
-        )
+    return _count_arrivals(first_days.where(F.col("event_date") >= today - REPORT_DAYS * DAY))
+
+
+def new_user_history(activity: DataFrame) -> DataFrame:
+    """New users on every day, each judged against the 90 days that end with it.
+
+    Two visits within one fixed 90-day stretch are never 90 days apart. So only a stretch's first
+    visit can be new, and only the last visit of the stretch before decides whether it is.
+    """
+    stretch = F.floor(F.unix_date("event_date") / NEW_USER_DAYS)
+    stretches = (
+        events.identified(activity)
+        .groupBy("user_id", "source", stretch)
+        .agg(F.min("event_date").alias("event_date"), F.max("event_date").alias("last_visit"))
     )
+    in_order = Window.partitionBy("user_id", "source").orderBy("event_date")
+    days_away = F.datediff("event_date", F.lag("last_visit").over(in_order))
+    is_new = F.coalesce(days_away >= NEW_USER_DAYS, F.lit(True))
+    return _count_arrivals(stretches.withColumn("is_new", is_new).where("is_new"))
 
 
 def report_days(activity: DataFrame, today: date) -> DataFrame:
     """All metrics for each of the eight days before today; a day without events counts 0."""
     usage = usage_by_day(events.trailing_days(activity, today, REPORT_DAYS))
     days = usage.join(new_users_by_day(activity, today), "event_date", "left")
-    calendar = [today - timedelta(days=back) for back in range(REPORT_DAYS, 0, -1)]
+    calendar = [today - back * DAY for back in range(REPORT_DAYS, 0, -1)]
     return complete(days, {"event_date": calendar}, zero=COUNT_METRICS)
 
 
 def history_days(activity: DataFrame) -> DataFrame:
     """All metrics for every day of the history, as the next morning's report would give them."""
-    visits = Window.partitionBy("user_id", "source").orderBy("event_date")
-    days_away = F.datediff("event_date", F.lag("event_date").over(visits))
-    is_new = F.col("is_new")
-    per_user = (
-        user_days(events.identified(activity), also_by=["source"])
-        # One partitioning by user serves both the window and the aggregation after it.
-        .repartition("user_id")
-        .withColumn("is_new", F.coalesce(days_away >= NEW_USER_DAYS, F.lit(True)))
-        .groupBy("event_date", "user_id")
-        .agg(
-            *(F.sum(name).alias(name) for name in _ROW_COUNTS),
-            F.bool_or(is_new).alias("new_users"),
-            F.bool_or(is_new & (F.col("source") == events.ADS)).alias("new_ads"),
-            F.bool_or(is_new & (F.col("source") == events.ORGANIC)).alias("new_organic"),
-        )
-    )
-    newcomers = (F.count_if(name).alias(name) for name in NEW_USER_METRICS)
-    days = per_user.groupBy("event_date").agg(*_day_counts(), *newcomers)
-    return _with_ratios(fill_gaps(days, "event_date", DAY))
+    usage = usage_by_day(events.identified(activity))
+    days = usage.join(new_user_history(activity), "event_date", "left")
+    return fill_gaps(days, "event_date", DAY, zero=COUNT_METRICS)
 
 
 def metric_changes(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricmill.functions.dates import DAY
+from metricmill.operators.reshape import task_count
 from metricmill.plans.defaults import TODAY
 from metricmill.plans.events import read_activity, read_feed, read_messages, trailing_days
 from metricmill.plans.kpi import audience, daily, refresh, report
@@ -61,7 +62,8 @@ def kpi_history_backfill(
 ) -> DataFrame:
     """Write every day's metrics and changes to ``kpi_history``, replacing the same dates."""
     history = daily.metric_changes(daily.history_days(read_activity(spark, data_dir)))
-    return OutputFolder.at(spark, output_dir).write_partitions("kpi_history", history, "event_date")
+    by_date = history.repartition(task_count(spark), "event_date")
+    return OutputFolder.at(spark, output_dir).write_partitions("kpi_history", by_date, "event_date")
 
 
 def kpi_changes_by_segment(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:

@@ -6,12 +6,9 @@ _TODAY = f"DATE '{TODAY}'"
 _LAST_EIGHT_DAYS = f"event_date BETWEEN {_TODAY} - 8 AND {_TODAY} - 1"
 
 ACTIVITY = """(
-    SELECT event_time::DATE AS event_date, event_time, received_at, user_id, os, source, action,
-           true AS in_feed
-    FROM feed_actions
-    UNION ALL
-    SELECT event_time::DATE, event_time, received_at, user_id, os, source, NULL, false
-    FROM message_actions)"""
+    SELECT *, event_time::DATE AS event_date, true AS in_feed FROM feed_actions
+    UNION ALL BY NAME
+    SELECT *, event_time::DATE AS event_date, false AS in_feed FROM message_actions)"""
 KNOWN_ACTIVITY = f"(SELECT * FROM {ACTIVITY} WHERE user_id IS NOT NULL)"
 
 USERS_BY_PLATFORM = f"""
@@ -182,3 +179,61 @@ SELECT event_date, actions,
        count(DISTINCT user_id) AS users_90d
 FROM days JOIN visits ON seen BETWEEN event_date - 89 AND event_date
 GROUP BY event_date, actions"""
+
+ALL_ACTIVITY = f"SELECT * FROM {ACTIVITY}"
+RECENT_ACTIVITY = f"SELECT * FROM {ACTIVITY} WHERE {_LAST_EIGHT_DAYS}"
+
+REPORT_CHART_POINTS = f"""
+SELECT CASE WHEN metric LIKE 'mess%' THEN 'messenger'
+            WHEN metric IN ('feed_dau', 'views', 'likes', 'ctr') THEN 'feed'
+            ELSE 'application' END AS chart,
+       metric, event_date, metric_value
+FROM ({_REPORT_DAYS}) WHERE metric NOT IN ('dau', 'new_users')"""
+
+PAST_REPORT_LINES = f"""
+SELECT event_date, metric, {_REPORT_LINE} AS report_line FROM ({METRIC_HISTORY})"""
+
+PLATFORM_VISITS = f"""
+SELECT DISTINCT event_date, user_id, os FROM {KNOWN_ACTIVITY} WHERE {_LAST_EIGHT_DAYS}"""
+
+USER_SPANS = f"""
+SELECT user_id, min(event_date) AS first_day, max(event_date) AS last_day
+FROM {KNOWN_ACTIVITY} GROUP BY user_id"""
+
+MONTHLY_USERS = f"""
+SELECT date_trunc('month', event_date)::DATE AS month, count(DISTINCT user_id) AS users
+FROM {ACTIVITY} GROUP BY 1"""
+
+WEEKLY_USERS_BY_SOURCE = f"""
+SELECT date_trunc('week', event_date)::DATE AS week,
+       count(DISTINCT user_id) FILTER (source = 'ads') AS users_ads,
+       count(DISTINCT user_id) FILTER (source = 'organic') AS users_organic
+FROM {KNOWN_ACTIVITY} GROUP BY 1"""
+
+ARRIVAL_DAYS = f"""
+SELECT event_date, received_at::DATE AS received_date, count(*) AS events
+FROM {ACTIVITY} GROUP BY ALL"""
+
+REPORTS_TO_RERUN = f"""
+SELECT event_date, count(*) AS late_events, event_date + 1 AS reported_on,
+       event_date + 2 AS dod_base_on, event_date + 8 AS wow_base_on
+FROM {ACTIVITY} WHERE received_at >= event_date + 1 GROUP BY event_date"""
+
+DAILY_RATIOS = f"""
+SELECT event_date,
+       count(user_id) FILTER (action = 'like')
+           / nullif(count(user_id) FILTER (action = 'view'), 0) AS ctr,
+       count(user_id) FILTER (NOT in_feed)
+           / nullif(count(DISTINCT user_id) FILTER (NOT in_feed), 0) AS messages_per_user
+FROM {ACTIVITY} GROUP BY event_date"""
+
+TRAFFIC_WITH_BASES = f"""
+WITH days AS (SELECT in_feed, event_date, count(*) AS events FROM {ACTIVITY} GROUP BY ALL)
+SELECT days.*, one.events AS day_before, seven.events AS week_before
+FROM days
+LEFT JOIN days AS one ON one.in_feed = days.in_feed AND one.event_date = days.event_date - 1
+LEFT JOIN days AS seven ON seven.in_feed = days.in_feed AND seven.event_date = days.event_date - 7"""
+
+TRAFFIC_CHANGES = f"""
+SELECT in_feed, event_date, events, events / day_before - 1 AS dod, events / week_before - 1 AS wow
+FROM ({TRAFFIC_WITH_BASES})"""

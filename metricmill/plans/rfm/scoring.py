@@ -105,30 +105,25 @@ def segment(customers: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return with_scores(customers, quartile_cuts(customers, within), within)
 
 
-def _by_frequency_score(cells: DataFrame, value: Column) -> DataFrame:
-    """Cells keyed by both scores as one row per ``r_score`` with columns ``f1`` to ``f4``."""
+def _by_frequency_score(cells: DataFrame, by: str, value: Column) -> DataFrame:
+    """Cells of two scores as one row per value of ``by``, with the columns ``f1`` to ``f4``."""
     columns = (F.max(F.when(F.col("f_score") == f, value)).alias(f"f{f}") for f in SCORES)
-    return cells.groupBy("r_score").agg(*columns)
+    return cells.groupBy(by).agg(*columns)
 
 
-def score_crosstab(segments: DataFrame) -> DataFrame:
-    """Customers per recency and frequency score; an empty cell is 0."""
-    cells = segments.groupBy("r_score", "f_score").count()
-    return _by_frequency_score(cells, F.col("count")).fillna(0)
+def score_crosstab(segments: DataFrame, by: str = "r_score") -> DataFrame:
+    """Customers per frequency score and another score; an empty cell is 0."""
+    cells = segments.groupBy(by, "f_score").count()
+    return _by_frequency_score(cells, by, F.col("count")).fillna(0)
 
 
-def median_spend(segments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each group's ``median_spend``, cut toward zero to a whole amount."""
+def spend_heatmap(segments: DataFrame, by: str = "r_score") -> DataFrame:
+    """Median spend in the same cells, cut toward zero to a whole amount; an empty cell is null."""
     # Whole cents are exact as doubles, so a median of 100.00 cannot come out as 99.99.
-    spend = materialize(segments.select(*keys, (F.col("monetary") * 100).alias("cents")))
-    medians = exact_quantiles(spend, keys, "cents", {"median": 0.5})
-    return medians.select(*keys, (F.col("median") / 100).cast("long").alias("median_spend"))
-
-
-def spend_heatmap(segments: DataFrame) -> DataFrame:
-    """Median spend per recency and frequency score; an empty cell is null."""
-    cells = median_spend(segments, ["r_score", "f_score"])
-    return _by_frequency_score(cells, F.col("median_spend"))
+    cents = (F.col("monetary") * 100).cast("double").alias("cents")
+    spend = materialize(segments.select(by, "f_score", cents))
+    cells = exact_quantiles(spend, [by, "f_score"], "cents", {"median": 0.5})
+    return _by_frequency_score(cells, by, (F.col("median") / 100).cast("long"))
 
 
 def class_sizes(segments: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The segmentation queries in DuckDB SQL, over views named after the input tables."""
 
+from metricmill.operators.sql import SUMMARY
+
 
 def scored(customers: str, within: str = "") -> str:
     """The rows of a table of measures with their scores and class, by its own quartiles."""
@@ -64,21 +66,21 @@ QUARTILE_CUTS = f"WITH customers AS ({CUSTOMER_MEASURES})" + " UNION ALL ".join(
     for measure in ("recency", "frequency", "monetary")
 )
 
-SCORE_CROSSTAB = f"""
-SELECT r_score,
-       count(*) FILTER (f_score = 1) AS f1, count(*) FILTER (f_score = 2) AS f2,
-       count(*) FILTER (f_score = 3) AS f3, count(*) FILTER (f_score = 4) AS f4
-FROM ({SEGMENTS})
-GROUP BY r_score"""
+
+def _by_frequency_score(score: str, cell: str, empty: str) -> str:
+    columns = ", ".join(f"coalesce(max(cell) FILTER (f_score = {f}), {empty}) AS f{f}" for f in "1234")
+    return f"""
+    SELECT {score}, {columns}
+    FROM (SELECT {score}, f_score, {cell} AS cell FROM ({SEGMENTS}) GROUP BY ALL)
+    GROUP BY {score}"""
+
 
 _MEDIAN_SPEND = "trunc(median((monetary * 100)::DOUBLE) / 100)::BIGINT"
 
-SPEND_HEATMAP = f"""
-SELECT r_score,
-       max(spend) FILTER (f_score = 1) AS f1, max(spend) FILTER (f_score = 2) AS f2,
-       max(spend) FILTER (f_score = 3) AS f3, max(spend) FILTER (f_score = 4) AS f4
-FROM (SELECT r_score, f_score, {_MEDIAN_SPEND} AS spend FROM ({SEGMENTS}) GROUP BY ALL)
-GROUP BY r_score"""
+SCORE_CROSSTAB = _by_frequency_score("r_score", "count(*)", empty="0")
+SPEND_CROSSTAB = _by_frequency_score("m_score", "count(*)", empty="0")
+SPEND_HEATMAP = _by_frequency_score("r_score", _MEDIAN_SPEND, empty="NULL")
+SPEND_BY_VALUE_SCORES = _by_frequency_score("m_score", _MEDIAN_SPEND, empty="NULL")
 
 CLASS_SIZES = f"""
 SELECT rfm_class, count(*) AS customers, rank() OVER (ORDER BY count(*))::INT AS size_rank
@@ -125,3 +127,51 @@ buyers AS (
     FROM used GROUP BY c_custkey, c_mktsegment)
 SELECT c_custkey, c_mktsegment, recency, frequency, monetary, rfm_class
 FROM ({scored("buyers", within="c_mktsegment")})"""
+
+INVOICE_EXTREMES = """
+SELECT count(*) AS row_count, max(invoice_date) AS last_date, min(amount) AS smallest_amount,
+       max(amount) AS largest_amount
+FROM invoices"""
+
+CUSTOMER_GRAIN = """
+SELECT count(DISTINCT customer_code) AS row_count, row_count AS customers,
+       row_count AS invoiced_customers, true AS is_valid
+FROM invoices WHERE customer_code <> ''"""
+
+PURCHASE_TOTALS = """
+SELECT nullif(customer_code, '') AS customer_code, max(invoice_date) AS last_purchase,
+       count(*) AS frequency, coalesce(sum(amount), 0)::DECIMAL(28, 2) AS monetary
+FROM invoices GROUP BY 1"""
+
+LAST_PURCHASE_SUMMARY = f"""
+SELECT n, make_timestamp(floor(COLUMNS(* EXCLUDE (n, std)) / 1e6)::BIGINT * 1000000)
+FROM (SELECT {SUMMARY}
+      FROM (SELECT epoch_us(last_purchase) AS x FROM ({PURCHASE_TOTALS})
+            WHERE customer_code IS NOT NULL))"""
+
+CUSTOMER_TENURE = f"""
+SELECT customer_code, {whole_days("min(invoice_date)", "max(invoice_date)")} AS tenure_days
+FROM invoices WHERE customer_code <> '' GROUP BY customer_code"""
+
+SPEND_SHARES = f"""
+SELECT customer_code, monetary, monetary::DOUBLE / nullif(sum(monetary) OVER (), 0) AS share
+FROM ({CUSTOMER_MEASURES})"""
+
+CUSTOMERS_BY_SPEND = f"{CUSTOMER_MEASURES} ORDER BY monetary DESC, customer_code"
+
+CUSTOMER_SHEET = f"""
+SELECT * FROM ({CUSTOMER_MEASURES}) AS sheet(CustomerCode, Recency, Frequency, Monetary_Value)"""
+
+WHOLE_MEASURES = f"SELECT * REPLACE (trunc(monetary)::BIGINT AS monetary) FROM ({CUSTOMER_MEASURES})"
+
+MEASURE_TAILS = f"""
+SELECT measure, quantile_cont(x, 0.01) AS p01, quantile_cont(x, 0.1) AS p10,
+       quantile_cont(x, 0.9) AS p90, quantile_cont(x, 0.99) AS p99
+FROM (SELECT unnest(['recency', 'frequency', 'monetary']) AS measure,
+             unnest([recency, frequency, monetary::DOUBLE]) AS x
+      FROM ({CUSTOMER_MEASURES}))
+GROUP BY measure"""
+
+RECENCY_SCORES = f"SELECT customer_code, recency, r_score FROM ({SEGMENTS})"
+VALUE_SCORES = f"SELECT customer_code, frequency, f_score, monetary, m_score FROM ({SEGMENTS})"
+CLASS_CODES = f"SELECT customer_code, rfm_class FROM ({SEGMENTS})"

@@ -76,6 +76,10 @@ class MergedTable:
         merged = [merge(column).alias(column) for column, merge in merges.items()]
         return self._typed(rows.groupBy(*self.keys).agg(*merged))
 
+    def read_delivery(self, delivery: int) -> DataFrame:
+        """The rows that one delivery brought."""
+        return self._scan([range(delivery, delivery + 1)])
+
     def read_unmerged(self, deliveries: range | None = None) -> DataFrame:
         """The stored rows without the shuffle that merges them; a key can come several times."""
         return self._scan(self._current_spans(deliveries))
@@ -99,8 +103,8 @@ class MergedTable:
         return self.output.path(f"{self.name}/deliveries={span[0]}-{span[-1]}")
 
     def _write(self, rows: DataFrame, span: range) -> None:
-        # Sorted keys let readers skip most of a file. Overwriting clears an unfinished attempt.
-        writer = self._typed(rows).sortWithinPartitions(*self.keys).write.mode("overwrite")
+        # A sorted key lets readers skip most of a file. Overwriting clears an unfinished attempt.
+        writer = self._typed(rows).sortWithinPartitions(self.keys[0]).write.mode("overwrite")
         marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
         writer.option(marker, True).parquet(self._path(span))
 

@@ -2,16 +2,18 @@
 
 import tempfile
 import uuid
-from weakref import WeakSet
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from metricmill.sources.filesystem import folder_bytes, resolve
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_checkpointed: WeakSet[DataFrame] = WeakSet()
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
-def _checkpoint_folder(spark: SparkSession) -> str:
+def _application_folder(spark: SparkSession) -> str:
     """This application's folder below the configured one; only a local master may lack one."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
@@ -23,18 +25,29 @@ def _checkpoint_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, for output that the caller gave no place for."""
-    return f"{_checkpoint_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder."""
+    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, for several readers, in a way that survives lost executors.
 
-    A frame that this function returned earlier is passed through, so operators can ask for a
-    stable input without knowing whether their caller already provided one.
+    It becomes a Parquet table that lasts until the application ends. Unlike a checkpoint, that is
+    read by column and tells the optimizer its true size. A frame that this function returned is
+    passed through, so an operator need not know whether its caller did this already.
     """
-    if frame not in _checkpointed:
-        _checkpoint_folder(frame.sparkSession)
-        frame = frame.checkpoint()
-        _checkpointed.add(frame)
-    return frame
+    if frame in _folder_of:
+        return frame
+    spark = frame.sparkSession
+    folder = scratch_path(spark, "intermediate")
+    frame.write.mode("errorifexists").parquet(folder)
+    file_system, own_folder = resolve(spark, folder)
+    file_system.deleteOnExit(own_folder)
+    stored = spark.read.schema(frame.schema).parquet(folder)
+    _folder_of[stored] = folder
+    return stored
+
+
+def stored_bytes(materialized: DataFrame) -> int:
+    """The size of the files behind a result of :func:`materialize`."""
+    return folder_bytes(materialized.sparkSession, _folder_of[materialized])

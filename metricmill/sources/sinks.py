@@ -1,13 +1,14 @@
 """Result tables, written as Parquet below a job's output folder."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from metricmill.sources.filesystem import find_paths
 from metricmill.sources.scratch import scratch_path
 
 CONCURRENT_WRITES = 6
@@ -47,13 +48,13 @@ class OutputFolder:
 
     def write_partitions(self, table: str, rows: DataFrame, *by: str) -> DataFrame:
         """Replace the partitions that ``rows`` has values for, and keep all others."""
-        writer = _partitioned(rows, by).option("partitionOverwriteMode", "dynamic")
+        writer = rows.write.partitionBy(*by).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path(table))
         return self.read(table, rows.schema)
 
     def append(self, table: str, rows: DataFrame, *by: str) -> DataFrame:
         """Add rows to a partitioned table."""
-        _partitioned(rows, by).mode("append").parquet(self.path(table))
+        rows.write.partitionBy(*by).mode("append").parquet(self.path(table))
         return self.read(table, rows.schema)
 
     def write_all(self, tables: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
@@ -70,13 +71,10 @@ class OutputFolder:
         return {table: outcome.result() for table, outcome in pending.items()}
 
     def find(self, pattern: str) -> list[str]:
-        """The paths below the folder that match a glob pattern, on whatever file system it is."""
-        context = self.spark.sparkContext
-        path = context._jvm.org.apache.hadoop.fs.Path(self.path(pattern))
-        matches = path.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(path)
-        return [match.getPath().toString() for match in matches or []]
+        """The paths below the folder that match a glob pattern."""
+        return find_paths(self.spark, self.path(pattern))
 
 
-def _partitioned(rows: DataFrame, by: Sequence[str]) -> DataFrameWriter:
-    """Rebalancing gives a small partition one file, and splits a hot one over many tasks."""
-    return rows.hint("rebalance", *by).write.partitionBy(*by)
+def clustered(rows: DataFrame, *by: str) -> DataFrame:
+    """Prepare a partitioned write: a small partition gets one file, a hot one many tasks."""
+    return rows.hint("rebalance", *by)

@@ -61,7 +61,7 @@ def watch_messages(
         closed = known.where((F.col("timely_rows") > 0) & (closes_at <= wall_time(clock)))
         is_judged = (closes_at <= wall_time(earlier_clock)).eqNullSafe(True)
         alerts.upsert(_new_alerts(closed, is_judged, rule), batch)
-        raised = alerts.read(range(batch, batch + 1))
+        raised = alerts.read_delivery(batch)
         post_messages(output, monitor.as_messages(raised), kind="stream_alert", run=str(batch))
 
     store_running_counts(counts, buckets, every, then=judge)
