@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def as_number(column: str) -> Column:
+    """The column as a double with NaN as null, so that aggregates skip both alike."""
+    return F.nanvl(F.col(column).cast("double"), F.lit(None)).alias(column)
+
+
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """The quotient, or null where the denominator is zero or null."""
     return F.try_divide(numerator, denominator)

@@ -80,10 +80,10 @@ def with_bands(
         "drop_ratio": drop_ratio(F.col(value), F.lag(value).over(in_order)),
     }
     middle, reach = F.col("rolling_mean"), F.col("rolling_std") * rule.sigmas
-    bounds = {
-        name: round_half_even(smoothed(raw, in_order, rule.periods, centered=centered), BOUND_DIGITS)
-        for name, raw in (("lower_bound", middle - reach), ("upper_bound", middle + reach))
-    }
+    bounds = {}
+    for name, raw in (("lower_bound", middle - reach), ("upper_bound", middle + reach)):
+        bound = smoothed(raw, in_order, rule.periods, centered=centered)
+        bounds[name] = round_half_even(bound, BOUND_DIGITS)
     inside = F.col(value).between(F.col("lower_bound"), F.col("upper_bound"))
     return (
         series.withColumns(moments)

@@ -107,10 +107,9 @@ def bootstrap_intervals(
 
 
 def _sizes(frequencies: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    n, total = F.sum("frequency"), F.sum(F.col(value).cast("double") * F.col("frequency"))
     return frequencies.groupBy(*keys).agg(
-        F.sum("frequency").alias("n"),
-        F.count("*").alias("distinct_values"),
-        (F.sum(F.col(value).cast("double") * F.col("frequency")) / F.sum("frequency")).alias("mean"),
+        n.alias("n"), F.count("*").alias("distinct_values"), (total / n).alias("mean")
     )
 
 

@@ -6,7 +6,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricmill.functions.arithmetic import ratio
+from metricmill.functions.arithmetic import as_number, ratio
 from metricmill.operators.joins import lookup
 from metricmill.operators.quantiles import exact_quantiles
 from metricmill.operators.ranking import number_rows
@@ -65,7 +65,8 @@ def histogram(
     values = materialize(known_values(rows, [*keys, *split_by], value))
     axes = materialize(_axes(values, keys, value, bins))
     low, high, count = F.col("_low"), F.col("_high"), F.col("_bins")
-    binned = lookup(values, axes, keys).withColumn("bin", bin_number(F.col(value), low, high, count))
+    own_bin = bin_number(F.col(value), low, high, count)
+    binned = lookup(values, axes, keys).withColumn("bin", own_bin)
     if not split_by:
         binned = stack([binned, axes.withColumn("bin", F.explode(F.sequence(F.lit(0), count - 1)))])
 
@@ -82,7 +83,7 @@ def histogram(
 
 def pair_density(rows: DataFrame, measures: Sequence[str], bins: int) -> DataFrame:
     """A scatter matrix as counts: the ``frequency`` of each occupied cell for each column pair."""
-    numbers = materialize(rows.select(*(F.col(name).cast("double") for name in measures)))
+    numbers = materialize(rows.select(*map(as_number, measures)))
     ranges = numbers.agg(
         *(F.min(name).alias(f"_{name}_low") for name in measures),
         *(F.max(name).alias(f"_{name}_high") for name in measures),

@@ -14,7 +14,8 @@ SUMMARY = """
 AUTOMATIC_BINS = """ceil(greatest(
     log2(count(*) OVER peers) + 1,
     (max(x) OVER peers - min(x) OVER peers) * pow(count(*) OVER peers, 1 / 3)
-        / nullif(2 * (quantile_cont(x, 0.75) OVER peers - quantile_cont(x, 0.25) OVER peers), 0)))"""
+        / nullif(2 * (quantile_cont(x, 0.75) OVER peers - quantile_cont(x, 0.25) OVER peers), 0)
+))"""
 
 
 def described(values: str, keys: str) -> str:

@@ -6,7 +6,13 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricmill.functions.arithmetic import population_std, ratio, sample_variance, varies
+from metricmill.functions.arithmetic import (
+    as_number,
+    population_std,
+    ratio,
+    sample_variance,
+    varies,
+)
 from metricmill.functions.dates import epoch_micros, whole_second
 from metricmill.operators.joins import lookup
 from metricmill.operators.quantiles import QUARTILES, exact_quantiles
@@ -83,21 +89,21 @@ def standardize(rows: DataFrame, scores: Mapping[str, str], keys: Sequence[str]
     The scale is the group's population standard deviation. A constant column scores null.
     """
     rows = materialize(rows)
+    numbers = {score: as_number(column) for score, column in scores.items()}
     moments = rows.groupBy(*keys).agg(
-        *(F.avg(column).alias(f"_{score}_mean") for score, column in scores.items()),
-        *(population_std(column).alias(f"_{score}_std") for score, column in scores.items()),
+        *(F.avg(number).alias(f"_{score}_mean") for score, number in numbers.items()),
+        *(population_std(number).alias(f"_{score}_std") for score, number in numbers.items()),
     )
     z_scores = [
-        ratio(F.col(column) - F.col(f"_{score}_mean"), f"_{score}_std").alias(score)
-        for score, column in scores.items()
+        ratio(number - F.col(f"_{score}_mean"), f"_{score}_std").alias(score)
+        for score, number in numbers.items()
     ]
     return lookup(rows, moments, keys).select(*rows.columns, *z_scores)
 
 
 def _pearson(first: str, second: str) -> list[Column]:
     """Aggregates ``n`` and ``correlation`` over the rows that have both columns."""
-    total = F.col(first) + F.col(second)
-    both = total.isNotNull() & ~F.isnan(total)
+    both = F.col(first).isNotNull() & F.col(second).isNotNull()
     x, y = F.when(both, F.col(first)), F.when(both, F.col(second))
     coefficient = ratio(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     within_bounds = F.greatest(F.least(coefficient, F.lit(1.0)), F.lit(-1.0))
@@ -110,7 +116,7 @@ def correlation_matrix(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
 
     It is null where either column is constant, which includes fewer than two rows.
     """
-    numbers = rows.select(*(F.col(name).cast("double") for name in measures))
+    numbers = rows.select(*map(as_number, measures))
     cells = {}
     for first, second in combinations_with_replacement(measures, 2):
         cells[first, second] = cells[second, first] = _pearson(first, second)

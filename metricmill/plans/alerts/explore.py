@@ -100,7 +100,7 @@ def past_alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_to_outbox(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Post all past alerts as messages of kind ``replay``, to try out a relay; returns the outbox."""
+    """Post all past alerts under the kind ``replay``, to try out a relay; returns the outbox."""
     output = OutputFolder.at(spark, output_dir)
     post_messages(output, past_alert_messages(spark, data_dir), kind="replay", run="history")
     return read_outbox(output)

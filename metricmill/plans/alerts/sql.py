@@ -167,7 +167,7 @@ _SIX_BEFORE = "ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING"
 _IF_SIX = "CASE count(*) OVER frame WHEN 6 THEN"
 
 PREVIOUS_COUNTS = _series_with("lag(messages) OVER frame AS previous")
-NEWEST_COUNTS = f"SELECT * FROM ({PREVIOUS_COUNTS}) QUALIFY bucket_start = max(bucket_start) OVER ()"
+NEWEST_COUNTS = f"FROM ({PREVIOUS_COUNTS}) QUALIFY bucket_start = max(bucket_start) OVER ()"
 TRAILING_MEANS = _series_with(f"{_IF_SIX} avg(messages) OVER frame END AS mean", _SIX_BEFORE)
 TRAILING_DEVIATIONS = _series_with(f"{_IF_SIX} stddev(messages) OVER frame END AS std", _SIX_BEFORE)
 SMOOTHED_COUNTS = _series_with(

@@ -57,7 +57,8 @@ def segment_parts(activity: DataFrame) -> DataFrame:
 
 def part_strengths(parts: DataFrame) -> DataFrame:
     """Per segment: its total, and how much its trend, rhythm and residual each vary."""
-    spreads = (F.stddev_pop(part).alias(f"{part}_std") for part in ("trend", "seasonal", "residual"))
+    names = ("trend", "seasonal", "residual")
+    spreads = (F.stddev_pop(name).alias(f"{name}_std") for name in names)
     return parts.groupBy(*events.SEGMENT_SERIES).agg(F.sum("actions").alias("actions"), *spreads)
 
 

@@ -116,6 +116,6 @@ def segment_series(activity: DataFrame, time: str, step: timedelta) -> DataFrame
         .when(F.col("action") == VIEW, "views")
         .when(F.col("action") == LIKE, "likes")
     )
-    actions = F.count("user_id").alias("actions")
-    counts = count_series(activity.withColumn("metric", metric), SEGMENT_SERIES, time, step, actions)
+    labelled, actions = activity.withColumn("metric", metric), F.count("user_id").alias("actions")
+    counts = count_series(labelled, SEGMENT_SERIES, time, step, actions)
     return fill_gaps(counts, time, step, SEGMENT_SERIES)

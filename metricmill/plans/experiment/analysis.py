@@ -71,7 +71,7 @@ def analyse_experiment(experiment: Experiment, seed: int, output: OutputFolder)
     results = output.write_all(
         {
             "verdicts": lambda: verdicts.bootstrap_verdicts(samples, Resampling(seed)),
-            "split_tests": lambda: quality.check_split(quality.control_samples(payers, seed), output),
+            "split_tests": lambda: quality.check_split(payers, seed, output),
             "normality": lambda: shapiro_wilk(payers, ["arm"], "total_revenue"),
             "payer_summary": lambda: revenue.payer_summary(payers),
             "subscription_summary": lambda: revenue.regional_summary(subscriptions),

@@ -98,7 +98,8 @@ def pooled_payer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subscription_coin_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of subscription plus coin revenue per premium user, by arm and region."""
-    return describe(queries.subscription_coin_revenue(spark, data_dir), ["arm", "region"], "revenue")
+    units = queries.subscription_coin_revenue(spark, data_dir)
+    return describe(units, ["arm", "region"], "revenue")
 
 
 def log_revenue_normality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,8 @@ def integrity_report(experiment: Experiment) -> DataFrame:
             F.count("profile").alias("profiles"),
             F.count("whole").alias("payments"),
             F.count_if(~F.col("whole")).alias("incomplete"),
-            (F.zeroifnull(F.max("total_revenue")) != F.zeroifnull(F.sum("revenue"))).alias("differ"),
+            F.zeroifnull(F.max("total_revenue")).alias("stated"),
+            F.zeroifnull(F.sum("revenue")).alias("paid"),
         )
     )
     is_user = F.col("profiles") > 0
@@ -57,7 +58,7 @@ def integrity_report(experiment: Experiment) -> DataFrame:
         "transaction_rows": F.sum("payments"),
         "incomplete_rows": F.sum("incomplete"),
         "orphan_rows": F.sum(F.when(is_orphan, F.col("payments"))),
-        "revenue_mismatches": F.count_if(is_user & F.col("differ")),
+        "revenue_mismatches": F.count_if(is_user & (F.col("stated") != F.col("paid"))),
     }
     per_arm = (
         per_uid.withColumn("arms", F.count_if(is_user).over(Window.partitionBy("uid")))
@@ -132,14 +133,15 @@ def control_samples(
     return samples.select("arm", "replicate", "draw", "uid", "total_revenue")
 
 
-def check_split(samples: DataFrame, output: OutputFolder) -> DataFrame:
+def check_split(payers: DataFrame, seed: int, output: OutputFolder) -> DataFrame:
     """Test each pair of :func:`control_samples`; a sound split rejects about 5% of them or fewer.
 
     Returns the tests with their ``false_positive_rate``. Writes ``split_p_values``, the histogram
     that should look flat, and ``split_check``, which says whether the rate exceeds the level.
     """
     sides = (
-        samples.withColumn("side", F.when(F.col("arm") == FIRST_CONTROL, 1).otherwise(2))
+        control_samples(payers, seed)
+        .withColumn("side", F.when(F.col("arm") == FIRST_CONTROL, 1).otherwise(2))
         # Adding each sample up in a fixed order makes reruns agree to the last bit.
         .repartition("replicate")
         .sortWithinPartitions("replicate", "side", "draw")
@@ -163,4 +165,5 @@ def check_split(samples: DataFrame, output: OutputFolder) -> DataFrame:
     outcome = written["split_check"].first()
     if outcome.exceeds_alpha:
         log.warning("the control arms differ in %s of the tests", outcome.false_positive_rate)
-    return tests.withColumn("false_positive_rate", F.lit(outcome.false_positive_rate).cast("double"))
+    found_rate = F.lit(outcome.false_positive_rate).cast("double")
+    return tests.withColumn("false_positive_rate", found_rate)

@@ -132,8 +132,7 @@ def aa_calibration(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
     """How often small samples of the two control arms differ significantly."""
-    samples = payer_subsamples(spark, data_dir, seed)
-    return quality.check_split(samples, OutputFolder.at(spark, output_dir))
+    return quality.check_split(payers(spark, data_dir), seed, OutputFolder.at(spark, output_dir))
 
 
 def arppu_bootstrap_test(

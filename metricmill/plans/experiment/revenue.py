@@ -40,7 +40,8 @@ def regional_summary(units: DataFrame) -> DataFrame:
 
 def shared_revenue_bins(units: DataFrame) -> DataFrame:
     """The occupied bins of one histogram of revenue per buyer, with the counts split by arm."""
-    return histogram(units, [], "revenue", split_by=["arm"]).withColumnRenamed("frequency", "buyers")
+    bins = histogram(units, [], "revenue", split_by=["arm"])
+    return bins.withColumnRenamed("frequency", "buyers")
 
 
 def regional_boxes(units: DataFrame) -> DataFrame:

@@ -87,7 +87,8 @@ _TOTALS_BY_STAGE = f"""
 SELECT 'before' AS stage, arm, total_revenue AS x FROM ({ALL_USERS})
 UNION ALL SELECT 'after', arm, total_revenue FROM ({CLEAN_USERS})"""
 
-TOTAL_REVENUE_BOXES = f"SELECT * EXCLUDE (mean, std) FROM ({boxed(_TOTALS_BY_STAGE, 'stage, arm,')})"
+TOTAL_REVENUE_BOXES = f"""
+SELECT * EXCLUDE (mean, std) FROM ({boxed(_TOTALS_BY_STAGE, "stage, arm,")})"""
 
 _TOTALS = f"SELECT arm, country, total_revenue AS x FROM ({PAYERS})"
 _LOG_TOTALS = f"SELECT arm, ln(total_revenue) AS x FROM ({PAYERS})"
@@ -203,7 +204,7 @@ PRODUCT_REVENUE = f"""
 SELECT arm, region, product_type, sum(revenue)::BIGINT AS revenue
 FROM ({PAYMENT_REGIONS}) GROUP BY ALL"""
 
-PRICE_BOXES = boxed(f"SELECT arm, product_type, revenue AS x FROM ({PAYMENTS})", "arm, product_type,")
+PRICE_BOXES = boxed(f"SELECT *, revenue AS x FROM ({PAYMENTS})", "arm, product_type,")
 POOLED_PAYER_SUMMARY = described(f"SELECT arm, total_revenue AS x FROM ({POOLED_PAYERS})", "arm,")
 
 SUBSCRIPTION_COIN_SUMMARY = described(

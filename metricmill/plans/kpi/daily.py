@@ -8,7 +8,7 @@ very many events is collapsed before it.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricmill.functions.arithmetic import ratio
@@ -55,6 +55,7 @@ def user_days(activity: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
 def usage_by_day(activity: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     """All metrics but the new users, for each day that has events."""
     days = user_days(activity, also_by).groupBy("event_date", *also_by)
+    per_sender = ratio("messages", "messenger_dau").alias("messages_per_user")
     return days.agg(
         F.count("user_id").alias("dau"),
         F.count_if(F.col("ios_rows") > 0).alias("dau_ios"),
@@ -62,9 +63,7 @@ def usage_by_day(activity: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
         F.count_if(F.col("feed_rows") > 0).alias("feed_dau"),
         F.count_if(F.col("messages") > 0).alias("messenger_dau"),
         *(F.sum(name).alias(name) for name in ("views", "likes", "messages")),
-    ).withColumns(
-        {"ctr": events.click_through_rate(), "messages_per_user": ratio("messages", "messenger_dau")}
-    )
+    ).select("*", events.click_through_rate(), per_sender)
 
 
 def _count_arrivals(arrivals: DataFrame) -> DataFrame:

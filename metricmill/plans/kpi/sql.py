@@ -58,8 +58,9 @@ def _changes(days: str, segment: str = "") -> str:
     series = f"{segment} metric"
     return f"""
     WITH long AS (
-        SELECT * FROM (SELECT {segment} event_date, COLUMNS(* EXCLUDE ({segment} event_date))::DOUBLE
-                       FROM ({days}))
+        SELECT *
+        FROM (SELECT {segment} event_date, COLUMNS(* EXCLUDE ({segment} event_date))::DOUBLE
+              FROM ({days}))
         UNPIVOT INCLUDE NULLS (metric_value FOR metric IN (* EXCLUDE ({segment} event_date))))
     SELECT event_date, {series}, metric_value,
            (metric_value - day_before) / nullif(day_before, 0) AS dod,
@@ -232,7 +233,8 @@ WITH days AS (SELECT in_feed, event_date, count(*) AS events FROM {ACTIVITY} GRO
 SELECT days.*, one.events AS day_before, seven.events AS week_before
 FROM days
 LEFT JOIN days AS one ON one.in_feed = days.in_feed AND one.event_date = days.event_date - 1
-LEFT JOIN days AS seven ON seven.in_feed = days.in_feed AND seven.event_date = days.event_date - 7"""
+LEFT JOIN days AS seven
+    ON seven.in_feed = days.in_feed AND seven.event_date = days.event_date - 7"""
 
 TRAFFIC_CHANGES = f"""
 SELECT in_feed, event_date, events, events / day_before - 1 AS dod, events / week_before - 1 AS wow

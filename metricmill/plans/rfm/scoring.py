@@ -36,7 +36,8 @@ def known_customer() -> Column:
 
 def invoice_totals(invoices: DataFrame, *also_by: Column) -> DataFrame:
     """:func:`customer_totals` of invoices. Those without a customer share the row with null."""
-    totals = customer_totals(invoices, [known_customer(), *also_by], "invoice_date", F.col("amount"))
+    keys = [known_customer(), *also_by]
+    totals = customer_totals(invoices, keys, "invoice_date", F.col("amount"))
     return totals.withColumn("monetary", F.col("monetary").cast(MONEY))
 
 

@@ -51,13 +51,13 @@ def run_segmentation(
 ) -> DataFrame:
     """Segment the customers in CSV invoice files and return the segment table.
 
-    Writes ``invoices`` (the parsed input, so that the text is read once), ``cuts``, ``segments``,
+    Writes ``purchases`` (the parsed input, so that the text is read once), ``cuts``, ``segments``,
     ``coverage``, ``score_crosstab``, ``spend_heatmap`` and ``class_sizes``. Fails before writing
     the segments unless there is exactly one row per customer.
     """
     output = OutputFolder.at(spark, output_dir)
     parsed = read_csv(spark, invoice_files, INVOICES, csv).drop("invoice_no")
-    invoices = output.write("invoices", parsed)
+    invoices = output.write("purchases", parsed)
 
     customers = scoring.customer_measures(invoices)
     grain = grain_report(customers, invoices).first()

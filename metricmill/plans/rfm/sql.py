@@ -68,7 +68,9 @@ QUARTILE_CUTS = f"WITH customers AS ({CUSTOMER_MEASURES})" + " UNION ALL ".join(
 
 
 def _by_frequency_score(score: str, cell: str, empty: str) -> str:
-    columns = ", ".join(f"coalesce(max(cell) FILTER (f_score = {f}), {empty}) AS f{f}" for f in "1234")
+    columns = ", ".join(
+        f"coalesce(max(cell) FILTER (f_score = {f}), {empty}) AS f{f}" for f in (1, 2, 3, 4)
+    )
     return f"""
     SELECT {score}, {columns}
     FROM (SELECT {score}, f_score, {cell} AS cell FROM ({SEGMENTS}) GROUP BY ALL)
@@ -162,7 +164,8 @@ CUSTOMERS_BY_SPEND = f"{CUSTOMER_MEASURES} ORDER BY monetary DESC, customer_code
 CUSTOMER_SHEET = f"""
 SELECT * FROM ({CUSTOMER_MEASURES}) AS sheet(CustomerCode, Recency, Frequency, Monetary_Value)"""
 
-WHOLE_MEASURES = f"SELECT * REPLACE (trunc(monetary)::BIGINT AS monetary) FROM ({CUSTOMER_MEASURES})"
+WHOLE_MEASURES = f"""
+SELECT * REPLACE (trunc(monetary)::BIGINT AS monetary) FROM ({CUSTOMER_MEASURES})"""
 
 MEASURE_TAILS = f"""
 SELECT measure, quantile_cont(x, 0.01) AS p01, quantile_cont(x, 0.1) AS p10,

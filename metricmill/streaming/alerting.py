@@ -33,9 +33,9 @@ def watch_messages(
     A bucket closes ``grace`` after its end. The clock is the newest ``received_at``, not the time
     of processing, so neither the split into batches nor a restart changes a verdict.
 
-    ``watched_buckets`` holds each bucket's counts, which are also the bands' history, and its
-    ``late_rows``, which came after it had closed and never count. Alerts go to ``alerts`` and,
-    once each, to the outbox.
+    ``watched_buckets`` holds each bucket's counts, which are also the bands' history. Alerts go to
+    ``alerts`` and, once each, to the outbox. ``alert_progress`` reports after every batch how many
+    rows have come too late for their bucket; those never count.
     """
     closes_at = F.col("bucket_start") + F.lit(QUARTER_HOUR + grace)
     timely = F.col("received_at") < closes_at
@@ -54,7 +54,10 @@ def watch_messages(
 
     def judge(batch: int) -> None:
         known = buckets.read(range(batch + 1))
-        clock, late_rows = known.agg(F.max("last_received"), F.sum("late_rows")).first()
+        totals = known.agg(
+            F.max("last_received").alias("clock"), F.sum("late_rows").alias("late_rows")
+        )
+        clock, late_rows = output.write("alert_progress", totals, batch=batch).first()
         log.info("received through %s; %s late rows so far", clock, late_rows or 0)
         earlier_clock = buckets.read_unmerged(range(batch)).agg(F.max("last_received")).first()[0]
 

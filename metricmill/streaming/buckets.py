@@ -24,7 +24,7 @@ def store_running_counts(
     every: str | None,
     then: Callable[[int], None] | None = None,
 ) -> None:
-    """Run a streaming aggregation, upsert the buckets that each batch changes, and call ``then``."""
+    """Run a streaming aggregation: upsert the buckets that a batch changes, and call ``then``."""
 
     def store(changed: DataFrame, batch: int) -> None:
         if table.holds(batch):
@@ -38,7 +38,9 @@ def store_running_counts(
     run_stream(writer, table.output, table.name, every, TIME_STATE_PARTITIONS)
 
 
-def follow_buckets(messages: DataFrame, output: OutputFolder, every: str | None = None) -> DataFrame:
+def follow_buckets(
+    messages: DataFrame, output: OutputFolder, every: str | None = None
+) -> DataFrame:
     """Keep ``message_buckets`` current, and return the buckets that the newest message has closed.
 
     There is no watermark: a late message is added to its own bucket however late it is.
@@ -69,9 +71,8 @@ def append_final_buckets(
         .withWatermark("instant", patience)
         .groupBy(F.window("instant", f"{QUARTER_HOUR.seconds} seconds"))
         .agg(*monitor.platform_counts())
-        .select(
-            whole_second(F.unix_micros("window.start")).alias("bucket_start"), *monitor.COUNT_COLUMNS
-        )
+        .withColumn("bucket_start", whole_second(F.unix_micros("window.start")))
+        .select("bucket_start", *monitor.COUNT_COLUMNS)
     )
     writer = counts.writeStream.format("parquet").option("path", output.path("final_buckets"))
     run_stream(writer, output, "final_buckets", every, TIME_STATE_PARTITIONS)

@@ -1,7 +1,7 @@
 """Helpers to build small inputs and to compare results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from pathlib import Path
 
@@ -9,10 +9,13 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from metricmill.sources.merged_table import MergedTable
 from metricmill.sources.schemas import TABLES
+from metricmill.sources.sinks import OutputFolder
 
 SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
@@ -95,3 +98,36 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     expected = [(name, SPARK_TYPES.get(kind, kind.lower())) for name, kind in columns]
     assert frame.dtypes == expected, f"{frame.dtypes} != {expected}"
     assert_rows(frame, result.fetchall())
+
+
+def sql_cases(*cases: tuple[Callable, str]) -> pytest.MarkDecorator:
+    """Parametrizes a test over pairs of ``query`` and ``expected`` SQL, named after the queries."""
+    names = [query.__name__ for query, _ in cases]
+    return pytest.mark.parametrize(("query", "expected"), cases, ids=names)
+
+
+def stored(output: OutputFolder, table: str) -> DataFrame:
+    """A job's table as any other reader would open it."""
+    return output.spark.read.parquet(output.path(table))
+
+
+def executed_plan(frame: DataFrame) -> str:
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+class Stopped(Exception):
+    """Stands in for a crash."""
+
+
+def stop_before(monkeypatch: pytest.MonkeyPatch, table: str, delivery: int) -> None:
+    """Makes the next attempt to store that delivery in that table fail, once."""
+    upsert = MergedTable.upsert
+
+    def failing(self: MergedTable, rows: DataFrame, number: int) -> None:
+        if (self.name, number) == (table, delivery):
+            monkeypatch.setattr(MergedTable, "upsert", upsert)
+            raise Stopped
+        upsert(self, rows, number)
+
+    monkeypatch.setattr(MergedTable, "upsert", failing)
