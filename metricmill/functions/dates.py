@@ -52,7 +52,8 @@ def epoch_micros(time: Column) -> Column:
 
 def whole_second(micros: Column) -> Column:
     """The time that lies ``micros`` after 1970, cut down to a whole second."""
-    return wall_time(EPOCH) + F.lit(timedelta(seconds=1)) * F.floor(micros / 1_000_000)
+    seconds = F.floor(micros.cast("decimal(20,2)") / 1_000_000).cast("long")
+    return wall_time(EPOCH) + F.lit(timedelta(seconds=1)) * seconds
 
 
 def clock_label(time: Column | str) -> Column:

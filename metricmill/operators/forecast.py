@@ -52,5 +52,6 @@ def with_forecast(
         F.avg(seen).over(Window.partitionBy(*keys, F.hour(time))),
         F.avg(seen).over(Window.partitionBy(*keys)),
     )
-    forecast = F.coalesce(trend * level * hour_factor, F.lit(0.0))
+    # Rounding hides the order in which Spark added the history up, so reruns agree exactly.
+    forecast = F.round(F.zeroifnull(trend * level * hour_factor), 6)
     return trended.select(*series.columns, forecast.alias("forecast"))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from metricmill.functions.arithmetic import as_number, ratio
 from metricmill.operators.joins import lookup
-from metricmill.operators.quantiles import exact_quantiles
+from metricmill.operators.quantiles import QUARTILES, summarize, value_counts
 from metricmill.operators.ranking import number_rows
-from metricmill.operators.reshape import known_values, stack
+from metricmill.operators.reshape import stack
 from metricmill.sources.scratch import materialize
 
 
@@ -24,29 +24,27 @@ def bin_number(value: Column, low: Column, high: Column, bins: Column) -> Column
 
 
 def _automatic_bins() -> Column:
-    """The finer of Sturges' rule and the Freedman-Diaconis rule, as NumPy's ``auto`` chooses."""
-    n = F.col("_n")
+    """The finer of Sturges' rule and the Freedman-Diaconis rule, from a group's summary."""
+    n = F.col("n")
     # The length of n - 1 in binary is log2(n) rounded up, free of floating-point error.
     sturges = F.when(n > 1, F.length(F.bin(n - 1))).otherwise(0) + 1
-    spread = F.col("_high") - F.col("_low")
+    spread = F.col("maximum") - F.col("minimum")
     freedman_diaconis = F.ceil(ratio(spread * F.cbrt(n), (F.col("q75") - F.col("q25")) * 2))
     return F.greatest(sturges, freedman_diaconis)
 
 
 def _axes(
-    values: DataFrame, keys: Sequence[str], value: str, bins: int | Column | None
+    frequencies: DataFrame, keys: Sequence[str], value: str, bins: int | Column | None
 ) -> DataFrame:
-    """Per group with values: the range ``_low`` to ``_high`` and the number of ``_bins``."""
-    number = F.col(value).cast("double")
-    extent = [F.count("*").alias("_n"), F.min(number).alias("_low"), F.max(number).alias("_high")]
+    """Per group with values: its ``minimum``, its ``maximum`` and its number of ``bins``."""
     if bins is None:
-        groups = exact_quantiles(values, keys, value, {"q25": 0.25, "q75": 0.75}, *extent)
-        bins = _automatic_bins()
+        groups, bins = summarize(frequencies, keys, value, QUARTILES), _automatic_bins()
     else:
-        groups = values.groupBy(*keys).agg(*extent)
-    return groups.where(F.col("_n") > 0).select(
-        *keys, "_low", "_high", F.lit(bins).cast("int").alias("_bins")
-    )
+        number = as_number(value)
+        extremes = F.min(number).alias("minimum"), F.max(number).alias("maximum")
+        groups = frequencies.groupBy(*keys).agg(*extremes)
+    count = F.lit(bins).cast("int").alias("bins")
+    return groups.select(*keys, "minimum", "maximum", count).dropna(subset=["minimum"])
 
 
 def histogram(
@@ -62,11 +60,11 @@ def histogram(
     Empty bins are included, unless ``split_by`` divides the counts among subgroups that share
     the group's bins.
     """
-    values = materialize(known_values(rows, [*keys, *split_by], value))
-    axes = materialize(_axes(values, keys, value, bins))
-    low, high, count = F.col("_low"), F.col("_high"), F.col("_bins")
+    frequencies = materialize(value_counts(rows, [*keys, *split_by], value))
+    axes = materialize(_axes(frequencies, keys, value, bins))
+    low, high, count = F.col("minimum"), F.col("maximum"), F.col("bins")
     own_bin = bin_number(F.col(value), low, high, count)
-    binned = lookup(values, axes, keys).withColumn("bin", own_bin)
+    binned = lookup(frequencies, axes, keys).withColumn("bin", own_bin)
     if not split_by:
         binned = stack([binned, axes.withColumn("bin", F.explode(F.sequence(F.lit(0), count - 1)))])
 
@@ -75,7 +73,7 @@ def histogram(
 
     return (
         binned.groupBy(*keys, *split_by, "bin", low, high, count)
-        .agg(F.count(value).alias("frequency"))
+        .agg(F.zeroifnull(F.sum("frequency")).alias("frequency"))
         .withColumns({"bin_low": edge(F.col("bin")), "bin_high": edge(F.col("bin") + 1)})
         .select(*keys, *split_by, "bin", "bin_low", "bin_high", "frequency")
     )

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from metricmill.sources.scratch import materialize, stored_bytes
 
-# The largest table to broadcast, measured as Parquet; in memory it takes several times as much.
+# The largest table to broadcast. Its rows are limited too, because Parquet can compress very well.
 BROADCAST_BYTES = 16 * 1024 * 1024
+BROADCAST_ROWS = 1_000_000
+# Files this small cannot hold that many different keys, which saves counting them.
+_SURELY_SMALL_BYTES = 128 * 1024
 ROWS_PER_SLICE = 1_000_000
 # Salting only this many keys bounds their list; any other key has under 0.001% of the rows.
 SALTED_KEYS = 100_000
@@ -27,11 +30,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
         only_row = table.select(F.struct(*table.columns)).scalar()
         return rows.withColumn("_only_row", only_row).select(*rows.columns, "_only_row.*")
     table = materialize(table)
-    if stored_bytes(table) <= BROADCAST_BYTES:
+    if _fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return _salted_join(rows, table, list(keys), how)
 
 
+def _fits_broadcast(table: DataFrame) -> bool:
+    size = stored_bytes(table)
+    if size > BROADCAST_BYTES:
+        return False
+    return size <= _SURELY_SMALL_BYTES or table.count() <= BROADCAST_ROWS
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Cut each hot key's rows into slices, and give every slice a copy of the key's entries."""
     hot_keys = materialize(

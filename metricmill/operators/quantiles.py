@@ -1,89 +1,112 @@
 """Exact, linearly interpolated quantiles of groups of any size.
 
-Spark's ``percentile`` is exact but holds a group's distinct values in one task's memory.
-``percentile_approx`` is small but inexact. Together they give an exact answer in bounded memory:
+Rows are first reduced to the frequency of each value, which takes care of ties however massive.
+Spark's ``percentile`` is exact, but holds a group's distinct values in one task's memory. So if a
+group has too many of them:
 
-1. For a large group, a sketch finds a narrow bracket of values that must contain the quantile.
-   Sketching only what lies inside narrows it again, 250-fold per pass.
+1. A range sort cuts every group into runs of consecutive values. The row counts of the runs tell
+   which of them hold a quantile, and those form its bracket.
 2. Values outside the brackets are moved to the nearest bracket end below them. That keeps every
-   rank and leaves few distinct values, on which ``percentile`` finds the true quantile.
-
-Small groups need no sketch, 50 million rows need one pass and a trillion need three.
+   rank and leaves few distinct values, on which ``percentile`` finds the true quantiles.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from metricmill.functions.arithmetic import ratio, varies
 from metricmill.operators.joins import lookup
-from metricmill.operators.ranking import largest_group
+from metricmill.operators.reshape import known_values
 from metricmill.sources.scratch import materialize
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 
-# The most values per group and quantile that the exact aggregate is asked to hold.
+# The most distinct values of a group that one task may hold.
 VALUES_HELD = 200_000
-# A sketch cuts a bracket into cells of equal count and errs by at most a tenth of a cell. The
-# next bracket is the cell with the quantile plus one spare cell on either side.
-_CELLS = 1000
-_SKETCH_ACCURACY = 10 * _CELLS
-_NARROWING = _CELLS // 4
+# A bracket spans at most two runs.
+VALUES_PER_RUN = 20_000
 
 Levels = Mapping[str, float]
 
 
-def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, levels: Levels, *aggregates: Column
-) -> DataFrame:
-    """One row per group: a column for each named level, then the further ``aggregates``.
-
-    ``rows`` is read several times, so it should be a stored or materialized table.
-    """
-    rows = rows.dropna(subset=[*keys, value])
-    number = ranked = F.col(value).cast("double")
-    bracketed = rows.withColumns(_open_brackets(levels))
-    candidates = largest_group(rows, keys)
-    while candidates > VALUES_HELD:
-        brackets = _narrower_brackets(bracketed, keys, number, levels)
-        bracketed = lookup(rows, brackets, keys)
-        ranked = _snapped(number, levels)
-        candidates //= _NARROWING
+def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The ``frequency`` of each value that occurs in a group."""
+    values = known_values(rows, keys, value)
+    return values.groupBy(*keys, value).agg(F.count("*").alias("frequency"))
 
-    found = F.percentile("_ranked", list(levels.values()))
-    quantiles = [found[index].alias(name) for index, name in enumerate(levels)]
-    return bracketed.withColumn("_ranked", ranked).groupBy(*keys).agg(*quantiles, *aggregates)
 
+def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, levels: Levels) -> DataFrame:
+    """One row per group, with a column for each named level."""
+    return summarize(value_counts(rows, keys, value), keys, value, levels).select(*keys, *levels)
 
-def _open_brackets(levels: Levels) -> dict[str, Column]:
-    ends = {"low": F.lit(-math.inf), "high": F.lit(math.inf)}
-    return {f"_{name}_{end}": bound for name in levels for end, bound in ends.items()}
 
+def summarize(
+    frequencies: DataFrame, keys: Sequence[str], value: str, levels: Levels, *extra: Column
+) -> DataFrame:
+    """Statistics of the rows behind a table of :func:`value_counts`.
 
-def _narrower_brackets(
-    bracketed: DataFrame, keys: Sequence[str], number: Column, levels: Levels
+    Per group: ``n``, ``mean``, the sample standard deviation ``std``, ``minimum``, the named
+    levels, ``maximum``, and any ``extra`` aggregates of the frequencies.
+    """
+    frequencies = materialize(frequencies)
+    number, weight = F.col(value).cast("double"), F.col("frequency")
+    if frequencies.groupBy(*keys).count().where(F.col("count") > VALUES_HELD).count() == 0:
+        group = Window.partitionBy(*keys)
+        mean = F.sum(number * weight).over(group) / F.sum(weight).over(group)
+        prepared = frequencies.withColumns({"_mean": mean, "_ranked": number})
+    else:
+        brackets = _brackets(frequencies, keys, number, levels)
+        prepared = lookup(frequencies, brackets, keys).withColumn("_ranked", _snap(number, levels))
+
+    n, deviation = F.sum(weight), number - F.col("_mean")
+    # The second term takes out the rounding error of the mean.
+    squares = F.sum(weight * deviation * deviation) - F.sum(weight * deviation) ** 2 / n
+    variance = ratio(F.when(varies(number), squares).otherwise(0), n - 1)
+    found = F.percentile("_ranked", list(levels.values()), weight)
+    return prepared.groupBy(*keys).agg(
+        F.zeroifnull(n).alias("n"),
+        (F.sum(number * weight) / n).alias("mean"),
+        F.sqrt(variance).alias("std"),
+        F.min(number).alias("minimum"),
+        *(found[index].alias(name) for index, name in enumerate(levels)),
+        F.max(number).alias("maximum"),
+        *extra,
+    )
+
+
+def _brackets(
+    frequencies: DataFrame, keys: Sequence[str], number: Column, levels: Levels
 ) -> DataFrame:
-    """Per group and level, a bracket within the present one that still holds the quantile."""
-    cell_edges = F.expr(f"array({', '.join(f'{cell / _CELLS}D' for cell in range(_CELLS + 1))})")
-    bounds = []
+    """Per group: its ``_mean``, and for each level the ends of the runs that hold the quantile."""
+    # In a sorted table these ids ascend, and they are consecutive within each partition.
+    run = F.expr(f"monotonically_increasing_id() DIV {VALUES_PER_RUN}")
+    runs = (
+        frequencies.orderBy(*keys, number)
+        .withColumn("_run", run)
+        .groupBy(*keys, "_run")
+        .agg(
+            F.min(number).alias("_low"),
+            F.max(number).alias("_high"),
+            F.sum("frequency").alias("_rows"),
+            F.sum(number * F.col("frequency")).alias("_total"),
+        )
+    )
+    group = Window.partitionBy(*keys)
+    placed = runs.withColumns(
+        {"_end": F.sum("_rows").over(group.orderBy("_run")), "_n": F.sum("_rows").over(group)}
+    )
+    ends = []
     for name, level in levels.items():
-        low, high = f"_{name}_low", f"_{name}_high"
-        inside = F.when((number > F.col(low)) & (number < F.col(high)), number)
-        edges = F.percentile_approx(inside, cell_edges, _SKETCH_ACCURACY)
-        rank_inside = (F.count("*") - 1) * level - F.count_if(number <= F.col(low))
-        cells_per_row = F.try_divide(F.lit(_CELLS), F.count(inside))
-        # Interpolation needs the rows on both sides of the rank, hence the two spare rows.
-        first = F.least(F.floor((rank_inside - 2) * cells_per_row) - 1, F.lit(_CELLS))
-        last = F.greatest(F.ceil((rank_inside + 2) * cells_per_row) + 1, F.lit(0))
-        bounds += [
-            F.coalesce(F.when(first >= 0, F.get(edges, first)), F.min(low)).alias(low),
-            F.coalesce(F.when(last <= _CELLS, F.get(edges, last)), F.max(high)).alias(high),
-        ]
-    return materialize(bracketed.groupBy(*keys).agg(*bounds))
-
-
-def _snapped(number: Column, levels: Levels) -> Column:
+        rank = (F.col("_n") - 1) * level
+        for end, neighbour in (("low", F.floor(rank)), ("high", F.ceil(rank))):
+            from_its_run_on = F.when(F.col("_end") > neighbour, F.col(f"_{end}"))
+            ends.append(F.min(from_its_run_on).alias(f"_{name}_{end}"))
+    return placed.groupBy(*keys).agg((F.sum("_total") / F.sum("_rows")).alias("_mean"), *ends)
+
+
+def _snap(number: Column, levels: Levels) -> Column:
     """The number itself inside a bracket, and otherwise the nearest bracket end below it."""
     capped = [
         F.when(number >= F.col(f"_{name}_low"), F.least(number, F.col(f"_{name}_high")))

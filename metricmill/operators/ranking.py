@@ -9,11 +9,6 @@ from metricmill.operators.joins import lookup
 from metricmill.sources.scratch import materialize
 
 
-def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
-    """The number of rows in the largest group; 0 for an empty table."""
-    return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-
-
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and the ``group_size``.
 

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 COPIES_PER_CHUNK = 10_000
+FEW_COPIES = 16
 
 KeyValues = Mapping[str, Sequence]
 
@@ -65,18 +66,19 @@ def task_count(spark: SparkSession) -> int:
     return max(cores, min(shuffle_partitions, 4 * cores))
 
 
-def repeat_rows(rows: DataFrame, times: Column, counter: str) -> DataFrame:
+def repeat_rows(
+    rows: DataFrame, times: Column, counter: str, at_most: int | None = None
+) -> DataFrame:
     """Each row ``times`` times, numbered from 1 in the new column ``counter``.
 
     The copies are dealt out in chunks first, so a row that is repeated a billion times is
-    produced by the whole cluster.
+    produced by the whole cluster. A caller who knows ``times`` to be ``at_most`` a small number
+    is spared that shuffle.
     """
     times = times.cast("long")
     chunk_starts = F.sequence(F.lit(1), times, F.lit(COPIES_PER_CHUNK))
     chunks = rows.where(times > 0).withColumn("_first", F.explode(chunk_starts))
+    if at_most is None or at_most > FEW_COPIES:
+        chunks = chunks.repartition(task_count(rows.sparkSession))
     last = F.least(F.col("_first") + (COPIES_PER_CHUNK - 1), times)
-    return (
-        chunks.repartition(task_count(rows.sparkSession))
-        .withColumn(counter, F.explode(F.sequence("_first", last)))
-        .drop("_first")
-    )
+    return chunks.withColumn(counter, F.explode(F.sequence("_first", last))).drop("_first")

@@ -36,12 +36,10 @@ class RunningTotals:
         self._keys, self._identity = list(keys), [*keys, member]
         self._distinct, self._sums = distinct, sums
         members = self._per_member(like)
-        member_merges = dict.fromkeys(distinct, F.bool_or) | dict.fromkeys(sums, F.sum)
-        self._members = MergedTable(
-            output, f"{name}_members", members.schema, self._identity, member_merges
-        )
-        additive = dict.fromkeys([*distinct, *sums], F.sum)
-        self.table = MergedTable(output, name, self._per_key(members).schema, keys, additive)
+        member_merges = dict.fromkeys(distinct, "any") | dict.fromkeys(sums, "sum")
+        self._members = MergedTable(output, f"{name}_members", members.schema, member_merges)
+        additive = dict.fromkeys([*distinct, *sums], "sum")
+        self.table = MergedTable(output, name, self._per_key(members).schema, additive)
 
     def add(self, rows: DataFrame, delivery: int) -> None:
         """Merge one delivery. Repeating the call finishes what a stop left open, and no more."""

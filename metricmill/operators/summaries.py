@@ -6,59 +6,30 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricmill.functions.arithmetic import (
-    as_number,
-    population_std,
-    ratio,
-    sample_variance,
-    varies,
-)
+from metricmill.functions.arithmetic import as_number, population_std, ratio, varies
 from metricmill.functions.dates import epoch_micros, whole_second
 from metricmill.operators.joins import lookup
-from metricmill.operators.quantiles import QUARTILES, exact_quantiles
-from metricmill.operators.reshape import known_values
+from metricmill.operators.quantiles import QUARTILES, summarize, value_counts
 from metricmill.sources.scratch import materialize
 
-SUMMARY_COLUMNS = ("n", "mean", "std", "minimum", "q25", "median", "q75", "maximum")
 WHISKER_REACH = 1.5
 
 
-def _summarize(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    number = F.col(value).cast("double")
-    summary = exact_quantiles(
-        values,
-        keys,
-        value,
-        QUARTILES,
-        F.count("*").alias("n"),
-        F.avg(number).alias("mean"),
-        F.sqrt(sample_variance(number)).alias("std"),
-        F.min(number).alias("minimum"),
-        F.max(number).alias("maximum"),
-    )
-    return summary.select(*keys, *SUMMARY_COLUMNS)
-
-
 def describe(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group: count, mean, sample standard deviation, extremes and exact quartiles."""
-    return _summarize(materialize(known_values(rows, keys, value)), keys, value)
+    return summarize(value_counts(rows, keys, value), keys, value, QUARTILES)
 
 
 def describe_times(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Per group: count, mean, extremes and exact quartiles of a time, cut to whole seconds."""
-    micros = rows.select(*keys, epoch_micros(F.col(time)).alias("micros"))
-    summary = exact_quantiles(
-        micros,
-        keys,
-        "micros",
-        QUARTILES,
-        F.count("*").alias("n"),
-        F.avg(F.col("micros").cast("decimal(20,0)")).alias("mean"),
-        F.min("micros").alias("minimum"),
-        F.max("micros").alias("maximum"),
-    )
-    times = ("mean", "minimum", *QUARTILES, "maximum")
-    return summary.select(*keys, "n", *(whole_second(F.col(name)).alias(name) for name in times))
+    micros = epoch_micros(F.col(time))
+    frequencies = value_counts(rows, keys, time).withColumn(time, micros)
+    # A sum of many times is too large for a double to keep it to the second.
+    total = F.sum(F.col(time).cast("decimal(18,0)") * F.col("frequency"))
+    exact_mean = F.floor(total / F.sum("frequency")).alias("exact_mean")
+    summary = summarize(frequencies, keys, time, QUARTILES, exact_mean)
+    times = (whole_second(F.col(name)).alias(name) for name in ("minimum", *QUARTILES, "maximum"))
+    return summary.select(*keys, "n", whole_second(F.col("exact_mean")).alias("mean"), *times)
 
 
 def box_stats(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -67,17 +38,17 @@ def box_stats(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     The whiskers end at the furthest values within 1.5 interquartile ranges of the box, and never
     inside it. ``outliers`` counts the values beyond them.
     """
-    values = materialize(known_values(rows, keys, value))
+    frequencies = materialize(value_counts(rows, keys, value))
     number, q25, q75 = F.col(value), F.col("q25"), F.col("q75")
     reach = (q75 - q25) * WHISKER_REACH
     ordinary = number.between(q25 - reach, q75 + reach)
     return (
-        lookup(values, _summarize(values, keys, value), keys)
+        lookup(frequencies, summarize(frequencies, keys, value, QUARTILES), keys)
         .groupBy(*keys, "n", "mean", "std", *QUARTILES)
         .agg(
             F.least(F.min(F.when(ordinary, number)), q25).alias("whisker_low"),
             F.greatest(F.max(F.when(ordinary, number)), q75).alias("whisker_high"),
-            F.count_if(~ordinary).alias("outliers"),
+            F.sum(F.when(ordinary, 0).otherwise(F.col("frequency"))).alias("outliers"),
             F.max(number).alias("maximum"),
         )
     )
@@ -127,12 +98,6 @@ def correlation_matrix(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     return numbers.agg(F.array(*matrix).alias("cells")).select(F.inline("cells"))
 
 
-def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The ``frequency`` of each value that occurs in a group."""
-    values = known_values(rows, keys, value)
-    return values.groupBy(*keys, value).agg(F.count("*").alias("frequency"))
-
-
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column, in one pass: its type, the table's rows, and how many are null or NaN there."""
     profiles = []

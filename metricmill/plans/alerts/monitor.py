@@ -113,10 +113,10 @@ def run_alert_check(
         buckets = fill_gaps(buckets, "bucket_start", QUARTER_HOUR, start=first, end=last)
     # Nothing follows the newest bucket, so its centered band is also its backward-looking one.
     bands = materialize(message_bands(buckets, rule, centered=True))
-    verdicts = output.write("alert_verdicts", newest_verdicts(bands), run=run)
+    verdicts = output.replace_partition("alert_verdicts", newest_verdicts(bands), "run", run)
 
     notified = verdicts.where(F.col("is_alert") | always_notify)
     charts = bands.join(notified, "metric", "left_semi").select(*BAND_COLUMNS)
-    output.write("alert_charts", charts, run=run)
+    output.replace_partition("alert_charts", charts, "run", run)
     post_messages(output, as_messages(notified), kind="alert", run=run)
     return verdicts

@@ -29,6 +29,7 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All feed actions and messages as one table."""
     return both_products(read_feed(spark, data_dir), read_messages(spark, data_dir))
 
 

@@ -101,9 +101,12 @@ class Experiment:
         paying = self.users.where(F.col("total_revenue") > 0)
         return self.without_outliers(paying.select("arm", "uid", "country", "total_revenue"))
 
+    def payments_among(self, transactions: DataFrame) -> DataFrame:
+        """The transactions that count: the complete ones of everyone but the outliers."""
+        return self.without_outliers(transactions.where(is_complete()))
+
     def payments(self) -> DataFrame:
-        """The complete transactions of everyone but the outliers, each once."""
-        return self.without_outliers(self.complete_transactions())
+        return self.payments_among(self.transactions)
 
     def with_premium_flag(self, payments: DataFrame) -> DataFrame:
         """Each payment once per profile row of its buyer, or once with a null flag if none.
@@ -112,9 +115,10 @@ class Experiment:
         very many profile rows burdens no single task.
         """
         flag = F.zeroifnull("is_premium").alias("is_premium")
-        profiles = self.users.groupBy("uid", flag).agg(F.count("*").alias("profiles"))
+        profiles = materialize(self.users.groupBy("uid", flag).agg(F.count("*").alias("profiles")))
+        most = profiles.agg(F.max("profiles")).first()[0] or 1
         matched = lookup(payments, profiles, ["uid"], "left")
-        copies = repeat_rows(matched, F.coalesce("profiles", F.lit(1)), "copy")
+        copies = repeat_rows(matched, F.coalesce("profiles", F.lit(1)), "copy", at_most=most)
         return copies.select(*payments.columns, "is_premium")
 
     def clean_transactions(self) -> DataFrame:

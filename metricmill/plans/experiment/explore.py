@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from metricmill.operators.bootstrap import Resampling, bootstrap_test
 from metricmill.operators.normality import shapiro_wilk
+from metricmill.operators.quantiles import value_counts
 from metricmill.operators.sampling import sample_with_replacement, sample_without_replacement
-from metricmill.operators.summaries import box_stats, column_profile, describe, value_counts
+from metricmill.operators.summaries import box_stats, column_profile, describe
 from metricmill.operators.ttests import student_ttest, welch_ttest
 from metricmill.plans.defaults import SEED
 from metricmill.plans.experiment import dataset, queries, revenue, verdicts

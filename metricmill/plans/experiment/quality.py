@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from metricmill.operators.histograms import histogram
 from metricmill.operators.joins import lookup
+from metricmill.operators.quantiles import value_counts
 from metricmill.operators.ranking import rank_rows
 from metricmill.operators.reshape import complete, melt, stack, stack_tagged
 from metricmill.operators.sampling import sample_without_replacement
-from metricmill.operators.summaries import box_stats, value_counts
+from metricmill.operators.summaries import box_stats
 from metricmill.operators.ttests import welch_ttest
 from metricmill.plans.experiment.dataset import (
     ARMS,

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from metricmill.functions.delimited import parse_field, split_fields
 from metricmill.operators.joins import lookup
 from metricmill.plans.ingest.layouts import ExportLayout
-from metricmill.sources.sinks import OutputFolder, clustered
+from metricmill.sources.scratch import materialize
+from metricmill.sources.sinks import OutputFolder
 
 OK = "ok"
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
@@ -74,11 +75,19 @@ def load_export(lines: DataFrame, layout: ExportLayout, output: OutputFolder) ->
 
     rows = to_store(lines)
     if output.find(f"{layout.name}/outcome=*"):
-        files = lines.where(F.col("dataset").isin(layout.datasets)).select("file_name").distinct()
-        stored = output.read(layout.name, rows.schema).select(LINE_IDENTITY)
-        loaded = lookup(stored, files, ["file_name"], "left_semi")
-        rows = to_store(lines.join(loaded, LINE_IDENTITY, "left_anti").select(lines.columns))
-    return output.append(layout.name, clustered(rows, *folders), *folders)
+        offered = lines.where(F.col("dataset").isin(layout.datasets))
+        rows = to_store(_not_stored(offered, output.read(layout.name, rows.schema)))
+    return output.append(layout.name, rows, *folders)
+
+
+def _not_stored(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """The lines that the table lacks. Only what it holds of the same files is shuffled."""
+    files = materialize(lines.select("file_name").distinct())
+    # Exports are named in sequence, so this range lets the scan skip most earlier loads.
+    first, last = files.agg(F.min("file_name"), F.max("file_name")).first()
+    candidates = stored.where(F.col("file_name").between(first, last)).select(LINE_IDENTITY)
+    loaded = lookup(candidates, files, ["file_name"], "left_semi")
+    return lines.join(loaded, LINE_IDENTITY, "left_anti").select(lines.columns)
 
 
 def read_accepted(layout: ExportLayout, output: OutputFolder) -> DataFrame:

@@ -17,6 +17,13 @@ from metricmill.sources.sinks import OutputFolder
 RECENT_DELIVERIES = (TODAY - 2 * DAY, TODAY - DAY, TODAY, None)
 
 
+def _store_by_date(days: DataFrame, table: str, output_dir: str | None) -> DataFrame:
+    """Replace the given dates of a table that has a few rows per day, with one file each."""
+    output = OutputFolder.at(days.sparkSession, output_dir)
+    by_date = days.repartition(task_count(output.spark), "event_date")
+    return output.replace_partitions(table, by_date, "event_date")
+
+
 def recent_activity(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The events of both products on the report's eight days."""
     return trailing_days(read_activity(spark, data_dir), today, daily.REPORT_DAYS)
@@ -62,8 +69,7 @@ def kpi_history_backfill(
 ) -> DataFrame:
     """Write every day's metrics and changes to ``kpi_history``, replacing the same dates."""
     history = daily.metric_changes(daily.history_days(read_activity(spark, data_dir)))
-    by_date = history.repartition(task_count(spark), "event_date")
-    return OutputFolder.at(spark, output_dir).write_partitions("kpi_history", by_date, "event_date")
+    return _store_by_date(history, "kpi_history", output_dir)
 
 
 def kpi_changes_by_segment(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
@@ -97,5 +103,4 @@ def approx_active_users(
 ) -> DataFrame:
     """Store a ``user_sketches`` row per day, and estimate 1-, 7- and 90-day users from those."""
     sketches = audience.daily_sketches(read_activity(spark, data_dir))
-    stored = OutputFolder.at(spark, output_dir).write("user_sketches", sketches)
-    return audience.estimated_reach(stored)
+    return audience.estimated_reach(_store_by_date(sketches, "user_sketches", output_dir))

@@ -11,7 +11,6 @@ from metricmill.operators.reshape import melt
 from metricmill.operators.summaries import describe_times
 from metricmill.plans.rfm import scoring, segmentation
 from metricmill.plans.rfm.queries import rfm_segments, rfm_table
-from metricmill.sources.scratch import materialize
 from metricmill.sources.tables import read_table
 
 TAIL_LEVELS = {"p01": 0.01, "p10": 0.1, "p90": 0.9, "p99": 0.99}
@@ -47,8 +46,7 @@ def purchase_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_purchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """When customers last bought: the dates that the recency quartiles stand for."""
-    customers = materialize(purchase_totals(spark, data_dir).dropna().select("last_purchase"))
-    return describe_times(customers, [], "last_purchase")
+    return describe_times(purchase_totals(spark, data_dir).dropna(), [], "last_purchase")
 
 
 def customer_tenure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,9 +14,8 @@ _TOTALS = (
 
 
 def _stored_totals(output: OutputFolder) -> MergedTable:
-    merges = {"last_purchase": F.max, "frequency": F.sum, "monetary": F.sum}
-    schema = T.StructType.fromDDL(_TOTALS)
-    return MergedTable(output, "customer_totals", schema, ["customer_code"], merges)
+    merges = {"last_purchase": "max", "frequency": "sum", "monetary": "sum"}
+    return MergedTable(output, "customer_totals", T.StructType.fromDDL(_TOTALS), merges)
 
 
 def merge_invoices(output: OutputFolder, invoices: DataFrame, delivery: int) -> None:
@@ -25,7 +24,7 @@ def merge_invoices(output: OutputFolder, invoices: DataFrame, delivery: int) ->
 
 
 def refresh_segments(output: OutputFolder, delivery: int) -> DataFrame:
-    """Score all customers from the totals up to a delivery, and write them as ``segments``.
+    """Score all customers from the totals up to a delivery, into ``refreshed_segments``.
 
     ``merge_result`` tells what that delivery did to a customer's totals. Recency and class move
     for unchanged customers too, because the latest date and the cuts do.
@@ -39,4 +38,4 @@ def refresh_segments(output: OutputFolder, delivery: int) -> DataFrame:
     segments = scoring.segment(scoring.with_recency(totals)).select(
         "customer_code", *scoring.MEASURES, "rfm_class", merge_result.alias("merge_result")
     )
-    return output.write("segments", segments)
+    return output.replace_partition("refreshed_segments", segments, "delivery", delivery)

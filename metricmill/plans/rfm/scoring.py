@@ -9,6 +9,7 @@ from metricmill.functions.dates import elapsed_days, wall_time
 from metricmill.operators.joins import lookup
 from metricmill.operators.quantiles import QUARTILES, exact_quantiles
 from metricmill.operators.reshape import melt
+from metricmill.operators.summaries import describe
 from metricmill.sources.scratch import materialize
 
 MEASURES = ("recency", "frequency", "monetary")
@@ -62,9 +63,9 @@ def customer_measures(invoices: DataFrame) -> DataFrame:
 
 def quartile_cuts(customers: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Per group and ``measure``: the number of ``customers`` and their exact quartiles."""
-    keys, count = [*within, "measure"], F.count("*").alias("customers")
-    cuts = exact_quantiles(melt(customers, MEASURES, within), keys, "value", QUARTILES, count)
-    return cuts.select(*keys, "customers", *QUARTILES)
+    keys = [*within, "measure"]
+    summary = describe(melt(customers, MEASURES, within), keys, "value")
+    return summary.select(*keys, F.col("n").alias("customers"), *QUARTILES)
 
 
 def approximate_cuts(customers: DataFrame) -> DataFrame:
@@ -122,7 +123,7 @@ def spend_heatmap(segments: DataFrame, by: str = "r_score") -> DataFrame:
     """Median spend in the same cells, cut toward zero to a whole amount; an empty cell is null."""
     # Whole cents are exact as doubles, so a median of 100.00 cannot come out as 99.99.
     cents = (F.col("monetary") * 100).cast("double").alias("cents")
-    spend = materialize(segments.select(by, "f_score", cents))
+    spend = segments.select(by, "f_score", cents)
     cells = exact_quantiles(spend, [by, "f_score"], "cents", {"median": 0.5})
     return _by_frequency_score(cells, by, (F.col("median") / 100).cast("long"))
 

@@ -35,7 +35,8 @@ class CsvFormat:
     header: Mapping[str, str | None] | None = None
 
     def options(self) -> dict[str, str | bool]:
-        return {"header": True, "sep": self.separator, "escape": '"', "multiLine": self.multiline}
+        doubled_quotes = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+        return {"header": True, "sep": self.separator, "multiLine": self.multiline} | doubled_quotes
 
 
 COMMAS = CsvFormat(",")

@@ -1,16 +1,17 @@
 """Upserts on plain Parquet: deliveries are stored as they come and merged by key when read.
 
 Parquet cannot change a row in place, and rewriting a large table for every delivery does not
-scale. So delivery N becomes the folder ``deliveries=N-N``, and reading aggregates the folders by
-key. A folder counts once Spark has put its success marker there. That makes an upsert atomic,
-and repeating it, after a stop or by mistake, changes nothing.
+scale. So each delivery gets a new folder, and reading aggregates the folders by key. A folder
+counts once Spark has put its success marker there. That makes an upsert atomic, and repeating it,
+after a stop or by mistake, changes nothing.
 
 To keep the folders few, every eight deliveries are also written as one merged folder, every
-eight of those again, and so on. Nothing is ever deleted here; :meth:`MergedTable.superseded`
-lists what housekeeping may remove.
+eight of those again, and so on. Nothing is ever overwritten or deleted here;
+:meth:`MergedTable.superseded` lists what housekeeping may remove.
 """
 
 import re
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -22,112 +23,128 @@ from metricmill.sources.sinks import OutputFolder
 
 FOLDERS_PER_MERGE = 8
 
-Merge = Callable[[str], Column]
-
-
-def newest(column: str) -> Column:
-    """Merge rule: the value of the latest delivery replaces earlier ones."""
-    return F.max_by(column, "last_delivery")
-
-
-def union_of_sets(column: str) -> Column:
-    """Merge rule for arrays that stand for sets."""
-    return F.array_distinct(F.flatten(F.collect_list(column)))
+# How the values of one key in several deliveries can be combined.
+MERGE_RULES: dict[str, Callable[[str], Column]] = {
+    "sum": F.sum,
+    "min": F.min,
+    "max": F.max,
+    "any": F.bool_or,
+    "newest": lambda column: F.max_by(column, "last_delivery"),
+    "union": lambda column: F.array_distinct(F.flatten(F.collect_list(column))),
+}
+_STAMPS = {"first_delivery": "min", "last_delivery": "max"}
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A stored table with one row per key, fed by deliveries with ascending numbers from 0.
+    """A stored table with one row per key, fed by deliveries that are numbered 0, 1, 2 and so on.
 
-    ``merges`` names the aggregate that combines each non-key column across deliveries, such as
-    ``F.sum``, ``F.min`` or :func:`newest`. Stored rows also carry the ``first_delivery`` and the
-    ``last_delivery`` that held their key.
+    ``merges`` gives columns their rule from ``MERGE_RULES``; the other columns are the key. Stored
+    rows also carry the ``first_delivery`` and the ``last_delivery`` that held their key.
     """
 
     output: OutputFolder
     name: str
     schema: T.StructType
-    keys: Sequence[str]
-    merges: Mapping[str, Merge]
+    merges: Mapping[str, str]
+
+    @classmethod
+    def open(cls, output: OutputFolder, name: str) -> "MergedTable":
+        """A table that some job keeps, even right now. Its files tell its columns and rules."""
+        folders = _complete_folders(output, name)
+        if not folders:
+            raise FileNotFoundError(f"{output.path(name)} holds no delivery yet")
+        stored = output.spark.read.parquet(next(iter(folders.values()))).schema
+        fields = [field for field in stored if field.name not in _STAMPS]
+        merges = {f.name: f.metadata["merge"] for f in fields if "merge" in f.metadata}
+        return cls(output, name, T.StructType(fields), merges)
+
+    @property
+    def keys(self) -> list[str]:
+        return [column for column in self.schema.names if column not in self.merges]
 
     def holds(self, delivery: int) -> bool:
-        return any(delivery in span for span in self._complete_spans())
+        return any(delivery in span for span in self._folders())
 
     def upsert(self, rows: DataFrame, delivery: int) -> None:
         """Merge rows with distinct keys into the table, unless it has this delivery already."""
-        if not self.holds(delivery):
-            number = F.lit(delivery).cast("long")
-            stamped = rows.withColumns({"first_delivery": number, "last_delivery": number})
-            self._write(stamped, range(delivery, delivery + 1))
+        expected = max((span.stop for span in self._folders()), default=0)
+        if delivery < expected:
+            return
+        if delivery > expected:
+            raise ValueError(f"{self.name} needs delivery {expected} before delivery {delivery}")
+        stamps = dict.fromkeys(_STAMPS, F.lit(delivery))
+        self._write(rows.withColumns(stamps), range(delivery, delivery + 1))
         length = FOLDERS_PER_MERGE
         while (delivery + 1) % length == 0:
             span = range(delivery + 1 - length, delivery + 1)
-            if not any(_covers(other, span) for other in self._complete_spans()):
-                self._write(self.read(span), span)
+            self._write(self.read(span), span)
             length *= FOLDERS_PER_MERGE
 
     def read(self, deliveries: range | None = None) -> DataFrame:
         """The table, or what a range of deliveries adds up to."""
-        spans = self._current_spans(deliveries)
-        rows = self._scan(spans)
-        if len(spans) < 2:
-            return rows
-        merges = {**self.merges, "first_delivery": F.min, "last_delivery": F.max}
-        merged = [merge(column).alias(column) for column, merge in merges.items()]
-        return self._typed(rows.groupBy(*self.keys).agg(*merged))
+        folders = self._fewest_folders(deliveries)
+        if len(folders) < 2:
+            return self._scan(folders)
+        rules = {**self.merges, **_STAMPS}
+        merged = [MERGE_RULES[rule](column).alias(column) for column, rule in rules.items()]
+        return self._typed(self._scan(folders).groupBy(*self.keys).agg(*merged))
 
     def read_delivery(self, delivery: int) -> DataFrame:
         """The rows that one delivery brought."""
-        return self._scan([range(delivery, delivery + 1)])
+        return self.read(range(delivery, delivery + 1))
 
     def read_unmerged(self, deliveries: range | None = None) -> DataFrame:
         """The stored rows without the shuffle that merges them; a key can come several times."""
-        return self._scan(self._current_spans(deliveries))
+        return self._scan(self._fewest_folders(deliveries))
 
     def superseded(self) -> list[str]:
         """Folders that a merged one has replaced, and that a replay will not ask for either."""
-        complete = self._complete_spans()
-        latest = max((span[-1] for span in complete), default=0)
-        replay = self._current_spans(range(latest)) + [range(latest, latest + 1)]
-        needed = self._current_spans(None) + replay
-        return [self._path(span) for span in complete if span not in needed]
+        folders = self._folders()
+        latest = max((span[-1] for span in folders), default=0)
+        views = (None, range(latest), range(latest, latest + 1))
+        needed = {folder for deliveries in views for folder in self._fewest_folders(deliveries)}
+        return sorted(set(folders.values()) - needed)
 
     def _stored_schema(self) -> T.StructType:
-        stamps = [T.StructField(name, T.LongType()) for name in ("first_delivery", "last_delivery")]
+        stamps = [T.StructField(name, T.LongType()) for name in _STAMPS]
         return T.StructType([*self.schema, *stamps]).toNullable()
 
     def _typed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(f.name).cast(f.dataType) for f in self._stored_schema()))
-
-    def _path(self, span: range) -> str:
-        return self.output.path(f"{self.name}/deliveries={span[0]}-{span[-1]}")
+        """The rows with the stored types, and with each column's rule in its metadata."""
+        columns = []
+        for field in self._stored_schema():
+            rule = {"merge": self.merges[field.name]} if field.name in self.merges else None
+            columns.append(F.col(field.name).cast(field.dataType).alias(field.name, metadata=rule))
+        return rows.select(*columns)
 
     def _write(self, rows: DataFrame, span: range) -> None:
-        # A sorted key lets readers skip most of a file. Overwriting clears an unfinished attempt.
-        writer = self._typed(rows).sortWithinPartitions(self.keys[0]).write.mode("overwrite")
+        folder = f"{self.name}/deliveries={span[0]}-{span[-1]}/attempt={uuid.uuid4()}"
+        # A sorted key lets readers skip most of a file.
+        writer = self._typed(rows).sortWithinPartitions(self.keys[0]).write
         marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-        writer.option(marker, True).parquet(self._path(span))
-
-    def _scan(self, spans: Sequence[range]) -> DataFrame:
-        spark = self.output.spark
-        if not spans:
-            return spark.createDataFrame([], self._stored_schema()).limit(0)
-        return spark.read.schema(self._stored_schema()).parquet(*map(self._path, spans))
-
-    def _complete_spans(self) -> list[range]:
-        markers = self.output.find(f"{self.name}/deliveries=*/_SUCCESS")
-        ends = (re.search(r"=(\d+)-(\d+)/_SUCCESS$", marker).groups() for marker in markers)
-        return [range(int(first), int(last) + 1) for first, last in ends]
-
-    def _current_spans(self, deliveries: range | None) -> list[range]:
-        """The fewest folders that hold each of the deliveries once."""
-        spans = [s for s in self._complete_spans() if deliveries is None or _covers(deliveries, s)]
-        current: list[range] = []
-        for span in sorted(spans, key=lambda span: (span.start, -span.stop)):
-            if not current or not _covers(current[-1], span):
-                current.append(span)
-        return current
-
-
-def _covers(outer: range, inner: range) -> bool:
-    return outer.start <= inner.start and inner.stop <= outer.stop
+        writer.option(marker, True).parquet(self.output.path(folder))
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        return self.output.spark.read.schema(self._stored_schema()).parquet(*folders)
+
+    def _folders(self) -> dict[range, str]:
+        return _complete_folders(self.output, self.name)
+
+    def _fewest_folders(self, deliveries: range | None) -> list[str]:
+        """Folders that together hold each of the deliveries once."""
+        chosen, covered = [], 0
+        folders = self._folders()
+        for span in sorted(folders, key=lambda span: (span.start, -span.stop)):
+            is_wanted = deliveries is None or (span[0] in deliveries and span[-1] in deliveries)
+            if is_wanted and span.start >= covered:
+                chosen.append(folders[span])
+                covered = span.stop
+        return chosen
+
+
+def _complete_folders(output: OutputFolder, name: str) -> dict[range, str]:
+    """A table's folders that have their success marker, by the deliveries that they hold."""
+    markers = output.find(f"{name}/deliveries=*/attempt=*/_SUCCESS")
+    found = (re.fullmatch(r"(.*=(\d+)-(\d+)/[^/]+)/_SUCCESS", path) for path in markers)
+    return {range(int(match[2]), int(match[3]) + 1): match[1] for match in found}

@@ -16,11 +16,12 @@ _folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 def _application_folder(spark: SparkSession) -> str:
     """This application's folder below the configured one; only a local master may lack one."""
     context = spark.sparkContext
+    if configured := spark.conf.get(CHECKPOINT_SETTING, None):
+        return f"{configured}/{context.applicationId}"
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if configured is None and not context.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="metricmill-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="metricmill-"))
     return context.getCheckpointDir()
 
 

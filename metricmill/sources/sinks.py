@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +12,16 @@ from pyspark.sql import types as T
 from metricmill.sources.filesystem import find_paths
 from metricmill.sources.scratch import scratch_path
 
-CONCURRENT_WRITES = 6
+CONCURRENT_WRITES = 8
 
 
 @dataclass(frozen=True)
 class OutputFolder:
     """The place where a job keeps its tables, one subfolder each.
 
-    A rerun replaces the job's own tables or partitions and touches nothing else in the folder.
-    Every write returns the stored rows, so later steps read them instead of recomputing them.
+    A whole table is never overwritten, so a mistaken folder cannot cost anyone their data. Jobs
+    that run again and again replace single partitions instead. Every write returns the stored
+    rows, so that later steps read them instead of computing them again.
     """
 
     spark: SparkSession
@@ -33,28 +35,16 @@ class OutputFolder:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def find(self, pattern: str) -> list[str]:
+        """The paths below the folder that match a glob pattern."""
+        return find_paths(self.spark, self.path(pattern))
+
     def read(self, table: str, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table)).select(schema.names)
 
-    def write(self, table: str, rows: DataFrame, **partition: object) -> DataFrame:
-        """Replace a table, or only the partition that the keyword arguments name.
-
-        The named partition is replaced even when ``rows`` is empty, so a rerun never leaves the
-        rows of an earlier attempt behind.
-        """
-        target = "/".join([table, *(f"{column}={value}" for column, value in partition.items())])
-        rows.write.mode("overwrite").parquet(self.path(target))
-        return self.read(target, rows.schema)
-
-    def write_partitions(self, table: str, rows: DataFrame, *by: str) -> DataFrame:
-        """Replace the partitions that ``rows`` has values for, and keep all others."""
-        writer = rows.write.partitionBy(*by).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path(table))
-        return self.read(table, rows.schema)
-
-    def append(self, table: str, rows: DataFrame, *by: str) -> DataFrame:
-        """Add rows to a partitioned table."""
-        rows.write.partitionBy(*by).mode("append").parquet(self.path(table))
+    def write(self, table: str, rows: DataFrame) -> DataFrame:
+        """Write a new table; it is an error if there is one of that name."""
+        rows.write.mode("errorifexists").parquet(self.path(table))
         return self.read(table, rows.schema)
 
     def write_all(self, tables: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
@@ -70,11 +60,24 @@ class OutputFolder:
             }
         return {table: outcome.result() for table, outcome in pending.items()}
 
-    def find(self, pattern: str) -> list[str]:
-        """The paths below the folder that match a glob pattern."""
-        return find_paths(self.spark, self.path(pattern))
+    def append(self, table: str, rows: DataFrame, *by: str) -> DataFrame:
+        """Add rows to a partitioned table."""
+        # Rebalancing gives a small partition one file, and splits a hot one over many tasks.
+        writer = rows.hint("rebalance", *by).write.partitionBy(*by)
+        writer.mode("append").parquet(self.path(table))
+        return self.read(table, rows.schema)
+
+    def replace_partition(self, table: str, rows: DataFrame, by: str, value: object) -> DataFrame:
+        """Make ``rows`` the content of one partition, and return that partition.
 
+        This holds for no rows too, so a rerun never leaves those of an earlier attempt behind.
+        """
+        partition = f"{table}/{by}={quote(str(value), safe='')}"
+        rows.write.mode("overwrite").parquet(self.path(partition))
+        return self.read(partition, rows.schema)
 
-def clustered(rows: DataFrame, *by: str) -> DataFrame:
-    """Prepare a partitioned write: a small partition gets one file, a hot one many tasks."""
-    return rows.hint("rebalance", *by)
+    def replace_partitions(self, table: str, rows: DataFrame, by: str) -> DataFrame:
+        """Replace the partitions that ``rows`` has values for, and keep all others."""
+        writer = rows.write.partitionBy(by).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.path(table))
+        return self.read(table, rows.schema)

@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metricmill.sources.schemas import TABLES
 
+# A stream works off a backlog in batches of this size, so that a stop loses little work.
+BYTES_PER_BATCH = 256 * 1024**3
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table with its declared schema, plus its partition columns if it has any."""
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream that delivers its files oldest first, and new ones as they land."""
-    reader = spark.readStream.schema(TABLES[name]).option("recursiveFileLookup", True)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": BYTES_PER_BATCH}
     # A file stream rejects the path of a single file, but takes a pattern that matches it.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    pattern = f"{data_dir}/{{{name}.parquet}}"
+    return spark.readStream.schema(TABLES[name]).options(**options).parquet(pattern)

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from metricmill.functions.dates import QUARTER_HOUR, wall_time
 from metricmill.operators.bands import THREE_SIGMA, SigmaRule
 from metricmill.plans.alerts import monitor
-from metricmill.sources.merged_table import MergedTable, newest
+from metricmill.sources.merged_table import MergedTable
 from metricmill.sources.outbox import post_messages
 from metricmill.sources.sinks import OutputFolder
 from metricmill.streaming.buckets import bucket_table, store_running_counts
@@ -57,7 +57,8 @@ def watch_messages(
         totals = known.agg(
             F.max("last_received").alias("clock"), F.sum("late_rows").alias("late_rows")
         )
-        clock, late_rows = output.write("alert_progress", totals, batch=batch).first()
+        progress = output.replace_partition("alert_progress", totals, "batch", batch)
+        clock, late_rows = progress.first()
         log.info("received through %s; %s late rows so far", clock, late_rows or 0)
         earlier_clock = buckets.read_unmerged(range(batch)).agg(F.max("last_received")).first()[0]
 
@@ -76,9 +77,8 @@ def _alert_table(output: OutputFolder) -> MergedTable:
         "metric string, bucket_start timestamp_ntz, messages long, "
         "lower_bound double, upper_bound double, drop_ratio double"
     )
-    keys = ["metric", "bucket_start"]
-    merges = {column: newest for column in schema.names if column not in keys}
-    return MergedTable(output, "alerts", schema, keys, merges)
+    merges = dict.fromkeys(["messages", "lower_bound", "upper_bound", "drop_ratio"], "newest")
+    return MergedTable(output, "alerts", schema, merges)
 
 
 def _new_alerts(closed: DataFrame, is_judged: Column, rule: SigmaRule) -> DataFrame:

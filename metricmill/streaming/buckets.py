@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from metricmill.functions.dates import QUARTER_HOUR, epoch_micros, whole_second
 from metricmill.plans.alerts import monitor
-from metricmill.sources.merged_table import MergedTable, newest
+from metricmill.sources.merged_table import MergedTable
 from metricmill.sources.sinks import OutputFolder
 from metricmill.streaming.runner import TIME_STATE_PARTITIONS, run_stream
 
 
 def bucket_table(output: OutputFolder, name: str, counts: DataFrame) -> MergedTable:
     """The stored copy of running counts per bucket, in which a newer row replaces an older one."""
-    merges = {column: newest for column in counts.columns if column != "bucket_start"}
-    return MergedTable(output, name, counts.schema, ["bucket_start"], merges)
+    merges = {column: "newest" for column in counts.columns if column != "bucket_start"}
+    return MergedTable(output, name, counts.schema, merges)
 
 
 def store_running_counts(

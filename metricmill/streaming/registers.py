@@ -5,7 +5,6 @@ late they are, and neither their order, the split into batches nor a restart cha
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from metricmill.operators.running_totals import RunningTotals
 from metricmill.plans import events
 from metricmill.plans.engagement.posts import on_posts
 from metricmill.plans.experiment.dataset import Experiment
-from metricmill.sources.merged_table import Merge, MergedTable, union_of_sets
+from metricmill.sources.merged_table import MergedTable
 from metricmill.sources.sinks import OutputFolder
 from metricmill.streaming.runner import run_stream
 
@@ -22,26 +21,19 @@ from metricmill.streaming.runner import run_stream
 def _follow(
     stream: DataFrame,
     reduce: Callable[[DataFrame], DataFrame],
-    merges: Mapping[str, Merge],
+    merges: Mapping[str, str],
     output: OutputFolder,
     name: str,
     every: str | None,
 ) -> DataFrame:
-    """Upsert every batch, reduced to one row per key; the columns without a merge are the key."""
+    """Upsert every batch, reduced to one row per key, into a stored table."""
     schema = reduce(stream).schema
-    keys = [column for column in schema.names if column not in merges]
-    table = MergedTable(output, name, schema, keys, merges)
+    table = MergedTable(output, name, schema, merges)
     writer = stream.writeStream.foreachBatch(lambda rows, batch: table.upsert(reduce(rows), batch))
     run_stream(writer, output, name, every)
     return table.read().select(schema.names)
 
 
-def _follow_totals(stream: DataFrame, totals: RunningTotals, every: str | None) -> DataFrame:
-    table = totals.table
-    run_stream(stream.writeStream.foreachBatch(totals.add), table.output, table.name, every)
-    return table.read().select(table.schema.names)
-
-
 def follow_daily_users(
     activity: DataFrame, output: OutputFolder, every: str | None = None
 ) -> DataFrame:
@@ -53,7 +45,8 @@ def follow_daily_users(
         "users_android": F.col("os") == events.ANDROID,
     }
     totals = RunningTotals(output, "daily_users", visits, ["event_date"], "user_id", distinct, {})
-    return _follow_totals(visits, totals, every)
+    run_stream(visits.writeStream.foreachBatch(totals.add), output, "daily_users", every)
+    return totals.table.read().select("event_date", *distinct)
 
 
 def follow_first_seen(
@@ -67,7 +60,7 @@ def follow_first_seen(
         )
 
     visits = activity.select("user_id", "source", "event_time").dropna()
-    merges = {"first_seen": F.min, "last_seen": F.max}
+    merges = {"first_seen": "min", "last_seen": "max"}
     return _follow(visits, sightings, merges, output, "user_register", every)
 
 
@@ -86,7 +79,7 @@ def follow_posts(feed: DataFrame, output: OutputFolder, every: str | None = None
         )
 
     actions = on_posts(feed).select("post_id", "user_id", "action", "event_time")
-    merges = {"views": F.sum, "likes": F.sum, "active_days": union_of_sets, "last_action_at": F.max}
+    merges = {"views": "sum", "likes": "sum", "active_days": "union", "last_action_at": "max"}
     return _follow(actions, post_totals, merges, output, "post_register", every).select(
         "post_id",
         "views",
@@ -105,17 +98,19 @@ def follow_revenue(
     The stream of ``transactions`` takes the place of the experiment's own. Its profiles, and so
     its outliers, are taken as they are at the start.
     """
-    live = replace(experiment, transactions=transactions)
-    payments = live.with_region(live.payments()).select("arm", "region", "uid", "revenue")
     totals = RunningTotals(
         output,
         "arm_revenue",
-        like=payments,
+        like=experiment.with_region(experiment.transactions),
         keys=["arm", "region"],
         member="uid",
         distinct={"buyers": F.lit(True)},
         sums={"payments": F.count("*"), "revenue": F.sum("revenue")},
     )
+
+    def add_payments(rows: DataFrame, batch: int) -> None:
+        totals.add(experiment.with_region(experiment.payments_among(rows)), batch)
+
+    run_stream(transactions.writeStream.foreachBatch(add_payments), output, "arm_revenue", every)
     per_buyer = (F.col("revenue") / F.col("buyers")).alias("revenue_per_buyer")
-    stored = _follow_totals(payments, totals, every)
-    return stored.select("arm", "region", "payments", "buyers", "revenue", per_buyer)
+    return totals.table.read().select("arm", "region", "payments", "buyers", "revenue", per_buyer)

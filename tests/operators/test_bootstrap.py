@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from metricmill.operators import resampled_means, resampled_medians
 from metricmill.operators.bootstrap import Resampling, bootstrap_intervals, bootstrap_test
-from metricmill.operators.summaries import value_counts
+from metricmill.operators.quantiles import value_counts
 from tests.brute_force import slow_bootstrap
 from tests.support import rows_of
 

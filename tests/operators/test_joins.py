@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from metricmill.operators import joins
+from metricmill.sources.scratch import materialize, stored_bytes
 from tests.support import executed_plan, rows_of
 
 
@@ -33,6 +34,12 @@ def test_a_small_table_is_broadcast(skewed, names):
     assert rows_of(joined) == rows_of(skewed.join(names, "key"))
 
 
+def test_many_well_compressed_rows_are_not_broadcast(spark):
+    keys = materialize(spark.range(joins.BROADCAST_ROWS + 1))
+    assert stored_bytes(keys) < joins.BROADCAST_BYTES
+    assert not joins._fits_broadcast(keys)
+
+
 @pytest.mark.usefixtures("too_large_to_broadcast")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_gives_the_rows_of_a_plain_join(skewed, names, how):

@@ -3,7 +3,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from metricmill.operators import quantiles
-from metricmill.sources.scratch import materialize
 from tests.support import rows_of
 
 LEVELS = {"lowest": 0.0, "q25": 0.25, "median": 0.5, "p999": 0.999, "highest": 1.0}
@@ -23,36 +22,42 @@ def samples() -> dict[str, np.ndarray]:
     }
 
 
+@pytest.fixture
+def little_memory(monkeypatch, many_partitions):
+    monkeypatch.setattr(quantiles, "VALUES_HELD", 100)
+    monkeypatch.setattr(quantiles, "VALUES_PER_RUN", 50)
+
+
 def test_quartiles_are_interpolated(frame):
     values = frame([(1.0,), (2.0,), (4.0,), (10.0,), (None,), (float("nan"),)], "x double")
-    found = quantiles.exact_quantiles(values, [], "x", quantiles.QUARTILES, F.count("*"))
-    assert rows_of(found) == [(1.75, 3.0, 5.5, 4)]
+    found = quantiles.exact_quantiles(values, [], "x", quantiles.QUARTILES)
+    assert rows_of(found) == [(1.75, 3.0, 5.5)]
 
 
-@pytest.mark.parametrize(("held", "passes"), [(10**6, 0), (1000, 1), (10, 2)])
-def test_narrowing_keeps_the_quantiles_exact(frame, monkeypatch, held, passes):
-    narrowings = []
-    narrower = quantiles._narrower_brackets
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize(("held", "per_run"), [(10**6, 1000), (100, 1000), (100, 1)])
+def test_summaries_are_exact_with_and_without_brackets(frame, monkeypatch, held, per_run):
     monkeypatch.setattr(quantiles, "VALUES_HELD", held)
-    monkeypatch.setattr(
-        quantiles, "_narrower_brackets", lambda *args: narrowings.append(1) or narrower(*args)
-    )
+    monkeypatch.setattr(quantiles, "VALUES_PER_RUN", per_run)
     groups = samples()
     rows = [(name, value) for name, values in groups.items() for value in values.tolist()]
-    values = materialize(frame(rows, "name string, x double").repartition(7))
+    frequencies = quantiles.value_counts(frame(rows, "name string, x double"), ["name"], "x")
 
-    found = quantiles.exact_quantiles(values, ["name"], "x", LEVELS).collect()
+    found = quantiles.summarize(frequencies, ["name"], "x", LEVELS).collect()
 
-    assert len(narrowings) == passes
     assert len(found) == len(groups)
-    for name, *cuts in found:
-        assert cuts == pytest.approx(np.quantile(groups[name], list(LEVELS.values())), rel=1e-12)
-
-
-def test_the_exact_aggregate_sees_few_distinct_values(spark, monkeypatch):
-    monkeypatch.setattr(quantiles, "VALUES_HELD", 1000)
-    values = spark.range(0, 200_001, 1, 5)
-    held = F.count_distinct("_ranked")
-    median, distinct = quantiles.exact_quantiles(values, [], "id", {"median": 0.5}, held).first()
-    assert median == 100_000
-    assert distinct <= 1000
+    for row in found:
+        values = groups[row.name]
+        cuts, noise = np.quantile(values, list(LEVELS.values())), 1e-9 * np.ptp(values)
+        assert [row[name] for name in LEVELS] == pytest.approx(cuts, rel=1e-15, abs=noise)
+        assert (row.n, row.mean) == pytest.approx((len(values), values.mean()))
+        assert row.std == (pytest.approx(values.std(ddof=1)) if row.n > 1 else None)
+
+
+@pytest.mark.usefixtures("little_memory")
+def test_the_exact_aggregate_sees_few_distinct_values(spark):
+    frequencies = quantiles.value_counts(spark.range(0, 200_000, 1, 5), [], "id")
+    held = F.count_distinct("_ranked").alias("held")
+    summary = quantiles.summarize(frequencies, [], "id", {"median": 0.5}, held).first()
+    assert summary.median == 99_999.5
+    assert summary.held <= 101

@@ -15,9 +15,9 @@ from tests.support import (
     assert_matches_sql,
     assert_rows,
     rows_of,
-    run_sql,
     sql_cases,
     sql_frame,
+    sql_rows,
     stored,
     write_tables,
 )
@@ -137,7 +137,7 @@ def test_subsamples_are_forty_different_payers(spark, data_dir, totals):
 def test_a_resample_draws_real_payers_to_the_largest_size(spark, data_dir, totals):
     draws = queries.payer_resample(spark, data_dir)
 
-    payers = run_sql(f"SELECT arm, uid, total_revenue FROM ({sql.PAYERS})", data_dir).fetchall()
+    payers = sql_rows(f"SELECT arm, uid, total_revenue FROM ({sql.PAYERS})", data_dir)
     assert set(rows_of(draws, "arm", "uid", "total_revenue")) <= set(payers)
     size = max(len(totals[arm]) for arm in ARMS)
     drawn = by_arm(draws.toPandas(), "total_revenue")

@@ -1,11 +1,10 @@
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from metricmill.sources import merged_table
-from metricmill.sources.merged_table import MergedTable, newest
+from metricmill.sources.merged_table import MergedTable
 from tests.support import rows_of
 
 SCHEMA = "key string, total long, label string"
@@ -13,8 +12,8 @@ SCHEMA = "key string, total long, label string"
 
 @pytest.fixture
 def ledger(output):
-    merges = {"total": F.sum, "label": newest}
-    return MergedTable(output, "ledger", T.StructType.fromDDL(SCHEMA), ["key"], merges)
+    merges = {"total": "sum", "label": "newest"}
+    return MergedTable(output, "ledger", T.StructType.fromDDL(SCHEMA), merges)
 
 
 def test_a_table_without_deliveries_is_empty(ledger):
@@ -34,11 +33,24 @@ def test_deliveries_insert_and_update_and_count_once(ledger, frame):
     ]
 
 
+def test_a_reader_needs_only_the_tables_name(ledger, frame, output):
+    with pytest.raises(FileNotFoundError):
+        MergedTable.open(output, "ledger")
+    for delivery in range(2):
+        ledger.upsert(frame([("a", 2, str(delivery))], SCHEMA), delivery)
+    assert rows_of(MergedTable.open(output, "ledger").read()) == [("a", 4, "1", 0, 1)]
+
+
+def test_a_delivery_cannot_be_skipped(ledger, frame):
+    with pytest.raises(ValueError, match="needs delivery 0"):
+        ledger.upsert(frame([], SCHEMA), 1)
+
+
 def test_an_unfinished_delivery_is_invisible_until_it_is_repeated(ledger, frame):
     ledger.upsert(frame([("a", 1, "")], SCHEMA), 0)
     marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
     unfinished = ledger.read().write.option(marker, False)
-    unfinished.parquet(ledger.output.path("ledger/deliveries=1-1"))
+    unfinished.parquet(ledger.output.path("ledger/deliveries=1-1/attempt=0"))
     assert not ledger.holds(1)
     assert rows_of(ledger.read(), "total") == [(1,)]
 
@@ -53,7 +65,7 @@ def test_merging_folders_keeps_every_past_state(ledger, frame, monkeypatch):
 
     assert rows_of(ledger.read()) == [("a", 111_111, "5", 0, 5)]
     assert rows_of(ledger.read(range(3))) == [("a", 111, "2", 0, 2)]
-    folders = {Path(file).parent.name for file in ledger.read().inputFiles()}
+    folders = {Path(file).parents[1].name for file in ledger.read().inputFiles()}
     assert folders == {"deliveries=0-3", "deliveries=4-5"}
-    superseded = {path.rsplit("=", 1)[1] for path in ledger.superseded()}
+    superseded = {Path(path).parent.name.split("=")[1] for path in ledger.superseded()}
     assert superseded == {"0-0", "1-1", "2-2", "3-3", "0-1", "2-3"}

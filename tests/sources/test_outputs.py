@@ -1,6 +1,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from metricmill.sources import scratch
@@ -8,16 +9,23 @@ from metricmill.sources.outbox import post_messages, read_outbox
 from tests.support import rows_of, stored
 
 
+def test_an_existing_table_is_never_overwritten(output, frame):
+    output.write("table", frame([(1,)], "x int"))
+    with pytest.raises(AnalysisException, match="already exists"):
+        output.write("table", frame([(2,)], "x int"))
+    assert rows_of(stored(output, "table")) == [(1,)]
+
+
 def test_a_named_partition_is_replaced_even_by_nothing(output, frame):
-    output.write("table", frame([(1,)], "x int"), run="a")
-    output.write("table", frame([(2,)], "x int"), run="b")
-    assert output.write("table", frame([], "x int"), run="b").isEmpty()
-    assert rows_of(stored(output, "table")) == [(1, "a")]
+    output.replace_partition("table", frame([(1,)], "x int"), "run", "a/..")
+    output.replace_partition("table", frame([(2,)], "x int"), "run", "b")
+    assert output.replace_partition("table", frame([], "x int"), "run", "b").isEmpty()
+    assert rows_of(stored(output, "table")) == [(1, "a/..")]
 
 
 def test_only_the_written_partitions_are_replaced(output, frame):
-    output.write_partitions("table", frame([(1, "old"), (2, "old")], "day int, x string"), "day")
-    table = output.write_partitions("table", frame([(2, "new")], "day int, x string"), "day")
+    output.replace_partitions("table", frame([(1, "old"), (2, "old")], "day int, x string"), "day")
+    table = output.replace_partitions("table", frame([(2, "new")], "day int, x string"), "day")
     assert rows_of(table) == [(1, "old"), (2, "new")]
 
 
@@ -39,23 +47,15 @@ def test_a_materialized_frame_is_computed_once(spark):
     assert scratch.materialize(frozen) is frozen
 
 
-class FakeContext:
-    """The part of a SparkContext that decides where scratch data goes."""
-
-    def __init__(self, master: str) -> None:
-        self.master, self.folder = master, None
-
-    def getCheckpointDir(self) -> str | None:
-        return self.folder
-
-    def setCheckpointDir(self, folder: str) -> None:
-        self.folder = folder
+def session_on_a_cluster(settings: dict[str, str]) -> SimpleNamespace:
+    """The part of a session that decides where scratch data goes."""
+    context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
+    return SimpleNamespace(sparkContext=context, conf=settings)
 
 
 def test_a_cluster_uses_its_shared_folder_and_never_a_local_one():
-    settings = {"spark.checkpoint.dir": "hdfs://shared"}
-    configured = SimpleNamespace(sparkContext=FakeContext("yarn"), conf=settings)
-    assert scratch.scratch_path(configured, "x").startswith("hdfs://shared/x-")
+    configured = session_on_a_cluster({"spark.checkpoint.dir": "hdfs:///shared"})
+    assert scratch.scratch_path(configured, "x").startswith("hdfs:///shared/app/x-")
 
     with pytest.raises(RuntimeError, match="all executors share"):
-        scratch.scratch_path(SimpleNamespace(sparkContext=FakeContext("yarn"), conf={}), "x")
+        scratch.scratch_path(session_on_a_cluster({}), "x")

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from metricmill.plans.alerts.sql import BUCKET
-from metricmill.sources import merged_table
+from metricmill.sources import merged_table, tables
 from metricmill.sources.outbox import read_outbox
 from metricmill.sources.schemas import TABLES
 from metricmill.streaming import queries, sql
@@ -15,8 +15,8 @@ from tests.support import (
     at,
     event,
     rows_of,
-    run_sql,
     sql_cases,
+    sql_rows,
     stop_before,
     stored,
 )
@@ -88,6 +88,17 @@ def test_disorder_restarts_and_a_crash_change_nothing(
     assert_matches_sql(run_with_a_crash(query, awkward_dir, table), expected, awkward_dir)
 
 
+def test_a_backlog_is_worked_off_in_several_batches(
+    spark, awkward_dir, tmp_path, output, monkeypatch
+):
+    monkeypatch.setattr(tables, "BYTES_PER_BATCH", 1)
+    for part in range(DELIVERIES):
+        inbox = deliver(awkward_dir, tmp_path / "inbox", part)
+    days = queries.stream_daily_active_users(spark, inbox, output.root)
+    assert_matches_sql(days, sql.DAILY_USERS, awkward_dir)
+    assert len(output.find("daily_users/deliveries=*")) == DELIVERIES
+
+
 def test_each_alert_is_posted_once_across_restarts(run_with_a_crash, data_dir, output):
     alerts = run_with_a_crash(queries.stream_anomaly_alerts, data_dir, "alerts", "received_at")
 
@@ -96,7 +107,7 @@ def test_each_alert_is_posted_once_across_restarts(run_with_a_crash, data_dir, o
     assert keys and rows_of(read_outbox(output), "key") == keys
     late = f"SELECT count_if(received_at >= {BUCKET} + INTERVAL 25 MINUTE) FROM message_actions"
     reported = stored(output, "alert_progress").agg({"late_rows": "max"})
-    assert rows_of(reported) == run_sql(late, data_dir).fetchall()
+    assert rows_of(reported) == sql_rows(late, data_dir)
 
 
 def test_a_final_bucket_is_never_corrected(spark, tmp_path, output):

@@ -46,17 +46,21 @@ def write_tables(folder: Path, **tables: Iterable[dict | tuple]) -> str:
     return str(folder)
 
 
-def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyConnection:
+def _connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
-    return connection.execute(sql)
+        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+    return connection
+
+
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    with _connect(data_dir) as connection:
+        return connection.execute(sql).fetchall()
 
 
 def sql_frame(sql: str, data_dir: str) -> pd.DataFrame:
-    return run_sql(sql, data_dir).df()
+    with _connect(data_dir) as connection:
+        return connection.execute(sql).df()
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
@@ -93,11 +97,12 @@ def assert_rows(frame: DataFrame, expected: Sequence[tuple]) -> None:
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     """The frame has the columns, the types and the rows of the DuckDB query."""
-    result = run_sql(sql, data_dir)
-    columns = [(name, str(kind)) for name, kind, *_ in result.description]
+    with _connect(data_dir) as connection:
+        rows = connection.execute(sql).fetchall()
+        columns = [(name, str(kind)) for name, kind, *_ in connection.description]
     expected = [(name, SPARK_TYPES.get(kind, kind.lower())) for name, kind in columns]
     assert frame.dtypes == expected, f"{frame.dtypes} != {expected}"
-    assert_rows(frame, result.fetchall())
+    assert_rows(frame, rows)
 
 
 def sql_cases(*cases: tuple[Callable, str]) -> pytest.MarkDecorator:

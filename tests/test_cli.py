@@ -3,6 +3,7 @@ import pytest
 from metricmill import cli
 from metricmill.plans.ingest import layouts, loading
 from metricmill.sources.csv_files import COMMAS, SEMICOLONS, write_csv
+from metricmill.sources.merged_table import MergedTable
 from metricmill.sources.outbox import read_outbox
 from metricmill.sources.tables import read_table
 from tests.support import rows_of, stored
@@ -54,4 +55,4 @@ def test_the_experiment_takes_its_files_in_the_order_of_the_arms(run, export, sa
 
 def test_a_stream_catches_up_and_returns(run, sample_dir, output):
     run("stream", "posts", "--data", sample_dir)
-    assert stored(output, "post_register").count() > 0
+    assert MergedTable.open(output, "post_register").read().count() > 0
