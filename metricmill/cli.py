@@ -1,9 +1,11 @@
 """The command line: one subcommand per job, for a scheduler or ``spark-submit`` to call."""
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -14,12 +16,15 @@ from metricmill.plans.engagement.study import run_feed_study
 from metricmill.plans.events import read_feed, read_messages
 from metricmill.plans.experiment.analysis import run_price_experiment
 from metricmill.plans.experiment.dataset import ARMS
+from metricmill.plans.ingest.extract import extract_messages
 from metricmill.plans.ingest.layouts import LAYOUTS
 from metricmill.plans.ingest.lines import read_lines
 from metricmill.plans.ingest.loading import load_export
 from metricmill.plans.kpi.report import run_daily_report
 from metricmill.plans.rfm.segmentation import run_segmentation
 from metricmill.session import job_session
+from metricmill.sources.csv_files import CsvFormat
+from metricmill.sources.database import Database
 from metricmill.sources.sinks import OutputFolder
 from metricmill.sources.tables import read_table
 from metricmill.streaming import queries as streaming
@@ -36,6 +41,12 @@ STREAMS = {
 LAYOUT_OF_DATASET = {dataset: layout for layout in LAYOUTS for dataset in layout.datasets}
 
 
+def _csv_format(separator: str, header: str | None, multiline: bool) -> CsvFormat:
+    """``header`` lists a file's titles, each with ``=column`` if the job knows it by that name."""
+    columns = (entry.partition("=") for entry in header.split(",")) if header else ()
+    return CsvFormat(separator, multiline, {title: name or title for title, _, name in columns})
+
+
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Post yesterday's key figures to the outbox."""
     feed, messages = read_feed(spark, args.data), read_messages(spark, args.data)
@@ -56,12 +67,12 @@ def alert(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def feed_study(spark: SparkSession, args: argparse.Namespace) -> None:
     """Study exported feed actions."""
-    run_feed_study(spark, args.files, args.output)
+    run_feed_study(spark, args.files, args.output, _csv_format(",", args.header, args.multiline))
 
 
 def segment(spark: SparkSession, args: argparse.Namespace) -> None:
     """Segment the customers of exported invoices."""
-    run_segmentation(spark, args.files, args.output)
+    run_segmentation(spark, args.files, args.output, _csv_format(",", args.header, args.multiline))
 
 
 def experiment(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -69,7 +80,9 @@ def experiment(spark: SparkSession, args: argparse.Namespace) -> None:
     users = dict(zip(ARMS, args.users, strict=True))
     transactions = dict(zip(ARMS, args.transactions, strict=True))
     regions = read_table(spark, args.data, "country_regions")
-    run_price_experiment(spark, users, transactions, regions, args.seed, args.output)
+    headers = (args.user_header, args.transaction_header)
+    formats = (_csv_format(";", header, args.multiline) for header in headers)
+    run_price_experiment(spark, users, transactions, regions, args.seed, args.output, *formats)
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -78,11 +91,24 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
     load_export(lines, LAYOUT_OF_DATASET[args.dataset], OutputFolder(spark, args.output))
 
 
+def extract(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the last eight days of messages out of a database."""
+    properties = json.loads(args.connection.read_text())
+    database = Database(properties.pop("url"), properties)
+    extract_messages(database, args.table, args.today, OutputFolder(spark, args.output))
+
+
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring a streamed table up to date, or keep it so."""
     STREAMS[args.table](spark, args.data, args.output, args.every)
 
 
+def _add_csv_options(options: argparse.ArgumentParser, *header_flags: str) -> None:
+    options.add_argument("--multiline", action="store_true", help="fields may hold line breaks")
+    for flag in header_flags:
+        options.add_argument(flag, help="all titles in file order, such as 'Shop,Total=amount'")
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="metricmill", description="Product analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
@@ -107,12 +133,20 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--count-silence", action="store_true", help="judge empty buckets as 0")
 
     for job in (feed_study, segment):
-        command(job, reads_tables=False).add_argument("files", nargs="+")
+        options = command(job, reads_tables=False)
+        options.add_argument("files", nargs="+")
+        _add_csv_options(options, "--header")
 
     options = command(experiment, reads_tables=True)
     options.add_argument("--users", nargs=len(ARMS), metavar=ARMS, required=True)
     options.add_argument("--transactions", nargs=len(ARMS), metavar=ARMS, required=True)
     options.add_argument("--seed", type=int, default=SEED)
+    _add_csv_options(options, "--user-header", "--transaction-header")
+
+    options = command(extract, reads_tables=False)
+    options.add_argument("connection", type=Path, help="JSON file with the JDBC url and properties")
+    options.add_argument("--table", default="message_actions")
+    options.add_argument("--today", type=date.fromisoformat, default=date.today())
 
     options = command(load, reads_tables=False)
     options.add_argument("dataset", choices=LAYOUT_OF_DATASET)

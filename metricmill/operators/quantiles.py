@@ -24,9 +24,9 @@ from metricmill.sources.scratch import materialize
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 
 # The most distinct values of a group that one task may hold.
-VALUES_HELD = 200_000
+VALUES_HELD = 50_000
 # A bracket spans at most two runs.
-VALUES_PER_RUN = 20_000
+VALUES_PER_RUN = 8_000
 
 Levels = Mapping[str, float]
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricmill.functions.arithmetic import relative_change
-from metricmill.operators.reshape import KeyValues, for_each
+from metricmill.operators.reshape import KeyValues, for_each, task_count
 from metricmill.sources.scratch import materialize
 
 
@@ -39,7 +39,10 @@ def fill_gaps(
         (F.max(time) if end is None else end).alias("_end"),
     )
     calendar = span.select(F.explode(F.sequence("_start", "_end", F.lit(step))).alias(time))
-    return for_each(calendar, keys).join(counts, [*keys, time], "left").fillna(0, zero)
+    if keys:
+        # The calendar is a single partition; without this all series would stay in its task.
+        calendar = for_each(calendar, keys).repartition(task_count(counts.sparkSession), *keys)
+    return calendar.join(counts, [*keys, time], "left").fillna(0, zero)
 
 
 def days_earlier(value: str, days: int, keys: Sequence[str], day: str) -> Column:

@@ -2,33 +2,35 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricmill.functions.arithmetic import ratio
 from metricmill.functions.dates import DAY, QUARTER_HOUR
-from metricmill.operators.bands import THREE_SIGMA, SigmaRule
+from metricmill.operators.bands import THREE_SIGMA, SigmaRule, with_bands
 from metricmill.operators.reshape import complete, for_each, stack, task_count
 from metricmill.plans.alerts import monitor
 from metricmill.sources.scratch import materialize
 
 # A run looks back to yesterday's midnight, so no run sees a row that is later than this.
 _RUNS_THAT_SEE_A_BUCKET = 2 * DAY // QUARTER_HOUR
+# Every run has its own series. With the day among their keys, one partitioning serves all steps.
+_POLL_SERIES = ("poll_day", "metric", "poll_time")
 
 
 def _arrivals(messages: DataFrame) -> DataFrame:
-    """Counts per bucket and ``first_poll``: the first run after the bucket that sees the rows."""
+    """Counts per metric, bucket and ``first_poll``: the first run after it that sees the rows."""
     wait = (F.col("received_at") - F.col("bucket_start")).cast("long")
     runs_missed = F.greatest(F.floor(wait / QUARTER_HOUR.total_seconds()), F.lit(0))
     delay = F.lit(QUARTER_HOUR) * (F.least(runs_missed, F.lit(_RUNS_THAT_SEE_A_BUCKET)) + 1)
-    return (
+    return monitor.as_series(
         messages.select("*", monitor.bucket_start())
         .groupBy("bucket_start", (F.col("bucket_start") + delay).alias("first_poll"))
         .agg(*monitor.platform_counts())
     )
 
 
-def _buckets_as_seen(arrivals: DataFrame, rule: SigmaRule) -> DataFrame:
+def _series_as_seen(arrivals: DataFrame, rule: SigmaRule) -> DataFrame:
     """Per ``poll_time``, the buckets that its verdict depends on, as counted at that time.
 
     A run is reported if it sees a row of the bucket that just ended, and every later run sees
@@ -39,41 +41,30 @@ def _buckets_as_seen(arrivals: DataFrame, rule: SigmaRule) -> DataFrame:
     day = F.to_date("bucket_start")
     in_reach = arrivals.withColumn("poll_day", F.explode(F.array(day, F.date_add(day, 1))))
     is_reported = (F.col("first_poll") == bucket_end) & (F.to_date(bucket_end) == F.col("poll_day"))
-    from_here_on = (
-        Window.partitionBy("poll_day")
-        .orderBy(F.desc("bucket_start"))
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    from_here_on = Window.partitionBy("poll_day", "metric").orderBy(F.desc("bucket_start"))
     later_polls = F.collect_list(F.when(is_reported, bucket_end)).over(from_here_on)
+    seen = F.when(F.col("first_poll") <= F.col("poll_time"), F.col("messages"))
     return (
         in_reach.repartition(task_count(arrivals.sparkSession), "poll_day")
         .withColumn("polls", F.slice(F.reverse(later_polls), 1, rule.memory + 1))
         .withColumn("poll_time", F.explode("polls"))
-        .where(F.col("first_poll") <= F.col("poll_time"))
-        .groupBy("poll_day", "poll_time", "bucket_start")
-        .agg(*_summed_counts())
+        .groupBy(*_POLL_SERIES, "bucket_start")
+        .agg(F.sum(seen).alias("messages_seen"), F.sum("messages").alias("messages_final"))
+        .dropna(subset=["messages_seen"])
     )
 
 
-def _summed_counts() -> list[Column]:
-    return [F.sum(name).alias(name) for name in monitor.COUNT_COLUMNS]
-
-
 def polls_as_seen(messages: DataFrame, rule: SigmaRule = THREE_SIGMA) -> DataFrame:
     """Every quarter-hourly run's verdict from the rows that had arrived by then.
 
     ``messages_seen`` beside ``messages_final`` shows the alerts that late rows caused.
     """
-    arrivals = materialize(_arrivals(messages))
-    seen = monitor.message_bands(_buckets_as_seen(arrivals, rule), rule, ["poll_day", "poll_time"])
-    judged = seen.where(F.col("poll_time") == F.col("bucket_start") + F.lit(QUARTER_HOUR))
-    final = monitor.as_series(arrivals.groupBy("bucket_start").agg(*_summed_counts()))
-    return judged.join(
-        final.withColumnRenamed("messages", "messages_final"), ["metric", "bucket_start"]
-    ).select(
+    seen = _series_as_seen(_arrivals(messages), rule)
+    bands = with_bands(seen, _POLL_SERIES, "bucket_start", "messages_seen", rule)
+    return bands.where(F.col("poll_time") == F.col("bucket_start") + F.lit(QUARTER_HOUR)).select(
         "metric",
         "poll_time",
-        F.col("messages").alias("messages_seen"),
+        "messages_seen",
         "messages_final",
         "lower_bound",
         "upper_bound",

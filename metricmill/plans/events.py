@@ -58,7 +58,8 @@ def during(events: DataFrame, start: date, end: date) -> DataFrame:
     """
     first, stop = wall_time(start), wall_time(end)
     if "event_date" in events.columns:
-        events = events.where(F.col("event_date").between(first.cast("date"), stop.cast("date")))
+        last = stop - F.lit(timedelta(microseconds=1))
+        events = events.where(F.col("event_date").between(first.cast("date"), last.cast("date")))
     return events.where((F.col("event_time") >= first) & (F.col("event_time") < stop))
 
 

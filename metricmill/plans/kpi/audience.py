@@ -30,18 +30,24 @@ def retention(activity: DataFrame) -> DataFrame:
     A user joins a source's cohort on their first day with that source, and is active on every
     day with any event.
     """
-    active_days = (
+    # A user's active days are the bits of one number per month, which keeps the shuffles small.
+    user_months = (
         events.identified(activity)
-        .groupBy("user_id", "event_date")
-        .agg(*(F.bool_or(F.col("source") == source).alias(source) for source in events.SOURCES))
+        .groupBy("user_id", F.trunc("event_date", "month").alias("month"))
+        .agg(
+            F.bit_or(F.expr("shiftleft(1, day(event_date) - 1)")).alias("active_days"),
+            *(
+                F.min(F.when(F.col("source") == source, F.col("event_date"))).alias(source)
+                for source in events.SOURCES
+            ),
+        )
     )
     user = Window.partitionBy("user_id")
-    first_days = {
-        source: F.min(F.when(F.col(source), F.col("event_date"))).over(user)
-        for source in events.SOURCES
-    }
     returns = (
-        active_days.withColumns(first_days)
+        user_months.withColumns({source: F.min(source).over(user) for source in events.SOURCES})
+        .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(30))))
+        .where(F.getbit("active_days", "day") == 1)
+        .withColumn("event_date", F.date_add("month", F.col("day")))
         .unpivot("event_date", list(events.SOURCES), "source", "cohort_date")
         .withColumn("day_offset", F.datediff("event_date", "cohort_date"))
         .where(F.col("day_offset") >= 0)

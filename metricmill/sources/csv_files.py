@@ -26,13 +26,12 @@ class CsvFormat:
 
     ``multiline`` allows line breaks inside quoted fields, at the price that a file can no longer
     be split between tasks. ``header`` is for files whose columns differ from the declared ones:
-    it lists every title in file order with the declared column it fills, or ``None`` to skip it.
-    Declared columns that no title fills are null.
+    it lists every title in file order with the column it stands for. Undeclared ones are skipped.
     """
 
     separator: str = ","
     multiline: bool = False
-    header: Mapping[str, str | None] | None = None
+    header: Mapping[str, str] | None = None
 
     def options(self) -> dict[str, str | bool]:
         doubled_quotes = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -53,15 +52,15 @@ def _typed(text: Column, data_type: T.DataType) -> Column:
 def read_csv(
     spark: SparkSession, paths: Paths, schema: T.StructType, csv: CsvFormat = COMMAS
 ) -> DataFrame:
-    """The files as a table with the declared schema. Integers may be written like ``12.0``."""
+    """The declared columns that the files have, typed. Integers may be written like ``12.0``."""
     header = csv.header or {name: name for name in schema.names}
     as_text = T.StructType([T.StructField(title, T.StringType()) for title in header])
     fields = spark.read.options(**csv.options()).csv(
         paths, as_text, enforceSchema=False, mode="FAILFAST", nullValue=_UNUSED_NULL_MARKER
     )
-    text = dict.fromkeys(schema.names, F.lit(None).cast("string"))
-    text |= {column: F.col(f"`{title}`") for title, column in header.items()}
-    return fields.select(*(_typed(text[f.name], f.dataType).alias(f.name) for f in schema))
+    text = {column: F.col(f"`{title}`") for title, column in header.items()}
+    present = [field for field in schema if field.name in text]
+    return fields.select(*(_typed(text[f.name], f.dataType).alias(f.name) for f in present))
 
 
 def read_csv_inferred(spark: SparkSession, paths: Paths, csv: CsvFormat = COMMAS) -> DataFrame:

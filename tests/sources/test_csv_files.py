@@ -43,12 +43,12 @@ def test_integers_written_as_floats_keep_all_digits(spark, file_with):
     assert rows_of(users) == [(9007199254740993, "NA", "", None, 1, None, -5)]
 
 
-def test_a_header_mapping_renames_skips_and_fills_columns(spark, file_with):
+def test_a_header_mapping_renames_and_skips_columns(spark, file_with):
     path = file_with("Shop,Amount,Customer.Code,Date", "north,1.50,007,2020-09-01")
-    header = {"Shop": None, "Amount": "amount", "Customer.Code": "customer_code"}
+    header = {"Shop": "shop", "Amount": "amount", "Customer.Code": "customer_code"}
     csv = CsvFormat(header=header | {"Date": "invoice_date"})
     invoices = read_csv(spark, path, schemas.INVOICES, csv)
-    assert rows_of(invoices) == [(None, "007", at("2020-09-01"), Decimal("1.50"))]
+    assert rows_of(invoices) == [("007", at("2020-09-01"), Decimal("1.50"))]
 
 
 # These files are deliberately corrupted for the test.

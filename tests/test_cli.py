@@ -6,7 +6,7 @@ from metricmill.sources.csv_files import COMMAS, SEMICOLONS, write_csv
 from metricmill.sources.merged_table import MergedTable
 from metricmill.sources.outbox import read_outbox
 from metricmill.sources.tables import read_table
-from tests.support import rows_of, stored
+from tests.support import at, rows_of, stored
 
 
 @pytest.fixture
@@ -43,6 +43,13 @@ def test_invoice_files_can_be_loaded_and_segmented(spark, run, export, sample_di
     assert stored(output, "coverage").first().row_count == lines
 
 
+def test_files_with_other_titles_can_be_studied(run, tmp_path, output):
+    file = tmp_path / "actions.csv"
+    file.write_text("user_id,city,post_id,action,time\n1,Oslo,5,view,2022-02-20 10:00:00\n")
+    run("feed-study", str(file), "--header", "user_id,city,post_id,action,time=event_time")
+    assert rows_of(stored(output, "posts")) == [(5, 1, 0, 0, 1, at("2022-02-20 10:00"))]
+
+
 def test_the_experiment_takes_its_files_in_the_order_of_the_arms(run, export, sample_dir, output):
     users, transactions = (
         [export(f"{kind}_{arm}") for arm in ("a1", "a2", "b")] for kind in ("users", "transactions")
