@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from metricmill.functions.arithmetic import population_std, ratio
 from metricmill.functions.distributions import normal_two_sided_p
 from metricmill.operators import resampled_medians
+from metricmill.operators.fanout import repeat_rows
 from metricmill.operators.joins import lookup
 from metricmill.operators.quantiles import exact_quantiles, value_counts
 from metricmill.operators.ranking import number_rows
 from metricmill.operators.resampled_means import resampled_means
-from metricmill.operators.reshape import known_values, repeat_rows
+from metricmill.operators.reshape import known_values
 from metricmill.operators.sampling import random_position
 from metricmill.operators.ttests import SIDES
 from metricmill.sources.scratch import materialize

@@ -13,8 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from metricmill.operators.fanout import task_count
 from metricmill.operators.joins import lookup
-from metricmill.operators.reshape import task_count
 from metricmill.sources.scratch import materialize
 
 VALUES_PER_BLOCK = 2000

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from metricmill.operators.reshape import for_each, task_count
+from metricmill.operators.fanout import task_count
+from metricmill.operators.reshape import for_each
 
 # A task holds the value frequencies of both sides. Callers must check them against this limit.
 MAX_DISTINCT_VALUES = 250_000

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricmill.functions.arithmetic import relative_change
-from metricmill.operators.reshape import KeyValues, for_each, task_count
+from metricmill.operators.fanout import task_count
+from metricmill.operators.reshape import KeyValues, for_each
 from metricmill.sources.scratch import materialize
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from metricmill.functions.dates import HOUR, step_number
-from metricmill.operators.reshape import task_count
+from metricmill.operators.fanout import task_count
 
 POINTS_PER_BLOCK = 20_000
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from metricmill.functions.arithmetic import ratio
 from metricmill.functions.dates import DAY, QUARTER_HOUR
 from metricmill.operators.bands import THREE_SIGMA, SigmaRule, with_bands
-from metricmill.operators.reshape import complete, for_each, stack, task_count
+from metricmill.operators.fanout import task_count
+from metricmill.operators.reshape import complete, for_each, stack
 from metricmill.plans.alerts import monitor
 from metricmill.sources.scratch import materialize
 

@@ -7,8 +7,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricmill.operators.fanout import repeat_rows
 from metricmill.operators.joins import lookup
-from metricmill.operators.reshape import repeat_rows, stack_tagged
+from metricmill.operators.reshape import stack_tagged
 from metricmill.sources.schemas import TRANSACTIONS
 from metricmill.sources.scratch import materialize
 from metricmill.sources.tables import read_table

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricmill.operators.reshape import task_count
+from metricmill.operators.fanout import task_count
 from metricmill.plans import events
 from metricmill.plans.kpi import daily
 

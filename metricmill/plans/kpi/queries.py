@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricmill.functions.dates import DAY
-from metricmill.operators.reshape import task_count
+from metricmill.operators.fanout import task_count
 from metricmill.plans.defaults import TODAY
 from metricmill.plans.events import read_activity, read_feed, read_messages, trailing_days
 from metricmill.plans.kpi import audience, daily, refresh, report

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from metricmill.operators import ranking, reshape
+from metricmill.operators import fanout, ranking
 from tests.support import rows_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -50,8 +50,8 @@ def test_the_first_row_is_taken_whole(frame):
 
 
 def test_a_much_repeated_row_is_produced_by_several_tasks(frame, monkeypatch):
-    monkeypatch.setattr(reshape, "COPIES_PER_CHUNK", 10)
+    monkeypatch.setattr(fanout, "COPIES_PER_CHUNK", 10)
     wanted = frame([("many", 95), ("one", 1), ("none", 0)], "name string, times long")
-    copies = reshape.repeat_rows(wanted, F.col("times"), "copy")
+    copies = fanout.repeat_rows(wanted, F.col("times"), "copy")
     assert rows_of(copies, "name", "copy") == [*(("many", i) for i in range(1, 96)), ("one", 1)]
     assert copies.select(F.spark_partition_id()).distinct().count() > 2

@@ -73,18 +73,38 @@ def test_a_file_that_is_read_in_pieces_is_numbered_in_order(spark, tmp_path):
     assert lines == list(enumerate(texts, start=1))
 
 
-def test_an_extract_keeps_values_and_replaces_only_its_dates(spark, table, tmp_path, output):
+@pytest.fixture
+def database_with(spark, table, tmp_path):
+    """Derby ships with Spark and runs inside this process, without a server."""
+
+    def filled(messages: list[dict]) -> Database:
+        spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+        database = Database(f"jdbc:derby:{tmp_path / 'database'};create=true")
+        rows = table("message_actions", messages)
+        rows.toDF(*map(str.upper, rows.columns)).write.jdbc(database.url, "messages")
+        return database
+
+    return filled
+
+
+def test_an_extract_shares_a_burst_among_its_connections(database_with, output):
+    burst = [event(f"2024-03-08 12:{minute:02}") for minute in range(15)] * 20
+    quiet = [event(f"2024-03-{day:02} 09:00") for day in range(6, 14)]
+    database = database_with(burst + quiet)
+    extract = extract_messages(database, "messages", TODAY, output, connections=4)
+    per_file = rows_of(extract.select(F.input_file_name().alias("file")).groupBy("file").count())
+    assert sum(rows for _, rows in per_file) == 308
+    assert max(rows for _, rows in per_file) <= 100
+
+
+def test_an_extract_keeps_values_and_replaces_only_its_dates(database_with, table, output):
     inside = [
         event("2024-03-06 00:00", os="", source="réseau "),
         *[event("2024-03-10 02:30:00.000001", None, os=None, source="x" * 40_000)] * 2,
         event("2024-03-13 23:59:59.999999", -(2**63)),
     ]
     older = event("2024-03-05 23:59:59.999999")
-    messages = table("message_actions", [*inside, older, event("2024-03-14 00:00")])
-    # Derby ships with Spark and runs inside this process, without a server.
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    database = Database(f"jdbc:derby:{tmp_path / 'database'};create=true")
-    messages.toDF(*map(str.upper, messages.columns)).write.jdbc(database.url, "messages")
+    database = database_with([*inside, older, event("2024-03-14 00:00")])
 
     for today in (TODAY - DAY, TODAY, TODAY):
         extract = extract_messages(database, "messages", today, output, connections=5)
