@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from metricmill.operators.fanout import task_count
 from metricmill.operators.joins import lookup
-from metricmill.sources.scratch import materialize
 
 VALUES_PER_BLOCK = 2000
 # Drawing a value's count costs about as much as drawing this many single rows, so a block with
@@ -36,7 +35,6 @@ def resampled_means(
     ``frequencies`` has each group's distinct values with their ``frequency``. ``groups`` has one
     row per group to resample: its size ``n``, its ``distinct_values`` and the number of ``draws``.
     """
-    groups = materialize(groups.select(*keys, "n", "distinct_values", "draws"))
     block_count = F.ceil(F.col("distinct_values") / VALUES_PER_BLOCK)
     dealt = lookup(frequencies, groups, keys).withColumn(
         "block", F.pmod(F.xxhash64(value), block_count)
@@ -47,13 +45,13 @@ def resampled_means(
 
     content = F.sort_array(F.collect_list(F.struct(F.col(value).alias("value"), "frequency")))
     blocks = (
-        dealt.repartition(task_count(frequencies.sparkSession), *keys, "block")
-        .groupBy(*keys, "block", "n", "draws")
+        dealt.groupBy(*keys, "block", "n", "draws")
         .agg(
             content["value"].cast("array<double>").alias("numbers"),
             content["frequency"].alias("frequencies"),
         )
         .join(stretches, [*keys, "block"])
+        .repartition(task_count(frequencies.sparkSession))
         .withColumn("seed", F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 1))
     )
 

@@ -24,7 +24,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
 
 
-def stack_tagged(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
+def stack_tagged(frames: Mapping[str | int, DataFrame], tag: str) -> DataFrame:
     """:func:`stack`, with a leading column that names the frame each row came from."""
     return stack(frame.select(F.lit(name).alias(tag), "*") for name, frame in frames.items())
 

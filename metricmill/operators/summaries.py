@@ -98,17 +98,18 @@ def correlation_matrix(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     return numbers.agg(F.array(*matrix).alias("cells")).select(F.inline("cells"))
 
 
-def column_profile(rows: DataFrame) -> DataFrame:
-    """Per column, in one pass: its type, the table's rows, and how many are null or NaN there."""
+def column_profile(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per group and column, in one pass: its type, the rows, and how many are null or NaN."""
     profiles = []
-    for name, data_type in rows.dtypes:
+    for name, data_type in rows.drop(*keys).dtypes:
         absent = F.isnull(name)
         if data_type in ("float", "double"):
             absent |= F.isnan(name)
         profiles.append(F.struct(F.lit(name), F.lit(data_type), F.count("*"), F.count_if(absent)))
     columns = F.inline("profiles").alias("column_name", "data_type", "row_count", "missing")
     return (
-        rows.agg(F.array(*profiles).alias("profiles"))
-        .select(columns)
+        rows.groupBy(*keys)
+        .agg(F.array(*profiles).alias("profiles"))
+        .select(*keys, columns)
         .withColumn("missing_share", ratio("missing", "row_count"))
     )

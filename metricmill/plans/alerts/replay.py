@@ -9,7 +9,7 @@ from metricmill.functions.arithmetic import ratio
 from metricmill.functions.dates import DAY, QUARTER_HOUR
 from metricmill.operators.bands import THREE_SIGMA, SigmaRule, with_bands
 from metricmill.operators.fanout import task_count
-from metricmill.operators.reshape import complete, for_each, stack
+from metricmill.operators.reshape import complete, for_each, stack_tagged
 from metricmill.plans.alerts import monitor
 from metricmill.sources.scratch import materialize
 
@@ -77,13 +77,16 @@ def parameter_sweep(
     messages: DataFrame, periods: Sequence[int], sigmas: Sequence[float]
 ) -> DataFrame:
     """How often each combination of history length and band width would have fired."""
-    buckets = for_each(materialize(monitor.bucket_counts(messages)), {"sigmas": sigmas})
-    bands = stack(
-        monitor.message_bands(buckets, SigmaRule(length, F.col("sigmas")), ["sigmas"]).withColumn(
-            "periods", F.lit(length)
-        )
-        for length in periods
-    )
+    keys, tasks = ["metric", "sigmas"], task_count(messages.sparkSession)
+    series = monitor.as_series(materialize(monitor.bucket_counts(messages)))
+    copies = for_each(series, {"sigmas": sigmas}).repartition(tasks, *keys)
+
+    def bands_over(length: int) -> DataFrame:
+        rule = SigmaRule(length, F.col("sigmas"))
+        return with_bands(copies, keys, "bucket_start", "messages", rule)
+
+    # A window frame cannot depend on a column, so each history length is a branch of its own.
+    bands = stack_tagged({length: bands_over(length) for length in periods}, "periods")
     settings = {"metric": list(monitor.METRICS), "periods": periods, "sigmas": sigmas}
     outcomes = bands.groupBy(*settings).agg(
         F.count("upper_bound").alias("tested"),

@@ -8,7 +8,6 @@ from pyspark.sql import types as T
 from metricmill.operators.bootstrap import Resampling
 from metricmill.operators.normality import shapiro_wilk
 from metricmill.operators.reshape import stack, stack_tagged
-from metricmill.operators.summaries import column_profile
 from metricmill.plans.experiment import quality, revenue, verdicts
 from metricmill.plans.experiment.dataset import ARMS, Experiment, revenue_units
 from metricmill.sources.csv_files import SEMICOLONS, CsvFormat, Paths, read_csv
@@ -51,20 +50,8 @@ def analyse_experiment(experiment: Experiment, seed: int, output: OutputFolder)
     The same seed gives the same result.
     """
     output.write("outliers", experiment.outliers)
-    inputs = {"users": experiment.users, "transactions": experiment.transactions}
-    prepared = output.write_all(
-        {
-            "transactions": experiment.clean_transactions,
-            "users": experiment.clean_users,
-            "payers": experiment.payers,
-            "buyer_revenue": experiment.buyer_revenue,
-            "cleaning_report": lambda: quality.cleaning_report(experiment),
-            "missing_values": lambda: stack_tagged(
-                {name: column_profile(rows) for name, rows in inputs.items()}, "table_name"
-            ),
-        }
-    )
-    payers, buyers = prepared["payers"], prepared["buyer_revenue"]
+    per_person = output.write_all({"payers": experiment.payers, "buyers": experiment.buyer_revenue})
+    payers, buyers = per_person["payers"], per_person["buyers"]
     subscriptions = revenue_units(buyers, "subscription")
     with_coins = revenue_units(buyers, "subscription_coins")
     samples = stack([verdicts.total_samples(payers), verdicts.product_samples(buyers)])
@@ -72,12 +59,16 @@ def analyse_experiment(experiment: Experiment, seed: int, output: OutputFolder)
         {
             "verdicts": lambda: verdicts.bootstrap_verdicts(samples, Resampling(seed)),
             "split_tests": lambda: quality.check_split(payers, seed, output),
+            "transactions": experiment.clean_transactions,
+            "users": experiment.clean_users,
             "normality": lambda: shapiro_wilk(payers, ["arm"], "total_revenue"),
             "payer_summary": lambda: revenue.payer_summary(payers),
             "subscription_summary": lambda: revenue.regional_summary(subscriptions),
             "subscription_coin_summary": lambda: revenue.regional_summary(with_coins),
             "log_revenue_ttests": lambda: verdicts.log_revenue_ttests(payers),
             "subscription_ttests": lambda: verdicts.regional_ttests(subscriptions),
+            "cleaning_report": lambda: quality.cleaning_report(experiment),
+            "missing_values": lambda: quality.missing_values(experiment),
         }
     )
     return results["verdicts"]

@@ -11,7 +11,7 @@ from metricmill.operators.quantiles import value_counts
 from metricmill.operators.ranking import rank_rows
 from metricmill.operators.reshape import complete, melt, stack, stack_tagged
 from metricmill.operators.sampling import sample_without_replacement
-from metricmill.operators.summaries import box_stats
+from metricmill.operators.summaries import box_stats, column_profile
 from metricmill.operators.ttests import welch_ttest
 from metricmill.plans.experiment.dataset import (
     ARMS,
@@ -69,6 +69,13 @@ def integrity_report(experiment: Experiment) -> DataFrame:
     return complete(per_arm, {"arm": ARMS}, zero=list(counts))
 
 
+def missing_values(experiment: Experiment) -> DataFrame:
+    """The missing values of every column of both tables, per arm."""
+    tables = {"users": experiment.users, "transactions": experiment.transactions}
+    profiles = {name: column_profile(rows, ["arm"]) for name, rows in tables.items()}
+    return stack_tagged(profiles, "table_name")
+
+
 def cleaning_report(experiment: Experiment) -> DataFrame:
     """Per table and arm: its rows, and how many go for a missing field or as an outlier's."""
     rows = stack_tagged(

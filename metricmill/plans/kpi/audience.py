@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricmill.operators.fanout import task_count
+from metricmill.operators.joins import lookup
 from metricmill.plans import events
 from metricmill.plans.kpi import daily
 
@@ -83,17 +84,14 @@ def estimated_reach(sketches: DataFrame) -> DataFrame:
     contributions = (
         sketches.repartition(task_count(sketches.sparkSession))
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(REACH_DAYS) - 1))))
-        .withColumn("event_date", F.date_add("event_date", age))
+        .select(F.date_add("event_date", age).alias("event_date"), "age", "users")
     )
     unions = {
         f"users_{days}d": F.theta_union_agg(F.when(age < days, F.col("users")), SKETCH_SIZE_LOG2)
         for days in REACH_DAYS
     }
     return (
-        contributions.groupBy("event_date")
-        .agg(
-            F.max(F.when(age == 0, F.col("actions"))).alias("actions"),
-            *(F.theta_sketch_estimate(union).alias(name) for name, union in unions.items()),
-        )
-        .dropna(subset=["actions"])
+        lookup(contributions, sketches.select("event_date", "actions"), ["event_date"])
+        .groupBy("event_date", "actions")
+        .agg(*(F.theta_sketch_estimate(union).alias(name) for name, union in unions.items()))
     )

@@ -289,7 +289,7 @@ def test_the_job_writes_all_its_tables_from_files(spark, awkward_dir, tmp_path,
         "subscription_ttests": sql.SUBSCRIPTION_TTESTS,
     }.items():
         assert_matches_sql(stored(output, table), expected, awkward_dir)
-    for table, rows in {"split_tests": 1000, "normality": 3, "missing_values": 17}.items():
+    for table, rows in {"split_tests": 1000, "normality": 3, "missing_values": 3 * 15}.items():
         assert stored(output, table).count() == rows
 
     report = stored(output, "cleaning_report").toPandas().groupby("table_name").sum()
