@@ -29,7 +29,7 @@ def split_fields(line: Column, separator: str) -> Column:
     A field wrapped in quotes may hold separators and doubled quotes. Nothing is trimmed. Lines
     without any quote, which are nearly all, take a plain split.
     """
-    between = re.escape(separator) if separator not in ",;" else separator
+    between = re.escape(separator)
     # Possessive quantifiers match in a loop, so that long fields cannot overflow the stack.
     field = rf'(?:"(?:[^"]++|"")*+"|[^"{between}]*+)'
     quoted = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(f"({field}){between}"))

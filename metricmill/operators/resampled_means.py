@@ -6,7 +6,7 @@ draws each block's counts for all replicates in a task of its own. The work grow
 distinct values rather than the rows, and every resample still has exactly the wanted size.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -56,9 +56,8 @@ def resampled_means(
     )
 
     @F.pandas_udf("array<double>")
-    def block_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield pd.Series([_block_sums(block, replicates) for block in batch.itertuples()])
+    def block_sums(batch: pd.DataFrame) -> pd.Series:
+        return pd.Series([_block_sums(replicates, **block) for block in batch.to_dict("records")])
 
     sums = block_sums(F.struct("numbers", "frequencies", "end", "n", "draws", "seed"))
     return (
@@ -68,19 +67,24 @@ def resampled_means(
     )
 
 
-def _block_sums(block: tuple, replicates: int) -> np.ndarray:
-    """Per replicate, the sum of the values that the group's draws take from this block."""
-    rows = int(block.frequencies.sum())
-    through_block, before_block = (
-        _draws_among_first(limit, block.n, np.full(replicates, block.draws), block.seed)
-        for limit in (block.end, block.end - rows)
-    )
-    draws = through_block - before_block
-    generator = np.random.default_rng([block.seed, block.end, block.end])
-    if max(rows, draws.mean()) <= _DRAWS_PER_BINOMIAL * len(block.numbers):
-        population = np.repeat(block.numbers, block.frequencies)
-        return np.array([population[generator.integers(rows, size=k)].sum() for k in draws])
-    return (generator.multinomial(draws, block.frequencies / rows) * block.numbers).sum(axis=1)
+def _block_sums(
+    replicates: int,
+    numbers: np.ndarray,
+    frequencies: np.ndarray,
+    end: int,
+    n: int,
+    draws: int,
+    seed: int,
+) -> np.ndarray:
+    """Per replicate, the sum of what the group's draws take from the block up to row ``end``."""
+    rows = int(frequencies.sum())
+    sizes = np.full(replicates, draws)
+    hits = _draws_among_first(end, n, sizes, seed) - _draws_among_first(end - rows, n, sizes, seed)
+    generator = np.random.default_rng([seed, end, end])
+    if max(rows, hits.mean()) <= _DRAWS_PER_BINOMIAL * len(numbers):
+        population = np.repeat(numbers, frequencies)
+        return np.array([population[generator.integers(rows, size=k)].sum() for k in hits])
+    return (generator.multinomial(hits, frequencies / rows) * numbers).sum(axis=1)
 
 
 def _draws_among_first(limit: int, population: int, draws: np.ndarray, seed: int) -> np.ndarray:

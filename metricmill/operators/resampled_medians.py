@@ -84,13 +84,14 @@ def _difference_quantiles(
     searches = [(x[0] - y[-1], x[-1] - y[0], np.arange(len(levels)))]
     while searches:
         low, high, wanted = searches.pop()
-        if low >= high or not len(wanted):
-            found[wanted] = np.clip(high, x[0] - y[-1], None)
+        if low == high or not len(wanted):
+            found[wanted] = low
             continue
-        cut = min((low + high) / 2, np.nextafter(high, -np.inf))
+        cut = min((low + high) / 2, np.nextafter(high, low))
         within = np.searchsorted(x, y + cut, side="right")
         reached = levels[wanted] <= (x_shares[within] * y_shares).sum()
-        below = min((padded[within] - y).max(), cut)
-        above = max((padded[within + 1] - y).min(), np.nextafter(cut, np.inf))
+        # The clipping only guards against rounding, which could otherwise stall the search.
+        below = np.clip((padded[within] - y).max(), low, cut)
+        above = np.clip((padded[within + 1] - y).min(), np.nextafter(cut, high), high)
         searches += [(low, below, wanted[reached]), (above, high, wanted[~reached])]
     return found

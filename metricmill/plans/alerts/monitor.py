@@ -1,6 +1,5 @@
 """The quarter-hourly alert job on the message counts of each platform."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -56,15 +55,11 @@ def as_series(buckets: DataFrame) -> DataFrame:
 
 
 def message_bands(
-    buckets: DataFrame,
-    rule: SigmaRule = THREE_SIGMA,
-    also_by: Sequence[str] = (),
-    *,
-    centered: bool = False,
+    buckets: DataFrame, rule: SigmaRule = THREE_SIGMA, *, centered: bool = False
 ) -> DataFrame:
     """Band and verdict for every metric and bucket."""
-    keys = [*also_by, "metric"]
-    return with_bands(as_series(buckets), keys, "bucket_start", "messages", rule, centered=centered)
+    series = as_series(buckets)
+    return with_bands(series, ["metric"], "bucket_start", "messages", rule, centered=centered)
 
 
 def alert_text() -> Column:

@@ -31,7 +31,7 @@ def user_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_action_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those counts with a column for ``like`` and ``view``; null for a kind that a user lacks."""
+    """Each user's actions with a column per kind, ``like`` and ``view``; null if they lack one."""
     by_user = user_action_counts(spark, data_dir).groupBy("user_id")
     return by_user.pivot("action", [events.LIKE, events.VIEW]).sum("actions")
 

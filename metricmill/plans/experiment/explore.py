@@ -119,7 +119,7 @@ def revenue_student_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_welch_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same by Welch's test, which does not assume that the new price kept the variance."""
+    """Welch's test on the payers' totals, which allows that the new price changed the variance."""
     tests = welch_ttest(_compared_payers(spark, data_dir), ["comparison"], "total_revenue")
     return verdicts.per_comparison(tests.select("comparison", *verdicts.TEST_COLUMNS))
 

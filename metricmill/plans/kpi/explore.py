@@ -25,7 +25,7 @@ def report_preview(spark: SparkSession, data_dir: str, today: date = TODAY) -> D
 
 
 def report_charts(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
-    """The points of the charts that would go with the message."""
+    """The points of the charts that would go with the report."""
     days = daily.report_days(read_activity(spark, data_dir), today)
     return report.chart_series(daily.metric_changes(days))
 

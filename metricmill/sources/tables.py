@@ -13,9 +13,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table as a stream that delivers its files oldest first, and new ones as they land."""
-    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": BYTES_PER_BATCH}
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, *, whole_backlog: bool = False
+) -> DataFrame:
+    """The table as a stream that delivers its files oldest first, and new ones as they land.
+
+    A job that depends on the order of its batches asks for the ``whole_backlog`` as one batch,
+    because the files that are there already may have been written in any order.
+    """
+    reader = spark.readStream.schema(TABLES[name]).option("recursiveFileLookup", True)
+    if not whole_backlog:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     # A file stream rejects the path of a single file, but takes a pattern that matches it.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(TABLES[name]).options(**options).parquet(pattern)
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

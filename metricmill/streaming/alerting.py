@@ -1,7 +1,7 @@
 """Continuous alerting: judge each quarter hour once, when it closes."""
 
 import logging
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,44 +34,39 @@ def watch_messages(
     of processing, so neither the split into batches nor a restart changes a verdict.
 
     ``watched_buckets`` holds each bucket's counts, which are also the bands' history. Alerts go to
-    ``alerts`` and, once each, to the outbox. ``alert_progress`` reports after every batch how many
-    rows have come too late for their bucket; those never count.
+    ``alerts`` and, once each, to the outbox. ``stream_status`` reports the clock and how many rows
+    have come too late for their bucket; those never count.
     """
     closes_at = F.col("bucket_start") + F.lit(QUARTER_HOUR + grace)
-    timely = F.col("received_at") < closes_at
-    counts = (
-        messages.select("*", monitor.bucket_start())
-        .groupBy("bucket_start")
-        .agg(
-            *monitor.platform_counts(among=timely),
-            F.count_if(timely).alias("timely_rows"),
-            F.count_if(~timely).alias("late_rows"),
-            F.max("received_at").alias("last_received"),
-        )
-    )
-    buckets = bucket_table(output, "watched_buckets", counts)
-    alerts = _alert_table(output)
+    counts = _running_counts(messages, timely=F.col("received_at") < closes_at)
+    buckets, alerts = bucket_table(output, "watched_buckets", counts), _alert_table(output)
 
     def judge(batch: int) -> None:
         known = buckets.read(range(batch + 1))
-        totals = known.agg(
-            F.max("last_received").alias("clock"), F.sum("late_rows").alias("late_rows")
-        )
-        progress = output.replace_partition("alert_progress", totals, "batch", batch)
-        clock, late_rows = progress.first()
-        log.info("received through %s; %s late rows so far", clock, late_rows or 0)
+        clock = _report_status(known, output)
         earlier_clock = buckets.read_unmerged(range(batch)).agg(F.max("last_received")).first()[0]
 
         closed = known.where((F.col("timely_rows") > 0) & (closes_at <= wall_time(clock)))
         is_judged = (closes_at <= wall_time(earlier_clock)).eqNullSafe(True)
         alerts.upsert(_new_alerts(closed, is_judged, rule), batch)
         raised = alerts.read_delivery(batch)
-        post_messages(output, monitor.as_messages(raised), kind="stream_alert", run=str(batch))
+        if not raised.isEmpty():
+            post_messages(output, monitor.as_messages(raised), kind="stream_alert", run=str(batch))
 
     store_running_counts(counts, buckets, every, then=judge)
     return alerts.read().select(alerts.schema.names)
 
 
+def _running_counts(messages: DataFrame, timely: Column) -> DataFrame:
+    buckets = messages.select("*", monitor.bucket_start()).groupBy("bucket_start")
+    return buckets.agg(
+        *monitor.platform_counts(among=timely),
+        F.count_if(timely).alias("timely_rows"),
+        F.count_if(~timely).alias("late_rows"),
+        F.max("received_at").alias("last_received"),
+    )
+
+
 def _alert_table(output: OutputFolder) -> MergedTable:
     schema = T.StructType.fromDDL(
         "metric string, bucket_start timestamp_ntz, messages long, "
@@ -81,6 +76,16 @@ def _alert_table(output: OutputFolder) -> MergedTable:
     return MergedTable(output, "alerts", schema, merges)
 
 
+def _report_status(buckets: DataFrame, output: OutputFolder) -> datetime | None:
+    """Store and log the stream's clock and its late rows so far, and return the clock."""
+    status = buckets.agg(
+        F.max("last_received").alias("clock"), F.zeroifnull(F.sum("late_rows")).alias("late_rows")
+    )
+    clock, late_rows = output.replace_partition("stream_status", status, "stream", "alerts").first()
+    log.info("received through %s; %s late rows so far", clock, late_rows)
+    return clock
+
+
 def _new_alerts(closed: DataFrame, is_judged: Column, rule: SigmaRule) -> DataFrame:
     """The alerts among the buckets not judged yet, with just the history that their bands need."""
     history = closed.where(is_judged).orderBy(F.desc("bucket_start")).limit(rule.memory)

@@ -34,7 +34,7 @@ def stream_bucket_counts(
     patience: str = "10 minutes",
 ) -> DataFrame:
     """Message counts of the quarter hours behind the watermark, each written once."""
-    messages = stream_table(spark, data_dir, "message_actions")
+    messages = stream_table(spark, data_dir, "message_actions", whole_backlog=True)
     output = OutputFolder.at(spark, output_dir)
     return buckets.append_final_buckets(messages, output, patience, every)
 
@@ -43,7 +43,7 @@ def stream_anomaly_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """The quarter hours that lay outside their band when they closed."""
-    messages = stream_table(spark, data_dir, "message_actions")
+    messages = stream_table(spark, data_dir, "message_actions", whole_backlog=True)
     return alerting.watch_messages(messages, OutputFolder.at(spark, output_dir), every)
 
 

@@ -106,8 +106,7 @@ def test_each_alert_is_posted_once_across_restarts(run_with_a_crash, data_dir, o
     keys = [(f"{metric}@{bucket}",) for metric, bucket in rows_of(alerts, "metric", "bucket_start")]
     assert keys and rows_of(read_outbox(output), "key") == keys
     late = f"SELECT count_if(received_at >= {BUCKET} + INTERVAL 25 MINUTE) FROM message_actions"
-    reported = stored(output, "alert_progress").agg({"late_rows": "max"})
-    assert rows_of(reported) == sql_rows(late, data_dir)
+    assert rows_of(stored(output, "stream_status"), "late_rows") == sql_rows(late, data_dir)
 
 
 def test_a_final_bucket_is_never_corrected(spark, tmp_path, output):
