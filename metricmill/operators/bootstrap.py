@@ -65,15 +65,16 @@ def bootstrap_test(
 
     sample = [*keys, "side"]
     frequencies = materialize(value_counts(samples, sample, value))
-    draws = F.col("n") if own_sizes else F.max("n").over(Window.partitionBy(*keys))
-    sides = materialize(_sizes(frequencies, sample, value).withColumn("draws", draws))
+    sides = _sizes(frequencies, sample, value)
     groups = sides.groupBy(*keys).agg(
         *(_on_side(name, side).alias(f"{name}{side}") for name in ("n", "mean") for side in SIDES)
     )
 
     replicates, seed = resampling.replicates, resampling.seed
     if statistic == "mean":
-        means = resampled_means(frequencies, sides, sample, value, replicates, seed)
+        draws = F.col("n") if own_sizes else F.max("n").over(Window.partitionBy(*keys))
+        wanted = sides.withColumn("draws", draws)
+        means = resampled_means(frequencies, wanted, sample, value, replicates, seed)
         difference = _on_side("estimate", 1) - _on_side("estimate", 2)
         estimates = means.groupBy(*keys, "replicate").agg(difference.alias("estimate"))
     elif statistic == "median" and _fits_median_shortcut(sides):

@@ -10,8 +10,8 @@ from metricmill.sources.scratch import materialize, stored_bytes
 # The largest table to broadcast. Its rows are limited too, because Parquet can compress very well.
 BROADCAST_BYTES = 16 * 1024 * 1024
 BROADCAST_ROWS = 1_000_000
-# Files this small cannot hold that many different keys, which saves counting them.
-_SURELY_SMALL_BYTES = 128 * 1024
+# Below this size, that many different keys would get less than a bit each: no need to count.
+_SURELY_SMALL_BYTES = BROADCAST_ROWS // 8
 ROWS_PER_SLICE = 1_000_000
 # Salting only this many keys bounds their list; any other key has under 0.001% of the rows.
 SALTED_KEYS = 100_000

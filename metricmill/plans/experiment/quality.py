@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricmill.operators.histograms import histogram
@@ -33,22 +33,35 @@ SPLIT_SAMPLE = 40
 P_VALUE_BINS = 30
 
 
-def integrity_report(experiment: Experiment) -> DataFrame:
-    """Per arm, counts of everything that hints at a recording fault, on the uncleaned tables."""
+def _records_per_uid(experiment: Experiment) -> DataFrame:
+    """What each arm has recorded of every uid, and in how many ``arms`` the uid has a profile.
+
+    Stacking the two tables and aggregating by uid takes one shuffle, and no join.
+    """
     profiles = experiment.users.select("arm", "uid", "total_revenue", F.lit(True).alias("profile"))
     payments = experiment.transactions.select("arm", "uid", "revenue", is_complete().alias("whole"))
-    # Stacking the two tables and aggregating once per uid takes the place of a join.
-    per_uid = (
-        stack([profiles, payments])
-        .groupBy("uid", "arm")
-        .agg(
-            F.count("profile").alias("profiles"),
-            F.count("whole").alias("payments"),
-            F.count_if(~F.col("whole")).alias("incomplete"),
-            F.zeroifnull(F.max("total_revenue")).alias("stated"),
-            F.zeroifnull(F.sum("revenue")).alias("paid"),
+
+    def records_of(arm: str) -> Column:
+        def own(column: str) -> Column:
+            return F.when(F.col("arm") == arm, F.col(column))
+
+        return F.struct(
+            F.lit(arm).alias("arm"),
+            F.count(own("profile")).alias("profiles"),
+            F.count(own("whole")).alias("payments"),
+            F.count_if(~own("whole")).alias("incomplete"),
+            F.zeroifnull(F.max(own("total_revenue"))).alias("stated"),
+            F.zeroifnull(F.sum(own("revenue"))).alias("paid"),
         )
-    )
+
+    records = F.array(*map(records_of, ARMS)).alias("records")
+    arms = F.array_size(F.array_remove("records.profiles", 0)).alias("arms")
+    per_uid = stack([profiles, payments]).groupBy("uid").agg(records)
+    return per_uid.select("uid", arms, F.inline("records"))
+
+
+def integrity_report(experiment: Experiment) -> DataFrame:
+    """Per arm, counts of everything that hints at a recording fault, on the uncleaned tables."""
     is_user = F.col("profiles") > 0
     is_orphan = ~is_user & F.col("uid").isNotNull()
     counts = {
@@ -61,11 +74,8 @@ def integrity_report(experiment: Experiment) -> DataFrame:
         "orphan_rows": F.sum(F.when(is_orphan, F.col("payments"))),
         "revenue_mismatches": F.count_if(is_user & (F.col("stated") != F.col("paid"))),
     }
-    per_arm = (
-        per_uid.withColumn("arms", F.count_if(is_user).over(Window.partitionBy("uid")))
-        .groupBy("arm")
-        .agg(*(count.alias(name) for name, count in counts.items()))
-    )
+    named = (count.alias(name) for name, count in counts.items())
+    per_arm = _records_per_uid(experiment).groupBy("arm").agg(*named)
     return complete(per_arm, {"arm": ARMS}, zero=list(counts))
 
 

@@ -85,7 +85,8 @@ def kpi_incremental_refresh(
 ) -> DataFrame:
     """The stored daily metrics after merging the arrivals up to each cutoff in turn."""
     output = OutputFolder.at(spark, output_dir)
-    return refresh.refresh_daily_metrics(read_activity(spark, data_dir), cutoffs, output)
+    refresh.catch_up(read_activity(spark, data_dir), cutoffs, output)
+    return refresh.read_daily_metrics(output)
 
 
 def product_overlap_daily(spark: SparkSession, data_dir: str) -> DataFrame:

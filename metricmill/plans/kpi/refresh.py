@@ -10,25 +10,22 @@ from pyspark.sql import functions as F
 from metricmill.functions.dates import wall_time
 from metricmill.operators.running_totals import RunningTotals
 from metricmill.plans import events
+from metricmill.sources.merged_table import MergedTable
 from metricmill.sources.sinks import OutputFolder
 
+TABLE = "daily_metrics"
 
-def refresh_daily_metrics(
-    activity: DataFrame, cutoffs: Sequence[date | None], output: OutputFolder
-) -> DataFrame:
-    """Merge the rows received before each of the ascending cutoffs, and return the stored table.
 
-    Delivery 0 is everything before the first cutoff, delivery 1 what arrived from then until the
-    second, and so on; a last cutoff of ``None`` takes all the rest. Deliveries that are stored
-    already are not read again. So a daily run passes yesterday's cutoffs plus one, and a run that
-    was stopped resumes with the delivery it had not finished.
+def merge_arrivals(arrivals: DataFrame, delivery: int, output: OutputFolder) -> None:
+    """Upsert the days that some newly arrived activity touches; delivery 0 builds the table.
+
+    A delivery that is stored already is not even read, and one that was cut short is finished.
     """
-    activity = events.identified(activity)
     in_feed, action = F.col("in_feed"), F.col("action")
     totals = RunningTotals(
         output,
-        "daily_metrics",
-        like=activity,
+        TABLE,
+        like=arrivals,
         keys=["event_date"],
         member="user_id",
         distinct={"dau": F.lit(True), "feed_dau": in_feed, "messenger_dau": ~in_feed},
@@ -38,12 +35,26 @@ def refresh_daily_metrics(
             "messages": F.count_if(~in_feed),
         },
     )
+    totals.add(events.identified(arrivals), delivery)
+
+
+def catch_up(activity: DataFrame, cutoffs: Sequence[date | None], output: OutputFolder) -> None:
+    """Merge the rows received before each of the ascending cutoffs, one delivery per cutoff.
+
+    This is for arrivals that are not kept apart from the history. A last cutoff of ``None`` takes
+    all the rest. A daily run passes yesterday's cutoffs plus one, and a run that was stopped
+    resumes with the delivery it had not finished.
+    """
     for delivery, (start, end) in enumerate(pairwise([None, *cutoffs])):
         arrivals = activity
         if start is not None:
             arrivals = arrivals.where(F.col("received_at") >= wall_time(start))
         if end is not None:
             arrivals = arrivals.where(F.col("received_at") < wall_time(end))
-        totals.add(arrivals, delivery)
-    stored = totals.table.read().drop("first_delivery")
+        merge_arrivals(arrivals, delivery, output)
+
+
+def read_daily_metrics(output: OutputFolder) -> DataFrame:
+    """The stored days, each with the ``last_delivery`` that changed it."""
+    stored = MergedTable.open(output, TABLE).read().drop("first_delivery")
     return stored.withColumn("last_delivery", F.col("last_delivery").cast("int"))

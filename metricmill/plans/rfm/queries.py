@@ -69,9 +69,9 @@ def rfm_incremental_refresh(
     output = OutputFolder.at(spark, output_dir)
     invoices = read_table(spark, data_dir, "invoices")
     is_new = F.col("invoice_date") >= wall_time(new_since)
-    refresh.merge_invoices(output, invoices.where(~is_new), delivery=0)
-    refresh.merge_invoices(output, invoices.where(is_new), delivery=1)
-    return refresh.refresh_segments(output, delivery=1)
+    refresh.merge_invoices(invoices.where(~is_new), 0, output)
+    refresh.merge_invoices(invoices.where(is_new), 1, output)
+    return refresh.refresh_segments(1, output)
 
 
 def rfm_by_market_segment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,12 +18,12 @@ def _stored_totals(output: OutputFolder) -> MergedTable:
     return MergedTable(output, "customer_totals", T.StructType.fromDDL(_TOTALS), merges)
 
 
-def merge_invoices(output: OutputFolder, invoices: DataFrame, delivery: int) -> None:
+def merge_invoices(invoices: DataFrame, delivery: int, output: OutputFolder) -> None:
     """Upsert a delivery into the stored totals. Delivery 0 builds them; each counts only once."""
     _stored_totals(output).upsert(scoring.invoice_totals(invoices), delivery)
 
 
-def refresh_segments(output: OutputFolder, delivery: int) -> DataFrame:
+def refresh_segments(delivery: int, output: OutputFolder) -> DataFrame:
     """Score all customers from the totals up to a delivery, into ``refreshed_segments``.
 
     ``merge_result`` tells what that delivery did to a customer's totals. Recency and class move
