@@ -8,7 +8,7 @@ FEW_COPIES = 16
 
 
 def task_count(spark: SparkSession) -> int:
-    """Partitions for a stage with little input but much work, which Spark would merge into one."""
+    """Partitions for a stage with few bytes but much work, which Spark would merge into one."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cores = spark.sparkContext.defaultParallelism
     return max(cores, min(shuffle_partitions, 4 * cores))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from metricmill.operators.fanout import task_count
 from metricmill.operators.joins import lookup
 from metricmill.sources.scratch import materialize
 
@@ -19,7 +20,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     ordered = materialize(
         # The input partition breaks ties, so that even a mass of identical rows is spread out.
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*keys, *order, "_origin")
+        .repartitionByRange(task_count(rows.sparkSession), *keys, *order, "_origin")
         .sortWithinPartitions(*keys, *order)
         .select(
             *rows.columns,

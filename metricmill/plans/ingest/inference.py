@@ -8,15 +8,29 @@ from metricmill.functions.delimited import parse_field, split_fields
 from metricmill.operators.joins import lookup
 from metricmill.sources.scratch import materialize
 
+# The kinds of field, as bits, so that one number tells all kinds that a column has.
+INTEGER, FRACTION, TIME, TEXT = 1, 2, 4, 8
+TYPE_OF_KINDS = {
+    0: "empty",
+    INTEGER: "bigint",
+    FRACTION: "double",
+    INTEGER | FRACTION: "double",
+    TIME: "timestamp",
+}
 
-def _readings(text: Column) -> dict[str, Column]:
-    """The field as each type to try, narrowest first; null where it does not fit."""
-    return {
+
+def _kind(text: Column) -> Column:
+    def fits(data_type: T.DataType) -> Column:
+        return parse_field(text, data_type).isNotNull()
+
+    return (
+        F.when(text == "", 0)
         # A load accepts 12.0 for a declared integer, but by itself it suggests a double.
-        "bigint": F.when(~text.contains("."), parse_field(text, T.LongType())),
-        "double": parse_field(text, T.DoubleType()),
-        "timestamp": parse_field(text, T.TimestampNTZType()),
-    }
+        .when(~text.contains(".") & fits(T.LongType()), INTEGER)
+        .when(fits(T.DoubleType()), FRACTION)
+        .when(fits(T.TimestampNTZType()), TIME)
+        .otherwise(TEXT)
+    )
 
 
 def _fields(line: str) -> Column:
@@ -40,7 +54,6 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     body = lines.where(F.col("line_no") > 1).select("file_name", "line_text")
     well_shaped = F.when(F.array_size("fields") == F.col("width"), F.col("fields"))
     text = F.col("text")
-    readings = _readings(text)
     observed = (
         lookup(body, headers, ["file_name"])
         .withColumn("fields", _fields("line_text"))
@@ -49,13 +62,10 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         .agg(
             F.count_if(text != "").alias("present"),
             F.count_if(text == "").alias("missing"),
-            *(F.count(reading).alias(name) for name, reading in readings.items()),
+            F.bit_or(_kind(text)).alias("kinds"),
         )
     )
-
-    inferred_type = F.when(F.col("present") == 0, "empty")
-    for name in readings:
-        inferred_type = inferred_type.when(F.col(name) == F.col("present"), name)
+    fitting = (F.when(F.col("kinds") == kinds, name) for kinds, name in TYPE_OF_KINDS.items())
     return (
         headers.select("file_name", F.posexplode(_fields("header")).alias("index", "title"))
         .join(observed, ["file_name", "index"], "left")
@@ -64,7 +74,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
             "file_name",
             (F.col("index") + 1).alias("field_no"),
             F.nullif("title", F.lit("")).alias("column_name"),
-            inferred_type.otherwise("string").alias("inferred_type"),
+            F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
             "present",
             "missing",
         )

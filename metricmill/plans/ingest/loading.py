@@ -77,6 +77,9 @@ def load_export(lines: DataFrame, layout: ExportLayout, output: OutputFolder) ->
     if output.find(f"{layout.name}/outcome=*"):
         offered = lines.where(F.col("dataset").isin(layout.datasets))
         rows = to_store(_not_stored(offered, output.read(layout.name, rows.schema)))
+    if layout.dated_by:
+        # Or every task would write a file per day. Rebalancing also splits a day that is hot.
+        rows = rows.hint("rebalance", *folders)
     return output.append(layout.name, rows, *folders)
 
 

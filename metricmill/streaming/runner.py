@@ -1,27 +1,30 @@
 """Starting a stream so that it can be stopped and resumed at any time."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from metricmill.sources.sinks import OutputFolder
 
 # State that is keyed by time alone arrives pre-aggregated, a few rows per task, at any scale.
 TIME_STATE_PARTITIONS = 4
 
+_changing_settings = Lock()
 
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, and keeps this one for its state."""
+
+def _start_with_state(
+    writer: DataStreamWriter, spark: SparkSession, partitions: int
+) -> StreamingQuery:
+    """A stream copies the session's settings when it starts, and splits its state by this one."""
     setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, partitions or before)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+    with _changing_settings:
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, partitions)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set(setting, before)
 
 
 def run_stream(
@@ -38,9 +41,12 @@ def run_stream(
     same number, which the stored tables recognise.
     """
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    writer = writer.option("checkpointLocation", output.path(f"_progress/{name}"))
-    with _shuffle_partitions(output.spark, state_partitions):
-        query = writer.trigger(**trigger).start()
+    progress = output.path(f"_progress/{name}")
+    writer = writer.trigger(**trigger).option("checkpointLocation", progress)
+    if state_partitions is None:
+        query = writer.start()
+    else:
+        query = _start_with_state(writer, output.spark, state_partitions)
     try:
         query.awaitTermination()
     finally:

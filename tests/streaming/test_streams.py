@@ -1,3 +1,5 @@
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -6,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from metricmill.plans.alerts.sql import BUCKET
 from metricmill.sources import merged_table, tables
+from metricmill.sources.merged_table import MergedTable
 from metricmill.sources.outbox import read_outbox
 from metricmill.sources.schemas import TABLES
 from metricmill.streaming import queries, sql
@@ -34,7 +37,9 @@ def deliver(source: str, inbox: Path, part: int, order: str | None = None) -> st
         if name in STREAMED:
             rows = rows.sort_by(order) if order in rows.column_names else rows
             size = len(rows) // DELIVERIES + 1
-            pq.write_table(rows.slice(part * size, size), folder / f"{part}.parquet")
+            # Streams ignore hidden files, so none sees this one half-written.
+            pq.write_table(rows.slice(part * size, size), folder / ".landing")
+            (folder / ".landing").rename(folder / f"{part}.parquet")
         elif part == 0:
             pq.write_table(rows, folder / "all.parquet")
     return str(inbox)
@@ -99,6 +104,25 @@ def test_a_backlog_is_worked_off_in_several_batches(
     assert len(output.find("daily_users/deliveries=*")) == DELIVERIES
 
 
+def test_a_running_stream_takes_up_new_files_and_can_be_read(spark, awkward_dir, tmp_path, output):
+    inbox = deliver(awkward_dir, tmp_path / "inbox", 0)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(queries.stream_first_seen_users, spark, inbox, output.root, "1 second")
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (running,) = spark.streams.active
+        try:
+            for part in range(1, DELIVERIES):
+                deliver(awkward_dir, tmp_path / "inbox", part)
+                running.processAllAvailable()
+            register = MergedTable.open(output, "user_register")
+            rows = register.read().select(register.schema.names)
+            assert_matches_sql(rows, sql.USER_REGISTER, awkward_dir)
+        finally:
+            running.stop()
+        job.result()
+
+
 def test_each_alert_is_posted_once_across_restarts(run_with_a_crash, data_dir, output):
     alerts = run_with_a_crash(queries.stream_anomaly_alerts, data_dir, "alerts", "received_at")
 
