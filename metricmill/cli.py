@@ -54,7 +54,7 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def alert(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Judge the last closed quarter hour of messages."""
+    """Assess the last closed quarter hour of messages."""
     run_alert_check(
         read_messages(spark, args.data),
         args.now,
@@ -76,7 +76,7 @@ def segment(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def experiment(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Judge an exported A/A/B experiment."""
+    """Assess an exported A/A/B experiment."""
     users = dict(zip(ARMS, args.users, strict=True))
     transactions = dict(zip(ARMS, args.transactions, strict=True))
     regions = read_table(spark, args.data, "country_regions")
@@ -130,7 +130,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--periods", type=int, default=THREE_SIGMA.periods)
     options.add_argument("--sigmas", type=float, default=THREE_SIGMA.sigmas)
     options.add_argument("--always-notify", action="store_true", help="also post normal counts")
-    options.add_argument("--count-silence", action="store_true", help="judge empty buckets as 0")
+    options.add_argument("--count-silence", action="store_true", help="assess empty buckets as 0")
 
     for job in (feed_study, segment):
         options = command(job, reads_tables=False)

@@ -25,14 +25,14 @@ def described(values: str, keys: str) -> str:
 def boxed(values: str, keys: str) -> str:
     return f"""
     WITH points AS ({values}),
-    judged AS (
+    assessed AS (
         SELECT *, x BETWEEN q25 - 1.5 * (q75 - q25) AND q75 + 1.5 * (q75 - q25) AS ordinary
         FROM points NATURAL JOIN ({described("FROM points", keys)}))
     SELECT {keys} n, mean, std, q25, median, q75,
            least(min(x) FILTER (ordinary), q25) AS whisker_low,
            greatest(max(x) FILTER (ordinary), q75) AS whisker_high,
            count(*) FILTER (NOT ordinary) AS outliers, max(x) AS maximum
-    FROM judged GROUP BY {keys} n, mean, std, q25, median, q75"""
+    FROM assessed GROUP BY {keys} n, mean, std, q25, median, q75"""
 
 
 def binned(values: str, keys: str, bins: str) -> str:

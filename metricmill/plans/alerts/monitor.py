@@ -69,7 +69,7 @@ def alert_text() -> Column:
 
 
 def as_messages(alerts: DataFrame) -> DataFrame:
-    """Outbox rows for judged buckets. The key names the metric and the bucket."""
+    """Outbox rows for assessed buckets. The key names the metric and the bucket."""
     key = F.concat_ws("@", "metric", F.col("bucket_start").cast("string"))
     return alerts.select(key.alias("key"), alert_text().alias("text"))
 
@@ -90,14 +90,14 @@ def run_alert_check(
     always_notify: bool = False,
     count_silence: bool = False,
 ) -> DataFrame:
-    """Judge the newest closed bucket of each metric and return the verdicts.
+    """Assess the newest closed bucket of each metric and return the verdicts.
 
     For every alert, or with ``always_notify`` for every metric, the series behind its chart goes
-    to ``alert_charts`` and its text to the outbox. All runs within one quarter hour judge the
+    to ``alert_charts`` and its text to the outbox. All runs within one quarter hour assess the
     same bucket and share one partition, so a rerun adds no second message.
 
     A quarter hour without any row is skipped, which hides a total outage. ``count_silence``
-    judges it as 0 instead.
+    assesses it as 0 instead.
     """
     output = OutputFolder.at(messages.sparkSession, output_dir)
     run = f"{floor_moment(now, QUARTER_HOUR):%Y%m%dT%H%M}"

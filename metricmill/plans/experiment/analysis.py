@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from metricmill.operators.bootstrap import Resampling
 from metricmill.operators.normality import shapiro_wilk
-from metricmill.operators.reshape import stack, stack_tagged
+from metricmill.operators.reshape import stack_tagged
 from metricmill.plans.experiment import quality, revenue, verdicts
 from metricmill.plans.experiment.dataset import ARMS, Experiment, revenue_units
 from metricmill.sources.csv_files import SEMICOLONS, CsvFormat, Paths, read_csv
@@ -54,7 +54,7 @@ def analyse_experiment(experiment: Experiment, seed: int, output: OutputFolder)
     payers, buyers = per_person["payers"], per_person["buyers"]
     subscriptions = revenue_units(buyers, "subscription")
     with_coins = revenue_units(buyers, "subscription_coins")
-    samples = stack([verdicts.total_samples(payers), verdicts.product_samples(buyers)])
+    samples = verdicts.all_samples(payers, buyers)
     results = output.write_all(
         {
             "verdicts": lambda: verdicts.bootstrap_verdicts(samples, Resampling(seed)),

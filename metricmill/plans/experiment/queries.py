@@ -12,8 +12,9 @@ from metricmill.operators.bootstrap import (
 from metricmill.operators.normality import shapiro_wilk
 from metricmill.operators.sampling import sample_with_replacement
 from metricmill.plans.defaults import SEED
-from metricmill.plans.experiment import quality, revenue, verdicts
+from metricmill.plans.experiment import context, quality, revenue, verdicts
 from metricmill.plans.experiment.dataset import Experiment, pooled_arm, revenue_units
+from metricmill.sources.scratch import materialize
 from metricmill.sources.sinks import OutputFolder
 
 RESAMPLING = Resampling(SEED)
@@ -118,6 +119,23 @@ def country_welch_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.country_decisions(payers(spark, data_dir))
 
 
+def experiment_split_evenness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the three arms got equally many users, up to chance."""
+    return context.split_evenness(Experiment.read(spark, data_dir).users)
+
+
+def experiment_conversion_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the new price changes the share of users who pay at all."""
+    return context.conversion_tests(experiment_users(spark, data_dir))
+
+
+def experiment_detectable_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest change that the experiment could find in each metric and segment."""
+    experiment = Experiment.read(spark, data_dir)
+    samples = verdicts.all_samples(experiment.payers(), materialize(experiment.buyer_revenue()))
+    return context.detectable_effects(samples)
+
+
 def payer_subsamples(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """A thousand samples of 40 different payers from each control arm."""
     return quality.control_samples(payers(spark, data_dir), seed)

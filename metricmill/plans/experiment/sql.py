@@ -173,6 +173,38 @@ SELECT country, ab.n1 AS n_control, ab.n2 AS n_test, ab.mean1 AS mean_control,
 FROM testable JOIN tests AS aa USING (country) JOIN tests AS ab USING (country)
 WHERE aa.comparison = 'A1_A2' AND ab.comparison = 'AA_B'"""
 
+SPLIT_EVENNESS = """
+SELECT a1 AS users_a1, a2 AS users_a2, b AS users_b,
+       3 * (a1 * a1 + a2 * a2 + b * b) / nullif(a1 + a2 + b, 0) - (a1 + a2 + b) AS chi_square,
+       exp(-chi_square / 2) AS p_value
+FROM (SELECT (SELECT count(DISTINCT uid) FROM users_a1) AS a1,
+             (SELECT count(DISTINCT uid) FROM users_a2) AS a2,
+             (SELECT count(DISTINCT uid) FROM users_b) AS b)"""
+
+CONVERSION_TESTS = welch_tested(
+    _compared(f"SELECT arm, (coalesce(total_revenue, 0) > 0)::INT AS x FROM ({CLEAN_USERS})"),
+    keys="comparison,",
+)
+
+# The factors are z(1 - alpha / 2) + z(0.8), for the levels 0.05 and 0.025.
+DETECTABLE_EFFECTS = f"""
+WITH samples(metric, segment, arm, x) AS (
+    SELECT 'total', 'all', arm, total_revenue FROM ({PAYERS})
+    UNION ALL SELECT 'subscription', unnest([region, 'all']), arm, revenue
+              FROM ({SUBSCRIPTION_UNITS})
+    UNION ALL SELECT 'subscription_coins', region, arm, revenue FROM ({SUBSCRIPTION_COIN_UNITS}))
+SELECT metric, segment, avg(x) FILTER (arm <> 'B') AS mean_control,
+       if(segment = 'all', 2.801585218113, 3.083023961178)
+           * sqrt(var_samp(x) FILTER (arm <> 'B') / count(x) FILTER (arm <> 'B')
+                  + var_samp(x) FILTER (arm = 'B') / count(x) FILTER (arm = 'B'))
+           AS detectable_change,
+       detectable_change / nullif(mean_control, 0) AS detectable_share
+FROM (VALUES ('total', 'all'), ('subscription', 'all'), ('subscription', 'NA'),
+             ('subscription', 'EU'), ('subscription_coins', 'NA'), ('subscription_coins', 'EU'))
+    AS hypotheses(metric, segment)
+LEFT JOIN samples USING (metric, segment)
+GROUP BY metric, segment"""
+
 PROFILE_VALUE_COUNTS = f"""
 SELECT arm, column_name, column_value, count(*) AS frequency,
        count(*) = min(count(*)) OVER (PARTITION BY arm, column_name) AS is_rarest

@@ -26,7 +26,7 @@ ALPHA = 0.05
 # Tests per region share the level between them (Bonferroni).
 REGIONAL_ALPHA = ALPHA / len(TESTED_REGIONS)
 BETWEEN_CONTROLS, AGAINST_TREATMENT = COMPARISONS = ("A1_A2", "AA_B")
-# What the experiment is judged on: metric, segment and significance level.
+# What the experiment is assessed on: metric, segment and significance level.
 TOTAL_HYPOTHESES = (("total", ALL_REGIONS, ALPHA),)
 PRODUCT_HYPOTHESES = (
     ("subscription", ALL_REGIONS, ALPHA),
@@ -148,6 +148,11 @@ def product_samples(buyer_revenue: DataFrame) -> DataFrame:
     return stack_tagged(samples, "metric").select("metric", "segment", "arm", "revenue")
 
 
+def all_samples(payers: DataFrame, buyer_revenue: DataFrame) -> DataFrame:
+    """The samples of all hypotheses."""
+    return total_samples(payers).unionByName(product_samples(buyer_revenue))
+
+
 def bootstrap_verdicts(
     samples: DataFrame,
     resampling: Resampling,

@@ -76,7 +76,7 @@ def _count_arrivals(arrivals: DataFrame) -> DataFrame:
 
 
 def new_users_by_day(activity: DataFrame, today: date) -> DataFrame:
-    """New users on the report's days, judged against the 90 days before today.
+    """New users on the report's days, assessed against the 90 days before today.
 
     A user is new once per source, so someone who returns through an ad counts again.
     """
@@ -89,7 +89,7 @@ def new_users_by_day(activity: DataFrame, today: date) -> DataFrame:
 
 
 def new_user_history(activity: DataFrame) -> DataFrame:
-    """New users on every day, each judged against the 90 days that end with it.
+    """New users on every day, each assessed against the 90 days that end with it.
 
     Two visits within one fixed 90-day stretch are never 90 days apart. So only a stretch's first
     visit can be new, and only the last visit of the stretch before decides whether it is.

@@ -1,4 +1,4 @@
-"""Continuous alerting: judge each quarter hour once, when it closes."""
+"""Continuous alerting: assess each quarter hour once, when it closes."""
 
 import logging
 from datetime import datetime, timedelta
@@ -28,7 +28,7 @@ def watch_messages(
     rule: SigmaRule = THREE_SIGMA,
     grace: timedelta = GRACE,
 ) -> DataFrame:
-    """Judge a stream of messages that arrives in ``received_at`` order, and return all alerts.
+    """Assess a stream of messages that arrives in ``received_at`` order, and return all alerts.
 
     A bucket closes ``grace`` after its end. The clock is the newest ``received_at``, not the time
     of processing, so neither the split into batches nor a restart changes a verdict.
@@ -41,19 +41,19 @@ def watch_messages(
     counts = _running_counts(messages, timely=F.col("received_at") < closes_at)
     buckets, alerts = bucket_table(output, "watched_buckets", counts), _alert_table(output)
 
-    def judge(batch: int) -> None:
+    def assess(batch: int) -> None:
         known = buckets.read(range(batch + 1))
         clock = _report_status(known, output)
         earlier_clock = buckets.read_unmerged(range(batch)).agg(F.max("last_received")).first()[0]
 
         closed = known.where((F.col("timely_rows") > 0) & (closes_at <= wall_time(clock)))
-        is_judged = (closes_at <= wall_time(earlier_clock)).eqNullSafe(True)
-        alerts.upsert(_new_alerts(closed, is_judged, rule), batch)
+        is_assessed = (closes_at <= wall_time(earlier_clock)).eqNullSafe(True)
+        alerts.upsert(_new_alerts(closed, is_assessed, rule), batch)
         raised = alerts.read_delivery(batch)
         if not raised.isEmpty():
             post_messages(output, monitor.as_messages(raised), kind="stream_alert", run=str(batch))
 
-    store_running_counts(counts, buckets, every, then=judge)
+    store_running_counts(counts, buckets, every, then=assess)
     return alerts.read().select(alerts.schema.names)
 
 
@@ -86,9 +86,9 @@ def _report_status(buckets: DataFrame, output: OutputFolder) -> datetime | None:
     return clock
 
 
-def _new_alerts(closed: DataFrame, is_judged: Column, rule: SigmaRule) -> DataFrame:
-    """The alerts among the buckets not judged yet, with just the history that their bands need."""
-    history = closed.where(is_judged).orderBy(F.desc("bucket_start")).limit(rule.memory)
-    series = history.unionByName(closed.where(~is_judged))
+def _new_alerts(closed: DataFrame, is_assessed: Column, rule: SigmaRule) -> DataFrame:
+    """The alerts among the buckets not assessed yet, from just the history that bands need."""
+    history = closed.where(is_assessed).orderBy(F.desc("bucket_start")).limit(rule.memory)
+    series = history.unionByName(closed.where(~is_assessed))
     bands = monitor.message_bands(series.select("bucket_start", *monitor.COUNT_COLUMNS), rule)
-    return bands.where(F.col("is_alert") & ~is_judged)
+    return bands.where(F.col("is_alert") & ~is_assessed)

@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from metricmill.functions.dates import HOUR
 from metricmill.plans import events
 from metricmill.plans.alerts import queries as alerts
 from metricmill.plans.engagement import queries as engagement
@@ -70,3 +72,14 @@ def test_the_daily_top_is_cut_before_its_shuffle(spark, sample_dir):
 )
 def test_scores_and_tests_need_neither_cross_joins_nor_python(spark, sample_dir, query):
     assert not re.search("Cartesian|NestedLoop|Python", executed_plan(query(spark, sample_dir)))
+
+
+def test_bootstrap_blocks_are_dealt_out_right_before_they_are_resampled(spark, sample_dir):
+    plan = final_plan(experiment.arppu_bootstrap_test(spark, sample_dir))
+    nearest = re.search(r"ArrowEvalPython.*?(Exchange \w+|Join)", plan, re.DOTALL)
+    assert nearest[1] == "Exchange RoundRobinPartitioning"
+
+
+def test_gap_filled_series_do_not_share_one_task(spark, sample_dir):
+    series = events.segment_series(events.read_activity(spark, sample_dir), "hour_start", HOUR)
+    assert len(set(series.select(F.spark_partition_id()).collect())) > 1

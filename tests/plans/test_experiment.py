@@ -60,6 +60,9 @@ def assert_plausible_p(p_value: float, first: np.ndarray, second: np.ndarray) ->
     (queries.log_revenue_ttest, sql.LOG_REVENUE_TTESTS),
     (queries.subscription_ttest, sql.SUBSCRIPTION_TTESTS),
     (queries.country_welch_tests, sql.COUNTRY_DECISIONS),
+    (queries.experiment_split_evenness, sql.SPLIT_EVENNESS),
+    (queries.experiment_conversion_test, sql.CONVERSION_TESTS),
+    (queries.experiment_detectable_effects, sql.DETECTABLE_EFFECTS),
     (queries.subscription_revenue, sql.SUBSCRIPTION_UNITS),
 )
 def test_query_matches_its_sql(spark, data_dir, query, expected):
