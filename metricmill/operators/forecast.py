@@ -1,9 +1,9 @@
-"""Forecasts of hourly counts as growth trend x weekday factor x hour-of-day share."""
+"""Forecasts of hourly counts as growth trend x weekday level x hour-of-day factor."""
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from metricmill.functions.arithmetic import ratio
@@ -11,7 +11,7 @@ from metricmill.functions.arithmetic import ratio
 # A day this far in the past counts half as much for the level as yesterday does.
 HALF_LIFE_DAYS = 21
 # Steeper growth or decline per day than this is taken for the noise of a short history.
-MAX_DAILY_GROWTH = 0.05
+MAX_DAILY_GROWTH = 0.03
 
 
 def with_forecast(
@@ -19,39 +19,41 @@ def with_forecast(
 ) -> DataFrame:
     """Add a ``forecast`` to gap-free hourly series, learned only from the hours before ``origin``.
 
-    The growth rate is the slope of the logarithm of the daily totals, ignoring silent days.
-    Each weekday has a level of its own, a recency-weighted mean with that growth taken out, and
-    a day's total is shared among its hours as in the history. Everything averages over weeks, so
-    one burst or outage hardly moves the result. A series without history is forecast as 0.
+    Each weekday has a level of its own, a recency-weighted mean with the growth taken out, and a
+    day's total is shared among its hours as in the history. Bursts are removed first and all else
+    averages over weeks, so single incidents hardly matter. Without history the forecast is 0.
     """
 
-    def total(column: Column, *within: Column) -> Column:
-        return F.sum(column).over(Window.partitionBy(*keys, *within))
-
-    day, seen = F.col("_day"), F.col("_seen")
-    known = series.withColumn("_day", F.datediff(F.to_date(time), F.lit(origin))).withColumn(
-        "_seen", F.when(day < 0, F.col(value))
-    )
-    slope = F.regr_slope(F.log("_day_total"), day).over(Window.partitionBy(*keys))
-    growth = F.greatest(
-        F.least(F.coalesce(slope, F.lit(0.0)), F.lit(MAX_DAILY_GROWTH)), F.lit(-MAX_DAILY_GROWTH)
-    )
-    trended = (
-        known.repartition(*keys)
-        .withColumn("_day_total", total(seen, day))
-        .withColumn("_trend", F.exp(growth * day))
+    def among(*within: Column) -> WindowSpec:
+        return Window.partitionBy(*keys, *within)
+
+    day, seen, trend = F.col("_day"), F.col("_seen"), F.col("_trend")
+    same_hour, same_weekday = among(F.hour(time)), among(F.dayofweek(time))
+    history = (
+        series.repartition(*keys)
+        .withColumn("_day", F.datediff(F.to_date(time), F.lit(origin)))
+        .withColumn("_seen", _without_bursts(F.when(day < 0, F.col(value)), same_hour))
+        .withColumn("_day_total", F.sum(seen).over(among(day)))
+        .withColumn("_trend", F.exp(_daily_growth(F.col("_day_total"), day, among()) * day))
     )
 
-    weight, trend = F.when(day < 0, F.pow(2.0, day / HALF_LIFE_DAYS)), F.col("_trend")
-    weekday = F.dayofweek(time)
-    level = F.coalesce(
-        ratio(total(weight * seen, weekday), total(weight * trend, weekday)),
-        ratio(total(weight * seen), total(weight * trend)),
-    )
-    hour_factor = ratio(
-        F.avg(seen).over(Window.partitionBy(*keys, F.hour(time))),
-        F.avg(seen).over(Window.partitionBy(*keys)),
-    )
+    def level(days: WindowSpec) -> Column:
+        weight = F.when(day < 0, F.pow(2.0, day / HALF_LIFE_DAYS))
+        return ratio(F.sum(weight * seen).over(days), F.sum(weight * trend).over(days))
+
+    hour_factor = ratio(F.avg(seen).over(same_hour), F.avg(seen).over(among()))
+    forecast = F.zeroifnull(trend * F.coalesce(level(same_weekday), level(among())) * hour_factor)
     # Rounding hides the order in which Spark added the history up, so reruns agree exactly.
-    forecast = F.round(F.zeroifnull(trend * level * hour_factor), 6)
-    return trended.select(*series.columns, forecast.alias("forecast"))
+    return history.select(*series.columns, F.round(forecast, 6).alias("forecast"))
+
+
+def _without_bursts(count: Column, same_hour: WindowSpec) -> Column:
+    """The count, or what its hour has on a busy day if it is well over twice as much."""
+    busy = F.percentile_approx(count, 0.9).over(same_hour)
+    return F.when(count > busy * 2 + 3, busy).otherwise(count)
+
+
+def _daily_growth(day_total: Column, day: Column, series: WindowSpec) -> Column:
+    """The slope of the logarithm of the daily totals; silent days have none and are ignored."""
+    slope = F.zeroifnull(F.regr_slope(F.log(day_total), day).over(series))
+    return F.greatest(F.least(slope, F.lit(MAX_DAILY_GROWTH)), F.lit(-MAX_DAILY_GROWTH))

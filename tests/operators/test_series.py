@@ -73,12 +73,13 @@ def test_changes_compare_calendar_days_not_rows(frame):
     ]
 
 
-def test_a_forecast_continues_growth_and_both_rhythms(frame):
+@pytest.mark.parametrize("burst", [0, 10**7])
+def test_a_forecast_continues_growth_and_both_rhythms(frame, burst):
     hours = pd.date_range("2024-01-01", periods=11 * 168, freq="h")
     days = np.arange(len(hours)) // 24
     truth = 1000 * 1.01**days * np.where(hours.weekday < 5, 1, 1.3) * (1 + hours.hour / 12)
     future = hours >= "2024-03-11"
-    observed = np.where(future, 0, truth)
+    observed = np.where(future, 0, truth) + burst * (hours == "2024-02-27 09:00")
     points = [("k", hour, value) for hour, value in zip(hours, observed, strict=True)]
     rows = frame(points, "k string, t timestamp_ntz, v double")
     forecast = with_forecast(rows, ["k"], "t", "v", date(2024, 3, 11)).toPandas().sort_values("t")

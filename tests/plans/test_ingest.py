@@ -81,7 +81,7 @@ def database_with(spark, table, tmp_path):
         spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
         database = Database(f"jdbc:derby:{tmp_path / 'database'};create=true")
         rows = table("message_actions", messages)
-        rows.toDF(*map(str.upper, rows.columns)).write.jdbc(database.url, "messages")
+        rows.toDF(*map(str.upper, rows.columns)).write.jdbc(database.url, "messages", "overwrite")
         return database
 
     return filled
@@ -113,6 +113,13 @@ def test_an_extract_keeps_values_and_replaces_only_its_dates(database_with, tabl
     assert stored(output, "message_extract").count() == len(inside) + 1
 
 
+def test_a_day_that_the_database_has_lost_leaves_the_extract(database_with, output):
+    kept, removed = event("2024-03-07 10:00"), event("2024-03-08 10:00")
+    for messages in ([kept, removed], [kept]):
+        extract = extract_messages(database_with(messages), "messages", TODAY, output)
+    assert rows_of(extract, "event_time") == [(kept["event_time"],)]
+
+
 def test_credentials_stay_out_of_logs():
     # The password is made up for the test.
     database = Database("jdbc:example://host;password=made-up", {"password": "made-up"})

@@ -115,6 +115,8 @@ def test_a_running_stream_takes_up_new_files_and_can_be_read(spark, awkward_dir,
             for part in range(1, DELIVERIES):
                 deliver(awkward_dir, tmp_path / "inbox", part)
                 running.processAllAvailable()
+            # The last wait can end on a listing that began just before the files landed.
+            running.processAllAvailable()
             register = MergedTable.open(output, "user_register")
             rows = register.read().select(register.schema.names)
             assert_matches_sql(rows, sql.USER_REGISTER, awkward_dir)
