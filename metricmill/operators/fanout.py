@@ -11,6 +11,9 @@ def task_count(spark: SparkSession) -> int:
     """Partitions for a stage with few bytes but much work, which Spark would merge into one."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cores = spark.sparkContext.defaultParallelism
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        # The cores of the moment say nothing about how many the stage could get.
+        return max(cores, shuffle_partitions)
     return max(cores, min(shuffle_partitions, 4 * cores))
 
 

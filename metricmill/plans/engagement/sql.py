@@ -88,7 +88,14 @@ _USER_MEASURES = ["views", "likes"]
 USER_SUMMARY = f"SELECT * FROM ({_summary(USER_SCORES, _USER_MEASURES)}) WHERE n > 0"
 USER_CORRELATION = _correlations(USER_SCORES, _USER_MEASURES)
 USER_PAIR_CELLS = _pair_cells(USER_SCORES, _USER_MEASURES, count="frequency")
-USER_SCORE_HISTOGRAMS = histogram(_melted(USER_SCORES, ["z_views", "z_likes"]), "measure,", "50")
+
+USER_SCORE_HISTOGRAMS = f"""
+WITH counts AS ({_melted(USER_SCORES, _USER_MEASURES)})
+SELECT 'z_' || measure AS measure, bin, (bin_low - mean) / std AS bin_low,
+       (bin_high - mean) / std AS bin_high, frequency
+FROM ({histogram("FROM counts", keys="measure,", bins="50")})
+JOIN (SELECT measure, avg(x) AS mean, stddev_pop(x) AS std FROM counts GROUP BY ALL) USING (measure)
+WHERE std > 0"""
 
 LIFETIME_HISTOGRAM = histogram(
     f"SELECT num_days AS x FROM ({POST_TABLE})", keys="", bins=AUTOMATIC_BINS, count="posts"

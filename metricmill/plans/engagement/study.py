@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricmill.functions.arithmetic import population_std
 from metricmill.operators.histograms import histogram
 from metricmill.operators.reshape import melt, stack
 from metricmill.operators.summaries import correlation_matrix
@@ -27,8 +28,22 @@ def measure_histograms(user_table: DataFrame, post_table: DataFrame) -> DataFram
 
 
 def score_histograms(user_table: DataFrame) -> DataFrame:
-    """Histograms of the users' standardized views and likes."""
-    return histogram(melt(user_table, list(users.Z_SCORES)), ["measure"], "value", BINS)
+    """Histograms of the users' standardized views and likes.
+
+    The counts are binned and the edges standardized. Counts often lie exactly on an edge, where
+    the rounding error of their z-score would otherwise decide the bin.
+    """
+    counts = melt(user_table, list(users.Z_SCORES.values()))
+    scales = counts.groupBy("measure").agg(
+        F.avg("value").alias("mean"), population_std("value").alias("std")
+    )
+    edges = {edge: (F.col(edge) - F.col("mean")) / F.col("std") for edge in ("bin_low", "bin_high")}
+    return (
+        histogram(counts, ["measure"], "value", BINS)
+        .join(scales.where(F.col("std") > 0), "measure")
+        .withColumns({"measure": F.concat(F.lit("z_"), "measure"), **edges})
+        .drop("mean", "std")
+    )
 
 
 def run_feed_study(

@@ -14,12 +14,13 @@ from tests.support import arrow_table, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark() -> Iterator[SparkSession]:
     session = local_session(cores=4)
     session.sparkContext.setLogLevel("ERROR")
     # The data span this zone's switch to summer time, so any reliance on the zone shows.
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
-    return session
+    yield session
+    session.stop()
 
 
 @pytest.fixture(scope="session")

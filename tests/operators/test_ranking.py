@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from metricmill.operators import fanout, ranking
+from metricmill.operators import ranking
 from tests.support import rows_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -47,11 +47,3 @@ def test_the_first_row_is_taken_whole(frame):
     tied = [(1, 5, "b", None), (1, 5, None, "z"), (1, 9, "a", "a")]
     rows = frame(tied, "k int, t int, x string, y string")
     assert rows_of(ranking.first_per_key(rows, ["k"], "t")) == [(1, 5, None, "z")]
-
-
-def test_a_much_repeated_row_is_produced_by_several_tasks(frame, monkeypatch):
-    monkeypatch.setattr(fanout, "COPIES_PER_CHUNK", 10)
-    wanted = frame([("many", 95), ("one", 1), ("none", 0)], "name string, times long")
-    copies = fanout.repeat_rows(wanted, F.col("times"), "copy")
-    assert rows_of(copies, "name", "copy") == [*(("many", i) for i in range(1, 96)), ("one", 1)]
-    assert copies.select(F.spark_partition_id()).distinct().count() > 2

@@ -62,6 +62,12 @@ def test_drill_down_matches_its_sql(spark, awkward_dir, query, expected):
     assert_matches_sql(query(spark, awkward_dir), expected, awkward_dir)
 
 
+def test_a_score_on_a_bin_edge_belongs_to_the_bin_that_starts_there(frame):
+    users = frame([(count, 3) for count in range(51)], "views long, likes long")
+    bins = rows_of(study.score_histograms(users), "measure", "bin", "frequency")
+    assert bins == [("z_views", number, 2 if number == 49 else 1) for number in range(50)]
+
+
 def test_the_study_writes_all_its_tables_from_files(spark, awkward_dir, tmp_path, output):
     files, csv = str(tmp_path / "export"), CsvFormat(multiline=True)
     write_csv(read_feed(spark, awkward_dir).repartition(3), files, csv)

@@ -7,7 +7,8 @@ from metricmill.plans.rfm import clusters, explore, queries, scoring, segmentati
 from metricmill.sources.csv_files import CsvFormat, write_csv
 from metricmill.sources.tables import read_table
 from tests.brute_force import best_of_many_kmeans, nearest_group_mean, within_cluster_squares
-from tests.support import Stopped, assert_matches_sql, at, rows_of, sql_cases, stop_before, stored
+from tests.crashes import Stopped, stop_before
+from tests.support import assert_matches_sql, at, rows_of, sql_cases, stored
 
 
 @sql_cases(

@@ -12,6 +12,7 @@ from metricmill.sources.merged_table import MergedTable
 from metricmill.sources.outbox import read_outbox
 from metricmill.sources.schemas import TABLES
 from metricmill.streaming import queries, sql
+from tests.crashes import stop_before
 from tests.support import (
     arrow_table,
     assert_matches_sql,
@@ -20,7 +21,6 @@ from tests.support import (
     rows_of,
     sql_cases,
     sql_rows,
-    stop_before,
     stored,
 )
 

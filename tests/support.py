@@ -13,7 +13,6 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from metricmill.sources.merged_table import MergedTable
 from metricmill.sources.schemas import TABLES
 from metricmill.sources.sinks import OutputFolder
 
@@ -119,20 +118,3 @@ def stored(output: OutputFolder, table: str) -> DataFrame:
 def executed_plan(frame: DataFrame) -> str:
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString()
-
-
-class Stopped(Exception):
-    """Stands in for a crash."""
-
-
-def stop_before(monkeypatch: pytest.MonkeyPatch, table: str, delivery: int) -> None:
-    """Makes the next attempt to store that delivery in that table fail, once."""
-    upsert = MergedTable.upsert
-
-    def failing(self: MergedTable, rows: DataFrame, number: int) -> None:
-        if (self.name, number) == (table, delivery):
-            monkeypatch.setattr(MergedTable, "upsert", upsert)
-            raise Stopped
-        upsert(self, rows, number)
-
-    monkeypatch.setattr(MergedTable, "upsert", failing)
