@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+from metricmill.sources.scratch import CHECKPOINT_SETTING
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -16,13 +18,17 @@ def job_session(name: str) -> SparkSession:
     return SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()
 
 
-def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
-    """A single-machine session for tests and exploration."""
+def local_session(
+    cores: int = 8, memory: str = "8g", scratch_dir: str | None = None
+) -> SparkSession:
+    """A single-machine session for tests and exploration, with intermediates in ``scratch_dir``."""
     local = {
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
+    if scratch_dir:
+        local[CHECKPOINT_SETTING] = scratch_dir
     builder = SparkSession.builder.master(f"local[{cores}]").appName("metricmill")
     return builder.config(map=SETTINGS | local).getOrCreate()

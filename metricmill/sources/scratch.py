@@ -1,7 +1,10 @@
 """Intermediate results, kept in the shared folder named by ``spark.checkpoint.dir``."""
 
-import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass, field
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,19 +13,44 @@ from metricmill.sources.filesystem import folder_bytes, resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+
+@dataclass
+class ScratchScope:
+    """The intermediate tables that one job has written."""
+
+    outer: "ScratchScope | None"
+    tables: dict[str, SparkSession] = field(default_factory=dict)
+
+    def keep(self, result: DataFrame) -> DataFrame:
+        """Store ``result`` so that it outlives this scope, and belongs to the one around it."""
+        stored = materialize(result)
+        folder = _folder_of[stored]
+        if self.tables.pop(folder, None) and self.outer:
+            self.outer.tables[folder] = stored.sparkSession
+        return stored
+
+
 _folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[ScratchScope | None] = ContextVar("scratch_scope", default=None)
 
 
 def _application_folder(spark: SparkSession) -> str:
-    """This application's folder below the configured one; only a local master may lack one."""
+    """This application's folder below the configured one.
+
+    A session without one borrows a folder in its warehouse, the only other place that Spark
+    expects all executors to share, and gives it back when the application ends.
+    """
     context = spark.sparkContext
-    if configured := spark.conf.get(CHECKPOINT_SETTING, None):
+    if configured := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return f"{configured}/{context.applicationId}"
-    if context.getCheckpointDir() is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="metricmill-"))
-    return context.getCheckpointDir()
+    borrowed = f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch-{context.applicationId}"
+    file_system, location = resolve(spark, borrowed)
+    if file_system.getScheme() == "file" and not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    if not file_system.exists(location):
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)
+    return borrowed
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -30,17 +58,39 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope() -> Iterator[ScratchScope]:
+    """Remove the tables that :func:`materialize` writes in a block, or in a decorated function.
+
+    What the block hands on must not depend on them: it is either read from an output table or
+    passed through :meth:`ScratchScope.keep`.
+    """
+    scope = ScratchScope(_scope.get())
+    entered = _scope.set(scope)
+    try:
+        yield scope
+    finally:
+        _scope.reset(entered)
+        for folder, spark in scope.tables.items():
+            file_system, own_folder = resolve(spark, folder)
+            file_system.cancelDeleteOnExit(own_folder)
+            file_system.delete(own_folder, True)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, for several readers, in a way that survives lost executors.
 
-    It becomes a Parquet table that lasts until the application ends. Unlike a checkpoint, that is
-    read by column and tells the optimizer its true size. A frame that this function returned is
-    passed through, so an operator need not know whether its caller did this already.
+    It becomes a Parquet table that lasts until the enclosing :func:`scratch_scope` ends, or else
+    the application. Unlike a checkpoint, that is read by column and tells the optimizer its true
+    size. A frame that this function returned is passed through, so an operator need not know
+    whether its caller did this already.
     """
     if frame in _folder_of:
         return frame
     spark = frame.sparkSession
     folder = scratch_path(spark, "intermediate")
+    if scope := _scope.get():
+        scope.tables[folder] = spark
     frame.write.mode("errorifexists").parquet(folder)
     file_system, own_folder = resolve(spark, folder)
     file_system.deleteOnExit(own_folder)

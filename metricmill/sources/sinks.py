@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -53,9 +54,14 @@ class OutputFolder:
         def build_and_write(table: str) -> DataFrame:
             return self.write(table, tables[table]())
 
+        # Every thread takes over the caller's job properties and scratch scope.
         with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
             pending = {
-                table: pool.submit(inheritable_thread_target(self.spark)(build_and_write), table)
+                table: pool.submit(
+                    copy_context().run,
+                    inheritable_thread_target(self.spark)(build_and_write),
+                    table,
+                )
                 for table in tables
             }
         return {table: outcome.result() for table, outcome in pending.items()}

@@ -14,8 +14,8 @@ from tests.support import arrow_table, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    session = local_session(cores=4)
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    session = local_session(cores=4, scratch_dir=str(tmp_path_factory.mktemp("scratch")))
     session.sparkContext.setLogLevel("ERROR")
     # The data span this zone's switch to summer time, so any reliance on the zone shows.
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
@@ -26,6 +26,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample tables at a hundredth of their full size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
