@@ -77,13 +77,13 @@ def scratch_scope() -> Iterator[ScratchScope]:
             file_system.delete(own_folder, True)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, codec: str | None = None) -> DataFrame:
     """Compute ``frame`` once, for several readers, in a way that survives lost executors.
 
     It becomes a Parquet table that lasts until the enclosing :func:`scratch_scope` ends, or else
     the application. Unlike a checkpoint, that is read by column and tells the optimizer its true
     size. A frame that this function returned is passed through, so an operator need not know
-    whether its caller did this already.
+    whether its caller did this already. ``codec`` overrides the session's Parquet compression.
     """
     if frame in _folder_of:
         return frame
@@ -91,7 +91,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     folder = scratch_path(spark, "intermediate")
     if scope := _scope.get():
         scope.tables[folder] = spark
-    frame.write.mode("errorifexists").parquet(folder)
+    frame.write.mode("errorifexists").parquet(folder, compression=codec)
     file_system, own_folder = resolve(spark, folder)
     file_system.deleteOnExit(own_folder)
     stored = spark.read.schema(frame.schema).parquet(folder)
