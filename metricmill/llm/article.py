@@ -9,7 +9,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import takewhile
+from itertools import pairwise, takewhile
 
 from metricmill.llm.html_tree import HEADINGS, PROSE, TEXT, Node
 from metricmill.llm.wrappers import Term, match, page_wrapper
@@ -39,7 +39,7 @@ FRAME_WORDS = frozenset(
 )
 
 
-@dataclass(slots=True)
+@dataclass(eq=False, slots=True)
 class _Part:
     """What is left of a node without clutter, and its ``weight`` in characters of slot prose."""
 
@@ -47,6 +47,7 @@ class _Part:
     term: Term
     parts: list["_Part"]
     weight: float
+    headline_weight: float = 0
     has_headline: bool = False
     has_article_tag: bool = False
 
@@ -89,9 +90,9 @@ def _without_clutter(page: Node, terms: dict[Node, Term]) -> _Part | None:
             if not (has_article_tag or holds_story or has_headline and in_article):
                 return None
         weight = sum(part.weight for part in parts)
-        return _Part(
-            node, term, parts, weight, has_headline, has_article_tag or node.tag in ARTICLE_TAGS
-        )
+        headline = weight if node.tag == "h1" else sum(part.headline_weight for part in parts)
+        tagged = has_article_tag or node.tag in ARTICLE_TAGS
+        return _Part(node, term, parts, weight, headline, has_headline, tagged)
 
     return keep(page, False, False)
 
@@ -117,8 +118,10 @@ def _narrow(box: _Part) -> list[_Part]:
             return [box]
         candidates = [part for part in parts if part.node.tag not in HEADINGS] or parts
 
-    best = max(candidates, key=lambda p: p.weight * (HEADLINE_ADVANTAGE if _is_story(p) else 1))
-    if _is_story(best):
+    stories = [part for part in parts if _is_story(part)]
+    titled = stories or [after for before, after in pairwise(parts) if before.headline_weight]
+    best = max(candidates, key=lambda p: p.weight * (HEADLINE_ADVANTAGE if p in titled else 1))
+    if best in stories:
         return _narrow(best)
     # The text goes on in further turns of the same box, and starts at a headline before it.
     turns = [place for place, part in enumerate(parts) if _continues(best, part)]
@@ -132,10 +135,7 @@ def _narrow(box: _Part) -> list[_Part]:
 
 def _is_story(part: _Part) -> bool:
     """Whether a part has a headline that varies from page to page, and text to go with it."""
-    if not part.has_headline:
-        return False
-    headline = sum(p.weight for p in _descendants(part) if p.node.tag == "h1")
-    return 0 < 2 * headline <= part.weight
+    return 0 < 2 * part.headline_weight <= part.weight
 
 
 def _continues(best: _Part, part: _Part) -> bool:
@@ -146,15 +146,14 @@ def _continues(best: _Part, part: _Part) -> bool:
     return alike and not best.has_article_tag and (only_text or bool(best.node.names))
 
 
-def _descendants(part: _Part) -> Iterator[_Part]:
+def _leaves(part: _Part) -> Iterator[_Part]:
     pending = [part]
     while pending:
-        yield (current := pending.pop())
-        pending += reversed(current.parts)
-
-
-def _leaves(part: _Part) -> Iterator[_Part]:
-    return (inner for inner in _descendants(part) if inner.node.tag == TEXT)
+        current = pending.pop()
+        if current.parts:
+            pending += reversed(current.parts)
+        else:
+            yield current
 
 
 def _slot_texts(part: _Part) -> Iterator[str]:

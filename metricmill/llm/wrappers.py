@@ -81,8 +81,9 @@ def generalize(wrapper: Term, other: Term, *, same_pages: bool = False) -> Term:
         wrapper.children = _resolve(wrapper, other, same_pages)
     if wrapper.key != GROUP:
         wrapper.children = _bounded(wrapper.children)
-    elif len(wrapper.children) > MAX_TERMS and not same_pages:
-        wrapper.children = sorted(wrapper.children, key=lambda term: -term.pages)[:MAX_TERMS]
+    for group in () if same_pages else wrapper.children:
+        if len(group.children) > MAX_TERMS:
+            group.children = sorted(group.children, key=lambda term: -term.pages)[:MAX_TERMS]
     return wrapper
 
 
@@ -92,8 +93,9 @@ def match(wrapper: Term, page: Term) -> Iterator[tuple[Node, Term]]:
     while pending:
         known, own = pending.pop()
         yield from ((node, known) for node in own.nodes)
-        if own.children:
-            pending += [(theirs or ours, ours) for theirs, ours in _pairs(known, own) if ours]
+        for theirs, ours in _pairs(known, own) if own.children else ():
+            if ours:
+                pending.append((theirs or _group_member(known, ours.key) or ours, ours))
 
 
 def dumps(wrapper: Term) -> str:
@@ -111,6 +113,11 @@ def loads(stored: str) -> Term:
     return term(*json.loads(stored))
 
 
+def _group_member(parent: Term, key: str) -> Term | None:
+    members = (term for group in parent.children if group.key == GROUP for term in group.children)
+    return next((term for term in members if term.key == key), None)
+
+
 def _is_running_prose(term: Term) -> bool:
     return term.key in PROSE and term.key != "h1"
 
