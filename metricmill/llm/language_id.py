@@ -19,7 +19,7 @@ from metricmill.operators.ranking import top_per_group
 UNDETERMINED = "und"
 LANGUAGE_NGRAMS = 1000
 DOCUMENT_NGRAMS = 300
-MIN_SCORE = 0.4
+MIN_SCORE = 0.3
 # Bounds the table of ranks that every task gets: 500 languages at the default profile size.
 MAX_PROFILE_ROWS = 500_000
 

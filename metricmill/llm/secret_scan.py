@@ -31,7 +31,8 @@ EXAMPLES_PER_FORMAT = 1000
 MAX_EXAMPLE_CHARS = 256
 MAX_FORMATS = 64
 
-_TOKEN = rf"[A-Za-z0-9+/_.-]{{{MIN_TOKEN_CHARS - 1},}}[A-Za-z0-9+/_-]={{0,2}}"
+_TOKEN = rf"[A-Za-z0-9+/_.-]{{{MIN_TOKEN_CHARS},}}={{0,2}}"
+_MIXED_CLASSES = ("[0-9]", "[A-Za-z]")
 # Every rule and every candidate token needs one of these, which most texts can be seen to lack.
 _ANY_TRACE = r"(?i:passw|secret|token|api_?key)|AKIA|[a-f]{32}|[0-9]"
 _SPANS = pa.list_(
@@ -68,9 +69,9 @@ def learn_formats(
         F.col("label").isNotNull()
         & F.length(secret).between(MIN_TOKEN_CHARS, MAX_EXAMPLE_CHARS)
         & (F.translate(secret, ALPHABET, "") == "")
-        & secret.rlike("[0-9]")
-        & secret.rlike("[A-Za-z]")
     )
+    for characters in _MIXED_CLASSES:
+        usable = usable.where(secret.rlike(characters))
     order = [F.xxhash64(secret), secret]
     sample = top_per_group(usable.distinct(), ["label"], order, examples_per_format)
     shape = F.translate(secret, ALPHABET, shape_of(ALPHABET))
@@ -152,7 +153,8 @@ def _format_spans(
     content: str, formats: Mapping[str, Automaton], min_bits: float
 ) -> Iterator[Span]:
     for match in re.finditer(_TOKEN, content) if formats else ():
-        if re.search("[0-9]", match[0]) and re.search("[A-Za-z]", match[0]):
-            bits = max(automaton.evidence(shape_of(match[0])) for automaton in formats.values())
+        token = match[0].rstrip(".")
+        if len(token) >= MIN_TOKEN_CHARS and all(re.search(c, token) for c in _MIXED_CLASSES):
+            bits = max(automaton.evidence(shape_of(token)) for automaton in formats.values())
             if bits >= min_bits:
-                yield FORMAT, *match.span(), bits
+                yield FORMAT, match.start(), match.start() + len(token), bits
