@@ -9,15 +9,13 @@ from pyspark.sql import functions as F
 
 from metricmill.functions.arithmetic import population_std, ratio
 from metricmill.functions.distributions import normal_two_sided_p
-from metricmill.operators import resampled_medians
-from metricmill.operators.fanout import repeat_rows
 from metricmill.operators.joins import lookup
-from metricmill.operators.quantiles import exact_quantiles, value_counts
-from metricmill.operators.ranking import number_rows
+from metricmill.operators.quantiles import value_counts
 from metricmill.operators.resampled_means import resampled_means
-from metricmill.operators.reshape import known_values
-from metricmill.operators.sampling import random_position
+from metricmill.operators.resampled_medians import resampled_median_differences
+from metricmill.operators.resampled_pairs import resampled_differences
 from metricmill.operators.ttests import SIDES
+from metricmill.operators.value_blocks import paired_blocks
 from metricmill.sources.scratch import materialize
 
 Statistic = Literal["mean", "median"] | Callable[[Column], Column]
@@ -77,13 +75,13 @@ def bootstrap_test(
         means = resampled_means(frequencies, wanted, sample, value, replicates, seed)
         difference = _on_side("estimate", 1) - _on_side("estimate", 2)
         estimates = means.groupBy(*keys, "replicate").agg(difference.alias("estimate"))
-    elif statistic == "median" and _fits_median_shortcut(sides):
-        estimates = resampled_medians.resampled_median_differences(
-            frequencies, keys, value, replicates, seed
-        )
+    elif statistic == "median":
+        grid = paired_blocks(frequencies, sides, keys, value)
+        estimates = resampled_median_differences(grid, keys, replicates, seed)
     else:
-        differences = _drawn_differences(samples, groups.dropna(), keys, value, resampling)
-        estimates = _per_replicate(differences, [*keys, "replicate"], statistic)
+        grid = paired_blocks(frequencies, sides, keys, value)
+        resamples = resampled_differences(grid, keys, replicates, seed).groupBy(*keys, "replicate")
+        estimates = resamples.agg(statistic(F.col("difference")).alias("estimate"))
 
     summary = _summarize(estimates, keys, resampling.confidence)
     tested = groups.join(summary, list(keys), "left") if keys else lookup(groups, summary, keys)
@@ -118,33 +116,6 @@ def _on_side(column: str, side: int) -> Column:
     return F.max(F.when(F.col("side") == side, F.col(column)))
 
 
-def _fits_median_shortcut(sides: DataFrame) -> bool:
-    return sides.where(F.col("distinct_values") > resampled_medians.MAX_DISTINCT_VALUES).isEmpty()
-
-
-def _drawn_differences(
-    samples: DataFrame, groups: DataFrame, keys: Sequence[str], value: str, resampling: Resampling
-) -> DataFrame:
-    """One row per group, ``replicate`` and drawn pair, with the pair's ``difference``."""
-    numbered = number_rows(known_values(samples, [*keys, "side"], value), [*keys, "side"], [value])
-    resamples = repeat_rows(groups, F.lit(resampling.replicates), "replicate")
-    pairs = repeat_rows(resamples, F.greatest("n1", "n2"), "draw")
-    for side in SIDES:
-        identity = (*keys, "replicate", "draw", F.lit(side))
-        position = random_position(F.col(f"n{side}"), resampling.seed, *identity)
-        population = numbered.where(F.col("side") == side).select(
-            *keys, "position", F.col(value).alias(f"value{side}")
-        )
-        pairs = lookup(pairs.withColumn("position", position), population, [*keys, "position"])
-    return pairs.select(*keys, "replicate", (F.col("value1") - F.col("value2")).alias("difference"))
-
-
-def _per_replicate(differences: DataFrame, keys: list[str], statistic: Statistic) -> DataFrame:
-    if statistic == "median":
-        return exact_quantiles(differences, keys, "difference", {"estimate": 0.5})
-    return differences.groupBy(*keys).agg(statistic(F.col("difference")).alias("estimate"))
-
-
 def _summarize(estimates: DataFrame, keys: Sequence[str], confidence: float) -> DataFrame:
     """Mean, spread and percentile interval of each group's fixed number of replicates."""
     tail = (1 - confidence) / 2

@@ -10,11 +10,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricmill.operators.fanout import task_count
-from metricmill.operators.joins import lookup
+from metricmill.operators.value_blocks import draws_in_stretch, group_seed, value_blocks
 
 VALUES_PER_BLOCK = 2000
 # Drawing a value's count costs about as much as drawing this many single rows, so a block with
@@ -35,24 +35,10 @@ def resampled_means(
     ``frequencies`` has each group's distinct values with their ``frequency``. ``groups`` has one
     row per group to resample: its size ``n``, its ``distinct_values`` and the number of ``draws``.
     """
-    block_count = F.ceil(F.col("distinct_values") / VALUES_PER_BLOCK)
-    dealt = lookup(frequencies, groups, keys).withColumn(
-        "block", F.pmod(F.xxhash64(value), block_count)
-    )
-    # Line the blocks up, so that each stands for a stretch of its group's rows.
-    rows_so_far = F.sum(F.sum("frequency")).over(Window.partitionBy(*keys).orderBy("block"))
-    stretches = dealt.groupBy(*keys, "block").agg(rows_so_far.alias("end"))
-
-    content = F.sort_array(F.collect_list(F.struct(F.col(value).alias("value"), "frequency")))
     blocks = (
-        dealt.groupBy(*keys, "block", "n", "draws")
-        .agg(
-            content["value"].cast("array<double>").alias("numbers"),
-            content["frequency"].alias("frequencies"),
-        )
-        .join(stretches, [*keys, "block"])
+        value_blocks(frequencies, groups, keys, value, VALUES_PER_BLOCK)
         .repartition(task_count(frequencies.sparkSession))
-        .withColumn("seed", F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 1))
+        .withColumn("seed", group_seed(seed, keys))
     )
 
     @F.pandas_udf("array<double>")
@@ -78,29 +64,9 @@ def _block_sums(
 ) -> np.ndarray:
     """Per replicate, the sum of what the group's draws take from the block up to row ``end``."""
     rows = int(frequencies.sum())
-    sizes = np.full(replicates, draws)
-    hits = _draws_among_first(end, n, sizes, seed) - _draws_among_first(end - rows, n, sizes, seed)
+    hits = draws_in_stretch(rows, end, n, np.full(replicates, draws), seed)
     generator = np.random.default_rng([seed, end, end])
     if max(rows, hits.mean()) <= _DRAWS_PER_BINOMIAL * len(numbers):
         population = np.repeat(numbers, frequencies)
         return np.array([population[generator.integers(rows, size=k)].sum() for k in hits])
     return (generator.multinomial(hits, frequencies / rows) * numbers).sum(axis=1)
-
-
-def _draws_among_first(limit: int, population: int, draws: np.ndarray, seed: int) -> np.ndarray:
-    """How many of each replicate's uniform draws hit the first ``limit`` rows of the population.
-
-    The draws are split between the halves of the population, then between the halves of a half,
-    and so on. Each split is seeded by the stretch that it divides, so separate tasks agree on it
-    without talking to each other.
-    """
-    low, high, before = 0, population, np.zeros_like(draws)
-    while low < limit < high:
-        middle = (low + high) // 2
-        generator = np.random.default_rng([seed, low, high])
-        in_first_half = generator.binomial(draws, (middle - low) / (high - low))
-        if limit <= middle:
-            high, draws = middle, in_first_half
-        else:
-            low, before, draws = middle, before + in_first_half, draws - in_first_half
-    return before + draws if limit == high else before

@@ -3,7 +3,11 @@
 The middle one of L independent draws from a distribution is that distribution's quantile at the
 middle one of L uniform draws, which follows a beta law. So a replicate needs one beta draw and
 one quantile of the differences between the two sides, and has exactly the distribution that
-drawing L pairs would give. The quantile is found by bisection on the sides' value frequencies.
+drawing L pairs would give.
+
+All quantiles are searched at once. Each has a bracket of differences that occur. Tasks count the
+pairs of their cell of the value grid that lie below some cuts through every bracket, and the sums
+tell in which part to go on, until a bracket is a single difference.
 """
 
 from collections.abc import Sequence
@@ -12,51 +16,52 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from metricmill.operators.fanout import task_count
-from metricmill.operators.reshape import for_each
+from metricmill.operators.value_blocks import group_seed
+from metricmill.sources.scratch import materialize
 
-# A task holds the value frequencies of both sides. Callers must check them against this limit.
-MAX_DISTINCT_VALUES = 250_000
-REPLICATES_PER_TASK = 250
+# The cuts of one step are shared among a group's open brackets.
+CUTS_PER_STEP = 2048
+MIN_CUTS_PER_BRACKET = 15
 
 
 def resampled_median_differences(
-    frequencies: DataFrame, keys: Sequence[str], value: str, replicates: int, seed: int
+    grid: DataFrame, keys: Sequence[str], replicates: int, seed: int
 ) -> DataFrame:
     """One row per group and ``replicate``, with the median of side 1 minus side 2 as ``estimate``.
 
-    Each replicate stands for as many pairs as the larger side has rows.
+    ``grid`` comes from ``paired_blocks``. Each replicate stands for as many pairs as the larger
+    side has rows.
     """
-    result = T.StructType(
-        [
-            *(frequencies.schema[key] for key in keys),
-            T.StructField("replicate", T.IntegerType()),
-            T.StructField("estimate", T.DoubleType()),
-        ]
-    )
 
-    def draw_medians(task: pd.DataFrame) -> pd.DataFrame:
-        first, second = (task[task["side"] == side].sort_values("number") for side in (1, 2))
-        if first.empty or second.empty:
-            return pd.DataFrame(columns=result.names)
-        done = task["done"].iat[0]
-        numbers = np.arange(done, min(done + REPLICATES_PER_TASK, replicates)) + 1
-        pairs = max(first["frequency"].sum(), second["frequency"].sum())
-        levels = _middle_levels(pairs, len(numbers), np.random.default_rng(task["seed"].iat[0]))
-        middles = _difference_quantiles(first, second, levels.ravel()).reshape(levels.shape)
-        group = {key: task[key].iat[0] for key in keys}
-        return pd.DataFrame({**group, "replicate": numbers, "estimate": middles.mean(axis=0)})
-
-    return (
-        for_each(frequencies, {"done": range(0, replicates, REPLICATES_PER_TASK)})
-        .withColumn("number", F.col(value).cast("double"))
-        .withColumn("seed", F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys, "done"), 1))
-        .repartition(task_count(frequencies.sparkSession), *keys, "done")
-        .groupBy(*keys, "done")
-        .applyInPandas(draw_medians, result)
+    @F.pandas_udf("array<array<double>>")
+    def middle_levels(pairs: pd.Series, seeds: pd.Series) -> pd.Series:
+        groups = zip(pairs, map(np.random.default_rng, seeds), strict=True)
+        return pd.Series([_middle_levels(n, replicates, dice).T.tolist() for n, dice in groups])
+
+    grid = materialize(grid.withColumn("seed", group_seed(seed, keys)))
+    group = [*keys, "seed"]
+    x, y = F.col("first.numbers"), F.col("second.numbers")
+    whole_range = grid.groupBy(*group).agg(
+        F.min(F.array_min(x) - F.array_max(y)).alias("low"),
+        F.max(F.array_max(x) - F.array_min(y)).alias("high"),
+        F.max(F.greatest("first.n", "second.n")).alias("pairs"),
     )
+    searches = whole_range.select(
+        "*", F.posexplode(middle_levels("pairs", "seed")).alias("replicate", "levels")
+    ).select(*group, "replicate", F.explode("levels").alias("level"), "low", "high")
+
+    while True:
+        searches = materialize(searches)
+        brackets = searches.where("low < high").select(*group, "low", "high").distinct()
+        most = brackets.groupBy(*group).count().agg(F.max("count")).first()[0]
+        if not most:
+            break
+        cuts = max(MIN_CUTS_PER_BRACKET, CUTS_PER_STEP // most)
+        searches = _narrowed(searches, _probe(grid, brackets, group, cuts), group)
+    replicate = (F.col("replicate") + 1).alias("replicate")
+    return searches.groupBy(*keys, replicate).agg(F.avg("low").alias("estimate"))
 
 
 def _middle_levels(draws: int, replicates: int, generator: np.random.Generator) -> np.ndarray:
@@ -68,30 +73,50 @@ def _middle_levels(draws: int, replicates: int, generator: np.random.Generator)
     return np.stack([lower, lower + (1 - lower) * generator.beta(1, draws - rank, replicates)])
 
 
-def _difference_quantiles(
-    first: pd.DataFrame, second: pd.DataFrame, levels: np.ndarray
-) -> np.ndarray:
-    """For each level, the smallest difference that at least this share of all pairs stays within.
+def _probe(grid: DataFrame, brackets: DataFrame, group: list[str], cuts: int) -> DataFrame:
+    """Per bracket, its ``probes``: for each cut the ``share`` of all pairs that stay within it,
+    and the nearest differences ``below`` and ``above`` it."""
 
-    Levels are bisected together until they part, and every step snaps to differences that occur.
-    """
-    x, y = first["number"].to_numpy(), second["number"].to_numpy()
-    x_shares = np.append(0, first["frequency"].cumsum()) / first["frequency"].sum()
-    y_shares = second["frequency"].to_numpy() / second["frequency"].sum()
-    padded = np.concatenate([[-np.inf], x, [np.inf]])
+    @F.pandas_udf("array<array<double>>")
+    def count_pairs(cells: pd.DataFrame) -> pd.Series:
+        return pd.Series([_probe_cell(cuts, **cell) for cell in cells.to_dict("records")])
 
-    found = np.empty(len(levels))
-    searches = [(x[0] - y[-1], x[-1] - y[0], np.arange(len(levels)))]
-    while searches:
-        low, high, wanted = searches.pop()
-        if low == high or not len(wanted):
-            found[wanted] = low
-            continue
-        cut = min((low + high) / 2, np.nextafter(high, low))
-        within = np.searchsorted(x, y + cut, side="right")
-        reached = levels[wanted] <= (x_shares[within] * y_shares).sum()
-        # The clipping only guards against rounding, which could otherwise stall the search.
-        below = np.clip((padded[within] - y).max(), low, cut)
-        above = np.clip((padded[within + 1] - y).min(), np.nextafter(cut, high), high)
-        searches += [(low, below, wanted[reached]), (above, high, wanted[~reached])]
+    listed = brackets.groupBy(*group).agg(F.collect_list(F.array("low", "high")).alias("brackets"))
+    found = F.explode(count_pairs(F.struct("first", "second", "brackets"))).alias("found")
+    low, cut, share, below, above = (F.col("found")[field] for field in range(5))
+    return (
+        grid.join(listed, group)
+        .repartition(task_count(grid.sparkSession), "seed", "cell")
+        .select(*group, found)
+        .groupBy(*group, low.alias("low"), cut)
+        .agg(F.sum(share).alias("share"), F.max(below).alias("below"), F.min(above).alias("above"))
+        .groupBy(*group, "low")
+        .agg(F.collect_set(F.struct("share", "below", "above")).alias("probes"))
+    )
+
+
+def _probe_cell(cuts: int, first: dict, second: dict, brackets: np.ndarray) -> list[list[float]]:
+    x, y = first["numbers"], second["numbers"]
+    x_shares = np.append(0, np.cumsum(first["frequencies"])) / first["n"]
+    y_shares = second["frequencies"] / second["n"]
+    padded = np.concatenate([[-np.inf], x, [np.inf]])
+    found = []
+    for low, high in brackets:
+        inner = np.linspace(low, high, cuts + 2)[1:-1]
+        for cut in np.unique(np.clip(inner, low, np.nextafter(high, low))):
+            within = np.searchsorted(x, y + cut, side="right")
+            # The limits only guard against rounding, which could otherwise stall the search.
+            below = min(max((padded[within] - y).max(), low), cut)
+            above = min(max((padded[within + 1] - y).min(), np.nextafter(cut, high)), high)
+            found.append([low, cut, (x_shares[within] * y_shares).sum(), below, above])
     return found
+
+
+def _narrowed(searches: DataFrame, probes: DataFrame, group: list[str]) -> DataFrame:
+    short = F.filter("probes", lambda probe: probe.share < F.col("level"))
+    enough = F.filter("probes", lambda probe: probe.share >= F.col("level"))
+    bracket = {
+        "low": F.greatest("low", F.array_max(short["above"])),
+        "high": F.least("high", F.array_min(enough["below"])),
+    }
+    return searches.join(probes, [*group, "low"], "left").withColumns(bracket).drop("probes")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from metricmill.operators.bootstrap import Resampling, bootstrap_test
 from metricmill.operators.normality import shapiro_wilk
 from metricmill.operators.quantiles import value_counts
-from metricmill.operators.sampling import sample_with_replacement, sample_without_replacement
+from metricmill.operators.sampling import sample_once, sample_with_replacement
 from metricmill.operators.summaries import box_stats, column_profile, describe
 from metricmill.operators.ttests import student_ttest, welch_ttest
 from metricmill.plans.defaults import SEED
@@ -15,9 +15,6 @@ from metricmill.plans.experiment.dataset import Experiment
 from metricmill.plans.experiment.queries import BOOTSTRAP_COLUMNS, RESAMPLING, payers
 from metricmill.sources.scratch import materialize
 
-# A statistic without a shortcut costs a row per draw, so it gets fewer replicates.
-BRIEF_RESAMPLING = Resampling(SEED, replicates=100)
-
 
 def tagged_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uncleaned profiles, each tagged with its arm."""
@@ -161,7 +158,7 @@ def _net_share_above_zero(difference: Column) -> Column:
 
 
 def dominance_bootstrap(
-    spark: SparkSession, data_dir: str, resampling: Resampling = BRIEF_RESAMPLING
+    spark: SparkSession, data_dir: str, resampling: Resampling = RESAMPLING
 ) -> DataFrame:
     """Cliff's delta: how much more often a control payer outspends a treated one than not."""
     samples = verdicts.controls_against_treatment(payers(spark, data_dir))
@@ -171,8 +168,7 @@ def dominance_bootstrap(
 
 def audit_sample(spark: SparkSession, data_dir: str, size: int = 40, seed: int = SEED) -> DataFrame:
     """A random sample of different payments from each arm, to check against the billing system."""
-    sample = sample_without_replacement(counted_payments(spark, data_dir), ["arm"], seed, size)
-    return sample.drop("replicate")
+    return sample_once(counted_payments(spark, data_dir), ["arm"], seed, size)
 
 
 def balanced_subscribers(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:

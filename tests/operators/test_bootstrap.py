@@ -2,11 +2,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from metricmill.operators import resampled_means, resampled_medians
+from metricmill.operators import resampled_means, resampled_medians, value_blocks
 from metricmill.operators.bootstrap import Resampling, bootstrap_intervals, bootstrap_test
 from metricmill.operators.quantiles import value_counts
 from tests.brute_force import slow_bootstrap
-from tests.support import rows_of
+from tests.support import executed_plan, rows_of
 
 SMALL, LARGE = [1, 2, 3, 4, 5], [2, 4, 6, 8, 10, 12]
 MANY = Resampling(seed=1, replicates=5000)
@@ -57,7 +57,9 @@ def test_blocks_together_make_exactly_the_wanted_draws(frame, monkeypatch, copie
 def test_median_shortcut_has_the_distribution_of_drawn_pairs(sides, second):
     first = [0.3, 1.0, 5.2]
     frequencies = value_counts(sides(first, second), ["side"], "x")
-    medians = resampled_medians.resampled_median_differences(frequencies, [], "x", 10_000, seed=1)
+    sizes = F.sum("frequency").alias("n"), F.count("*").alias("distinct_values")
+    grid = value_blocks.paired_blocks(frequencies, frequencies.groupBy("side").agg(*sizes), [], "x")
+    medians = resampled_medians.resampled_median_differences(grid, [], 10_000, seed=1)
     found = medians.toPandas().estimate.to_numpy()
     drawn = slow_bootstrap(first, second, np.median, 100_000)
     assert len(found) == 10_000
@@ -65,9 +67,7 @@ def test_median_shortcut_has_the_distribution_of_drawn_pairs(sides, second):
         assert np.mean(found <= cut) == pytest.approx(np.mean(drawn <= cut), abs=0.02)
 
 
-@pytest.mark.parametrize("max_distinct", [1000, 10], ids=["shortcut", "drawn pairs"])
-def test_median_test_agrees_with_literal_resampling(sides, spenders, monkeypatch, max_distinct):
-    monkeypatch.setattr(resampled_medians, "MAX_DISTINCT_VALUES", max_distinct)
+def test_median_test_agrees_with_literal_resampling_in_any_blocks(sides, spenders, monkeypatch):
     resampling = Resampling(seed=1, replicates=2000, confidence=0.8)
     result = bootstrap_test(sides(*spenders), [], "x", resampling, "median").first()
     drawn = slow_bootstrap(*spenders, np.median, 20_000)
@@ -75,6 +75,23 @@ def test_median_test_agrees_with_literal_resampling(sides, spenders, monkeypatch
     found = (result.boot_mean, result.boot_std, result.ci_low, result.ci_high)
     assert found == pytest.approx(expected, abs=0.12 * drawn.std())
 
+    monkeypatch.setattr(value_blocks, "VALUES_PER_PAIRED_BLOCK", 50)
+    assert bootstrap_test(sides(*spenders), [], "x", resampling, "median").first() == result
+
+
+def test_drawn_pairs_are_exactly_many_independent_and_not_shuffled(sides, spenders, monkeypatch):
+    monkeypatch.setattr(value_blocks, "VALUES_PER_PAIRED_BLOCK", 50)
+    samples, resampling = sides(*spenders), Resampling(seed=1)
+    counted = bootstrap_test(samples, [], "x", resampling, F.count)
+    assert rows_of(counted, "boot_mean", "boot_std") == [(120, 0)]
+    below_shuffle = executed_plan(counted).split("MapInPandas")[0].rsplit("Exchange", 1)[1]
+    assert "partial_count" in below_shuffle
+
+    result = bootstrap_test(samples, [], "x", resampling, F.stddev_pop).first()
+    drawn = slow_bootstrap(*spenders, np.std, 20_000)
+    expected = pytest.approx((drawn.mean(), drawn.std()), abs=0.12 * drawn.std())
+    assert (result.boot_mean, result.boot_std) == expected
+
 
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("statistic", ["mean", "median"])
