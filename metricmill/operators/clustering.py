@@ -51,7 +51,8 @@ def nearest_center(features: Sequence[str], centers: np.ndarray) -> Column:
 def fit_clusters(points: DataFrame, features: Sequence[str], k: int, seed: int) -> Clusters:
     """Group the rows into ``k`` clusters, or as many as there are distinct points.
 
-    ``points`` is read once per iteration, so it should be a stored or materialized table.
+    ``points`` is read once per iteration, so it should be a stored or materialized table. A fit
+    that does not settle is an error.
     """
     cells, weights = _grid(points, features)
     if not len(cells):
@@ -65,9 +66,9 @@ def fit_clusters(points: DataFrame, features: Sequence[str], k: int, seed: int)
         centers = _topped_up(points, features, clusters.means, k)
         following, moved = _lloyd_step(points, features, centers, clusters.centers)
         if len(following.sizes) <= len(clusters.sizes) and moved <= SETTLED_SHARE * weights.sum():
-            break
+            return clusters
         clusters = following
-    return clusters
+    raise RuntimeError(f"the clusters have not settled after {MAX_ITERATIONS} steps")
 
 
 def _lloyd_step(
@@ -102,12 +103,10 @@ def _topped_up(
 
 
 def _grid(points: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and row count of at most ``MAX_GRID_CELLS`` cells; few rows get a cell per point."""
-    cell = [F.col(name) for name in features]
-    if points.count() > MAX_GRID_CELLS:
-        inner_cells = max(int(MAX_GRID_CELLS ** (1 / len(features)) + 1e-9) - 2, 1)
-        bounds = F.lit(-GRID_REACH), F.lit(GRID_REACH)
-        cell = [F.width_bucket(name, *bounds, inner_cells) for name in features]
+    """Mean and row count of the occupied cells, of which there are at most ``MAX_GRID_CELLS``."""
+    inner_cells = max(int(MAX_GRID_CELLS ** (1 / len(features)) + 1e-9) - 2, 1)
+    bounds = F.lit(-GRID_REACH), F.lit(GRID_REACH)
+    cell = [F.width_bucket(name, *bounds, inner_cells) for name in features]
     summary = F.array(*map(F.avg, features), F.count("*")).alias("summary")
     rows = points.groupBy(*cell).agg(summary).select("summary").collect()
     table = np.array(rows, dtype=float).reshape(-1, len(features) + 1).round(_CENTER_DIGITS)

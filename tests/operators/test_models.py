@@ -68,3 +68,10 @@ def test_all_clusters_are_used_when_the_grid_has_too_few_cells(labels_of, monkey
 def test_fewer_distinct_points_give_fewer_clusters(labels_of):
     labels = labels_of(np.array([[1 / 3, 0, 0]] * 5 + [[2 / 3, 0, 0]] * 2))
     assert sorted(np.bincount(labels)[1:]) == [2, 5]
+
+
+def test_clusters_that_do_not_settle_are_an_error(frame, monkeypatch):
+    monkeypatch.setattr(clustering, "MAX_ITERATIONS", 1)
+    monkeypatch.setattr(clustering, "SETTLED_SHARE", -1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        clustering.fit_clusters(frame([(0.0,), (1.0,)], "x double"), ["x"], 2, seed=1)
