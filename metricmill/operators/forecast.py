@@ -10,35 +10,43 @@ from metricmill.functions.arithmetic import ratio
 
 # A day this far in the past counts half as much for the level as yesterday does.
 HALF_LIFE_DAYS = 21
+# The same for what changes slowly: the growth, and how busy an hour can get without a burst.
+SLOW_HALF_LIFE_DAYS = 90
 # Steeper growth or decline per day than this is taken for the noise of a short history.
 MAX_DAILY_GROWTH = 0.03
+# Growth is not compounded over more days than this, which keeps it finite for any history.
+MAX_GROWTH_DAYS = 365
 
 
 def with_forecast(
     series: DataFrame, keys: Sequence[str], time: str, value: str, origin: date
 ) -> DataFrame:
-    """Add a ``forecast`` to gap-free hourly series, learned only from the hours before ``origin``.
+    """Add a ``forecast`` to hourly series of whole days, learned only from before ``origin``.
 
     Each weekday has a level of its own, a recency-weighted mean with the growth taken out, and a
     day's total is shared among its hours as in the history. Bursts are removed first and all else
-    averages over weeks, so single incidents hardly matter. Without history the forecast is 0.
+    averages over weeks, so single incidents hardly matter. Days on which a series is silent, as
+    before its launch, teach nothing. Without history the forecast is 0.
     """
 
     def among(*within: Column) -> WindowSpec:
         return Window.partitionBy(*keys, *within)
 
     day, seen, trend = F.col("_day"), F.col("_seen"), F.col("_trend")
+    is_history, recent_day = F.col("_is_history"), F.greatest(day, F.lit(-MAX_GROWTH_DAYS))
     same_hour, same_weekday = among(F.hour(time)), among(F.dayofweek(time))
     history = (
         series.repartition(*keys)
         .withColumn("_day", F.datediff(F.to_date(time), F.lit(origin)))
-        .withColumn("_seen", _without_bursts(F.when(day < 0, F.col(value)), same_hour))
+        .withColumn("_is_history", (day < 0) & (F.sum(value).over(among(day)) > 0))
+        .withColumn("_age", F.when(is_history, F.max(F.when(is_history, day)).over(among()) - day))
+        .withColumn("_seen", _without_bursts(F.when(is_history, F.col(value)), same_hour))
         .withColumn("_day_total", F.sum(seen).over(among(day)))
-        .withColumn("_trend", F.exp(_daily_growth(F.col("_day_total"), day, among()) * day))
+        .withColumn("_trend", F.exp(_daily_growth(F.col("_day_total"), among()) * recent_day))
     )
 
     def level(days: WindowSpec) -> Column:
-        weight = F.when(day < 0, F.pow(2.0, day / HALF_LIFE_DAYS))
+        weight = _recency(HALF_LIFE_DAYS)
         return ratio(F.sum(weight * seen).over(days), F.sum(weight * trend).over(days))
 
     hour_factor = ratio(F.avg(seen).over(same_hour), F.avg(seen).over(among()))
@@ -47,13 +55,25 @@ def with_forecast(
     return history.select(*series.columns, F.round(forecast, 6).alias("forecast"))
 
 
+def _recency(half_life: int) -> Column:
+    """The weight of a day of the history, which is 1 for its last."""
+    return F.pow(0.5, F.col("_age") / half_life)
+
+
 def _without_bursts(count: Column, same_hour: WindowSpec) -> Column:
     """The count, or what its hour has on a busy day if it is well over twice as much."""
-    busy = F.percentile_approx(count, 0.9).over(same_hour)
+    votes = F.zeroifnull(F.round(_recency(SLOW_HALF_LIFE_DAYS) * 1000)).cast("long")
+    busy = F.percentile(count, 0.9, votes).over(same_hour)
     return F.when(count > busy * 2 + 3, busy).otherwise(count)
 
 
-def _daily_growth(day_total: Column, day: Column, series: WindowSpec) -> Column:
-    """The slope of the logarithm of the daily totals; silent days have none and are ignored."""
-    slope = F.zeroifnull(F.regr_slope(F.log(day_total), day).over(series))
+def _daily_growth(day_total: Column, series: WindowSpec) -> Column:
+    """The slope of the logarithm of the daily totals. Old and nearly empty days count little."""
+    weight = _recency(SLOW_HALF_LIFE_DAYS) * day_total
+
+    def mean(term: Column) -> Column:
+        return ratio(F.sum(weight * term).over(series), F.sum(weight).over(series))
+
+    x, y = -F.col("_age").cast("double"), F.log(day_total)
+    slope = F.zeroifnull(ratio(mean(x * y) - mean(x) * mean(y), mean(x * x) - mean(x) ** 2))
     return F.greatest(F.least(slope, F.lit(MAX_DAILY_GROWTH)), F.lit(-MAX_DAILY_GROWTH))

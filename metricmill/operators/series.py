@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricmill.functions.arithmetic import relative_change
-from metricmill.operators.fanout import task_count
+from metricmill.operators.fanout import repeat_rows, task_count
+from metricmill.operators.joins import lookup
 from metricmill.operators.reshape import KeyValues, for_each
 from metricmill.sources.scratch import materialize
 
@@ -25,6 +26,7 @@ def fill_gaps(
     zero: Sequence[str] | None = None,
     start: Column | None = None,
     end: Column | None = None,
+    reach: int | None = None,
 ) -> DataFrame:
     """One row per step and listed key combination, with 0 where ``counts`` has none.
 
@@ -32,20 +34,43 @@ def fill_gaps(
     Rows whose keys are not listed widen that span and are then left out. ``start`` and ``end``
     set its ends instead, as literals or as aggregates over ``counts``. If only some columns are
     counts, ``zero`` names them.
+
+    A caller that looks at most ``reach`` steps back or ahead can pass that number. The middle of
+    much longer silences is then left out, so that one stray time does not cost centuries of zeros.
     """
     keys = keys or {}
     counts = materialize(counts)
-    span = counts.agg(
-        (F.min(time) if start is None else start).alias("_start"),
-        (F.max(time) if end is None else end).alias("_end"),
-    )
-    calendar = span.select(F.explode(F.sequence("_start", "_end", F.lit(step))).alias(time))
+    first = (F.min(time) if start is None else start).cast("timestamp_ntz")
+    last = F.max(time) if end is None else end
+    span = counts.agg(first.alias("_start"), (_steps(first, last, step) + 1).alias("_length"))
+    if reach is None:
+        numbered = repeat_rows(span, F.col("_length"), "_step")
+    else:
+        numbered = _steps_near(counts.select(time), span, step, reach)
+    moment = F.col("_start") + F.lit(step) * (F.col("_step") - 1)
+    calendar = numbered.select(moment.cast(counts.schema[time].dataType).alias(time))
     if keys:
-        # The calendar is a single partition; without this all series would stay in its task.
+        # A short calendar is a single partition; without this all series would stay in its task.
         calendar = for_each(calendar, keys).repartition(task_count(counts.sparkSession), *keys)
     return calendar.join(counts, [*keys, time], "left").fillna(0, zero)
 
 
+def _steps(start: Column, time: Column, step: timedelta) -> Column:
+    return F.floor((time.cast("timestamp_ntz") - start).cast("long") / step.total_seconds())
+
+
+def _steps_near(times: DataFrame, span: DataFrame, step: timedelta, reach: int) -> DataFrame:
+    """The span's steps in the stretches of length ``reach`` around the times and its two ends."""
+    own = _steps(F.col("_start"), F.col(times.columns[0]), step)
+    around = (own - reach, own, own + reach, F.lit(0), F.col("_length") - reach, F.col("_length"))
+    first = F.explode(F.array(*(F.floor(number / reach) * reach + 1 for number in around)))
+    stretches = lookup(times.union(span.select("_start")), span, []).select(
+        "_start", "_length", first.alias("_first")
+    )
+    steps = F.explode(F.sequence("_first", F.col("_first") + (reach - 1)))
+    return stretches.distinct().withColumn("_step", steps).where("_step between 1 and _length")
+
+
 def days_earlier(value: str, days: int, keys: Sequence[str], day: str) -> Column:
     """The series' value that many calendar days earlier; null if that day has no row."""
     by_day = Window.partitionBy(*keys).orderBy(F.unix_date(day))

@@ -16,7 +16,8 @@ _NEGLIGIBLE_SPREAD = 1e-6
 def segment_alerts(activity: DataFrame, rule: SigmaRule = THREE_SIGMA) -> DataFrame:
     """Unusual quarter hours per metric, platform and source. Silence counts as 0 here."""
     keys = list(events.SEGMENT_SERIES)
-    series = events.segment_series(activity, "bucket_start", QUARTER_HOUR)
+    # A zero that follows only zeros is no alert, so a long silence need not be spelt out.
+    series = events.segment_series(activity, "bucket_start", QUARTER_HOUR, rule.memory + 1)
     direction = F.when(F.col("actions") < F.col("lower_bound"), "drop").otherwise("spike")
     return (
         with_bands(series, keys, "bucket_start", "actions", rule)

@@ -76,6 +76,7 @@ def week_forecast(feed: DataFrame, origin: date) -> DataFrame:
         events.PLATFORM_SERIES,
         start=F.least(F.min("hour_start"), wall_time(origin)),
         end=end - F.lit(HOUR),
+        reach=2 * WEEK // HOUR,
     )
     in_order = Window.partitionBy("os").orderBy("hour_start")
     return (

@@ -108,10 +108,12 @@ def count_series(
     return counts.agg(count).withColumns(values)
 
 
-def segment_series(activity: DataFrame, time: str, step: timedelta) -> DataFrame:
+def segment_series(
+    activity: DataFrame, time: str, step: timedelta, reach: int | None = None
+) -> DataFrame:
     """``actions`` per step for every metric, platform and source, over the whole history.
 
-    All twelve series are gap-free and share the span of the activity table.
+    All twelve series share the span of the activity table; see ``fill_gaps`` for ``reach``.
     """
     metric = (
         F.when(~F.col("in_feed"), "messages")
@@ -120,4 +122,4 @@ def segment_series(activity: DataFrame, time: str, step: timedelta) -> DataFrame
     )
     labelled, actions = activity.withColumn("metric", metric), F.count("user_id").alias("actions")
     counts = count_series(labelled, SEGMENT_SERIES, time, step, actions)
-    return fill_gaps(counts, time, step, SEGMENT_SERIES)
+    return fill_gaps(counts, time, step, SEGMENT_SERIES, reach=reach)

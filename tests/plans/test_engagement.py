@@ -176,3 +176,12 @@ def test_lift_is_what_least_squares_leaves_unexplained(spark, data_dir, output):
 def test_a_single_post_has_no_lift(spark, tmp_path):
     data = write_tables(tmp_path, feed_actions=[event("2024-01-01", action="like")])
     assert queries.post_likes_regression(spark, data).first().lift == pytest.approx(1)
+
+
+@pytest.mark.parametrize("launch", ["2023-01-01", "2024-02-01"])
+def test_the_forecast_survives_stray_old_rows_and_a_late_launch(spark, sample_dir, table, launch):
+    strays = [event("2020-01-01", os="Web"), event("2020-01-01 03:00"), event("0001-01-01")]
+    feed = read_feed(spark, sample_dir).where(f"os != 'Android' or event_time >= '{launch}'")
+    forecast = hourly.week_forecast(feed.union(table("feed_actions", strays)), queries.A_WEEK_AGO)
+    errors = hourly.forecast_errors(forecast).collect()
+    assert all(row.forecast_error < row.week_before_error for row in errors)
