@@ -1,17 +1,54 @@
 """Tail probabilities and quantiles for the hypothesis tests.
 
 Spark SQL has no error or beta function, but it ships with Apache Commons Math, which has both.
-Calling them through ``reflect`` keeps the tests in the JVM.
+Calling them through ``reflect`` keeps the tests in the JVM. That suits one call per test; the
+normal quantile, which is needed for every row, is plain arithmetic instead.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from metricmill.functions.arithmetic import polynomial
+
 _ERF = "org.apache.commons.math3.special.Erf"
 _BETA = "org.apache.commons.math3.special.Beta"
 
+# The rational approximations of algorithm AS 241 (Wichura, 1988) for the centre, the tails and the
+# far tails. A row has the coefficients of numerator and denominator, constant terms first.
+_CENTRE = (
+    (3.3871328727963665, 1.0),
+    (133.14166789178438, 42.31333070160091),
+    (1971.5909503065513, 687.1870074920579),
+    (13731.69376550946, 5394.196021424751),
+    (45921.95393154987, 21213.794301586597),
+    (67265.7709270087, 39307.89580009271),
+    (33430.57558358813, 28729.085735721943),
+    (2509.0809287301227, 5226.495278852854),
+)
+_TAILS = (
+    (1.4234371107496835, 1.0),
+    (4.630337846156546, 2.053191626637759),
+    (5.769497221460691, 1.6763848301838038),
+    (3.6478483247632045, 0.6897673349851),
+    (1.2704582524523684, 0.14810397642748008),
+    (0.2417807251774506, 0.015198666563616457),
+    (0.022723844989269184, 0.0005475938084995345),
+    (0.0007745450142783414, 1.0507500716444169e-09),
+)
+_FAR_TAILS = (
+    (6.657904643501103, 1.0),
+    (5.463784911164114, 0.599832206555888),
+    (1.7848265399172913, 0.1369298809227358),
+    (0.29656057182850487, 0.014875361290850615),
+    (0.026532189526576124, 0.0007868691311456133),
+    (0.0012426609473880784, 1.8463183175100548e-05),
+    (2.7115555687434876e-05, 1.421511758316446e-07),
+    (2.0103343992922881e-07, 2.0442631033899397e-15),
+)
+
 
 def _call(java_class: str, method: str, first: Column, *others: Column) -> Column:
     """A static Java method on doubles; null where the first argument is null."""
@@ -32,7 +69,16 @@ def normal_two_sided_p(z: Column) -> Column:
 
 def normal_quantile(level: Column) -> Column:
     """The value below which the share ``level`` of the standard normal distribution lies."""
-    return _call(_ERF, "erfInv", level * 2 - 1) * math.sqrt(2)
+
+    def rational(x: Column, coefficients: Sequence[tuple[float, float]]) -> Column:
+        numerator, denominator = zip(*coefficients, strict=True)
+        return polynomial(x, numerator) / polynomial(x, denominator)
+
+    offset, depth = level - 0.5, F.sqrt(-F.log(F.least(level, 1 - level)))
+    central = offset * rational(0.425**2 - offset * offset, _CENTRE)
+    near, far = rational(depth - 1.6, _TAILS), rational(depth - 5, _FAR_TAILS)
+    outer = F.signum(offset) * F.when(depth <= 5, near).otherwise(far)
+    return F.when(F.abs(offset) <= 0.425, central).otherwise(outer)
 
 
 def student_two_sided_p(t: Column, df: Column) -> Column:

@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricmill.functions.arithmetic import as_number, ratio
+from metricmill.operators.fanout import repeat_rows
 from metricmill.operators.joins import lookup
 from metricmill.operators.quantiles import QUARTILES, summarize, value_counts
-from metricmill.operators.ranking import number_rows
 from metricmill.operators.reshape import stack
 from metricmill.sources.scratch import materialize
 
@@ -107,10 +107,25 @@ def pair_density(rows: DataFrame, measures: Sequence[str], bins: int) -> DataFra
 
 
 def sorted_side_by_side(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Sort each column on its own and line them up by ``sort_rank``: the points of a Q-Q plot."""
-    values = rows.unpivot([], list(measures), "measure", "value").dropna()
-    return (
-        number_rows(values, ["measure"], ["value"])
-        .groupBy(F.col("position").alias("sort_rank"))
+    """Sort each column on its own and line them up by ``sort_rank``: the points of a Q-Q plot.
+
+    This is for whole counts without nulls, which take few different values: ``n`` events give
+    rise to at most about ``sqrt(2 n)``. The frequencies tell at which ranks a column moves on to
+    its next value, and only the stretches between those ranks are expanded into rows.
+    """
+    values = rows.unpivot([], list(measures), "measure", "value")
+    last_rank = F.sum("frequency").over(Window.partitionBy("measure").orderBy("value"))
+    steps = (
+        value_counts(values, ["measure"], "value")
+        .withColumn("last_rank", last_rank)
+        .groupBy("last_rank")
         .agg(*(F.max(F.when(F.col("measure") == m, F.col("value"))).alias(m) for m in measures))
     )
+    from_the_top = Window.orderBy(F.desc("last_rank"))
+    stretches = steps.select(
+        "last_rank",
+        F.lead("last_rank", 1, 0).over(from_the_top).alias("before"),
+        *(F.min(measure).over(from_the_top).alias(measure) for measure in measures),
+    )
+    ranks = repeat_rows(stretches, F.col("last_rank") - F.col("before"), "step")
+    return ranks.select((F.col("before") + F.col("step")).alias("sort_rank"), *measures)

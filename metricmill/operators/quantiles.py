@@ -52,7 +52,7 @@ def summarize(
     """
     frequencies = materialize(frequencies)
     number, weight = F.col(value).cast("double"), F.col("frequency")
-    if frequencies.groupBy(*keys).count().where(F.col("count") > VALUES_HELD).count() == 0:
+    if frequencies.groupBy(*keys).count().where(F.col("count") > VALUES_HELD).isEmpty():
         group = Window.partitionBy(*keys)
         mean = F.sum(number * weight).over(group) / F.sum(weight).over(group)
         prepared = frequencies.withColumns({"_mean": mean, "_ranked": number})

@@ -4,6 +4,7 @@ A wrong header or a value that does not fit its column fails the job. Exports th
 lines go through :mod:`metricmill.plans.ingest` instead, which sets such lines aside.
 """
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -15,9 +16,9 @@ from metricmill.functions.delimited import without_zero_fraction
 
 Paths = str | list[str]
 
-# A Unicode noncharacter. With a null marker that never occurs, a bare empty field is still read
-# as null while a quoted one stays empty text.
-_UNUSED_NULL_MARKER = "\uffff"
+# With a null marker that never occurs, a bare empty field is still read as null while a quoted one
+# stays empty text.
+_UNUSED_NULL_MARKER = uuid.uuid4().hex
 
 
 @dataclass(frozen=True)

@@ -56,9 +56,9 @@ def test_normal_functions_agree_with_the_standard_library(evaluate):
     assert found == pytest.approx(expected, rel=1e-10, abs=0)
     assert undefined is None
 
-    levels = [1e-7, 0.025, 0.5, 0.9]
+    levels = [1e-13, 1e-7, 0.025, 0.5, 0.9, 0.99]
     quantiles = evaluate(distributions.normal_quantile(F.col("x")), levels)
-    assert quantiles == pytest.approx([NormalDist().inv_cdf(level) for level in levels])
+    assert quantiles == pytest.approx([NormalDist().inv_cdf(level) for level in levels], rel=1e-13)
 
 
 @pytest.mark.parametrize(

@@ -6,13 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from metricmill.functions.dates import HOUR
+from metricmill.operators.ranking import number_rows
+from metricmill.operators.series import fill_gaps
 from metricmill.plans import events
 from metricmill.plans.alerts import queries as alerts
 from metricmill.plans.engagement import queries as engagement
+from metricmill.plans.experiment import explore as experiment_explore
 from metricmill.plans.experiment import queries as experiment
 from metricmill.plans.kpi import queries as kpi
 from metricmill.plans.rfm import queries as rfm
-from tests.support import executed_plan, rows_of
+from tests.support import at, executed_plan, rows_of
 
 
 def final_plan(frame) -> str:
@@ -83,3 +86,32 @@ def test_bootstrap_blocks_are_dealt_out_right_before_they_are_resampled(spark, s
 def test_gap_filled_series_do_not_share_one_task(spark, sample_dir):
     series = events.segment_series(events.read_activity(spark, sample_dir), "hour_start", HOUR)
     assert len(set(series.select(F.spark_partition_id()).collect())) > 1
+
+
+def test_a_long_calendar_is_made_by_several_tasks(frame):
+    counts = frame([(at("2000-01-01"), 1), (at("2024-01-01"), 2)], "hour timestamp_ntz, n long")
+    filled = fill_gaps(counts, "hour", HOUR).withColumn("task", F.spark_partition_id())
+    hours, total, tasks = filled.agg(F.count("*"), F.sum("n"), F.count_distinct("task")).first()
+    assert (hours, total) == (8766 * 24 + 1, 3) and tasks > 1
+
+
+def test_a_single_sample_is_cut_before_its_only_shuffle(spark, sample_dir):
+    plan = final_plan(experiment_explore.audit_sample(spark, sample_dir))
+    (below_shuffle,) = re.findall(r"Exchange hashpartitioning.*\n(.*)", plan)
+    assert "WindowGroupLimit" in below_shuffle
+
+
+def test_normal_scores_need_no_reflection(spark, sample_dir):
+    assert "erfInv" not in final_plan(experiment.payer_normality_test(spark, sample_dir))
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_a_sort_may_use_all_shuffle_partitions(spark):
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 24)
+    try:
+        numbered = number_rows(spark.range(1000), [], ["id"])
+    finally:
+        spark.conf.set(setting, before)
+    assert len(numbered.inputFiles()) > 24
