@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricmill.sources.scratch import materialize, stored_bytes
@@ -32,9 +32,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     table = materialize(table)
     if _fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
+    if rows.isStreaming:
+        # A stream's keys cannot be counted beforehand.
+        return rows.join(table, list(keys), how)
     return _salted_join(rows, table, list(keys), how)
 
 
+def among_values_of(rows: DataFrame, column: str) -> Column:
+    """The condition that ``column`` has a value that it has in ``rows``, for few values like dates.
+
+    Unlike a join, it lets a scan skip files. Values travel as text, which keeps any date intact.
+    """
+    kind = rows.schema[column].dataType
+    values = rows.select(column).distinct().select(F.col(column).cast("string")).collect()
+    return F.col(column).isin([F.lit(value).cast(kind) for (value,) in values])
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
     size = stored_bytes(table)
     if size > BROADCAST_BYTES:

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metricmill.operators.joins import among_values_of
 from metricmill.sources.merged_table import MergedTable
 from metricmill.sources.sinks import OutputFolder
 
@@ -30,8 +31,9 @@ class RunningTotals:
         """Describe the totals of deliveries that have the columns of ``like``.
 
         ``distinct`` maps each distinct count to the condition under which a row's member counts.
-        ``sums`` maps the other totals to additive aggregates. Keys and member must not be null,
-        and the first key should be the one that deliveries are clustered by, such as the date.
+        ``sums`` maps the other totals to additive aggregates. Keys and member must not be null.
+        The first key must have few values, of which a delivery touches fewer still, as with dates:
+        only the members stored under those are read.
         """
         self._keys, self._identity = list(keys), [*keys, member]
         self._distinct, self._sums = distinct, sums
@@ -65,11 +67,9 @@ class RunningTotals:
         sightings = self._members.read_delivery(delivery)
         if delivery == 0:
             return sightings
-        leading = F.col(self._keys[0])
-        lowest, highest = sightings.agg(F.min(leading), F.max(leading)).first()
         known = (
             self._members.read_unmerged(range(delivery))
-            .where(leading.between(lowest, highest))
+            .where(among_values_of(sightings, self._keys[0]))
             .join(sightings, self._identity, "left_semi")
             .groupBy(*self._identity)
             .agg(*(F.bool_or(name).alias(f"_was_{name}") for name in self._distinct))

@@ -88,10 +88,14 @@ class Experiment:
     def without_outliers(self, rows: DataFrame) -> DataFrame:
         return lookup(rows, self.outliers, ["uid"], "left_anti").select(rows.columns)
 
+    @cached_property
+    def _stored_regions(self) -> DataFrame:
+        return materialize(self.regions)
+
     def with_region(self, rows: DataFrame) -> DataFrame:
         """Add the ``region`` of each row's country; an unlisted country is in ``other``."""
         region = F.coalesce("region", F.lit(OTHER_REGION)).alias("region")
-        return rows.join(self.regions, "country", "left").select(*rows.columns, region)
+        return lookup(rows, self._stored_regions, ["country"], "left").select(*rows.columns, region)
 
     def clean_users(self) -> DataFrame:
         """The profiles without outliers, and with zeros for missing coins and premium flags."""

@@ -1,15 +1,21 @@
 """Quarter-hourly message counts from a stream of messages."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from metricmill.functions.dates import QUARTER_HOUR, epoch_micros, whole_second
+from metricmill.functions.dates import QUARTER_HOUR, epoch_micros, wall_time, whole_second
+from metricmill.operators.reshape import stack
 from metricmill.plans.alerts import monitor
 from metricmill.sources.merged_table import MergedTable
+from metricmill.sources.scratch import materialize, scratch_scope
 from metricmill.sources.sinks import OutputFolder
-from metricmill.streaming.runner import TIME_STATE_PARTITIONS, run_stream
+from metricmill.streaming.runner import TIME_STATE_PARTITIONS, run_stream, store_batch
+
+log = logging.getLogger(__name__)
 
 
 def bucket_table(output: OutputFolder, name: str, counts: DataFrame) -> MergedTable:
@@ -27,10 +33,7 @@ def store_running_counts(
     """Run a streaming aggregation: upsert the buckets that a batch changes, and call ``then``."""
 
     def store(changed: DataFrame, batch: int) -> None:
-        if table.holds(batch):
-            # A replayed batch must still be computed, or Spark would not save its state.
-            changed.write.format("noop").mode("overwrite").save()
-        table.upsert(changed, batch)
+        store_batch(table, changed, batch)
         if then is not None:
             then(batch)
 
@@ -62,7 +65,8 @@ def append_final_buckets(
     """Append each bucket to ``final_buckets`` once, and return that table.
 
     For readers that cannot take corrections. A bucket is written when a message is seen that is
-    ``patience`` past its end. Messages that arrive after that are dropped, and its state is freed.
+    ``patience`` past its end, and its state is freed. Messages that arrive after that are dropped;
+    their number so far is logged and kept in ``dropped_messages``.
     """
     # Watermarks need instants, so wall-clock times are placed in UTC for the aggregation.
     instant = F.timestamp_micros(epoch_micros(F.col("event_time")))
@@ -74,6 +78,37 @@ def append_final_buckets(
         .withColumn("bucket_start", whole_second(F.unix_micros("window.start")))
         .select("bucket_start", *monitor.COUNT_COLUMNS)
     )
-    writer = counts.writeStream.format("parquet").option("path", output.path("final_buckets"))
-    run_stream(writer, output, "final_buckets", every, TIME_STATE_PARTITIONS)
-    return output.read("final_buckets", counts.schema)
+    final = bucket_table(output, "final_buckets", counts)
+    schema = T.StructType.fromDDL("stream string, late_rows long, newest timestamp_ntz")
+    dropped = MergedTable(output, "dropped_messages", schema, {"late_rows": "sum", "newest": "max"})
+
+    @scratch_scope()
+    def store(rows: DataFrame, batch: int) -> None:
+        by_bucket = materialize(
+            rows.groupBy("bucket_start").agg(
+                *(F.max(column).alias(column) for column in monitor.COUNT_COLUMNS),
+                F.count("event_time").alias("arrivals"),
+                F.max("event_time").alias("newest"),
+            )
+        )
+        final.upsert(by_bucket.select(counts.columns).dropna(), batch)
+        dropped.upsert(_late_rows(by_bucket, dropped, batch, patience), batch)
+        log.info("%s messages came too late so far", dropped.read().first().late_rows)
+
+    # Spark counts only the partial sums that it drops, so the arrivals are passed along as well.
+    both = stack([counts, messages.select(monitor.bucket_start(), "event_time")])
+    writer = both.writeStream.foreachBatch(store)
+    run_stream(writer, output, final.name, every, TIME_STATE_PARTITIONS)
+    return final.read_unmerged().select(counts.columns)
+
+
+def _late_rows(by_bucket: DataFrame, earlier: MergedTable, batch: int, patience: str) -> DataFrame:
+    """A batch is held to the watermark of the one before, which the batches before that set."""
+    newest = earlier.read_unmerged(range(batch - 1)).agg(F.max("newest")).first()[0]
+    watermark = wall_time(newest) - F.expr(f"INTERVAL {patience}")
+    is_late = F.col("bucket_start") + F.lit(QUARTER_HOUR) <= watermark
+    return by_bucket.agg(
+        F.lit("final_buckets").alias("stream"),
+        F.zeroifnull(F.sum(F.when(is_late, F.col("arrivals")))).alias("late_rows"),
+        F.max("newest").alias("newest"),
+    )

@@ -9,13 +9,14 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metricmill.operators.reshape import stack
 from metricmill.operators.running_totals import RunningTotals
 from metricmill.plans import events
 from metricmill.plans.engagement.posts import on_posts
 from metricmill.plans.experiment.dataset import Experiment
 from metricmill.sources.merged_table import MergedTable
 from metricmill.sources.sinks import OutputFolder
-from metricmill.streaming.runner import run_stream
+from metricmill.streaming.runner import run_stream, store_batch
 
 
 def _follow(
@@ -29,8 +30,11 @@ def _follow(
     """Upsert every batch, reduced to one row per key, into a stored table."""
     schema = reduce(stream).schema
     table = MergedTable(output, name, schema, merges)
-    writer = stream.writeStream.foreachBatch(lambda rows, batch: table.upsert(reduce(rows), batch))
-    run_stream(writer, output, name, every)
+
+    def store(rows: DataFrame, batch: int) -> None:
+        store_batch(table, reduce(rows), batch)
+
+    run_stream(stream.writeStream.outputMode("update").foreachBatch(store), output, name, every)
     return table.read().select(schema.names)
 
 
@@ -97,20 +101,20 @@ def follow_revenue(
 
     The stream of ``transactions`` takes the place of the experiment's own. Its profiles, and so
     its outliers, are taken as they are at the start.
-    """
-    totals = RunningTotals(
-        output,
-        "arm_revenue",
-        like=experiment.with_region(experiment.transactions),
-        keys=["arm", "region"],
-        member="uid",
-        distinct={"buyers": F.lit(True)},
-        sums={"payments": F.count("*"), "revenue": F.sum("revenue")},
-    )
-
-    def add_payments(rows: DataFrame, batch: int) -> None:
-        totals.add(experiment.with_region(experiment.payments_among(rows)), batch)
 
-    run_stream(transactions.writeStream.foreachBatch(add_payments), output, "arm_revenue", every)
-    per_buyer = (F.col("revenue") / F.col("buyers")).alias("revenue_per_buyer")
-    return totals.table.read().select("arm", "region", "payments", "buyers", "revenue", per_buyer)
+    Buyers have no date by which a stored table could be narrowed down, so the stream's own keyed
+    state remembers them, and a batch touches only its own.
+    """
+    payments = experiment.with_region(experiment.payments_among(transactions))
+    keys, counts = ["arm", "region"], ["payments", "buyers", "revenue"]
+    # In a stream this is the time of the batch, which stays the same if the batch is repeated.
+    batch_time = F.current_timestamp()
+    is_new = (F.min("batch_time") == F.max("batch_time")).cast("long").alias("buyers")
+    sightings = payments.withColumn("batch_time", batch_time).groupBy(*keys, "uid").agg(is_new)
+    changes = stack([sightings, payments.select(*keys, "revenue", F.lit(1).alias("payments"))])
+
+    def add_up(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*keys).agg(*(F.sum(count).alias(count) for count in counts))
+
+    totals = _follow(changes, add_up, dict.fromkeys(counts, "sum"), output, "arm_revenue", every)
+    return totals.withColumn("revenue_per_buyer", F.col("revenue") / F.col("buyers"))

@@ -2,9 +2,10 @@
 
 from threading import Lock
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from metricmill.sources.merged_table import MergedTable
 from metricmill.sources.sinks import OutputFolder
 
 # State that is keyed by time alone arrives pre-aggregated, a few rows per task, at any scale.
@@ -27,6 +28,13 @@ def _start_with_state(
             spark.conf.set(setting, before)
 
 
+def store_batch(table: MergedTable, rows: DataFrame, batch: int) -> None:
+    """Upsert a batch. A repeated one is still computed, or Spark would not save its state."""
+    if table.holds(batch):
+        rows.write.format("noop").mode("overwrite").save()
+    table.upsert(rows, batch)
+
+
 def run_stream(
     writer: DataStreamWriter,
     output: OutputFolder,

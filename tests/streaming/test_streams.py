@@ -138,8 +138,9 @@ def test_each_alert_is_posted_once_across_restarts(run_with_a_crash, data_dir, o
 def test_a_final_bucket_is_never_corrected(spark, tmp_path, output):
     folder = tmp_path / "message_actions.parquet"
     folder.mkdir()
-    for part, minutes in enumerate([("00", "16", "26"), ("01", "17", "40")]):
+    for part, minutes in enumerate([("00", "16", "26"), ("01", "02", "17", "40")]):
         messages = [event(f"2024-03-10 02:{minute}") for minute in minutes]
         pq.write_table(arrow_table("message_actions", messages), folder / f"{part}.parquet")
         buckets = queries.stream_bucket_counts(spark, str(tmp_path), output.root)
     assert rows_of(buckets) == [(at("2024-03-10 02:00"), 0, 1), (at("2024-03-10 02:15"), 0, 3)]
+    assert MergedTable.open(output, "dropped_messages").read().first().late_rows == 2
