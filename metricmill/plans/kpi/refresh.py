@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 from datetime import date
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricmill.functions.dates import wall_time
 from metricmill.operators.running_totals import RunningTotals
 from metricmill.plans import events
-from metricmill.sources.merged_table import MergedTable
+from metricmill.sources.deliveries import DeliveryLog, pending_deliveries
+from metricmill.sources.merged_table import MergedTable, stored_deliveries
+from metricmill.sources.scratch import scratch_scope
 from metricmill.sources.sinks import OutputFolder
 
 TABLE = "daily_metrics"
@@ -38,20 +38,19 @@ def merge_arrivals(arrivals: DataFrame, delivery: int, output: OutputFolder) ->
     totals.add(events.identified(arrivals), delivery)
 
 
+@scratch_scope()
 def catch_up(activity: DataFrame, cutoffs: Sequence[date | None], output: OutputFolder) -> None:
     """Merge the rows received before each of the ascending cutoffs, one delivery per cutoff.
 
-    This is for arrivals that are not kept apart from the history. A last cutoff of ``None`` takes
-    all the rest. A daily run passes yesterday's cutoffs plus one, and a run that was stopped
-    resumes with the delivery it had not finished.
+    This is for arrivals that are not kept apart from the history; a daily run passes just today,
+    or ``None`` for all that has arrived. Tables that are stored by ``received_date`` are read only
+    from the last delivery on. See :func:`pending_deliveries` for the details.
     """
-    for delivery, (start, end) in enumerate(pairwise([None, *cutoffs])):
-        arrivals = activity
-        if start is not None:
-            arrivals = arrivals.where(F.col("received_at") >= wall_time(start))
-        if end is not None:
-            arrivals = arrivals.where(F.col("received_at") < wall_time(end))
-        merge_arrivals(arrivals, delivery, output)
+    used = {"event_date", "user_id", "in_feed", "action", "received_at", "received_date"}
+    rows = activity.select([column for column in activity.columns if column in used])
+    log, merged = DeliveryLog(output, TABLE), stored_deliveries(output, TABLE)
+    for delivery in pending_deliveries(rows, "received_at", "received_date", cutoffs, log, merged):
+        merge_arrivals(*delivery, output)
 
 
 def read_daily_metrics(output: OutputFolder) -> DataFrame:

@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricmill.functions.dates import wall_time
 from metricmill.operators.reshape import complete
 from metricmill.plans.defaults import SEED, TODAY
 from metricmill.plans.rfm import clusters, migration, refresh, scoring, segmentation
+from metricmill.sources.deliveries import DeliveryLog
 from metricmill.sources.sinks import OutputFolder
 from metricmill.sources.tables import read_table
 
@@ -27,7 +27,8 @@ def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_period_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period and the customer base that the invoices cover."""
-    return segmentation.invoice_coverage(read_table(spark, data_dir, "invoices"))
+    invoices = read_table(spark, data_dir, "invoices")
+    return segmentation.invoice_coverage(invoices, scoring.invoice_totals(invoices))
 
 
 def rfm_quartile_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,18 +61,17 @@ def rfm_incremental_refresh(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    new_since: date = START_OF_MONTH,
+    new_since: date | None = START_OF_MONTH,
 ) -> DataFrame:
     """Segments after merging the invoices dated from ``new_since`` into the totals before it.
 
-    If ``output_dir`` holds those earlier totals already, the old invoices are not read.
+    A later call into the same ``output_dir`` merges what the table has gained since.
     """
+    invoices = read_table(spark, data_dir, "invoices").drop("invoice_no")
     output = OutputFolder.at(spark, output_dir)
-    invoices = read_table(spark, data_dir, "invoices")
-    is_new = F.col("invoice_date") >= wall_time(new_since)
-    refresh.merge_invoices(invoices.where(~is_new), 0, output)
-    refresh.merge_invoices(invoices.where(is_new), 1, output)
-    return refresh.refresh_segments(1, output)
+    # The date only divides a first build; after that, the stored bounds tell what is new.
+    is_first_build = not DeliveryLog(output, refresh.TABLE).read()
+    return refresh.catch_up(invoices, [new_since, None] if is_first_build else [None], output)
 
 
 def rfm_by_market_segment(spark: SparkSession, data_dir: str) -> DataFrame:

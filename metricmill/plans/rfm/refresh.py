@@ -1,13 +1,19 @@
 """Keep customer totals stored, so that new invoices can be scored without rereading old ones."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from metricmill.plans.rfm import scoring
-from metricmill.sources.merged_table import MergedTable
+from metricmill.sources.deliveries import DeliveryLog, pending_deliveries
+from metricmill.sources.merged_table import MergedTable, stored_deliveries
+from metricmill.sources.scratch import scratch_scope
 from metricmill.sources.sinks import OutputFolder
 
+TABLE = "customer_totals"
 _TOTALS = (
     f"customer_code string, last_purchase timestamp_ntz, frequency long, monetary {scoring.MONEY}"
 )
@@ -15,7 +21,7 @@ _TOTALS = (
 
 def _stored_totals(output: OutputFolder) -> MergedTable:
     merges = {"last_purchase": "max", "frequency": "sum", "monetary": "sum"}
-    return MergedTable(output, "customer_totals", T.StructType.fromDDL(_TOTALS), merges)
+    return MergedTable(output, TABLE, T.StructType.fromDDL(_TOTALS), merges)
 
 
 def merge_invoices(invoices: DataFrame, delivery: int, output: OutputFolder) -> None:
@@ -23,6 +29,22 @@ def merge_invoices(invoices: DataFrame, delivery: int, output: OutputFolder) ->
     _stored_totals(output).upsert(scoring.invoice_totals(invoices), delivery)
 
 
+@scratch_scope()
+def catch_up(
+    invoices: DataFrame, cutoffs: Sequence[date | None], output: OutputFolder
+) -> DataFrame:
+    """Merge the invoices dated before each cutoff as one delivery, and score all customers again.
+
+    A table that is stored by ``invoice_day`` is read only from the last delivery on; see
+    :func:`pending_deliveries`. Where invoices are booked long after their date, pass each
+    delivery's own rows to :func:`merge_invoices` instead.
+    """
+    log, merged = DeliveryLog(output, TABLE), stored_deliveries(output, TABLE)
+    for due in pending_deliveries(invoices, "invoice_date", "invoice_day", cutoffs, log, merged):
+        merge_invoices(*due, output)
+    return refresh_segments(stored_deliveries(output, TABLE) - 1, output)
+
+
 def refresh_segments(delivery: int, output: OutputFolder) -> DataFrame:
     """Score all customers from the totals up to a delivery, into ``refreshed_segments``.
 

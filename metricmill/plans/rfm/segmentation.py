@@ -10,13 +10,14 @@ from metricmill.operators.summaries import describe_times
 from metricmill.plans.rfm import scoring
 from metricmill.sources.csv_files import COMMAS, CsvFormat, Paths, read_csv
 from metricmill.sources.schemas import INVOICES
+from metricmill.sources.scratch import materialize, scratch_scope
 from metricmill.sources.sinks import OutputFolder
 
 log = logging.getLogger(__name__)
 
 
-def invoice_coverage(invoices: DataFrame) -> DataFrame:
-    """One row on the period that the invoices cover and the customers behind them."""
+def invoice_coverage(invoices: DataFrame, totals: DataFrame) -> DataFrame:
+    """One row on the period that the invoices cover and, from their totals, the customers."""
     period = describe_times(invoices, [], "invoice_date").select(
         F.col("minimum").alias("first_date"),
         F.col("q25").alias("q25_date"),
@@ -26,7 +27,7 @@ def invoice_coverage(invoices: DataFrame) -> DataFrame:
         F.col("mean").alias("mean_date"),
     )
     anonymous, rows = F.col("customer_code").isNull(), F.col("frequency")
-    base = scoring.invoice_totals(invoices).agg(
+    base = totals.agg(
         F.zeroifnull(F.sum(rows)).alias("row_count"),
         F.count("customer_code").alias("customers"),
         F.zeroifnull(F.sum(F.when(anonymous, rows))).alias("rows_without_customer"),
@@ -46,6 +47,7 @@ def grain_report(customers: DataFrame, invoices: DataFrame) -> DataFrame:
     return lookup(found, expected, []).withColumn("is_valid", is_valid)
 
 
+@scratch_scope()
 def run_segmentation(
     spark: SparkSession, invoice_files: Paths, output_dir: str | None, csv: CsvFormat = COMMAS
 ) -> DataFrame:
@@ -59,7 +61,8 @@ def run_segmentation(
     parsed = read_csv(spark, invoice_files, INVOICES, csv).drop("invoice_no")
     invoices = output.write("purchases", parsed)
 
-    customers = scoring.customer_measures(invoices)
+    totals = materialize(scoring.invoice_totals(invoices))
+    customers = scoring.with_recency(totals)
     grain = grain_report(customers, invoices).first()
     if not grain.is_valid:
         raise ValueError(f"expected exactly one row per customer, found {grain}")
@@ -68,7 +71,7 @@ def run_segmentation(
     segments = output.write("segments", scoring.with_scores(customers, cuts))
     summaries = output.write_all(
         {
-            "coverage": lambda: invoice_coverage(invoices),
+            "coverage": lambda: invoice_coverage(invoices, totals),
             "score_crosstab": lambda: scoring.score_crosstab(segments),
             "spend_heatmap": lambda: scoring.spend_heatmap(segments),
             "class_sizes": lambda: scoring.class_sizes(segments),

@@ -68,7 +68,7 @@ class MergedTable:
 
     def upsert(self, rows: DataFrame, delivery: int) -> None:
         """Merge rows with distinct keys into the table, unless it has this delivery already."""
-        expected = max((span.stop for span in self._folders()), default=0)
+        expected = stored_deliveries(self.output, self.name)
         if delivery < expected:
             return
         if delivery > expected:
@@ -143,6 +143,11 @@ class MergedTable:
         return chosen
 
 
+def stored_deliveries(output: OutputFolder, name: str) -> int:
+    """How many deliveries a table holds, which is also the number of the next one."""
+    return max((span.stop for span in _complete_folders(output, name)), default=0)
+
+
 def _complete_folders(output: OutputFolder, name: str) -> dict[range, str]:
     """A table's folders that have their success marker, by the deliveries that they hold."""
     markers = output.find(f"{name}/deliveries=*/attempt=*/_SUCCESS")

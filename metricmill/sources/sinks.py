@@ -10,7 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from metricmill.sources.filesystem import find_paths
+from metricmill.sources.filesystem import find_paths, resolve
 from metricmill.sources.scratch import scratch_path
 
 CONCURRENT_WRITES = 8
@@ -40,6 +40,11 @@ class OutputFolder:
         """The paths below the folder that match a glob pattern."""
         return find_paths(self.spark, self.path(pattern))
 
+    def mark(self, name: str) -> None:
+        """Leave an empty file whose name records a fact; it appears whole or not at all."""
+        file_system, location = resolve(self.spark, self.path(name))
+        file_system.createNewFile(location)
+
     def read(self, table: str, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table)).select(schema.names)
 
@@ -80,8 +85,8 @@ class OutputFolder:
         rows.write.mode("overwrite").parquet(self.path(partition))
         return self.read(partition, rows.schema)
 
-    def replace_partitions(self, table: str, rows: DataFrame, by: str) -> DataFrame:
+    def replace_partitions(self, table: str, rows: DataFrame, *by: str) -> DataFrame:
         """Replace the partitions that ``rows`` has values for, and keep all others."""
-        writer = rows.write.partitionBy(by).option("partitionOverwriteMode", "dynamic")
+        writer = rows.write.partitionBy(*by).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path(table))
         return self.read(table, rows.schema)
