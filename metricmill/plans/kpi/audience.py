@@ -7,6 +7,7 @@ from metricmill.operators.fanout import task_count
 from metricmill.operators.joins import lookup
 from metricmill.plans import events
 from metricmill.plans.kpi import daily
+from metricmill.sources.scratch import materialize
 
 # A sketch keeps the 2**14 smallest user hashes: at most 128 KiB, and a standard error of 0.8%.
 SKETCH_SIZE_LOG2 = 14
@@ -95,3 +96,33 @@ def estimated_reach(sketches: DataFrame) -> DataFrame:
         .groupBy("event_date", "actions")
         .agg(*(F.theta_sketch_estimate(union).alias(name) for name, union in unions.items()))
     )
+
+
+def weekly_flows(activity: DataFrame) -> DataFrame:
+    """Each week's users as first-time, retained and returned ones, and those lost since the last.
+
+    Weeks start on Monday. A silent week has a row if the week before had users and a later one has.
+    """
+    monday = F.date_sub("event_date", F.weekday("event_date")).alias("week_start")
+    previous = F.lag("week_start").over(Window.partitionBy("user_id").orderBy("week_start"))
+    days_away = F.col("days_away")
+    weeks = (
+        events.identified(activity)
+        .select("user_id", monday)
+        .distinct()
+        .withColumn("days_away", F.datediff("week_start", previous))
+        .groupBy("week_start")
+        .agg(
+            F.count("*").alias("active_users"),
+            F.count_if(days_away.isNull()).alias("first_time_users"),
+            F.count_if(days_away == 7).alias("retained_users"),
+            F.count_if(days_away > 7).alias("returned_users"),
+        )
+    )
+    weeks = materialize(weeks)
+    latest = weeks.agg(F.max("week_start")).scalar()
+    week_before = weeks.where(F.col("week_start") < latest).select(
+        F.date_add("week_start", 7).alias("week_start"), F.col("active_users").alias("before")
+    )
+    lost = (F.col("before") - F.col("retained_users")).alias("lost_users")
+    return weeks.join(week_before, "week_start", "full").fillna(0).select(*weeks.columns, lost)

@@ -75,13 +75,15 @@ def _count_arrivals(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def new_users_by_day(activity: DataFrame, today: date) -> DataFrame:
-    """New users on the report's days, assessed against the 90 days before today.
+def new_users_by_day(
+    activity: DataFrame, today: date, lookback_days: int = NEW_USER_DAYS
+) -> DataFrame:
+    """New users on the report's days, assessed against the ``lookback_days`` before today.
 
     A user is new once per source, so someone who returns through an ad counts again.
     """
     first_days = (
-        events.identified(events.trailing_days(activity, today, NEW_USER_DAYS))
+        events.identified(events.trailing_days(activity, today, lookback_days))
         .groupBy("user_id", "source")
         .agg(F.min("event_date").alias("event_date"))
     )
@@ -106,10 +108,10 @@ def new_user_history(activity: DataFrame) -> DataFrame:
     return _count_arrivals(stretches.withColumn("is_new", is_new).where("is_new"))
 
 
-def report_days(activity: DataFrame, today: date) -> DataFrame:
+def report_days(activity: DataFrame, today: date, lookback_days: int = NEW_USER_DAYS) -> DataFrame:
     """All metrics for each of the eight days before today; a day without events counts 0."""
     usage = usage_by_day(events.trailing_days(activity, today, REPORT_DAYS))
-    days = usage.join(new_users_by_day(activity, today), "event_date", "left")
+    days = usage.join(new_users_by_day(activity, today, lookback_days), "event_date", "left")
     calendar = [today - back * DAY for back in range(REPORT_DAYS, 0, -1)]
     return complete(days, {"event_date": calendar}, zero=COUNT_METRICS)
 

@@ -99,6 +99,11 @@ def new_user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.retention(read_activity(spark, data_dir))
 
 
+def weekly_user_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's change in active users, explained by who came, stayed, returned and left."""
+    return audience.weekly_flows(read_activity(spark, data_dir))
+
+
 def approx_active_users(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

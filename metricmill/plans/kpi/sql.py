@@ -239,3 +239,18 @@ LEFT JOIN days AS seven
 TRAFFIC_CHANGES = f"""
 SELECT in_feed, event_date, events, events / day_before - 1 AS dod, events / week_before - 1 AS wow
 FROM ({TRAFFIC_WITH_BASES})"""
+
+WEEKLY_FLOWS = f"""
+WITH visits AS (
+    SELECT DISTINCT user_id, date_trunc('week', event_date)::DATE AS week FROM {KNOWN_ACTIVITY}),
+states AS (
+    SELECT week_start, bool_or(week = week_start) AS now, bool_or(week = week_start - 7) AS before,
+           min(week) = week_start AS is_first
+    FROM (SELECT week AS week_start FROM visits UNION SELECT week + 7 FROM visits), visits
+    WHERE week_start <= (SELECT max(week) FROM visits) GROUP BY week_start, user_id)
+SELECT week_start, count(*) FILTER (now) AS active_users,
+       count(*) FILTER (is_first) AS first_time_users,
+       count(*) FILTER (now AND before) AS retained_users,
+       count(*) FILTER (now AND NOT before AND NOT is_first) AS returned_users,
+       count(*) FILTER (before AND NOT now) AS lost_users
+FROM states GROUP BY week_start"""
