@@ -12,7 +12,7 @@ from metricmill.operators.ranking import top_per_group
 from metricmill.operators.series import fill_gaps
 from metricmill.plans import events
 from metricmill.sources.outbox import post_messages
-from metricmill.sources.scratch import materialize
+from metricmill.sources.scratch import materialize, scratch_scope
 from metricmill.sources.sinks import OutputFolder
 
 # The watched metrics and the platform that each counts. As a column, a metric is in lower case.
@@ -81,6 +81,7 @@ def newest_verdicts(bands: DataFrame) -> DataFrame:
     return newest.select(*BAND_COLUMNS, "is_alert", "drop_ratio", text)
 
 
+@scratch_scope()
 def run_alert_check(
     messages: DataFrame,
     now: datetime,

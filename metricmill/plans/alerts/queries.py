@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricmill.functions.dates import clock_label
-from metricmill.plans.alerts import detectors, monitor, replay
+from metricmill.plans.alerts import detectors, incidents, monitor, replay
 from metricmill.plans.defaults import NOW
 from metricmill.plans.events import read_activity, read_feed, read_messages
 
@@ -59,6 +59,11 @@ def alert_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return bands.select(*monitor.BAND_COLUMNS, "is_alert")
 
 
+def alert_incident_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history's alerts merged into incidents, with their senders and the busiest of them."""
+    return incidents.review_incidents(read_messages(spark, data_dir))
+
+
 def alert_polls_as_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each past alert run saw and decided, beside the bucket's final count."""
     return replay.polls_as_seen(read_messages(spark, data_dir))

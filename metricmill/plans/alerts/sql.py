@@ -182,3 +182,24 @@ SELECT metric || '@' || bucket_start AS key, {_ALERT_TEXT} AS text
 FROM ({banded(_WHOLE_SERIES)}) WHERE is_alert"""
 
 REPLAYED_OUTBOX = f"SELECT *, 'replay' AS kind, 'history' AS run FROM ({PAST_ALERT_MESSAGES})"
+
+INCIDENTS = f"""
+WITH judged AS (
+    SELECT *, CASE WHEN messages > upper_bound THEN 'spike'
+                   WHEN messages < lower_bound THEN 'drop' END AS direction
+    FROM ({banded(_WHOLE_SERIES)})),
+runs AS (
+    SELECT *, row_number() OVER (PARTITION BY metric ORDER BY bucket_start)
+              - row_number() OVER (PARTITION BY metric, direction ORDER BY bucket_start) AS run
+    FROM judged QUALIFY direction IS NOT NULL),
+sent AS (
+    SELECT metric, direction, run, user_id, count(*) AS n
+    FROM runs JOIN message_actions ON bucket_start = {BUCKET} AND metric = 'sent_from_' || os
+    WHERE user_id IS NOT NULL GROUP BY ALL)
+SELECT metric, started_at, ended_at, direction, buckets, messages, count(user_id) AS senders,
+       first(user_id ORDER BY n DESC, user_id) AS top_sender,
+       coalesce(max(n), 0) AS top_sender_messages
+FROM (SELECT metric, direction, run, min(bucket_start) AS started_at, count(*) AS buckets,
+             max(bucket_start) + INTERVAL 15 MINUTE AS ended_at, sum(messages)::BIGINT AS messages
+      FROM runs GROUP BY ALL)
+LEFT JOIN sent USING (metric, direction, run) GROUP BY ALL"""

@@ -6,9 +6,20 @@ import pytest
 from metricmill.functions.dates import HOUR, QUARTER_HOUR
 from metricmill.plans.alerts import detectors, explore, monitor, queries, replay, sql
 from metricmill.plans.defaults import NOW
+from metricmill.plans.events import both_products
 from metricmill.sources.outbox import read_outbox
 from tests.brute_force import slow_stl
-from tests.support import assert_matches_sql, at, event, rows_of, sql_cases, stored
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    event,
+    rows_of,
+    sql_cases,
+    sql_rows,
+    stored,
+    write_tables,
+)
 
 OPEN_BUCKET = at("2024-03-14 14:00")
 STEADY = [10, 12, 11, 13, 12, 11, 12, 13, 11]
@@ -29,6 +40,7 @@ def sent_until_now(counts: list[int]) -> list[dict]:
     (queries.outage_aware_segment_alerts, sql.SEGMENT_ALERTS),
     (queries.post_view_anomalies, sql.POST_ALERTS),
     (queries.alert_parameter_sweep, sql.PARAMETER_SWEEP),
+    (queries.alert_incident_review, sql.INCIDENTS),
     (queries.all_buckets, sql.ALL_BUCKETS),
 )
 def test_query_matches_its_sql(spark, data_dir, query, expected):
@@ -120,3 +132,14 @@ def test_a_short_history_has_no_expectation(table):
     messages = table("message_actions", [event(NOW), event(NOW - 46 * HOUR)])
     found = detectors.residual_alerts(messages)
     assert rows_of(found, "expected", "is_alert") == [(None, False)] * 2 * 47
+
+
+def test_a_sentinel_date_alerts_like_any_row_after_a_silence(table, tmp_path):
+    soon, never = at("2024-03-14 18:00"), at("9999-12-31 23:45")
+    ordinary = write_tables(tmp_path, message_actions=[*sent_until_now(STEADY), event(soon)])
+    expected = sql_rows(sql.SEGMENT_ALERTS, ordinary)
+    assert {direction for *_, direction in expected} == {"drop", "spike"}
+
+    messages = table("message_actions", [*sent_until_now(STEADY), event(never)])
+    found = detectors.segment_alerts(both_products(table("feed_actions", []), messages))
+    assert_rows(found, [tuple(never if v == soon else v for v in row) for row in expected])
