@@ -43,12 +43,17 @@ def welch_ttest(samples: DataFrame, keys: Sequence[str], value: str) -> DataFram
 
     The test is null if a side has under two values or neither side has any spread.
     """
+    return welch_from_moments(two_sample_moments(samples, keys, value))
+
+
+def welch_from_moments(moments: DataFrame) -> DataFrame:
+    """Add the unequal-variance test to rows like those of :func:`two_sample_moments`."""
     error1, error2 = ratio("var1", "n1"), ratio("var2", "n2")
     df = ratio(
         (error1 + error2) ** 2,
         ratio(error1**2, F.col("n1") - 1) + ratio(error2**2, F.col("n2") - 1),
     )
-    return _with_test(two_sample_moments(samples, keys, value), error1 + error2, df)
+    return _with_test(moments, error1 + error2, df)
 
 
 def _with_test(moments: DataFrame, error_variance: Column, df: Column) -> DataFrame:

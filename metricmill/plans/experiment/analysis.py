@@ -1,20 +1,33 @@
 """The experiment job: from the arms' exported files to verdicts and their supporting tables."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from metricmill.operators.bootstrap import Resampling
 from metricmill.operators.normality import shapiro_wilk
 from metricmill.operators.reshape import stack_tagged
 from metricmill.plans.experiment import quality, revenue, verdicts
-from metricmill.plans.experiment.dataset import ARMS, Experiment, revenue_units
+from metricmill.plans.experiment.dataset import ARMS, OUTLIER_REVENUE, Experiment, revenue_units
 from metricmill.sources.csv_files import SEMICOLONS, CsvFormat, Paths, read_csv
 from metricmill.sources.schemas import TRANSACTIONS, USERS
+from metricmill.sources.scratch import materialize, scratch_scope
 from metricmill.sources.sinks import OutputFolder
 
 
+@dataclass(frozen=True)
+class Design:
+    """The analyst's choices: the overall significance level, and the effort put into the tests."""
+
+    alpha: float = verdicts.ALPHA
+    replicates: int = Resampling.replicates
+    split_check: quality.SplitCheck = quality.SplitCheck()
+
+
+@scratch_scope()
 def run_price_experiment(
     spark: SparkSession,
     user_files: Mapping[str, Paths],
@@ -24,10 +37,13 @@ def run_price_experiment(
     output_dir: str | None,
     user_csv: CsvFormat = SEMICOLONS,
     transaction_csv: CsvFormat = SEMICOLONS,
+    outlier_limit: int = OUTLIER_REVENUE,
+    design: Design = Design(),
 ) -> DataFrame:
     """Analyse the experiment in CSV files, given per arm; see :func:`analyse_experiment`.
 
-    The text is parsed once and kept as ``raw_users`` and ``raw_transactions``.
+    The text is parsed once and kept as ``raw_users`` and ``raw_transactions``. Everyone who has
+    spent more cents than ``outlier_limit`` is left out.
     """
 
     def read_arms(files: Mapping[str, Paths], schema: T.StructType, csv: CsvFormat) -> DataFrame:
@@ -40,11 +56,13 @@ def run_price_experiment(
             "raw_transactions": lambda: read_arms(transaction_files, TRANSACTIONS, transaction_csv),
         }
     )
-    experiment = Experiment(raw["raw_users"], raw["raw_transactions"], regions)
-    return analyse_experiment(experiment, seed, output)
+    experiment = Experiment(raw["raw_users"], raw["raw_transactions"], regions, outlier_limit)
+    return analyse_experiment(experiment, seed, output, design)
 
 
-def analyse_experiment(experiment: Experiment, seed: int, output: OutputFolder) -> DataFrame:
+def analyse_experiment(
+    experiment: Experiment, seed: int, output: OutputFolder, design: Design = Design()
+) -> DataFrame:
     """Write the cleaned data, the checks, the summaries and the tests, and return the verdicts.
 
     The same seed gives the same result.
@@ -52,21 +70,29 @@ def analyse_experiment(experiment: Experiment, seed: int, output: OutputFolder)
     output.write("outliers", experiment.outliers)
     per_person = output.write_all({"payers": experiment.payers, "buyers": experiment.buyer_revenue})
     payers, buyers = per_person["payers"], per_person["buyers"]
-    subscriptions = revenue_units(buyers, "subscription")
-    with_coins = revenue_units(buyers, "subscription_coins")
+    units = {name: revenue_units(buyers, name) for name in ("subscription", "subscription_coins")}
     samples = verdicts.all_samples(payers, buyers)
+    resampling, asked = Resampling(seed, design.replicates), verdicts.hypotheses_at(design.alpha)
+    summaries = materialize(revenue.all_summaries(payers, units))
+
+    def summary(metric: str) -> DataFrame:
+        return summaries.where(F.col("metric") == metric).drop("metric")
+
+    def split_tests() -> DataFrame:
+        return quality.check_split(payers, seed, output, design.split_check, design.alpha)
+
     results = output.write_all(
         {
-            "verdicts": lambda: verdicts.bootstrap_verdicts(samples, Resampling(seed)),
-            "split_tests": lambda: quality.check_split(payers, seed, output),
+            "verdicts": lambda: verdicts.bootstrap_verdicts(samples, resampling, asked),
+            "split_tests": split_tests,
             "transactions": experiment.clean_transactions,
             "users": experiment.clean_users,
             "normality": lambda: shapiro_wilk(payers, ["arm"], "total_revenue"),
-            "payer_summary": lambda: revenue.payer_summary(payers),
-            "subscription_summary": lambda: revenue.regional_summary(subscriptions),
-            "subscription_coin_summary": lambda: revenue.regional_summary(with_coins),
+            "payer_summary": lambda: summary("total").drop("region"),
+            "subscription_summary": lambda: summary("subscription"),
+            "subscription_coin_summary": lambda: summary("subscription_coins"),
             "log_revenue_ttests": lambda: verdicts.log_revenue_ttests(payers),
-            "subscription_ttests": lambda: verdicts.regional_ttests(subscriptions),
+            "subscription_ttests": lambda: verdicts.regional_ttests(units["subscription"]),
             "cleaning_report": lambda: quality.cleaning_report(experiment),
             "missing_values": lambda: quality.missing_values(experiment),
         }

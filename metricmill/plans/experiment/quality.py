@@ -1,6 +1,8 @@
 """Checks to run before trusting the experiment: soundness of the records, outliers, the split."""
 
 import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,12 +29,17 @@ from metricmill.sources.sinks import OutputFolder
 
 log = logging.getLogger(__name__)
 
-# The check of the split: this many tests, each on this many payers from either control arm.
-SPLIT_TESTS = 1000
-SPLIT_SAMPLE = 40
 P_VALUE_BINS = 30
 
 
+@dataclass(frozen=True)
+class SplitCheck:
+    """The check of the split: so many ``tests``, each on ``size`` payers from either control."""
+
+    size: int = 40
+    tests: int = 1000
+
+
 def _records_per_uid(experiment: Experiment) -> DataFrame:
     """What each arm has recorded of every uid, and in how many ``arms`` the uid has a profile.
 
@@ -141,43 +148,57 @@ def outlier_effect(experiment: Experiment) -> DataFrame:
 
 
 def control_samples(
-    payers: DataFrame, seed: int, size: int = SPLIT_SAMPLE, replicates: int = SPLIT_TESTS
+    payers: DataFrame, seed: int, check: SplitCheck = SplitCheck(), also_by: Sequence[str] = ()
 ) -> DataFrame:
     """Many small samples of different payers from each control arm."""
+    group = [*also_by, "arm"]
     controls = payers.where(F.col("arm").isin(FIRST_CONTROL, SECOND_CONTROL))
     samples = sample_without_replacement(
-        controls.select("arm", "uid", "total_revenue"), ["arm"], seed, size, replicates
+        controls.select(*group, "uid", "total_revenue"), group, seed, check.size, check.tests
     )
-    return samples.select("arm", "replicate", "draw", "uid", "total_revenue")
+    return samples.select(*group, "replicate", "draw", "uid", "total_revenue")
 
 
-def check_split(payers: DataFrame, seed: int, output: OutputFolder) -> DataFrame:
-    """Test each pair of :func:`control_samples`; a sound split rejects about 5% of them or fewer.
-
-    Returns the tests with their ``false_positive_rate``. Writes ``split_p_values``, the histogram
-    that should look flat, and ``split_check``, which says whether the rate exceeds the level.
-    """
+def split_tests(
+    payers: DataFrame, seed: int, check: SplitCheck, also_by: Sequence[str] = ()
+) -> DataFrame:
+    """Welch's test on each pair of :func:`control_samples`."""
+    test = [*also_by, "replicate"]
     sides = (
-        control_samples(payers, seed)
+        control_samples(payers, seed, check, also_by)
         .withColumn("side", F.when(F.col("arm") == FIRST_CONTROL, 1).otherwise(2))
         # Adding each sample up in a fixed order makes reruns agree to the last bit.
-        .repartition("replicate")
-        .sortWithinPartitions("replicate", "side", "draw")
+        .repartition(*test)
+        .sortWithinPartitions(*test, "side", "draw")
     )
-    tests = materialize(
-        welch_ttest(sides, ["replicate"], "total_revenue")
-        .where(F.least("n1", "n2") > 0)
-        .select("replicate", "mean1", "mean2", "var1", "var2", "p_value")
-    )
-    rate = F.try_divide(F.count_if(F.col("p_value") < ALPHA), F.count("*"))
+    tests = welch_ttest(sides, test, "total_revenue").where(F.least("n1", "n2") > 0)
+    return tests.select(*test, "mean1", "mean2", "var1", "var2", "p_value")
+
+
+def split_outcome(alpha: float) -> list[Column]:
+    """Aggregates of :func:`split_tests`: how many there are, and whether too many reject."""
+    rate = F.try_divide(F.count_if(F.col("p_value") < alpha), F.count("*"))
+    exceeds = (rate > alpha).alias("exceeds_alpha")
+    return [F.count("*").alias("tests"), rate.alias("false_positive_rate"), exceeds]
+
+
+def check_split(
+    payers: DataFrame,
+    seed: int,
+    output: OutputFolder,
+    check: SplitCheck = SplitCheck(),
+    alpha: float = ALPHA,
+) -> DataFrame:
+    """Run the :func:`split_tests`; a sound split rejects at most about the share ``alpha``.
+
+    Returns the tests with their ``false_positive_rate``. Writes ``split_p_values``, the histogram
+    that should look flat, and ``split_check``, which says whether the rate exceeds the level.
+    """
+    tests = materialize(split_tests(payers, seed, check))
     written = output.write_all(
         {
             "split_p_values": lambda: histogram(tests, [], "p_value", P_VALUE_BINS),
-            "split_check": lambda: tests.agg(
-                F.count("*").alias("tests"),
-                rate.alias("false_positive_rate"),
-                (rate > ALPHA).alias("exceeds_alpha"),
-            ),
+            "split_check": lambda: tests.agg(*split_outcome(alpha)),
         }
     )
     outcome = written["split_check"].first()

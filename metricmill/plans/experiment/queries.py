@@ -1,5 +1,7 @@
 """The price experiment over a folder of input tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from metricmill.operators.bootstrap import (
 from metricmill.operators.normality import shapiro_wilk
 from metricmill.operators.sampling import sample_with_replacement
 from metricmill.plans.defaults import SEED
-from metricmill.plans.experiment import context, quality, revenue, verdicts
+from metricmill.plans.experiment import context, quality, readout, revenue, sensitivity, verdicts
 from metricmill.plans.experiment.dataset import Experiment, pooled_arm, revenue_units
 from metricmill.sources.scratch import materialize
 from metricmill.sources.sinks import OutputFolder
@@ -136,6 +138,30 @@ def experiment_detectable_effects(spark: SparkSession, data_dir: str) -> DataFra
     return context.detectable_effects(samples)
 
 
+def experiment_daily_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the verdict on revenue per payer appeared, and whether it held."""
+    return readout.daily_readout(Experiment.read(spark, data_dir).payments())
+
+
+def experiment_sensitivity_analysis(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    outlier_limits: Sequence[int] = (50_000, 200_000, 1_000_000),
+    alpha_percents: Sequence[int] = (1, 5),
+    resampling: Resampling = RESAMPLING,
+    split_check: quality.SplitCheck = quality.SplitCheck(),
+) -> DataFrame:
+    """The verdicts under several outlier limits and significance levels."""
+    experiment, output = Experiment.read(spark, data_dir), OutputFolder.at(spark, output_dir)
+    decided = sensitivity.run_sensitivity_analysis(
+        experiment, outlier_limits, alpha_percents, resampling, output, split_check
+    )
+    settings = ("outlier_limit", "alpha_percent", "metric", "segment")
+    sides = ("n_control", "n_test", "mean_control", "mean_test")
+    return decided.select(*settings, *sides, "z_aa", "z_ab", "reject")
+
+
 def payer_subsamples(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """A thousand samples of 40 different payers from each control arm."""
     return quality.control_samples(payers(spark, data_dir), seed)

@@ -1,9 +1,12 @@
 """Descriptions of what payers and buyers spend in each arm."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricmill.operators.histograms import histogram
+from metricmill.operators.reshape import stack_tagged
 from metricmill.operators.summaries import box_stats, describe
 from metricmill.plans.experiment.dataset import pooled_arm
 from metricmill.plans.rfm import scoring
@@ -32,10 +35,22 @@ def log_revenue_bins(payers: DataFrame) -> DataFrame:
     return bins.withColumnRenamed("frequency", "payers")
 
 
+def _regional_totals(units: DataFrame) -> DataFrame:
+    buyers = also_overall(units, "region").groupBy("uid", "arm", "region")
+    return buyers.agg(F.sum("revenue").alias("revenue"))
+
+
 def regional_summary(units: DataFrame) -> DataFrame:
     """Statistics of revenue per buyer by arm and region; ``all`` adds up a buyer's regions."""
-    buyers = also_overall(units, "region").groupBy("uid", "arm", "region")
-    return describe(buyers.agg(F.sum("revenue").alias("revenue")), ["arm", "region"], "revenue")
+    return describe(_regional_totals(units), ["arm", "region"], "revenue")
+
+
+def all_summaries(payers: DataFrame, units_by_metric: Mapping[str, DataFrame]) -> DataFrame:
+    """:func:`payer_summary` as ``metric`` total and each :func:`regional_summary`, in one job."""
+    totals = payers.withColumns({"region": F.lit(ALL_REGIONS), "revenue": F.col("total_revenue")})
+    samples = {metric: _regional_totals(units) for metric, units in units_by_metric.items()}
+    stacked = stack_tagged({"total": totals, **samples}, "metric")
+    return describe(stacked, ["metric", "arm", "region"], "revenue")
 
 
 def shared_revenue_bins(units: DataFrame) -> DataFrame:

@@ -254,3 +254,23 @@ SELECT ab.n1 AS n_control, ab.n2 AS n_test, ab.mean1 AS mean_control, ab.mean2 A
             WHEN reject THEN 'effect' ELSE 'no_effect' END AS verdict
 FROM (SELECT * FROM ({LOG_REVENUE_TTESTS}) WHERE comparison = 'A1_A2') AS aa
 POSITIONAL JOIN (SELECT * FROM ({LOG_REVENUE_TTESTS}) WHERE comparison = 'AA_B') AS ab"""
+
+DAILY_READOUT = f"""
+WITH days AS (SELECT DISTINCT paid_at::DATE AS as_of_date FROM ({PAYMENTS})),
+totals AS (
+    SELECT as_of_date, arm, sum(revenue) AS x
+    FROM days JOIN ({PAYMENTS}) ON paid_at::DATE <= as_of_date
+    GROUP BY as_of_date, arm, uid HAVING x > 0),
+varied AS (
+    SELECT as_of_date, comparison,
+           least(count(DISTINCT x) FILTER (side = 1), count(DISTINCT x) FILTER (side = 2)) AS sums
+    FROM ({_compared("FROM totals")}) GROUP BY ALL),
+tests AS (
+    SELECT *, if(sums > 1, p_value, NULL) AS p
+    FROM ({welch_tested(_compared("FROM totals"), "as_of_date, comparison,")}) NATURAL JOIN varied)
+SELECT as_of_date, coalesce(ab.n1, 0) AS n_control, coalesce(ab.n2, 0) AS n_test,
+       ab.mean1 AS mean_control, ab.mean2 AS mean_test, aa.p AS p_aa, ab.p AS p_ab,
+       0.05::DOUBLE / count(*) OVER () AS alpha,
+       coalesce(p_aa > alpha AND p_ab <= alpha, false) AS reject
+FROM days LEFT JOIN (FROM tests WHERE comparison = 'A1_A2') AS aa USING (as_of_date)
+LEFT JOIN (FROM tests WHERE comparison = 'AA_B') AS ab USING (as_of_date)"""

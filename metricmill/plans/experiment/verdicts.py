@@ -38,6 +38,11 @@ HYPOTHESES = TOTAL_HYPOTHESES + PRODUCT_HYPOTHESES
 TEST_COLUMNS = ("n1", "n2", "mean1", "mean2", "t_statistic", "df", "p_value")
 
 
+def hypotheses_at(alpha: float) -> list[tuple[str, str, float]]:
+    """All hypotheses for another overall significance level."""
+    return [(metric, segment, alpha * (level / ALPHA)) for metric, segment, level in HYPOTHESES]
+
+
 def controls_against_treatment(rows: DataFrame) -> DataFrame:
     """Put both controls on ``side`` 1 and the treatment on ``side`` 2."""
     return rows.withColumn("side", F.when(F.col("arm") == TREATMENT, 2).otherwise(1))
@@ -60,20 +65,20 @@ def per_comparison(tests: DataFrame) -> DataFrame:
     return complete(tests, {"comparison": COMPARISONS}, zero=["n1", "n2"])
 
 
-def _of(comparison: str, column: str) -> Column:
+def of_comparison(comparison: str, column: str) -> Column:
     return F.max(F.when(F.col("comparison") == comparison, F.col(column)))
 
 
 def side_by_side(tests: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
     """Fold the two comparisons of each group into one row."""
     return tests.groupBy(*keys).agg(
-        _of(AGAINST_TREATMENT, "n1").alias("n_control"),
-        _of(AGAINST_TREATMENT, "n2").alias("n_test"),
-        _of(AGAINST_TREATMENT, "mean1").alias("mean_control"),
-        _of(AGAINST_TREATMENT, "mean2").alias("mean_test"),
+        of_comparison(AGAINST_TREATMENT, "n1").alias("n_control"),
+        of_comparison(AGAINST_TREATMENT, "n2").alias("n_test"),
+        of_comparison(AGAINST_TREATMENT, "mean1").alias("mean_control"),
+        of_comparison(AGAINST_TREATMENT, "mean2").alias("mean_test"),
         *extra,
-        _of(BETWEEN_CONTROLS, "p_value").alias("p_aa"),
-        _of(AGAINST_TREATMENT, "p_value").alias("p_ab"),
+        of_comparison(BETWEEN_CONTROLS, "p_value").alias("p_aa"),
+        of_comparison(AGAINST_TREATMENT, "p_value").alias("p_ab"),
     )
 
 
@@ -120,7 +125,7 @@ def country_decisions(payers: DataFrame) -> DataFrame:
     countries = side_by_side(
         tests,
         ["country"],
-        _of(AGAINST_TREATMENT, "t_statistic").alias("t_ab"),
+        of_comparison(AGAINST_TREATMENT, "t_statistic").alias("t_ab"),
         varies_everywhere.alias("testable"),
     )
     tested = materialize(countries.where("testable").drop("testable"))

@@ -8,6 +8,7 @@ import pytest
 
 from metricmill.plans.experiment import analysis, explore, queries, sql, verdicts
 from metricmill.plans.experiment.dataset import ARMS, Experiment, revenue_units
+from metricmill.plans.experiment.quality import SplitCheck
 from metricmill.sources.csv_files import CsvFormat, write_csv
 from metricmill.sources.tables import read_table
 from tests.brute_force import slow_shapiro_w
@@ -59,6 +60,7 @@ def assert_plausible_p(p_value: float, first: np.ndarray, second: np.ndarray) ->
     (queries.subscription_coin_box_stats, sql.SUBSCRIPTION_COIN_BOXES),
     (queries.log_revenue_ttest, sql.LOG_REVENUE_TTESTS),
     (queries.subscription_ttest, sql.SUBSCRIPTION_TTESTS),
+    (queries.experiment_daily_readout, sql.DAILY_READOUT),
     (queries.country_welch_tests, sql.COUNTRY_DECISIONS),
     (queries.experiment_split_evenness, sql.SPLIT_EVENNESS),
     (queries.experiment_conversion_test, sql.CONVERSION_TESTS),
@@ -299,3 +301,26 @@ def test_the_job_writes_all_its_tables_from_files(spark, awkward_dir, tmp_path,
     kept = report.row_count - report.incomplete_rows - report.outlier_rows
     assert kept["users"] == stored(output, "users").count()
     assert kept["transactions"] == len(sql_frame(sql.PAYMENTS, awkward_dir))
+
+
+def test_verdicts_under_other_limits_and_levels(spark, data_dir, output):
+    found = queries.experiment_sensitivity_analysis(
+        spark, data_dir, output.root, split_check=SplitCheck(size=5, tests=30)
+    ).collect()
+    assert len({row[:4] for row in found}) == len(found) == 36
+
+    for row in (row for row in found if row.z_aa is not None and row.z_ab is not None):
+        level = row.alpha_percent / (100 if row.segment == "all" else 200)
+        p_aa, p_ab = (2 * NormalDist().cdf(-z) for z in (row.z_aa, row.z_ab))
+        assert row.reject == (p_ab <= level < p_aa)
+    for row in (row for row in found if row.metric == "total"):
+        payers = sql_frame(sql.PAYERS.replace("200000", str(row.outlier_limit)), data_dir)
+        control, test = (by_arm(payers, "total_revenue")[arm] for arm in ("AA", "B"))
+        error = math.sqrt((control.var() + test.var()) / max(len(control), len(test)))
+        z = abs(control.mean() - test.mean()) / error
+        assert (row.n_control, row.n_test) == (len(control), len(test))
+        assert row.z_ab == pytest.approx(z, abs=0.2 + 0.1 * z)
+
+    assert rows_of(stored(output, "split_checks"), "tests") == [(30,)] * 3
+    removed = rows_of(stored(output, "removed_rows").groupBy("outlier_limit").sum("outlier_rows"))
+    assert removed[0][1] >= removed[1][1] >= removed[2][1] and removed[0][1] > 0
