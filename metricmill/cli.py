@@ -14,17 +14,22 @@ from metricmill.plans.alerts.monitor import run_alert_check
 from metricmill.plans.defaults import SEED
 from metricmill.plans.engagement.study import run_feed_study
 from metricmill.plans.events import read_feed, read_messages
-from metricmill.plans.experiment.analysis import run_price_experiment
-from metricmill.plans.experiment.dataset import ARMS
-from metricmill.plans.ingest.extract import extract_messages
-from metricmill.plans.ingest.layouts import LAYOUTS
+from metricmill.plans.experiment.analysis import Design, run_price_experiment
+from metricmill.plans.experiment.dataset import ARMS, OUTLIER_REVENUE
+from metricmill.plans.experiment.quality import SplitCheck
+from metricmill.plans.ingest import scheduled
+from metricmill.plans.ingest.event_store import EVENT_TABLES
+from metricmill.plans.ingest.extract import extract_events
+from metricmill.plans.ingest.layouts import FEED, LAYOUTS
 from metricmill.plans.ingest.lines import read_lines
 from metricmill.plans.ingest.loading import load_export
+from metricmill.plans.kpi.daily import NEW_USER_DAYS
 from metricmill.plans.kpi.report import run_daily_report
 from metricmill.plans.rfm.segmentation import run_segmentation
 from metricmill.session import job_session
 from metricmill.sources.csv_files import CsvFormat
 from metricmill.sources.database import Database
+from metricmill.sources.scratch import scratch_scope
 from metricmill.sources.sinks import OutputFolder
 from metricmill.sources.tables import read_table
 from metricmill.streaming import queries as streaming
@@ -50,7 +55,7 @@ def _csv_format(separator: str, header: str | None, multiline: bool) -> CsvForma
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Post yesterday's key figures to the outbox."""
     feed, messages = read_feed(spark, args.data), read_messages(spark, args.data)
-    run_daily_report(feed, messages, args.today, args.output)
+    run_daily_report(feed, messages, args.today, args.output, args.lookback_days)
 
 
 def alert(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -82,20 +87,47 @@ def experiment(spark: SparkSession, args: argparse.Namespace) -> None:
     regions = read_table(spark, args.data, "country_regions")
     headers = (args.user_header, args.transaction_header)
     formats = (_csv_format(";", header, args.multiline) for header in headers)
-    run_price_experiment(spark, users, transactions, regions, args.seed, args.output, *formats)
+    design = Design(args.alpha, args.replicates, SplitCheck(args.split_size, args.split_tests))
+    limit, seed = args.outlier_limit, args.seed
+    run_price_experiment(
+        spark, users, transactions, regions, seed, args.output, *formats, limit, design
+    )
 
 
+@scratch_scope()
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load dirty export files, and quarantine their broken lines."""
-    lines = read_lines(spark, args.files, args.dataset)
-    load_export(lines, LAYOUT_OF_DATASET[args.dataset], OutputFolder(spark, args.output))
+    """Load dirty export files and quarantine their broken lines; feed rows join the stored feed."""
+    lines = read_lines(spark, args.files, args.dataset, args.name_folders)
+    layout, output = LAYOUT_OF_DATASET[args.dataset], OutputFolder(spark, args.output)
+    if layout is FEED:
+        scheduled.add_feed_exports(lines, output)
+    else:
+        load_export(lines, layout, output)
 
 
-def extract(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Copy the last eight days of messages out of a database."""
+@scratch_scope()
+def restate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add feed exports to the stored events, restate the days they touch and post the report."""
+    lines = read_lines(spark, args.files, FEED.name, args.name_folders)
+    store, output = OutputFolder(spark, args.data), OutputFolder(spark, args.output)
+    scheduled.run_export_report(lines, store, args.today, output, args.lookback_days)
+
+
+def _from_database(job: Callable, spark: SparkSession, args: argparse.Namespace) -> None:
     properties = json.loads(args.connection.read_text())
     database = Database(properties.pop("url"), properties)
-    extract_messages(database, args.table, args.today, OutputFolder(spark, args.output))
+    tables = dict(zip(EVENT_TABLES, args.tables, strict=True))
+    job(database, args.now, OutputFolder(spark, args.output), args.lookback_days, tables)
+
+
+def extract(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring the stored feed and messages up to date from a database."""
+    _from_database(extract_events, spark, args)
+
+
+def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Extract from a database, then post the report and any alerts."""
+    _from_database(scheduled.run_database_monitoring, spark, args)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -109,6 +141,17 @@ def _add_csv_options(options: argparse.ArgumentParser, *header_flags: str) -> No
         options.add_argument(flag, help="all titles in file order, such as 'Shop,Total=amount'")
 
 
+def _add_lookback_option(options: argparse.ArgumentParser) -> None:
+    meaning = "the history in which a new user must not have been seen"
+    options.add_argument("--lookback-days", type=int, default=NEW_USER_DAYS, help=meaning)
+
+
+def _add_export_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("files", nargs="+")
+    meaning = "how many folders above a file belong to its name"
+    options.add_argument("--name-folders", type=int, default=0, help=meaning)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="metricmill", description="Product analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
@@ -122,8 +165,12 @@ def build_parser() -> argparse.ArgumentParser:
             options.add_argument("--data", required=True, help="folder of the input tables")
         return options
 
-    options = command(report, reads_tables=True)
-    options.add_argument("--today", type=date.fromisoformat, default=date.today())
+    for job in (report, restate):
+        options = command(job, reads_tables=True)
+        options.add_argument("--today", type=date.fromisoformat, default=date.today())
+        _add_lookback_option(options)
+        if job is restate:
+            _add_export_options(options)
 
     options = command(alert, reads_tables=True)
     options.add_argument("--now", type=datetime.fromisoformat, default=datetime.now())
@@ -141,16 +188,23 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--users", nargs=len(ARMS), metavar=ARMS, required=True)
     options.add_argument("--transactions", nargs=len(ARMS), metavar=ARMS, required=True)
     options.add_argument("--seed", type=int, default=SEED)
+    options.add_argument("--outlier-limit", type=int, default=OUTLIER_REVENUE, help="in cents")
+    options.add_argument("--alpha", type=float, default=Design.alpha)
+    options.add_argument("--replicates", type=int, default=Design.replicates)
+    options.add_argument("--split-size", type=int, default=SplitCheck.size, help="payers per side")
+    options.add_argument("--split-tests", type=int, default=SplitCheck.tests)
     _add_csv_options(options, "--user-header", "--transaction-header")
 
-    options = command(extract, reads_tables=False)
-    options.add_argument("connection", type=Path, help="JSON file with the JDBC url and properties")
-    options.add_argument("--table", default="message_actions")
-    options.add_argument("--today", type=date.fromisoformat, default=date.today())
+    for job in (extract, monitor):
+        options = command(job, reads_tables=False)
+        options.add_argument("connection", type=Path, help="JSON file with JDBC url and properties")
+        options.add_argument("--tables", nargs=2, metavar=EVENT_TABLES, default=EVENT_TABLES)
+        options.add_argument("--now", type=datetime.fromisoformat, default=datetime.now())
+        _add_lookback_option(options)
 
     options = command(load, reads_tables=False)
     options.add_argument("dataset", choices=LAYOUT_OF_DATASET)
-    options.add_argument("files", nargs="+")
+    _add_export_options(options)
 
     options = command(stream, reads_tables=True)
     options.add_argument("table", choices=STREAMS)

@@ -10,6 +10,7 @@ from metricmill.operators.summaries import correlation_matrix
 from metricmill.plans.engagement import hourly, posts, users
 from metricmill.sources.csv_files import COMMAS, CsvFormat, Paths, read_csv
 from metricmill.sources.schemas import FEED_ACTIONS
+from metricmill.sources.scratch import scratch_scope
 from metricmill.sources.sinks import OutputFolder
 
 USED_COLUMNS = ("user_id", "post_id", "action", "event_time")
@@ -58,6 +59,7 @@ def run_feed_study(
     return study_feed(output.write("actions", actions), output)
 
 
+@scratch_scope()
 def study_feed(feed: DataFrame, output: OutputFolder) -> DataFrame:
     """Write the study's tables and return the post table.
 

@@ -1,7 +1,7 @@
 """What each kind of export looks like, and how it is stored."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -20,7 +20,7 @@ class ExportLayout:
         arms: The experiment arm of each of its datasets. The table is then stored by ``arm``.
         dated_by: A time field. The table is then stored by its ``event_date``.
         zero_when_missing: Fields in which an empty value means 0.
-        needs_every_field: Whether a line with an empty field is set aside as incomplete.
+        needed_fields: A line in which one of these is empty is set aside as incomplete.
     """
 
     name: str
@@ -29,7 +29,7 @@ class ExportLayout:
     arms: Mapping[str, str] = field(default_factory=dict)
     dated_by: str | None = None
     zero_when_missing: tuple[str, ...] = ()
-    needs_every_field: bool = False
+    needed_fields: Sequence[str] = ()
 
     @property
     def datasets(self) -> list[str]:
@@ -41,11 +41,17 @@ def _per_arm(kind: str) -> dict[str, str]:
 
 
 FEED = ExportLayout("feed", schemas.FEED_EXPORT, ",", dated_by="event_time")
+# The feed that the report reads has no place for an action without a time.
+TIMED_FEED = replace(FEED, needed_fields=["event_time"])
 INVOICES = ExportLayout("invoices", schemas.INVOICES, ",")
 PROFILES = ExportLayout(
     "users", schemas.USERS, ";", arms=_per_arm("users"), zero_when_missing=ZERO_WHEN_MISSING
 )
 TRANSACTIONS = ExportLayout(
-    "transactions", schemas.TRANSACTIONS, ";", arms=_per_arm("transactions"), needs_every_field=True
+    "transactions",
+    schemas.TRANSACTIONS,
+    ";",
+    arms=_per_arm("transactions"),
+    needed_fields=schemas.TRANSACTIONS.names,
 )
 LAYOUTS = (FEED, INVOICES, PROFILES, TRANSACTIONS)

@@ -1,5 +1,7 @@
 """Text files as a table of numbered lines, which is what the export loads take."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,14 +9,20 @@ from metricmill.operators.ranking import number_rows
 from metricmill.sources.csv_files import Paths
 
 
-def read_lines(spark: SparkSession, paths: Paths, dataset: str) -> DataFrame:
+def read_lines(spark: SparkSession, paths: Paths, dataset: str, folders: int = 0) -> DataFrame:
     """One row per line: ``dataset``, ``file_name``, ``line_no`` from 1, and ``line_text``.
 
-    Large files are read and numbered in parallel. A file is known by its name without the folder,
-    so a file that was moved is not loaded twice, and the names within a dataset must differ.
+    Large files are read and numbered in parallel. A file is known by its name, so that one which
+    was moved is not loaded twice. Where names repeat, as in ``12/feed.csv`` and ``13/feed.csv``,
+    make the last ``folders`` part of the name; two files of one name are an error.
     """
-    lines = spark.read.text(paths).select(
-        "_metadata.file_name",
+    texts = spark.read.text(paths)
+    names = Counter("/".join(path.split("/")[-1 - folders :]) for path in texts.inputFiles())
+    if repeated := sorted(name for name, files in names.items() if files > 1):
+        raise ValueError(f"several files are named {repeated[0]}; tell them apart by their folders")
+    in_folders = F.substring_index("_metadata.file_path", "/", -1 - folders)
+    lines = texts.select(
+        (in_folders if folders else F.col("_metadata.file_name")).alias("file_name"),
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("place_in_block"),
         F.col("value").alias("line_text"),

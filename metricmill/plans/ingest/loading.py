@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from metricmill.functions.delimited import parse_field, split_fields
 from metricmill.operators.joins import lookup
 from metricmill.plans.ingest.layouts import ExportLayout
-from metricmill.sources.scratch import materialize
+from metricmill.sources.scratch import materialize, scratch_scope
 from metricmill.sources.sinks import OutputFolder
 
 OK = "ok"
@@ -21,16 +21,17 @@ def parse_lines(lines: DataFrame, layout: ExportLayout) -> DataFrame:
     """The export's lines after the header, each with its ``status`` and typed fields.
 
     The status is ``bad_shape`` for wrong quoting or a wrong number of fields, ``bad_value`` for a
-    field that does not fit its type, ``incomplete`` where the layout needs every field, and else
+    field that does not fit its type, ``incomplete`` if one that the layout needs is empty, and else
     ``ok``. Only lines that are ok have values.
     """
     names = layout.schema.names
     text = {name: F.get("_fields", index) for index, name in enumerate(names)}
     misfit = reduce(or_, ((text[name] != "") & F.col(name).isNull() for name in names))
+    lacking = reduce(or_, (text[name] == "" for name in layout.needed_fields), F.lit(False))
     status = (
         F.when(~F.array_size("_fields").eqNullSafe(len(names)), "bad_shape")
         .when(misfit, "bad_value")
-        .when(F.array_contains("_fields", "") & layout.needs_every_field, "incomplete")
+        .when(lacking, "incomplete")
         .otherwise(OK)
     )
 
@@ -59,13 +60,15 @@ def _folders(layout: ExportLayout) -> dict[str, Column]:
     return folders
 
 
+@scratch_scope()
 def load_export(lines: DataFrame, layout: ExportLayout, output: OutputFolder) -> DataFrame:
     """Add the export's lines to its stored table, and return all lines that are stored there.
 
     One pass writes two tables below ``<layout.name>``: the typed rows to ``outcome=accepted``,
     and the other lines, with their text and status, to ``outcome=quarantined``. Lines are known
     by file and number, and only unknown ones are added. So loading files again adds nothing, and
-    after a stop it adds just what is missing.
+    after a stop it adds just what is missing. A file that has a known name but another text in
+    any line is refused, and nothing of the load is stored.
     """
     folders = _folders(layout)
 
@@ -73,6 +76,7 @@ def load_export(lines: DataFrame, layout: ExportLayout, output: OutputFolder) ->
         evidence = F.when(F.col("status") != OK, F.col("line_text"))
         return parse_lines(new_lines, layout).withColumns({"line_text": evidence, **folders})
 
+    lines = lines.withColumn("line_checksum", F.hash("line_text"))
     rows = to_store(lines)
     if output.find(f"{layout.name}/outcome=*"):
         offered = lines.where(F.col("dataset").isin(layout.datasets))
@@ -83,13 +87,22 @@ def load_export(lines: DataFrame, layout: ExportLayout, output: OutputFolder) ->
     return output.append(layout.name, rows, *folders)
 
 
-def _not_stored(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """The lines that the table lacks. Only what it holds of the same files is shuffled."""
+def of_same_files(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    """The stored rows that came from files of the same names as the lines."""
     files = materialize(lines.select("file_name").distinct())
     # Exports are named in sequence, so this range lets the scan skip most earlier loads.
     first, last = files.agg(F.min("file_name"), F.max("file_name")).first()
-    candidates = stored.where(F.col("file_name").between(first, last)).select(LINE_IDENTITY)
-    loaded = lookup(candidates, files, ["file_name"], "left_semi")
+    candidates = stored.where(F.col("file_name").between(first, last))
+    return lookup(candidates, files, ["file_name"], "left_semi")
+
+
+def _not_stored(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """The lines that the table lacks. Only what it holds of the same files is shuffled."""
+    earlier = F.col("line_checksum").alias("earlier_checksum")
+    loaded = of_same_files(stored, lines).select(*LINE_IDENTITY, earlier)
+    changed = lines.join(loaded, LINE_IDENTITY).where("line_checksum != earlier_checksum")
+    if line := changed.select(LINE_IDENTITY).first():
+        raise ValueError(f"line {line.line_no} of {line.file_name} is not the one loaded before")
     return lines.join(loaded, LINE_IDENTITY, "left_anti").select(lines.columns)
 
 

@@ -33,6 +33,7 @@ def _parsed_lines(layout: layouts.ExportLayout) -> str:
     columns = [(f.name, f"fields[{i}]", f.dataType) for i, f in enumerate(layout.schema, start=1)]
     values = ", ".join(f"{_typed(text, t.simpleString())} AS {name}" for name, text, t in columns)
     misfit = " OR ".join(f"({text} <> '' AND {name} IS NULL)" for name, text, _ in columns)
+    needed = ", ".join(text for name, text, _ in columns if name in layout.needed_fields)
     fills = {name: "0" if name in layout.zero_when_missing else "NULL" for name, _, _ in columns}
     kept = ", ".join(
         f"CASE WHEN status = 'ok' THEN coalesce({name}, {fill}) END AS {name}"
@@ -44,8 +45,7 @@ def _parsed_lines(layout: layouts.ExportLayout) -> str:
     FROM (SELECT *,
                  CASE WHEN len(fields) IS DISTINCT FROM {len(columns)} THEN 'bad_shape'
                       WHEN {misfit} THEN 'bad_value'
-                      WHEN {layout.needs_every_field} AND list_contains(fields, '')
-                          THEN 'incomplete'
+                      WHEN list_contains([{needed}], '') THEN 'incomplete'
                       ELSE 'ok' END AS status
           FROM (SELECT *, {values}
                 FROM (SELECT *, {_fields("line_text", layout.separator)} AS fields
@@ -53,6 +53,7 @@ def _parsed_lines(layout: layouts.ExportLayout) -> str:
 
 
 FEED_LINES = _parsed_lines(layouts.FEED)
+TIMED_FEED_LINES = _parsed_lines(layouts.TIMED_FEED)
 INVOICE_LINES = _parsed_lines(layouts.INVOICES)
 PROFILE_LINES = _parsed_lines(layouts.PROFILES)
 TRANSACTION_LINES = _parsed_lines(layouts.TRANSACTIONS)

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from metricmill import cli
 from metricmill.operators.reshape import literal_table
 from metricmill.session import local_session
 from metricmill.sources.schemas import TABLES
@@ -52,6 +53,20 @@ def output(spark: SparkSession, tmp_path: Path) -> OutputFolder:
     return OutputFolder(spark, str(tmp_path / "output"))
 
 
+@pytest.fixture
+def run(spark: SparkSession, output: OutputFolder, monkeypatch: pytest.MonkeyPatch) -> Callable:
+    """Runs a command into the output folder, and checks that it leaves no intermediate table."""
+    monkeypatch.setattr(cli, "job_session", lambda name: spark)
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+
+    def run_command(*arguments: object) -> None:
+        before = set(scratch.glob("*/intermediate-*"))
+        cli.main([*map(str, arguments), "--output", output.root])
+        assert set(scratch.glob("*/intermediate-*")) == before
+
+    return run_command
+
+
 @pytest.fixture
 def table(spark: SparkSession) -> Callable[[str, Iterable[dict | tuple]], DataFrame]:
     """Builds an input table from a few rows."""

@@ -1,6 +1,5 @@
 import pytest
 
-from metricmill import cli
 from metricmill.plans.ingest import layouts, loading
 from metricmill.sources.csv_files import COMMAS, SEMICOLONS, write_csv
 from metricmill.sources.merged_table import MergedTable
@@ -9,12 +8,6 @@ from metricmill.sources.tables import read_table
 from tests.support import at, rows_of, stored
 
 
-@pytest.fixture
-def run(spark, output, monkeypatch):
-    monkeypatch.setattr(cli, "job_session", lambda name: spark)
-    return lambda *arguments: cli.main([*arguments, "--output", output.root])
-
-
 @pytest.fixture
 def export(spark, sample_dir, tmp_path):
     def exported(name: str, csv=SEMICOLONS) -> str:
@@ -54,8 +47,15 @@ def test_the_experiment_takes_its_files_in_the_order_of_the_arms(run, export, sa
     users, transactions = (
         [export(f"{kind}_{arm}") for arm in ("a1", "a2", "b")] for kind in ("users", "transactions")
     )
-    run("experiment", "--data", sample_dir, "--users", *users, "--transactions", *transactions)
+    files = ["--data", sample_dir, "--users", *users, "--transactions", *transactions]
+    options = "--outlier-limit 50000 --alpha 0.1 --replicates 1 --split-size 2 --split-tests 7"
+    run("experiment", *files, *options.split())
     verdicts = stored(output, "verdicts").collect()
+    assert {row.alpha for row in verdicts} == {0.1, 0.05}
+    # A single replicate has no spread.
+    assert {row.verdict for row in verdicts} == {"not_testable"}
+    assert max(rows_of(stored(output, "payers"), "total_revenue")) <= (50_000,)
+    assert stored(output, "split_check").first().tests == 7
     assert len(verdicts) == 6
     assert all(row.n_control > row.n_test > 0 for row in verdicts)
 
