@@ -24,7 +24,7 @@ from metricmill.sources.sinks import OutputFolder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, and those unlike every language that the corpus is labelled in."""
+    """Drop texts without letters, and those unlike every labelled language of the corpus."""
     return keep_identified(docs, learn_profiles(docs))
 
 
@@ -34,7 +34,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat ten words in a row of a benchmark item, or all of a shorter one."""
+    """Drop documents that repeat ten words in a row of a benchmark item, or a whole short one."""
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
