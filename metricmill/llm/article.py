@@ -71,7 +71,8 @@ def _without_clutter(page: Node, terms: dict[Node, Term]) -> _Part | None:
             if term.link_chars > MAX_LINK_SHARE * term.chars and not in_heading:
                 return None
             is_template = term.constant is not None and term.pages >= TEMPLATE_PAGES
-            return _Part(node, term, [], 0 if is_template else term.chars / term.pages / turns[term])
+            usual_length = term.chars / term.pages / turns[term]
+            return _Part(node, term, [], 0 if is_template else usual_length)
 
         words = _words(node.names) if node.names else frozenset()
         if node.tag in CLUTTER_TAGS:

@@ -75,7 +75,8 @@ def loser_tree_merge[Key](runs: Sequence[Iterable[Key]]) -> Iterator[int]:
     heads = [head(run) for run in range(size)]
     losers, winners = [0] * size, [0] * size + list(range(size))
     for node in range(size - 1, 0, -1):
-        winners[node], losers[node] = sorted(winners[2 * node : 2 * node + 2], key=heads.__getitem__)
+        players = winners[2 * node : 2 * node + 2]
+        winners[node], losers[node] = sorted(players, key=heads.__getitem__)
     winner = winners[1] if size else None
     while size and not heads[winner][0]:
         yield winner

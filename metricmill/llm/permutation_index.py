@@ -9,6 +9,7 @@ popular pivot or a mass of equal vectors is therefore spread over all tasks.
 """
 
 import math
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -61,7 +62,7 @@ def build_index(
 
     A row takes no part if its id is null, or its vector is null, empty, zero, or holds a null or
     non-finite component, or has another length than most. An id that repeats counts once, with its
-    smallest vector. Other columns are ignored, and an empty table gives an index that finds nothing.
+    smallest vector. Other columns are ignored, and the index of an empty table finds nothing.
     """
     with scratch_scope() as scope:
         usable = materialize(_usable(embeddings, vec_id, vector))
@@ -133,9 +134,10 @@ def measure_recall(
 
     The truth comes from measuring every vector, so pass a small set of queries.
     """
-    truth = search(index, queries, k, candidates=2**62)
-    found = search(index, queries, k, candidates).select("query_id", "vec_id", F.lit(1).alias("hit"))
-    return truth.join(found, ["query_id", "vec_id"], "left").agg(F.avg(F.zeroifnull("hit"))).first()[0]
+    truth = search(index, queries, k, candidates=sys.maxsize)
+    found = search(index, queries, k, candidates).withColumn("hit", F.lit(1))
+    compared = truth.join(found, ["query_id", "vec_id"], "left")
+    return compared.agg(F.avg(F.zeroifnull("hit"))).first()[0]
 
 
 def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:

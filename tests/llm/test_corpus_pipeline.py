@@ -41,7 +41,8 @@ def test_every_stage_takes_effect_and_spares_clean_documents(spark, frame, tmp_p
     masked = f"{prose(5, 50)} password=[SECRET]"
     assert rows_of(stages[3].exceptAll(source), "text", "n_chars") == [(masked, len(masked))]
     packed = b"".join(ids for *_, ids in rows_of(pieces, "doc_id", "piece", "ids"))
-    expected = [i for text in (story, long_text, masked, prose(9, 3)) for i in (*token_ids(text), 0)]
+    texts = story, long_text, masked, prose(9, 3)
+    expected = [i for text in texts for i in (*token_ids(text), 0)]
     assert np.frombuffer(packed, "<u4").tolist() == expected
 
 

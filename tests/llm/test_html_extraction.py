@@ -85,14 +85,15 @@ def test_a_lone_page_and_copies_of_one_article(name):
 
 
 def test_markup_references_and_white_space():
-    source = """<TITLE>t</TITLE><script>var s = "</p><p>no";</script><style>p {}</style><!-- <p>no -->
+    source = """<TITLE>t</TITLE><script>var s = "</p><p>no";</script><style>p {}</style>
+        <!-- <p>no -->
         <article><P title="a>b">Fish &amp;amp;\n chi<b>ps</b>&nbsp;&#x21; 1 < 2<br>next<p hidden>no
         <ul><li>one<li><a href=x>two</a> and more</ul></span></div><p>cut <i"""
     expected = ["Fish &amp; chips ! 1 < 2", "next", "one", "two and more", "cut"]
     assert article_blocks(parse_page(source), None) == expected
 
 
-SOUP = "<div> </div> <p> </p> <h1> <li> <article> <a href=x> <br> <!-- < & x y <div class=ad>".split()
+SOUP = "<div>,</div>,<p>,</p>,<h1>,<li>,<article>,<a href>,<br>,<!--,<,&,x,y,<p id=ad>".split(",")
 
 
 @given(st.lists(st.lists(st.sampled_from(SOUP), max_size=70).map(" ".join), min_size=1, max_size=5))

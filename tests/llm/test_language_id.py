@@ -37,7 +37,8 @@ def profiles(spark):
 @given(st.text("aB é語𐐀.1\n", max_size=30))
 def test_ngrams_are_those_of_the_padded_words(text):
     ngrams, counts = language_id._count_ngrams(text, LETTERS)
-    assert dict(zip(map(language_id.spell_ngram, ngrams), counts, strict=True)) == ngram_counts(text)
+    spelt = map(language_id.spell_ngram, ngrams)
+    assert dict(zip(spelt, counts, strict=True)) == ngram_counts(text)
 
 
 def test_predictions_equal_the_literal_out_of_place_measure(frame, profiles):

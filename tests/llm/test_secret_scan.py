@@ -33,7 +33,7 @@ def literal_rule_spans(text: str) -> list[tuple[str, int, int]]:
         ("access", re.finditer("AKIA[A-Z0-9]+", text), 0, 16),
         ("hex", re.finditer("[0-9a-f]+", text), 0, 32),
     ]
-    spans = [(k, *m.span(g)) for k, matches, g, least in rules for m in matches if len(m[g]) >= least]
+    spans = [(k, *m.span(g)) for k, found, g, least in rules for m in found if len(m[g]) >= least]
     return sorted(spans, key=lambda span: span[1])
 
 
@@ -85,8 +85,8 @@ def test_redaction_reaches_what_only_the_learnt_format_knows(frame):
     docs = frame([(text, -1) for text in texts], "text string, n_chars long")
     cleaned = redact_secrets(docs, learn_formats(rule_labelled_credentials(docs)), length="n_chars")
     assert cleaned.dtypes == docs.dtypes
-    expected = [("clean", -1), *[('token = "[SECRET]"', 18)] * 30, ("é [SECRET] end", 14), (None, -1)]
-    assert rows_of(cleaned) == expected
+    masked = [('token = "[SECRET]"', 18)] * 30 + [("é [SECRET] end", 14)]
+    assert rows_of(cleaned) == [("clean", -1), *masked, (None, -1)]
 
 
 def test_an_empty_table(frame):

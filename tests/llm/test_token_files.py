@@ -28,7 +28,8 @@ def test_the_layout_is_that_of_stream_vbyte():
     assert (control.tolist(), data.tolist()) == ([0b11_10_01_00], list(range(1, 11)))
 
 
-def test_the_query_reads_back_every_document(spark, sample_dir, tmp_path, token_ids, many_partitions):
+@pytest.mark.usefixtures("many_partitions")
+def test_the_query_reads_back_every_document(spark, sample_dir, tmp_path, token_ids):
     expected, start = [], 0
     for doc in sorted(sample_rows(sample_dir, "documents"), key=lambda doc: doc["doc_id"]):
         ids = np.array([*token_ids(doc["text"]), 1], "<u4")
@@ -44,7 +45,7 @@ def test_the_query_reads_back_every_document(spark, sample_dir, tmp_path, token_
 
 def test_odd_rows_over_many_files(spark, frame, tmp_path, monkeypatch, tokenizer_path, token_ids):
     monkeypatch.setattr(task_files, "FILE_BYTES", 1000)
-    rows = [(None, "no id"), (-5, None), (0, ""), (1, prose(1, 500) * 1000), (2, "twice"), (2, "twice")]
+    rows = [(None, "no id"), (-5, None), (0, ""), (1, prose(1, 500) * 1000), *[(2, "twice")] * 2]
     folder = tmp_path / "with blank"
     docs = frame([(*row, 0) for row in reversed(rows)], f"{DOCS}, ids int")
     write_token_files(docs, str(folder), tokenizer_path, 1)
@@ -55,7 +56,8 @@ def test_odd_rows_over_many_files(spark, frame, tmp_path, monkeypatch, tokenizer
     stored = rows_of(read_token_files(spark, str(folder)), "start", "doc_id", "ids")
     found = [(doc_id, np.frombuffer(ids, "<u4").tolist()) for _, doc_id, ids in stored]
     assert found == [(doc_id, [*token_ids(text), 1]) for doc_id, text in rows]
-    assert [start for start, *_ in stored[1:]] == np.cumsum([len(i) for _, i in found])[:-1].tolist()
+    ends = np.cumsum([len(ids) for _, ids in found]).tolist()
+    assert [start for start, *_ in stored] == [0, *ends[:-1]]
 
 
 def test_an_empty_table_and_a_used_folder(spark, frame, tmp_path, tokenizer_path):

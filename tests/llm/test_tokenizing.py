@@ -19,7 +19,8 @@ def test_ids_are_those_of_the_whole_text_also_with_a_full_memo(spark, monkeypatc
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=5))
     def check(texts):
         batches = encode([pa.record_batch({"text": pa.array(texts, pa.string())})])
-        found = [np.frombuffer(ids, "<u4").tolist() for b in batches for ids in b["ids"].to_pylist()]
+        coded = (ids for batch in batches for ids in batch["ids"].to_pylist())
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in coded]
         assert found == [[*library.encode(t, add_special_tokens=False).ids, 7] for t in texts]
 
     check()

@@ -25,7 +25,7 @@ def test_odd_rows_survive_the_archive(spark, frame, tmp_path):
     # Made up for the test: a payload and an address that imitate the format's own framing.
     tricky, injected = "é\r\n\r\nWARC/1.1\r\n\0", "http://a.org/ \r\nWARC-Type: revisit"
     large, small, huge = "é" * 500, "x" * 999, prose(1, 300_000)
-    rows = [(1, "u", large), (2, None, large), (2, None, large), (None, "u", large), (3, "u", small)]
+    rows = [(1, "u", large), *[(2, None, large)] * 2, (None, "u", large), (3, "u", small)]
     rows += [(4, "u", small), (5, injected, tricky), (6, "", None), (7, "u", ""), (8, "u", huge)]
     write_warc(frame([(*row, 0) for row in rows], f"{PAGES}, digest int"), str(tmp_path))
 
@@ -40,7 +40,8 @@ def test_odd_rows_survive_the_archive(spark, frame, tmp_path):
     assert rows_of(capture_histories(records), "position") == [(i,) for i in range(len(rows))]
 
     def stored(record) -> bytes:
-        return gzip.decompress((tmp_path / record.file).read_bytes()[record.offset :][: record.bytes])
+        archive = (tmp_path / record.file).read_bytes()
+        return gzip.decompress(archive[record.offset : record.offset + record.bytes])
 
     found = by_id(records, "page_id")
     assert found[5].url == "http://a.org/%20%0D%0AWARC-Type:%20revisit"
