@@ -31,13 +31,14 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
             tasks = math.ceil(links.count() / links_per_task)
             if levels and not tasks:
                 break
-            roots = _local_roots(links.repartition(max(tasks, 1), "a", "b"), level)
+            shares = links.repartition(max(tasks, 1))
+            roots = _local_roots(shares, level).repartition("node").distinct()
             # A node has at most one root from each task.
             first_root = F.min(F.struct("priority", "root")).over(Window.partitionBy("node")).root
             merged = materialize(roots.select("node", "root", first_root.alias("component")))
             levels.append(merged.where("root = component").select("node", "component"))
-            links = merged.where("root != component").select("root", "component").distinct()
-            links = links.toDF("a", "b")
+            between_roots = merged.where("root != component").select("root", "component")
+            links = between_roots.toDF("a", "b").distinct()
         labels = levels.pop()
         for finer in reversed(levels):
             labels = relabel(finer, labels)
