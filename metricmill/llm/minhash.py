@@ -38,7 +38,7 @@ class Similarity:
 
     def holds[Count](self, common: Count, size: Count, other_size: Count) -> Count:
         """Whether sets of two sizes with so many common shingles are linked; works elementwise."""
-        return common * 100 >= (size + other_size - common) * self.min_percent
+        return common * (100 + self.min_percent) >= (size + other_size) * self.min_percent
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:

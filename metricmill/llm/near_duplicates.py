@@ -122,7 +122,11 @@ def _with_hubs(members: DataFrame, order: Column) -> DataFrame:
     """The members of the buckets that hold several components, with the first as ``hub``."""
     hubs = (
         members.groupBy("bucket")
-        .agg(F.min_by("node", order).alias("hub"), _several("component").alias("open"))
+        .agg(
+            F.min_by("node", order).alias("hub"),
+            F.min_by("component", order).alias("hub_component"),
+            _several("component").alias("open"),
+        )
         .where("open")
         .drop("open")
     )
@@ -147,22 +151,27 @@ def _merge_bucket_mates(
         layout = materialize(_block_layout(members, block_shingles))
         # Settling is quadratic in the blocks of outsiders, so stars go on while they shrink those.
         if layout.where("outer_blocks > 1").isEmpty() or merges.isEmpty():
-            yield connected_components(_settle(lookup(members, layout, ["bucket"]), sets, similarity))
+            laid_out = lookup(members, layout, ["bucket"])
+            yield connected_components(_settle(laid_out, sets, similarity))
             return
-        members = _with_hubs(members, F.col("size") - F.col("shared"))
+        members = _with_hubs(members, F.struct(F.col("size") - F.col("shared"), "node"))
 
 
 def _star_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of components that a confirmed edge between a hub and a spoke joins."""
-    nodes = sets.join(members.select("node", "component").distinct(), "node")
-    hubs = nodes.toDF("hub", "hub_shingles", "hub_component")
-    edges = members.where("node != hub").select("node", "hub").distinct()
-    common = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")
+    edges = (
+        members.where("component != hub_component")
+        .select("hub", "node", "hub_component", "component")
+        .distinct()
+        .toDF("node", "spoke", "a", "b")
+    )
+    size, other_size = (F.size(name).cast("long") for name in ("shingles", "spoke_shingles"))
+    common = F.size(F.array_intersect("shingles", "spoke_shingles")).cast("long")
     return (
-        lookup(edges.join(nodes, "node"), hubs, ["hub"])
-        .where("component != hub_component")
-        .where(similarity.holds(common, F.size("shingles").cast("long"), F.size("hub_shingles")))
-        .select(F.col("component").alias("a"), F.col("hub_component").alias("b"))
+        lookup(edges, sets, ["node"])
+        .join(sets.toDF("spoke", "spoke_shingles"), "spoke")
+        .where(similarity.holds(common, size, other_size))
+        .select("a", "b")
     )
 
 
@@ -174,8 +183,9 @@ def _still_linkable(members: DataFrame, sets: DataFrame, similarity: Similarity)
     be too little.
     """
     members = materialize(lookup(members, _across_components(members, "bucket"), ["bucket"]))
-    shingles = sets.join(members.select("node", "component").distinct(), "node").select(
-        "node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    size, shingle = F.size("shingles").cast("long"), F.explode("shingles")
+    shingles = lookup(sets, members.select("node", "component").distinct(), ["node"]).select(
+        "node", "component", size.alias("size"), shingle.alias("shingle")
     )
     overlaps = (
         lookup(shingles, _across_components(shingles, "shingle"), ["shingle"])
@@ -221,7 +231,7 @@ def _settle(members: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     block = F.when(in_core, -1 - F.pmod(lot, "core_blocks")).otherwise(F.pmod(lot, "outer_blocks"))
     first_partner = F.when(in_core, 0).otherwise(-F.col("core_blocks"))
     meetings = (
-        members.join(sets, "node")
+        lookup(sets, members, ["node"])
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(first_partner, F.col("outer_blocks") - 1)))
         .where("block != partner")
