@@ -14,8 +14,10 @@ from itertools import pairwise, takewhile
 from metricmill.llm.html_tree import HEADINGS, PROSE, TEXT, Node
 from metricmill.llm.wrappers import Term, match, page_wrapper
 
-# A text is template if all pages that have its place agree on it, and they are at least so many.
+# A text is template if all pages that have its place agree on it, and they are at least so many
+# and such a share of the site. Fewer may be one article that was fetched several times.
 TEMPLATE_PAGES = 3
+TEMPLATE_SHARE = 0.05
 MAX_LINK_SHARE = 0.5
 # An element is the article if this share of its prose stands directly in it.
 OWN_PROSE_SHARE = 0.2
@@ -23,12 +25,13 @@ OWN_PROSE_SHARE = 0.2
 HEADLINE_ADVANTAGE = 8
 
 ARTICLE_TAGS = frozenset("article main".split())
+ARTICLE_WORDS = frozenset("article entry post story".split())
 # Tags, and words in a class, id or role, of what is never the article.
 CLUTTER_TAGS = frozenset("aside button dialog footer menu nav".split())
 CLUTTER_WORDS = frozenset(
     """ad ads advert advertisement advertising adverts breadcrumb breadcrumbs byline comment
     commentlist comments complementary consent contentinfo cookie cookies copyright discussion gdpr
-    hidden modal newsletter notice pager pagination popup promo promotion recommended related
+    invisible modal newsletter notice pager pagination popup promo promotion recommended related
     replies reply respond responses share sharing social sponsor sponsored subscribe""".split()
 )
 # Those of the page's frame. They are also found on boxes around the article, as in has-sidebar.
@@ -64,13 +67,14 @@ def article_blocks(page: Node, wrapper: Term | None) -> list[str]:
 
 def _without_clutter(page: Node, terms: dict[Node, Term]) -> _Part | None:
     turns = Counter(terms.values())
+    quorum = max(TEMPLATE_PAGES, TEMPLATE_SHARE * terms[page].pages)
 
     def keep(node: Node, in_article: bool, in_heading: bool) -> _Part | None:
         term = terms[node]
         if node.tag == TEXT:
             if term.link_chars > MAX_LINK_SHARE * term.chars and not in_heading:
                 return None
-            is_template = term.constant is not None and term.pages >= TEMPLATE_PAGES
+            is_template = term.constant is not None and term.pages >= quorum
             usual_length = term.chars / term.pages / turns[term]
             return _Part(node, term, [], 0 if is_template else usual_length)
 
@@ -78,22 +82,22 @@ def _without_clutter(page: Node, terms: dict[Node, Term]) -> _Part | None:
         if node.tag in CLUTTER_TAGS:
             return None
         inside = in_article or node.tag in ARTICLE_TAGS
-        titled = in_heading or node.tag == "h1" and inside
+        titled = in_heading or node.tag in HEADINGS and inside
         parts = [part for child in node.children if (part := keep(child, inside, titled))]
         if not parts:
             return None
         has_headline = node.tag == "h1" or any(part.has_headline for part in parts)
-        has_article_tag = any(part.has_article_tag for part in parts)
+        has_article_tag = any(part.has_article_tag for part in parts) or node.tag in ARTICLE_TAGS
         holds_story = has_headline and (has_article_tag or _has_paragraphs(parts))
         if words & CLUTTER_WORDS and not holds_story:
             return None
         if node.tag in FRAME_TAGS or words & FRAME_WORDS:
-            if not (has_article_tag or holds_story or has_headline and in_article):
+            heads_story = has_headline and (in_article or words & ARTICLE_WORDS)
+            if not (has_article_tag or holds_story or heads_story):
                 return None
         weight = sum(part.weight for part in parts)
         headline = weight if node.tag == "h1" else sum(part.headline_weight for part in parts)
-        tagged = has_article_tag or node.tag in ARTICLE_TAGS
-        return _Part(node, term, parts, weight, headline, has_headline, tagged)
+        return _Part(node, term, parts, weight, headline, has_headline, has_article_tag)
 
     return keep(page, False, False)
 

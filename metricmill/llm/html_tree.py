@@ -38,7 +38,7 @@ _MARKUP = re.compile(
 _NAMING = re.compile(
     r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE
 )
-_HIDDEN = re.compile(r"\shidden(?:[\s=/]|$)|display\s*:\s*none", re.IGNORECASE)
+_HIDDEN = re.compile(r"""[\s"']hidden(?![\w-])|display\s*:\s*none""", re.IGNORECASE)
 _ENDLESS_NUMBER = re.compile(r"&#[0-9]{20,};?")
 
 
@@ -109,4 +109,4 @@ def _decode(text: str) -> str:
 
 def _names(attributes: str) -> str:
     names = [value.strip("\"'") for value in _NAMING.findall(attributes)]
-    return " ".join([*names, "hidden"] if _HIDDEN.search(attributes) else names).strip()
+    return " ".join([*names, "invisible"] if _HIDDEN.search(attributes) else names).strip()

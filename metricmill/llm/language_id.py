@@ -20,8 +20,9 @@ UNDETERMINED = "und"
 LANGUAGE_NGRAMS = 1000
 DOCUMENT_NGRAMS = 300
 MIN_SCORE = 0.3
-# Bounds the table of ranks that every task gets: 500 languages at the default profile size.
+# These bound the profiles that are collected, and the table of n-grams by languages made of them.
 MAX_PROFILE_ROWS = 500_000
+MAX_RANK_CELLS = 50_000_000
 
 _SLICE_CHARS = 1_000_000
 # An n-gram is three code points in one integer, of which a shorter one leaves the last at zero.
@@ -82,16 +83,13 @@ def keep_identified(
     collected = _collect(profiles)
     if not collected.num_rows and languages is None:
         return docs.where(text_or_empty(text).rlike(r"\p{L}"))
-
-    def accepted(found: Column) -> Column:
-        known = found.lang_pred != UNDETERMINED
-        wanted = known if languages is None else found.lang_pred.isin(list(languages))
-        return wanted & (found.score >= min_score)
-
+    found = F.col("found")
+    known = found.lang_pred != UNDETERMINED
+    wanted = known if languages is None else found.lang_pred.isin(list(languages))
     judged = docs.select(
         F.struct("*").alias("row"), _nearest_language(docs, collected, text).alias("found")
     )
-    return judged.where(accepted(F.col("found"))).select("row.*")
+    return judged.where(wanted & (found.score >= min_score)).select("row.*")
 
 
 def spell_ngram(ngram: int) -> str:
@@ -109,6 +107,8 @@ def _collect(profiles: DataFrame) -> pa.Table:
 def _nearest_language(docs: DataFrame, profiles: pa.Table, text: str) -> Column:
     languages, language_no = np.unique(profiles["lang"].to_numpy(), return_inverse=True)
     known, ngram_no = np.unique(profiles["ngram"].to_numpy(), return_inverse=True)
+    if len(known) * len(languages) > MAX_RANK_CELLS:
+        raise ValueError(f"{len(languages)} languages with {len(known)} n-grams are too many")
     penalty = int(profiles["rank"].to_numpy().max(initial=LANGUAGE_NGRAMS - 1)) + 1
     # The extra last row stands for the n-grams that no language has.
     ranks = np.full((len(known) + 1, len(languages)), 2 * penalty, np.min_scalar_type(2 * penalty))
