@@ -4,12 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from metricmill.sources.scratch import materialize, stored_bytes
 
-# The largest table to broadcast. Its rows are limited too, because Parquet can compress very well.
+# The largest table to broadcast. Parquet can compress very well, so besides the size of its files,
+# its rows are limited, and the bytes that its texts and arrays take in memory.
 BROADCAST_BYTES = 16 * 1024 * 1024
 BROADCAST_ROWS = 1_000_000
+BROADCAST_CONTENT_BYTES = 64 * 1024 * 1024
 # Below this size, that many different keys would get less than a bit each: no need to count.
 _SURELY_SMALL_BYTES = BROADCAST_ROWS // 8
 ROWS_PER_SLICE = 1_000_000
@@ -52,7 +55,21 @@ def _fits_broadcast(table: DataFrame) -> bool:
     size = stored_bytes(table)
     if size > BROADCAST_BYTES:
         return False
-    return size <= _SURELY_SMALL_BYTES or table.count() <= BROADCAST_ROWS
+    if size <= _SURELY_SMALL_BYTES:
+        return True
+    content = F.zeroifnull(F.sum(_content_bytes(F.struct("*"), table.schema)))
+    rows, content_bytes = table.agg(F.count("*"), content).first()
+    return rows <= BROADCAST_ROWS and content_bytes <= BROADCAST_CONTENT_BYTES
+
+
+def _content_bytes(value: Column, kind: T.DataType) -> Column:
+    """The size of the texts and arrays of numbers in a value."""
+    if isinstance(kind, T.StructType):
+        return sum((_content_bytes(value[f.name], f.dataType) for f in kind), F.lit(0).cast("long"))
+    if isinstance(kind, T.ArrayType):
+        return F.zeroifnull(F.array_size(value)).cast("long") * 8
+    is_text = isinstance(kind, T.StringType | T.BinaryType)
+    return F.zeroifnull(F.octet_length(value)) if is_text else F.lit(0)
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:

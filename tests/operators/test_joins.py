@@ -57,3 +57,12 @@ def test_a_single_row_is_attached_without_a_join(skewed):
     attached = joins.lookup(skewed, skewed.agg(F.max("id").alias("top")), [])
     assert "Join" not in executed_plan(attached)
     assert set(rows_of(attached, "top")) == {(3999,)}
+
+
+def test_a_table_that_only_compresses_well_is_not_broadcast(spark):
+    def with_texts_of(length: int):
+        text = F.struct(F.repeat(F.lit("x"), length).alias("text")).alias("entry")
+        return materialize(spark.range(20_000).select(F.xxhash64("id").alias("key"), text))
+
+    assert joins._fits_broadcast(with_texts_of(10))
+    assert not joins._fits_broadcast(with_texts_of(4000))
