@@ -37,16 +37,16 @@ _scope: ContextVar[ScratchScope | None] = ContextVar("scratch_scope", default=No
 def _application_folder(spark: SparkSession) -> str:
     """This application's folder below the configured one.
 
-    A session without one borrows a folder in its warehouse, the only other place that Spark
-    expects all executors to share, and gives it back when the application ends.
+    Only a local master may lack one. It then borrows a folder in the session's warehouse, and gives
+    it back when the application ends.
     """
     context = spark.sparkContext
     if configured := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return f"{configured}/{context.applicationId}"
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     borrowed = f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch-{context.applicationId}"
     file_system, location = resolve(spark, borrowed)
-    if file_system.getScheme() == "file" and not context.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     if not file_system.exists(location):
         file_system.mkdirs(location)
         file_system.deleteOnExit(location)
