@@ -7,12 +7,21 @@ from string import ascii_lowercase, ascii_uppercase
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 # Working arrays are many times the size of the text they describe.
 CHUNK_BYTES = 1024 * 1024
+# A batch on its way to Python is held several times over, outside the executor's heap.
+BATCH_BYTES = 8 * 1024 * 1024
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Make ``BATCH_BYTES`` the session's limit for Arrow batches, unless it has chosen one."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def text_or_empty(column: str) -> Column:
@@ -52,6 +61,7 @@ def chunked_udf(compute: Callable[..., list], result: pa.DataType) -> Callable[.
         ]
         return pa.chunked_array(parts, result).combine_chunks()
 
+    use_small_batches(SparkSession.active())
     # Catalyst would copy a deterministic function into every filter on its result.
     return F.arrow_udf(evaluate, from_arrow_type(result)).asNondeterministic()
 

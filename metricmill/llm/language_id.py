@@ -13,7 +13,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricmill.llm.batches import chunked_udf, chunks, text_or_empty, with_fields
+from metricmill.llm.batches import (
+    chunked_udf,
+    chunks,
+    text_or_empty,
+    use_small_batches,
+    with_fields,
+)
 from metricmill.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
@@ -42,6 +48,7 @@ def learn_profiles(
     All rows with a label count, repeated ones each time. Tasks send counts rather than texts to
     the shuffle, so a dominant language is no hot key. Equal counts rank in code point order.
     """
+    use_small_batches(labelled.sparkSession)
     examples = labelled.where(F.col(label).isNotNull()).select(
         F.col(label).cast("string").alias("lang"), text_or_empty(text).alias("text")
     )

@@ -10,13 +10,11 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from metricmill.llm.batches import rechunk
+from metricmill.llm.batches import BATCH_BYTES, rechunk, use_small_batches
 
 TOKEN_ID = np.dtype("<u4")
 # What a worker remembers of words and their ids.
 MEMO_BYTES = 32 * 1024**2
-# Looking words up costs a pass over the memo, so it is done for much text at once.
-_LOOKUP_BYTES = 8 * 1024**2
 _WORDS_PER_CALL = 128
 _SEPARATOR = "^"
 
@@ -58,10 +56,13 @@ def document_encoder(spark: SparkSession, path: str, end_id: int) -> Encoder:
             ids = _encode_by_word(*shared.value, texts)
         else:
             ids = pa.array([_ids(shared.value[0], text).tobytes() for text in texts.to_pylist()])
+        pa.default_memory_pool().release_unused()
         ended = pc.binary_join_element_wise(ids, end, b"")
         return batch.append_column("ids", ended).drop_columns("text")
 
-    return lambda batches: rechunk(map(encode, rechunk(batches, "text", _LOOKUP_BYTES)), "ids")
+    use_small_batches(spark)
+    # Looking words up costs a pass over the memo, so it is done for a whole batch at once.
+    return lambda batches: rechunk(map(encode, rechunk(batches, "text", BATCH_BYTES)), "ids")
 
 
 def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from metricmill.llm import task_files
-from metricmill.llm.batches import rechunk, text_or_empty
+from metricmill.llm.batches import rechunk, text_or_empty, use_small_batches
 from metricmill.operators.joins import lookup
 from metricmill.sources.scratch import scratch_scope
 
@@ -66,6 +66,7 @@ def write_warc(
     null id counts as the smallest; rows that tie for the largest are all responses. Other columns
     are ignored, and an empty table gives a folder without records.
     """
+    use_small_batches(pages.sparkSession)
     folder = task_files.new_folder(pages.sparkSession, folder)
     moment = F.col(captured_at).cast("timestamp_ntz").cast("string") if captured_at else F.lit(None)
     seconds = F.left(F.coalesce(moment, F.lit(str(UNKNOWN_TIME))), F.lit(19))

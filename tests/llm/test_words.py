@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from metricmill.llm.batches import chunks, merge_spans
+from metricmill.llm.batches import BATCH_BYTES, chunks, merge_spans, use_small_batches
 from metricmill.llm.words import ASCII_NON_ALPHANUMERIC, WHITE_SPACE, split_words
 
 TEXTS = st.lists(st.none() | st.text("aZ9 É\t\n\x1c\xa0_.語", max_size=12), max_size=6)
@@ -27,3 +27,12 @@ def test_chunks_hold_every_value_once(texts):
 
 def test_spans_merge_where_they_touch():
     assert merge_spans([(8, 9), (0, 4), (1, 2), (4, 6)]) == [(0, 6), (8, 9)]
+
+
+def test_long_texts_reach_a_task_in_small_batches(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    use_small_batches(spark)
+    texts = spark.range(3000, numPartitions=1).selectExpr("repeat('x', 10000) || id AS text")
+    assert max(texts.mapInArrow(sizes, "size long").collect()).size < 1.01 * BATCH_BYTES
