@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from metricmill.operators.reshape import complete
 from metricmill.plans.defaults import SEED, TODAY
 from metricmill.plans.rfm import clusters, migration, refresh, scoring, segmentation
-from metricmill.sources.deliveries import DeliveryLog
 from metricmill.sources.sinks import OutputFolder
 from metricmill.sources.tables import read_table
 
@@ -65,13 +64,11 @@ def rfm_incremental_refresh(
 ) -> DataFrame:
     """Segments after merging the invoices dated from ``new_since`` into the totals before it.
 
-    A later call into the same ``output_dir`` merges what the table has gained since.
+    A later call into the same ``output_dir`` merges what the table has gained since. Its date must
+    be one that was given before, or lie after all merged invoices.
     """
     invoices = read_table(spark, data_dir, "invoices").drop("invoice_no")
-    output = OutputFolder.at(spark, output_dir)
-    # The date only divides a first build; after that, the stored bounds tell what is new.
-    is_first_build = not DeliveryLog(output, refresh.TABLE).read()
-    return refresh.catch_up(invoices, [new_since, None] if is_first_build else [None], output)
+    return refresh.catch_up(invoices, [new_since, None], OutputFolder.at(spark, output_dir))
 
 
 def rfm_by_market_segment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,6 +67,8 @@ def test_the_segment_refresh_follows_a_growing_table(spark, sample_dir, tmp_path
         segments = rfm.rfm_incremental_refresh(spark, data, output.root, date(2024, 3, since))
         assert_matches_sql(segments.drop("merge_result"), expected, data)
 
+    with pytest.raises(ValueError, match="inside a delivery"):
+        rfm.rfm_incremental_refresh(spark, data, output.root, date(2024, 3, 3))
     back_dated = write_tables(tmp_path / "late", invoices=[*invoices, invoices[0]])
     with pytest.raises(ValueError, match="1 new rows are older"):
         rfm.rfm_incremental_refresh(spark, back_dated, output.root)

@@ -93,8 +93,8 @@ def test_the_job_writes_all_its_tables_from_files(run_job, awkward_dir, output):
 
 
 def test_the_job_refuses_a_table_with_a_repeated_customer(run_job, output, monkeypatch):
-    measures = scoring.customer_measures
-    monkeypatch.setattr(scoring, "customer_measures", lambda i: measures(i).union(measures(i)))
+    measures = scoring.with_recency
+    monkeypatch.setattr(scoring, "with_recency", lambda i: measures(i).union(measures(i)))
     with pytest.raises(ValueError, match="one row per customer"):
         run_job()
     assert not output.find("segments")
