@@ -70,3 +70,12 @@ def test_odd_rows_in_several_lanes_whatever_their_layout(frame, tokenizer_path,
 
 def test_an_empty_table(frame, tokenizer_path):
     assert pack_documents(frame([], DOCS), tokenizer_path, 0).count() == 0
+
+
+def test_places_survive_the_loss_of_an_executor(spark, frame, tokenizer_path):
+    docs = frame([(i, prose(i, 20 + i)) for i in range(200)], DOCS).repartition(3)
+    pieces = pack_documents(docs, tokenizer_path, 0, Packing(lane_documents=50))
+    before = sorted(pieces.collect())
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(pieces.collect()) == before
