@@ -5,22 +5,24 @@ WITH RECURSIVE words AS (
     SELECT doc_id, regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
         'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS w
     FROM documents
-), sets AS (
-    SELECT doc_id, list_distinct([array_to_string(w[i:i + 4], ' ')
-        FOR i IN generate_series(1, least(len(w), greatest(len(w) - 4, 1)))]) AS shingles
-    FROM words
+), shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER five AS shingle
+    FROM (SELECT doc_id, len(w) AS n, unnest(w) AS word, unnest(range(len(w))) AS i FROM words)
+    WINDOW five AS (PARTITION BY doc_id ORDER BY i ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY i = 0 OR i + 5 <= n
 ), members AS (
-    SELECT doc_id, len(shingles) AS n, unnest(shingles) AS shingle FROM sets
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS n FROM shingles
 ), links AS (
     SELECT a.doc_id AS one, b.doc_id AS other FROM members a JOIN members b USING (shingle)
     GROUP BY a.doc_id, b.doc_id, a.n, b.n HAVING 100 * count(*) >= 75 * (a.n + b.n - count(*))
 ), reached AS (
-    SELECT doc_id, doc_id AS target FROM sets
+    SELECT doc_id, doc_id AS target FROM documents
     UNION SELECT doc_id, other FROM reached JOIN links ON target = one
 )
-SELECT doc_id, n_shingles, min(target) AS component_id, doc_id = min(target) AS kept
-FROM reached JOIN (SELECT doc_id, len(shingles) AS n_shingles FROM sets) USING (doc_id)
-GROUP BY doc_id, n_shingles"""
+SELECT doc_id, coalesce(n, 0) AS n_shingles, min(target) AS component_id,
+       doc_id = min(target) AS kept
+FROM reached LEFT JOIN (SELECT DISTINCT doc_id, n FROM members) USING (doc_id)
+GROUP BY doc_id, n"""
 
 BENCHMARK_OVERLAP = r"""
 WITH texts AS (
