@@ -17,18 +17,24 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricmill.llm.batches import concatenated_ranges
+from metricmill.llm.batches import concatenated_ranges, use_small_batches
 from metricmill.operators.fanout import task_count
+from metricmill.operators.joins import lookup
 from metricmill.operators.ranking import top_per_group
 from metricmill.sources.scratch import materialize, scratch_scope
 
-QUERIES_PER_BLOCK = 256
+# A block of queries holds about this many vector components.
+BLOCK_VALUES = 512 * 1024
+# Postings cost the same for every vector, so short vectors fill a shard or a block by their number.
+_ROWS_PER_PART = 16_384
+# A shard is one large row, and Parquet buffers rows by the hundred, whatever their size.
+_SHARDS_PER_TASK = 4
 _SAMPLE_PER_PIVOT = 4
 _SHARD_COLUMNS = (
-    "shard long, ids binary, vectors binary, list_bounds binary, rows binary, positions binary"
+    "shard int, ids binary, vectors binary, list_bounds binary, rows binary, positions binary"
 )
 
 
@@ -78,9 +84,10 @@ def build_index(
         def index_shard(rows: pa.Table) -> pa.Table:
             return _inverted_file(rows.sort_by("id"), pivots.value, prefix)
 
-        shard_count = max(1, math.ceil(size * dimension / shape.shard_values))
+        shard_count = _part_count(size, dimension, shape.shard_values)
         shards = (
-            vectors.withColumn("shard", F.pmod(F.xxhash64("id"), shard_count))
+            vectors.withColumn("shard", F.pmod(F.xxhash64("id"), shard_count).cast("int"))
+            .repartitionById(_shard_tasks(embeddings.sparkSession, shard_count), "shard")
             .groupBy("shard")
             .applyInArrow(index_shard, _SHARD_COLUMNS)
         )
@@ -94,6 +101,7 @@ def search(
     candidates: int = 128,
     vec_id: str = "vec_id",
     vector: str = "embedding",
+    block_values: int = BLOCK_VALUES,
 ) -> DataFrame:
     """Each query's ``k`` nearest other vectors: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -102,27 +110,24 @@ def search(
     the cosine of the original vectors in double precision; ties go to the smaller id. Queries that
     :func:`build_index` would leave out have no rows.
     """
+    use_small_batches(queries.sparkSession)
     pivots, prefix = index.pivots, index.prefix
     dimension = pivots.value.shape[1]
     asked = _usable(queries, vec_id, vector).where(F.size("vector") == dimension)
-    block_count = max(1, math.ceil(asked.count() / QUERIES_PER_BLOCK))
-    visits = (
+    block_count = _part_count(asked.count(), dimension, block_values)
+    blocks = (
         asked.groupBy(F.pmod(F.xxhash64("id"), block_count))
         .agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
-        .select("queries", F.explode(F.sequence(F.lit(0), F.lit(index.shard_count - 1))))
-        .select("queries", F.col("col").cast("long").alias("shard"))
+        .select("queries")
     )
 
     def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for visit in (row for batch in batches for row in batch.to_struct_array()):
-            yield _search_shard(visit, pivots.value, prefix, k, max(candidates, k))
+            if visit["queries"].is_valid:
+                yield _search_shard(visit, pivots.value, prefix, k, max(candidates, k))
 
-    tasks = max(task_count(queries.sparkSession), index.shard_count // 16)
-    found = (
-        visits.repartition(tasks, "shard")
-        .join(index.shards.repartition(tasks, "shard").hint("merge"), "shard")
-        .mapInArrow(search_shards, "query_id long, vec_id long, score double")
-    )
+    visits = _visits(index, blocks, block_count)
+    found = visits.mapInArrow(search_shards, "query_id long, vec_id long, score double")
     nearest = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
     return nearest.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
@@ -140,6 +145,28 @@ def measure_recall(
     return compared.agg(F.avg(F.zeroifnull("hit"))).first()[0]
 
 
+def _part_count(rows: int, dimension: int, values_per_part: int) -> int:
+    return max(1, math.ceil(rows * dimension / values_per_part), math.ceil(rows / _ROWS_PER_PART))
+
+
+def _shard_tasks(spark: SparkSession, shard_count: int) -> int:
+    return max(min(shard_count, task_count(spark)), math.ceil(shard_count / _SHARDS_PER_TASK))
+
+
+def _visits(index: PermutationIndex, blocks: DataFrame, block_count: int) -> DataFrame:
+    """Every shard with the ``queries`` of every block, or with null if there is no block.
+
+    A single block is of bounded size and goes to all tasks, so the index stays where it is stored.
+    Several blocks meet the shards in a shuffle, which moves the index once.
+    """
+    if block_count == 1:
+        return lookup(index.shards, blocks, [])
+    tasks = _shard_tasks(blocks.sparkSession, index.shard_count)
+    every_shard = F.explode(F.sequence(F.lit(0), F.lit(index.shard_count - 1)))
+    copies = blocks.withColumn("shard", every_shard).repartitionById(tasks, "shard")
+    return copies.join(index.shards.repartitionById(tasks, "shard").hint("merge"), "shard")
+
+
 def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
     values = F.col(vector).cast("array<double>")
     # NaN compares as larger than infinity, and a null component makes the condition null.

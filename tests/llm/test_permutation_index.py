@@ -6,7 +6,7 @@ import pytest
 from metricmill.llm.permutation_index import IndexShape, build_index, measure_recall, search
 from metricmill.llm.queries import nearest_neighbours
 from tests.llm.support import sample_rows
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, executed_plan, rows_of
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -33,6 +33,21 @@ def test_recall_over_several_shards_with_a_third_in_one_cluster(frame):
     assert measure_recall(index, asked) == pytest.approx(measured)
 
 
+def test_one_block_of_queries_needs_no_join_and_many_give_the_same_rows(frame):
+    vectors = np.random.default_rng(2).normal(size=(1200, 16))
+    table = frame(list(enumerate(vectors.tolist())), VECTORS)
+    index, asked = build_index(table, IndexShape(shard_values=8000)), table.where("vec_id < 60")
+    at_once, in_blocks = search(index, asked), search(index, asked, block_values=200)
+    assert "Join" not in executed_plan(at_once) and "Join" in executed_plan(in_blocks)
+    assert rows_of(at_once) == rows_of(in_blocks)
+    assert search(index, asked.where("vec_id < 0")).count() == 0
+
+
+def test_short_vectors_fill_a_shard_by_their_number(spark):
+    table = spark.range(40_000).selectExpr("id AS vec_id", "array(sin(id), cos(id)) AS embedding")
+    assert build_index(table, IndexShape(pivots=16, prefix=4)).shard_count == 3
+
+
 def test_recall_of_the_query(spark, sample_dir):
     rows = sorted(sample_rows(sample_dir, "embeddings"), key=lambda row: row["vec_id"])
     vectors = np.array([row["embedding"] for row in rows])
