@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricmill.llm.batches import concatenated_ranges, use_small_batches
+from metricmill.llm.batches import use_small_batches
 from metricmill.operators.fanout import task_count
 from metricmill.operators.joins import lookup
 from metricmill.operators.ranking import top_per_group
@@ -145,6 +145,20 @@ def measure_recall(
     return compared.agg(F.avg(F.zeroifnull("hit"))).first()[0]
 
 
+def footrule_distances(positions: np.ndarray) -> np.ndarray:
+    """Spearman's footrule between a query's nearest pivots and those of every vector.
+
+    Row ``i`` has each vector's position of the query's ``i``-th pivot. On both sides, a pivot that
+    is not among the nearest counts as standing just behind them.
+    """
+    prefix = len(positions)
+    own = np.arange(prefix, dtype=positions.dtype)[:, None]
+    # Orders that share no pivot are prefix * (prefix + 1) apart, and each shared one takes off
+    # twice the way from the later of its two positions to the end.
+    later = np.maximum(positions, own).sum(axis=0, dtype=np.min_scalar_type(2 * prefix**2))
+    return 2 * later - prefix * (prefix - 1)
+
+
 def _part_count(rows: int, dimension: int, values_per_part: int) -> int:
     return max(1, math.ceil(rows * dimension / values_per_part), math.ceil(rows / _ROWS_PER_PART))
 
@@ -217,8 +231,8 @@ def _inverted_file(rows: pa.Table, pivots: np.ndarray, prefix: int) -> pa.Table:
         "ids": rows["id"].to_numpy(),
         "vectors": vectors,
         "list_bounds": np.append(0, np.bincount(posted_under, minlength=len(pivots)).cumsum()),
-        "rows": (by_pivot // prefix).astype(np.int32),
-        "positions": (by_pivot % prefix).astype(np.int16),
+        "rows": (by_pivot // prefix).astype(np.min_scalar_type(len(rows))),
+        "positions": (by_pivot % prefix).astype(np.min_scalar_type(prefix)),
     }
     packed = {name: [array.tobytes()] for name, array in arrays.items()}
     return pa.table({"shard": rows["shard"][:1]} | packed)
@@ -227,26 +241,25 @@ def _inverted_file(rows: pa.Table, pivots: np.ndarray, prefix: int) -> pa.Table:
 def _search_shard(
     visit: pa.StructScalar, pivots: np.ndarray, prefix: int, k: int, candidates: int
 ) -> pa.RecordBatch:
-    def stored(name: str, kind: type) -> np.ndarray:
+    def stored(name: str, kind: type | np.dtype) -> np.ndarray:
         return np.frombuffer(visit[name].as_py(), kind)
 
     ids, bounds = stored("ids", np.int64), stored("list_bounds", np.int64)
-    rows, positions = stored("rows", np.int32), stored("positions", np.int16)
+    rows = stored("rows", np.min_scalar_type(len(ids)))
+    positions = stored("positions", np.min_scalar_type(prefix))
     vectors = stored("vectors", np.float64).reshape(len(ids), -1)
-    norms, list_lengths = _norms(vectors), np.diff(bounds)
+    norms = _norms(vectors)
+    # The posting lists are unpacked once for the whole block, so that each query reads its own
+    # lists straight through. A vector that a list lacks stands there at position ``prefix``.
+    lists = np.full((len(pivots), len(ids)), prefix, positions.dtype)
+    lists[np.repeat(np.arange(len(pivots)), np.diff(bounds)), rows] = positions
     query_ids, query_vectors = visit["queries"].values.flatten()
     queries = _matrix(query_vectors, pivots.shape[1])
 
     found = []
     orders = _nearest_pivots(queries, pivots, prefix)
     for query_id, query, own in zip(query_ids.to_pylist(), queries, orders, strict=True):
-        postings = concatenated_ranges(bounds[own], list_lengths[own])
-        own_positions = np.repeat(np.arange(prefix, dtype=np.int16), list_lengths[own])
-        # With absent pivots at position ``prefix``, two orders that share none are
-        # prefix * (prefix + 1) apart, and each shared pivot takes this much off.
-        savings = 2 * (prefix - np.maximum(positions[postings], own_positions))
-        footrule = prefix * (prefix + 1) - np.bincount(rows[postings], savings, len(ids))
-        ranking = np.argsort(footrule.astype(np.min_scalar_type(prefix**2 * 2)), kind="stable")
+        ranking = np.argsort(footrule_distances(lists[own]), kind="stable")
         others = ranking[ids[ranking] != query_id]
         best, scores = _rerank(query, vectors, norms, others, k, candidates)
         found.append((np.full(len(best), query_id), ids[best], scores))

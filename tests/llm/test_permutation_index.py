@@ -3,7 +3,13 @@ import math
 import numpy as np
 import pytest
 
-from metricmill.llm.permutation_index import IndexShape, build_index, measure_recall, search
+from metricmill.llm.permutation_index import (
+    IndexShape,
+    build_index,
+    footrule_distances,
+    measure_recall,
+    search,
+)
 from metricmill.llm.queries import nearest_neighbours
 from tests.llm.support import sample_rows
 from tests.support import assert_rows, executed_plan, rows_of
@@ -23,6 +29,14 @@ def recall(found, vectors: np.ndarray, query_ids) -> float:
     return len(truth & {(row.query_id, row.vec_id) for row in rows}) / len(truth)
 
 
+@pytest.mark.parametrize("prefix", [1, 11, 128, 255, 300])
+def test_the_footrule_adds_up_the_displacements_of_all_pivots(prefix):
+    dice = np.random.default_rng(prefix)
+    places = np.minimum([np.arange(400), *(dice.permutation(400) for _ in range(50))], prefix)
+    positions = places[:, :prefix].T.astype(np.min_scalar_type(prefix))
+    assert footrule_distances(positions).tolist() == abs(places - places[0]).sum(axis=1).tolist()
+
+
 def test_recall_over_several_shards_with_a_third_in_one_cluster(frame):
     vectors = np.random.default_rng(1).normal(size=(9000, 64))
     vectors[::3] = vectors[0] + 0.1 * vectors[::3]
