@@ -1,6 +1,7 @@
 """Joins from many rows to few that hold up when one key has most of the rows."""
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,26 +20,36 @@ ROWS_PER_SLICE = 1_000_000
 # Salting only this many keys bounds their list; any other key has under 0.001% of the rows.
 SALTED_KEYS = 100_000
 
+_measures: WeakKeyDictionary[DataFrame, tuple[int, int]] = WeakKeyDictionary()
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    rows_per_slice: int | None = None,
+) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one entry, or a few, per key.
 
     Spark cannot estimate the size of an aggregate, so a plain join would shuffle ``rows`` by
     key. Here the table is computed and measured first. It is broadcast if it is small, and
     otherwise the hot keys are salted. Without keys, its only row is added to every row.
 
-    ``how`` is one of ``inner``, ``left``, ``left_semi`` and ``left_anti``.
+    ``how`` is one of ``inner``, ``left``, ``left_semi`` and ``left_anti``. A hot key is cut into
+    slices of a million rows, so pass a smaller ``rows_per_slice`` if the joined rows are wide.
     """
     if not keys:
         only_row = table.select(F.struct(*table.columns)).scalar()
         return rows.withColumn("_only_row", only_row).select(*rows.columns, "_only_row.*")
     table = materialize(table)
-    if _fits_broadcast(table):
+    if _fits_broadcast(table, keys):
         return rows.join(F.broadcast(table), list(keys), how)
     if rows.isStreaming:
         # A stream's keys cannot be counted beforehand.
         return rows.join(table, list(keys), how)
-    return _salted_join(rows, table, list(keys), how)
+    return _salted_join(rows, table, list(keys), how, rows_per_slice or ROWS_PER_SLICE)
 
 
 def among_values_of(rows: DataFrame, column: str) -> Column:
@@ -51,32 +62,51 @@ def among_values_of(rows: DataFrame, column: str) -> Column:
     return F.col(column).isin([F.lit(value).cast(kind) for (value,) in values])
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def _fits_broadcast(table: DataFrame, keys: Sequence[str] = ()) -> bool:
     size = stored_bytes(table)
     if size > BROADCAST_BYTES:
         return False
-    if size <= _SURELY_SMALL_BYTES:
+    # Parquet stores a value that many keys share once, so only entries of a fixed size are safe.
+    entries = (field.dataType for field in table.schema if field.name not in keys)
+    if size <= _SURELY_SMALL_BYTES and all(map(_has_fixed_size, entries)):
         return True
-    content = F.zeroifnull(F.sum(_content_bytes(F.struct("*"), table.schema)))
-    rows, content_bytes = table.agg(F.count("*"), content).first()
+    if table not in _measures:
+        content = F.zeroifnull(F.sum(_content_bytes(F.struct("*"), table.schema)))
+        # These few megabytes are measured without a shuffle.
+        _measures[table] = table.coalesce(1).agg(F.count("*"), content).first()
+    rows, content_bytes = _measures[table]
     return rows <= BROADCAST_ROWS and content_bytes <= BROADCAST_CONTENT_BYTES
 
 
+def _has_fixed_size(kind: T.DataType) -> bool:
+    if isinstance(kind, T.StructType):
+        return all(_has_fixed_size(field.dataType) for field in kind)
+    return not isinstance(kind, T.StringType | T.BinaryType | T.ArrayType | T.MapType)
+
+
 def _content_bytes(value: Column, kind: T.DataType) -> Column:
-    """The size of the texts and arrays of numbers in a value."""
+    """The size of the texts, arrays and maps in a value."""
     if isinstance(kind, T.StructType):
         return sum((_content_bytes(value[f.name], f.dataType) for f in kind), F.lit(0).cast("long"))
+    if isinstance(kind, T.MapType):
+        entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _content_bytes(F.map_entries(value), T.ArrayType(entry))
     if isinstance(kind, T.ArrayType):
-        return F.zeroifnull(F.array_size(value)).cast("long") * 8
+        size, element = F.array_size(value).cast("long") * 8, kind.elementType
+        if not _has_fixed_size(element):
+            size = F.aggregate(value, size, lambda n, item: n + _content_bytes(item, element))
+        return F.zeroifnull(size)
     is_text = isinstance(kind, T.StringType | T.BinaryType)
     return F.zeroifnull(F.octet_length(value)) if is_text else F.lit(0)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, rows_per_slice: int
+) -> DataFrame:
     """Cut each hot key's rows into slices, and give every slice a copy of the key's entries."""
     hot_keys = materialize(
         rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / ROWS_PER_SLICE).alias("_slices"))
+        .agg(F.ceil(F.count("*") / rows_per_slice).alias("_slices"))
         .where(F.col("_slices") > 1)
         .orderBy(F.desc("_slices"))
         .limit(SALTED_KEYS)

@@ -53,6 +53,16 @@ def test_salting_spreads_the_hot_key(skewed, names):
     assert len({task for key, task in joined.collect() if key == 0}) > 2
 
 
+@pytest.mark.usefixtures("too_large_to_broadcast", "many_partitions")
+def test_the_caller_sizes_the_slices(skewed, names):
+    def tasks_with_hot_key(rows_per_slice: int) -> int:
+        joined = joins.lookup(skewed, names, ["key"], rows_per_slice=rows_per_slice)
+        placed = joined.select("key", F.spark_partition_id()).collect()
+        return len({task for key, task in placed if key == 0})
+
+    assert tasks_with_hot_key(skewed.count()) == 1 < tasks_with_hot_key(100)
+
+
 def test_a_single_row_is_attached_without_a_join(skewed):
     attached = joins.lookup(skewed, skewed.agg(F.max("id").alias("top")), [])
     assert "Join" not in executed_plan(attached)
@@ -66,3 +76,12 @@ def test_a_table_that_only_compresses_well_is_not_broadcast(spark):
 
     assert joins._fits_broadcast(with_texts_of(10))
     assert not joins._fits_broadcast(with_texts_of(4000))
+
+
+@pytest.mark.parametrize("entry", ["text", "array(text, null)", "map(1, struct(text))"])
+def test_a_tiny_file_whose_keys_share_a_long_text_is_not_broadcast(spark, entry):
+    texts = spark.range(0, 1000, 1, 1).withColumn("text", F.repeat(F.lit("x"), 100_000))
+    table = materialize(texts.selectExpr("id AS key", f"{entry} AS entry"))
+    assert stored_bytes(table) < 100_000
+    assert not joins._fits_broadcast(table, ["key"])
+    assert joins._fits_broadcast(materialize(table.where("key < 10")), ["key"])
