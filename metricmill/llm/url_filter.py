@@ -1,5 +1,6 @@
 """Judging pages by their address: site rules first, then a weighted vocabulary."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Literal, NamedTuple
@@ -7,7 +8,7 @@ from urllib.parse import unquote
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricmill.llm.batches import chunked_udf, lower_ascii, text_or_empty, with_fields
@@ -22,6 +23,7 @@ SOFT_TERMS_BY_WEIGHT = {
 }
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_RULING = pa.struct({"rule": pa.string(), "verdict": pa.string()})
 _HITS = pa.struct(
     {
         "strict_hits": pa.int32(),
@@ -74,7 +76,8 @@ def judge_urls(
 
     The longest fitting rule decides, and ``block`` wins a tie. Where none fits, one Aho-Corasick
     pass over the lower-cased, percent-decoded address finds the vocabulary's terms. A term counts
-    only if no letter touches it, so ``sex`` is not found in ``essex``.
+    only if no letter touches it, so ``sex`` is not found in ``essex``. An address meets only
+    the rules of its own domains, so ``rules`` may be a blocklist of many sites.
 
     The other new columns are ``host``, ``path``, ``rule`` (null if none fits), ``strict_hits``
     (occurrences), ``soft_hits`` (different terms), their ``soft_weight``, and all ``terms`` found.
@@ -85,7 +88,7 @@ def judge_urls(
     address = text_or_empty(url)
     counted = with_fields(pages, _term_hits(address, vocabulary))
     located = counted.withColumns({"host": url_host(address), "path": url_path(address)})
-    ruled = with_fields(located, _longest_rule(F.col("host"), F.col("path"), rules))
+    ruled = with_fields(located, _longest_rule(pages.sparkSession, rules))
     offending = (F.col("strict_hits") > 0) | (
         (F.col("soft_hits") >= vocabulary.min_soft_terms)
         & (F.col("soft_weight") >= vocabulary.min_soft_weight)
@@ -94,17 +97,27 @@ def judge_urls(
     return ruled.withColumn("verdict", F.coalesce("verdict", by_terms))
 
 
-def _longest_rule(host: Column, path: Column, rules: Sequence[SiteRule]) -> Column:
-    def if_fitting(rule: SiteRule) -> Column:
-        on_site = F.concat(F.lit("."), host).endswith(f".{rule.host.lower()}")
-        outcome = F.struct(
-            F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")
-        )
-        return F.when(on_site & path.startswith(rule.path), outcome)
+def _longest_rule(spark: SparkSession, rules: Sequence[SiteRule]) -> Column:
+    """The ``rule`` and its ``verdict`` for a row's ``host`` and ``path``; null if none fits."""
+    by_host = defaultdict(list)
+    for verdict, host, path in rules:
+        by_host[host.lower()].append((len(host + path), verdict, host, path))
+    most_labels = 1 + max((host.count(".") for host in by_host), default=0)
+    shared = spark.sparkContext.broadcast(dict(by_host))
 
-    by_priority = sorted(rules, key=lambda r: (len(r.host + r.path), r), reverse=True)
-    no_rule = F.lit(None).cast("struct<rule: string, verdict: string>")
-    return F.coalesce(*map(if_fitting, by_priority), no_rule)
+    def ruling(host: str, path: str) -> tuple[str, str] | None:
+        labels = host.rsplit(".", most_labels)[-most_labels:]
+        domains = (".".join(labels[first:]) for first in range(len(labels)))
+        on_site = (rule for domain in domains for rule in shared.value.get(domain, ()))
+        if not (fitting := [rule for rule in on_site if path.startswith(rule[-1])]):
+            return None
+        _, verdict, site, prefix = max(fitting)
+        return site + prefix, verdict
+
+    def rule_all(hosts: pa.Array, paths: pa.Array) -> list[tuple[str, str] | None]:
+        return list(map(ruling, hosts.to_pylist(), paths.to_pylist()))
+
+    return chunked_udf(rule_all, _RULING)("host", "path")
 
 
 def _term_hits(address: Column, vocabulary: Vocabulary) -> Column:

@@ -52,6 +52,18 @@ def test_block_wins_a_tie_and_a_vocabulary_may_be_empty(frame):
     assert [row.verdict for _, row in sorted(found.items())] == ["block", "allow"]
 
 
+def test_a_blocklist_of_many_sites(frame):
+    rules = [SiteRule("block", f"site{number}.com") for number in range(200_000)]
+    rules.append(SiteRule("allow", "docs.site7.com", "/open/"))
+    expected = {
+        "http://site199999.com/": "site199999.com/",
+        "http://site200000.com/": None,
+        "http://docs.site7.com/closed/": "site7.com/",
+        f"http://{'a.' * 100_000}docs.site7.com/open/1": "docs.site7.com/open/",
+    }
+    assert {url: row.rule for url, row in verdicts(frame, expected, rules).items()} == expected
+
+
 def test_repeated_rows_clashing_columns_and_an_empty_table(frame):
     pages = frame([("http://xxx.com/", 1, 2, 3)] * 2, "url string, host int, rule int, `a.b` int")
     found = rows_of(judge_urls(pages), "host", "rule", "verdict", "`a.b`")
