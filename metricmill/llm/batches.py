@@ -16,6 +16,8 @@ CHUNK_BYTES = 1024 * 1024
 # A batch on its way to Python is held several times over, outside the executor's heap.
 BATCH_BYTES = 8 * 1024 * 1024
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# The rows of a hot key that one task joins, where each has a whole page or document.
+TEXTS_PER_SLICE = 5000
 
 
 def use_small_batches(spark: SparkSession) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from metricmill.llm import wrappers
 from metricmill.llm.article import article_blocks
-from metricmill.llm.batches import chunked_udf, text_or_empty, unused_name
+from metricmill.llm.batches import TEXTS_PER_SLICE, chunked_udf, text_or_empty, unused_name
 from metricmill.llm.html_tree import parse_page
 from metricmill.llm.url_filter import url_host
 from metricmill.operators.joins import lookup
@@ -39,7 +39,7 @@ def infer_wrappers(
         )
         sizes = materialize(outlines.groupBy("host").agg(F.count("*").alias("groups")))
         most = sizes.agg(F.max("groups")).first()[0] or 0
-        partial = lookup(outlines, sizes, ["host"])
+        partial = lookup(outlines, sizes, ["host"], rows_per_slice=TEXTS_PER_SLICE)
         while most > 1:
             partial, most = _align_in_groups(partial, fan_in), math.ceil(most / fan_in)
         return scope.keep(partial.select("host", "wrapper"))
@@ -61,9 +61,8 @@ def extract_main_text(
         site_wrappers = infer_wrappers(pages, url=url, html=html)
     hosted = pages.select(F.struct("*").alias("page"), url_host(text_or_empty(url)).alias("host"))
     wrapper = unused_name()
-    wrapped = lookup(hosted, site_wrappers, ["host"], "left").select(
-        "page.*", F.col("wrapper").alias(wrapper)
-    )
+    joined = lookup(hosted, site_wrappers, ["host"], "left", rows_per_slice=TEXTS_PER_SLICE)
+    wrapped = joined.select("page.*", F.col("wrapper").alias(wrapper))
     text = chunked_udf(_extract_all, pa.string())(text_or_empty(html), wrapper)
     return wrapped.withColumn("text", text).drop(wrapper)
 

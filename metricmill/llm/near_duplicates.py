@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricmill.llm.batches import text_or_empty
+from metricmill.llm.batches import TEXTS_PER_SLICE, text_or_empty
 from metricmill.llm.components import connected_components, relabel
 from metricmill.llm.minhash import Similarity, shingles_of, sketch_of
 from metricmill.operators.joins import lookup
@@ -60,11 +60,11 @@ def drop_near_duplicates(
         judged = _judge(docs, similarity, block_shingles, doc_id, text)
         losers = scope.keep(judged.where("not kept").select("identity", "repeats_kept").distinct())
     rows = docs.select(F.struct("*").alias("row"), _identity(doc_id, text).alias("identity"))
-    survivors = lookup(rows, losers, ["identity"], "left_anti")
+    survivors = lookup(rows, losers, ["identity"], "left_anti", rows_per_slice=TEXTS_PER_SLICE)
     repeated = losers.where("repeats_kept")
     if not repeated.isEmpty():
-        once = lookup(rows, repeated, ["identity"], "left_semi").dropDuplicates(["identity"])
-        survivors = survivors.unionByName(once)
+        copies = lookup(rows, repeated, ["identity"], "left_semi", rows_per_slice=TEXTS_PER_SLICE)
+        survivors = survivors.unionByName(copies.dropDuplicates(["identity"]))
     return survivors.select("row.*")
 
 
@@ -113,7 +113,8 @@ def _with_first_copy(sketches: DataFrame) -> DataFrame:
 
 def _full_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Sets are larger than texts, so they are made again, for the few nodes that need them."""
-    found = lookup(texts, nodes, ["identity"]).select("node", "text").dropDuplicates(["node"])
+    joined = lookup(texts, nodes, ["identity"], rows_per_slice=TEXTS_PER_SLICE)
+    found = joined.select("node", "text").dropDuplicates(["node"])
     shingles = shingles_of(F.col("text"), similarity)
     return materialize(found.select("node", shingles.alias("shingles")))
 
@@ -168,7 +169,7 @@ def _star_links(members: DataFrame, sets: DataFrame, similarity: Similarity) ->
     size, other_size = (F.size(name).cast("long") for name in ("shingles", "spoke_shingles"))
     common = F.size(F.array_intersect("shingles", "spoke_shingles")).cast("long")
     return (
-        lookup(edges, sets, ["node"])
+        lookup(edges, sets, ["node"], rows_per_slice=TEXTS_PER_SLICE)
         .join(sets.toDF("spoke", "spoke_shingles"), "spoke")
         .where(similarity.holds(common, size, other_size))
         .select("a", "b")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from metricmill.llm import task_files
-from metricmill.llm.batches import rechunk, text_or_empty, use_small_batches
+from metricmill.llm.batches import TEXTS_PER_SLICE, rechunk, text_or_empty, use_small_batches
 from metricmill.operators.joins import lookup
 from metricmill.sources.scratch import scratch_scope
 
@@ -89,7 +89,8 @@ def write_warc(
             records = map(_record, chunk.to_pylist())
             yield b"".join(gzip.compress(r, _COMPRESSION_LEVEL, mtime=0) for r in records), {}
 
-    manifest = lookup(captures, originals, ["digest"], "left").mapInArrow(
+    referring = lookup(captures, originals, ["digest"], "left", rows_per_slice=TEXTS_PER_SLICE)
+    manifest = referring.mapInArrow(
         lambda batches: task_files.write_segments(folder, ".warc.gz", segments(batches)),
         task_files.SEGMENT_COLUMNS,
     )

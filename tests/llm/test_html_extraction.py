@@ -5,12 +5,14 @@ from functools import reduce
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from metricmill.llm import wrappers
+from metricmill.llm import html_extraction, wrappers
 from metricmill.llm.article import article_blocks
 from metricmill.llm.html_extraction import extract_main_text, infer_wrappers
 from metricmill.llm.html_tree import parse_page
 from metricmill.llm.queries import main_texts
+from metricmill.operators import joins
 from tests.llm.support import PAGES, by_id, prose, sample_rows
 from tests.support import rows_of
 
@@ -111,6 +113,18 @@ def test_a_large_host_is_aligned_in_levels(frame):
     assert rows_of(extract_main_text(table, inferred), "page_id", "text") == expected
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_a_hot_host_is_spread_if_the_wrappers_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(html_extraction, "TEXTS_PER_SLICE", 10)
+    columns = "id", "'http://a.org/' AS url", "'<p>Story ' || id AS html"
+    table = spark.range(0, 80, 1, 8).selectExpr(*columns)
+    extracted = extract_main_text(table.hint("merge"), infer_wrappers(table))
+    rows = extracted.select("id", "text", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row[:2] for row in rows) == [(i, f"Story {i}") for i in range(80)]
+    assert len({row.task for row in rows}) > 1
+
+
 def test_odd_rows(frame):
     many = [prose(seed, 5) for seed in range(20_000)]
     sources = [None, "", "<nav>menu</nav>", "plain", "<div>" * 5000 + "deep", "<p>".join(many)]
