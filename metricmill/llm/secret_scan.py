@@ -1,5 +1,6 @@
 """Finding credentials in texts: by three fixed rules, and by formats learnt from examples."""
 
+import math
 import re
 from collections.abc import Iterator, Mapping
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from metricmill.llm.batches import chunked_udf, merge_spans, text_or_empty, unused_name
 from metricmill.llm.format_automata import ALPHABET, Automaton, infer_automaton, shape_of
-from metricmill.operators.ranking import top_per_group
+from metricmill.sources.scratch import materialize, scratch_scope
 
 # By kind: a pattern, and the least length of its group ``secret`` for a match to count.
 RULES = {
@@ -56,13 +57,15 @@ def rule_labelled_credentials(docs: DataFrame, text: str = "text") -> DataFrame:
     return per_text.select(F.inline("found"))
 
 
+@scratch_scope()
 def learn_formats(
     credentials: DataFrame, examples_per_format: int = EXAMPLES_PER_FORMAT
 ) -> dict[str, Automaton]:
     """An automaton for each ``label``, from a sample by hash of its different ``secret`` values.
 
     Only values that a scan could take for one token teach a format, so null, short and very long
-    ones, and those without both a letter and a digit, are passed over.
+    ones, and those without both a letter and a digit, are passed over. Only hashes and shapes are
+    shuffled or stored, never a secret.
     """
     secret = F.col("secret")
     usable = credentials.select("label", "secret").where(
@@ -72,14 +75,10 @@ def learn_formats(
     )
     for characters in _MIXED_CLASSES:
         usable = usable.where(secret.rlike(characters))
-    order = [F.xxhash64(secret), secret]
-    sample = top_per_group(usable.distinct(), ["label"], order, examples_per_format)
-    shape = F.translate(secret, ALPHABET, shape_of(ALPHABET))
-    by_label = sample.groupBy("label").agg(F.collect_list(shape))
-    formats = by_label.limit(MAX_FORMATS + 1).collect()
-    if len(formats) > MAX_FORMATS:
-        raise ValueError(f"the credentials have more than {MAX_FORMATS} labels")
-    return {label: infer_automaton(shapes) for label, shapes in formats}
+    shape = F.translate(secret, ALPHABET, shape_of(ALPHABET)).alias("shape")
+    examples = usable.select("label", F.xxhash64(secret).alias("lot"), shape).distinct()
+    sampled = _sample_shapes(materialize(examples), examples_per_format)
+    return {label: infer_automaton(shapes) for label, shapes in sampled.items()}
 
 
 def find_secrets(
@@ -133,6 +132,24 @@ def redact_secrets(
     return marked.withColumns(changes).drop(redacted)
 
 
+def _sample_shapes(examples: DataFrame, size: int) -> dict[str, list[str]]:
+    """By label, the shapes of the ``size`` examples with the smallest ``lot``.
+
+    Lots are uniform, so a label's count tells below which lot a safe surplus of them lies. Only
+    those leave the tasks, however many tasks there are and however common the label is.
+    """
+    counts = dict(examples.groupBy("label").count().limit(MAX_FORMATS + 1).collect())
+    if len(counts) > MAX_FORMATS:
+        raise ValueError(f"the credentials have more than {MAX_FORMATS} labels")
+    if not counts:
+        return {}
+    count_of = F.create_map(*(F.lit(part) for pair in counts.items() for part in pair))
+    expected_place = (F.col("lot") / 2.0**64 + 0.5) * count_of[F.col("label")]
+    surplus = 10 * math.sqrt(size) + 100
+    drawn = sorted(examples.where(expected_place <= size + surplus).collect())
+    return {label: [row.shape for row in drawn if row.label == label][:size] for label in counts}
+
+
 def _worth_reading(texts: pa.Array) -> list[str]:
     """The texts, with those that cannot hold a secret emptied by one fast pass."""
     return pc.if_else(pc.match_substring_regex(texts, _ANY_TRACE), texts, "").to_pylist()

@@ -8,9 +8,10 @@ from string import ascii_letters, ascii_uppercase, digits
 
 import pytest
 
-from metricmill.llm.format_automata import infer_automaton
+from metricmill.llm.format_automata import infer_automaton, shape_of
 from metricmill.llm.queries import secret_spans
 from metricmill.llm.secret_scan import (
+    MAX_FORMATS,
     find_secrets,
     learn_formats,
     redact_secrets,
@@ -63,6 +64,22 @@ def test_learnt_formats_find_held_out_credentials_and_spare_ordinary_tokens(fram
     assert found[2].secrets == found[3].secrets == []
 
 
+def test_a_format_is_learnt_from_the_smallest_hashes_of_a_common_label_or_a_rare_one(frame):
+    examples = [("common" if i % 500 else "rare", made_up(i, "k1", HEX, 20)) for i in range(5000)]
+    credentials = frame(examples * 2, "label string, secret string").repartition(7)
+    by_hash = sorted({*credentials.selectExpr("xxhash64(secret)", "label", "secret").collect()})
+    assert learn_formats(credentials, examples_per_format=50) == {
+        label: infer_automaton([shape_of(row.secret) for row in by_hash if row.label == label][:50])
+        for label in ("common", "rare")
+    }
+
+
+def test_too_many_labels_are_refused(frame):
+    examples = [(str(i), made_up(i, "k1", HEX, 20)) for i in range(MAX_FORMATS + 1)]
+    with pytest.raises(ValueError, match="labels"):
+        learn_formats(frame(examples, "label string, secret string"))
+
+
 def test_rules_match_their_literal_form_on_odd_texts(frame):
     texts = [
         None,
