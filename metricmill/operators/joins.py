@@ -112,9 +112,12 @@ def _salted_join(
         .limit(SALTED_KEYS)
     )
     slices = F.coalesce("_slices", F.lit(1))
-    # The input partition tells identical rows apart and, unlike rand(), is the same on a retry.
+    # Whole numbers such as ids tell the rows of a partition apart, and the partition identical
+    # rows. Unlike rand() or a sum of floats, both are the same on a retry.
+    numbers = (field.name for field in rows.schema if isinstance(field.dataType, T.IntegralType))
+    lot = F.hash(*keys, *numbers).cast("long") + F.spark_partition_id()
     sliced = rows.join(F.broadcast(hot_keys), keys, "left").select(
-        *rows.columns, (F.spark_partition_id() % slices).alias("_slice")
+        *rows.columns, F.pmod(lot, slices).alias("_slice")
     )
     copied = table.join(F.broadcast(hot_keys), keys, "left").select(
         *table.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")

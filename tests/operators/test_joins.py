@@ -63,6 +63,20 @@ def test_the_caller_sizes_the_slices(skewed, names):
     assert tasks_with_hot_key(skewed.count()) == 1 < tasks_with_hot_key(100)
 
 
+@pytest.mark.usefixtures("too_large_to_broadcast", "many_partitions")
+def test_a_hot_key_that_arrives_in_one_partition_is_spread(skewed, names):
+    unhashable = F.create_map(F.lit("id"), "id")
+    rows = skewed.withColumn("extra", unhashable).coalesce(1)
+    joined = joins.lookup(rows, names, ["key"]).select("key", F.spark_partition_id())
+    assert len({task for key, task in joined.collect() if key == 0}) > 2
+
+
+@pytest.mark.usefixtures("too_large_to_broadcast", "many_partitions")
+def test_identical_rows_of_a_hot_key_are_spread(skewed, names):
+    joined = joins.lookup(skewed.drop("id"), names, ["key"]).select("key", F.spark_partition_id())
+    assert len({task for key, task in joined.collect() if key == 0}) > 2
+
+
 def test_a_single_row_is_attached_without_a_join(skewed):
     attached = joins.lookup(skewed, skewed.agg(F.max("id").alias("top")), [])
     assert "Join" not in executed_plan(attached)
