@@ -73,10 +73,6 @@ def analyse_experiment(
     units = {name: revenue_units(buyers, name) for name in ("subscription", "subscription_coins")}
     samples = verdicts.all_samples(payers, buyers)
     resampling, asked = Resampling(seed, design.replicates), verdicts.hypotheses_at(design.alpha)
-    summaries = materialize(revenue.all_summaries(payers, units))
-
-    def summary(metric: str) -> DataFrame:
-        return summaries.where(F.col("metric") == metric).drop("metric")
 
     def split_tests() -> DataFrame:
         return quality.check_split(payers, seed, output, design.split_check, design.alpha)
@@ -85,12 +81,10 @@ def analyse_experiment(
         {
             "verdicts": lambda: verdicts.bootstrap_verdicts(samples, resampling, asked),
             "split_tests": split_tests,
+            "payer_summary": lambda: _summarize_revenue(payers, units, output),
             "transactions": experiment.clean_transactions,
             "users": experiment.clean_users,
             "normality": lambda: shapiro_wilk(payers, ["arm"], "total_revenue"),
-            "payer_summary": lambda: summary("total").drop("region"),
-            "subscription_summary": lambda: summary("subscription"),
-            "subscription_coin_summary": lambda: summary("subscription_coins"),
             "log_revenue_ttests": lambda: verdicts.log_revenue_ttests(payers),
             "subscription_ttests": lambda: verdicts.regional_ttests(units["subscription"]),
             "cleaning_report": lambda: quality.cleaning_report(experiment),
@@ -98,3 +92,17 @@ def analyse_experiment(
         }
     )
     return results["verdicts"]
+
+
+def _summarize_revenue(
+    payers: DataFrame, units: Mapping[str, DataFrame], output: OutputFolder
+) -> DataFrame:
+    """From one pass over all metrics, write the two regional summaries and return the payers'."""
+    summaries = materialize(revenue.all_summaries(payers, units))
+
+    def summary(metric: str) -> DataFrame:
+        return summaries.where(F.col("metric") == metric).drop("metric")
+
+    output.write("subscription_summary", summary("subscription"))
+    output.write("subscription_coin_summary", summary("subscription_coins"))
+    return summary("total").drop("region")

@@ -62,21 +62,26 @@ def run_segmentation(
     invoices = output.write("purchases", parsed)
 
     totals = materialize(scoring.invoice_totals(invoices))
-    customers = scoring.with_recency(totals)
-    grain = grain_report(customers, invoices).first()
-    if not grain.is_valid:
-        raise ValueError(f"expected exactly one row per customer, found {grain}")
 
-    cuts = output.write("cuts", scoring.quartile_cuts(customers))
-    segments = output.write("segments", scoring.with_scores(customers, cuts))
-    summaries = output.write_all(
+    def score_customers() -> DataFrame:
+        customers = scoring.with_recency(totals)
+        grain = grain_report(customers, invoices).first()
+        if not grain.is_valid:
+            raise ValueError(f"expected exactly one row per customer, found {grain}")
+        cuts = output.write("cuts", scoring.quartile_cuts(customers))
+        return scoring.with_scores(customers, cuts)
+
+    written = output.write_all(
+        {"segments": score_customers, "coverage": lambda: invoice_coverage(invoices, totals)}
+    )
+    segments = written["segments"]
+    output.write_all(
         {
-            "coverage": lambda: invoice_coverage(invoices, totals),
             "score_crosstab": lambda: scoring.score_crosstab(segments),
             "spend_heatmap": lambda: scoring.spend_heatmap(segments),
             "class_sizes": lambda: scoring.class_sizes(segments),
         }
     )
-    covered = summaries["coverage"].first()
+    covered = written["coverage"].first()
     log.info("%s customers from %s to %s", covered.customers, covered.first_date, covered.last_date)
     return segments
