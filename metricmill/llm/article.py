@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from itertools import pairwise, takewhile
 
 from metricmill.llm.html_tree import HEADINGS, PROSE, TEXT, Node
-from metricmill.llm.wrappers import Term, match, page_wrapper
+from metricmill.llm.wrappers import Term, forget_names, match, named_keys, page_wrapper
 
 # A text is template if all pages that have its place agree on it, and they are at least so many
 # and such a share of the site. Fewer may be one article that was fetched several times.
@@ -58,6 +58,8 @@ class _Part:
 def article_blocks(page: Node, wrapper: Term | None) -> list[str]:
     """The texts of the page's article, in page order."""
     own = page_wrapper(page)
+    if wrapper:
+        forget_names(own, named_keys(own) - named_keys(wrapper))
     content = _without_clutter(page, dict(match(wrapper or own, own)))
     if content and not content.weight and (content.has_headline or content.has_article_tag):
         # An article without slots means that the site's pages are copies, which teach nothing.

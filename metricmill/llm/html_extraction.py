@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricmill.llm import wrappers
-from metricmill.llm.article import article_blocks
+from metricmill.llm.article import TEMPLATE_SHARE, article_blocks
 from metricmill.llm.batches import TEXTS_PER_SLICE, chunked_udf, text_or_empty, unused_name
 from metricmill.llm.html_tree import parse_page
 from metricmill.llm.url_filter import url_host
@@ -18,6 +18,8 @@ from metricmill.sources.scratch import materialize, scratch_scope
 # About this many wrappers are aligned in one group.
 FAN_IN = 256
 
+_OUTLINE = pa.struct({"wrapper": pa.string(), "names": pa.list_(pa.string())})
+
 
 def infer_wrappers(
     pages: DataFrame, fan_in: int = FAN_IN, url: str = "url", html: str = "html"
@@ -28,18 +30,22 @@ def infer_wrappers(
     groups of about ``fan_in``, and the results again, so even a host with most of the pages is
     worked on by the whole cluster. Groups and their order follow from the pages alone. Copies of a
     page count once, and pages without a host have no wrapper.
+
+    A class or id of a single page, or of too few to mark a template, is left out of the keys. Its
+    elements still count, by their tag, so names do not make a wrapper grow with its host.
     """
     with scratch_scope() as scope:
         outlines = materialize(
             pages.select(url_host(text_or_empty(url)).alias("host"), text_or_empty(html))
             .toDF("host", "html")
             .where("host != ''")
-            .select("host", chunked_udf(_outline_all, pa.string())("html").alias("wrapper"))
+            .select("host", chunked_udf(_outline_all, _OUTLINE)("html").alias("outline"))
+            .select("host", "outline.*")
             .distinct()
         )
         sizes = materialize(outlines.groupBy("host").agg(F.count("*").alias("groups")))
         most = sizes.agg(F.max("groups")).first()[0] or 0
-        partial = lookup(outlines, sizes, ["host"], rows_per_slice=TEXTS_PER_SLICE)
+        partial = _without_rare_names(outlines, sizes)
         while most > 1:
             partial, most = _align_in_groups(partial, fan_in), math.ceil(most / fan_in)
         return scope.keep(partial.select("host", "wrapper"))
@@ -67,6 +73,22 @@ def extract_main_text(
     return wrapped.withColumn("text", text).drop(wrapper)
 
 
+def _without_rare_names(outlines: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Every outline with only its site's common names, and the site's size as ``groups``."""
+    counts = outlines.select("host", F.explode("names").alias("name")).groupBy("host", "name")
+    common = (
+        lookup(counts.count(), sizes, ["host"])
+        .where(F.col("count") >= F.greatest(F.lit(2), TEMPLATE_SHARE * F.col("groups")))
+        .groupBy("host")
+        .agg(F.collect_list("name").alias("common"))
+    )
+    sites = sizes.join(common, "host", "left")
+    rare = F.coalesce(F.array_except("names", "common"), "names")
+    return lookup(outlines, sites, ["host"], rows_per_slice=TEXTS_PER_SLICE).select(
+        "host", "groups", chunked_udf(_forget_all, pa.string())("wrapper", rare).alias("wrapper")
+    )
+
+
 def _align_in_groups(partial: DataFrame, fan_in: int) -> DataFrame:
     lines = F.array_join(F.sort_array(F.collect_list("wrapper")), "\n")
     return (
@@ -77,8 +99,16 @@ def _align_in_groups(partial: DataFrame, fan_in: int) -> DataFrame:
     )
 
 
-def _outline_all(sources: pa.Array) -> list[str]:
-    return [wrappers.dumps(wrappers.page_wrapper(parse_page(s))) for s in sources.to_pylist()]
+def _outline_all(sources: pa.Array) -> list[tuple[str, list[str]]]:
+    pages = (wrappers.page_wrapper(parse_page(source)) for source in sources.to_pylist())
+    return [(wrappers.dumps(page), sorted(wrappers.named_keys(page))) for page in pages]
+
+
+def _forget_all(outlines: pa.Array, rare: pa.Array) -> list[str]:
+    return [
+        wrappers.dumps(wrappers.forget_names(wrappers.loads(stored), set(keys))) if keys else stored
+        for stored, keys in zip(outlines.to_pylist(), rare.to_pylist(), strict=True)
+    ]
 
 
 def _align_all(groups: pa.Array) -> list[str]:

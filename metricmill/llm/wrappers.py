@@ -7,7 +7,7 @@ like its neighbour, and an optional group if not.
 
 import json
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 from itertools import groupby
@@ -16,8 +16,9 @@ from zlib import crc32
 from metricmill.llm.html_tree import PROSE, TEXT, Node
 
 GROUP = "()"
-# A longer sequence is generalized to one repeated group. If it has still more different terms,
-# the rarest are forgotten; the parts of a page that they stood for are then judged on their own.
+# Stands in a key for a name that belongs to a few pages rather than to their site.
+ANY_NAME = "*"
+# A longer sequence on one page is generalized to one repeated group.
 MAX_TERMS = 48
 
 
@@ -65,12 +66,10 @@ def generalize(wrapper: Term, other: Term, *, same_pages: bool = False) -> Term:
 
     With ``same_pages`` the two are turns of a repetition, not the same place on different pages.
     """
-    if not same_pages:
-        wrapper.constant = wrapper.constant if wrapper.constant == other.constant else None
-    elif None in (wrapper.constant, other.constant) or wrapper.pages != other.pages:
-        wrapper.constant = None
-    else:
-        wrapper.constant = crc32(other.constant.to_bytes(4), wrapper.constant)
+    if wrapper.constant != other.constant:
+        both = None not in (wrapper.constant, other.constant)
+        joined = same_pages and both and wrapper.pages == other.pages
+        wrapper.constant = crc32(other.constant.to_bytes(4), wrapper.constant) if joined else None
     wrapper.pages = max(wrapper.pages, other.pages) if same_pages else wrapper.pages + other.pages
     wrapper.chars += other.chars
     wrapper.link_chars += other.link_chars
@@ -79,14 +78,22 @@ def generalize(wrapper: Term, other: Term, *, same_pages: bool = False) -> Term:
     wrapper.nodes += other.nodes
     if wrapper.children or other.children:
         wrapper.children = _resolve(wrapper, other, same_pages)
-    if wrapper.key != GROUP:
-        wrapper.children = _bounded(wrapper.children)
-    for group in () if same_pages else wrapper.children:
-        if len(group.children) > MAX_TERMS:
-            group.children = sorted(group.children, key=lambda term: -term.pages)[:MAX_TERMS]
     return wrapper
 
 
+def named_keys(wrapper: Term) -> set[str]:
+    """The keys that hold a class or an id besides the tag."""
+    return {term.key for term in _terms(wrapper) if "." in term.key}
+
+
+def forget_names(page: Term, keys: Collection[str]) -> Term:
+    """Take the names out of these ``keys`` in place, so that their elements align by tag."""
+    for term in _terms(page) if keys else ():
+        if term.key in keys:
+            term.key = f"{term.key.partition('.')[0]}.{ANY_NAME}"
+    return page
+
+
 def match(wrapper: Term, page: Term) -> Iterator[tuple[Node, Term]]:
     """Each node of a page with its term: the wrapper's, or its own where the wrapper has none."""
     pending = [(wrapper, page)]
@@ -113,6 +120,14 @@ def loads(stored: str) -> Term:
     return term(*json.loads(stored))
 
 
+def _terms(wrapper: Term) -> list[Term]:
+    """All terms, level by level."""
+    terms = [wrapper]
+    for term in terms:
+        terms += term.children
+    return terms
+
+
 def _group_member(parent: Term, key: str) -> Term | None:
     members = (term for group in parent.children if group.key == GROUP for term in group.children)
     return next((term for term in members if term.key == key), None)

@@ -66,10 +66,29 @@ def test_mismatches_become_slots_options_and_repetitions():
     assert str(wrapper) == "[div.top[TEXT] div.new[TEXT]? h1[SLOT] div.book[SLOT]+]"
 
 
-def test_a_wrapper_stays_small_if_every_page_has_other_names():
-    names = [prose(seed, 3).replace(" ", "") for seed in range(300)]
-    wrapper = wrapper_of(*(f"<div class={name}>{name}</div>" for name in names))
-    assert wrapper.pages == 300 and str(wrapper).count("div") <= 2 * wrappers.MAX_TERMS
+def one_host(frame, sources):
+    return frame([(i, f"http://a.org/{i}", source) for i, source in enumerate(sources)], PAGES)
+
+
+@pytest.mark.parametrize("fetches", [1, 2])
+def test_a_wrapper_stays_small_if_every_page_has_other_names(frame, fetches):
+    names = [prose(seed // fetches, 3).replace(" ", "") for seed in range(300)]
+    table = one_host(frame, (f"<div class={name}>{name} {i}</div>" for i, name in enumerate(names)))
+    wrapper = wrappers.loads(infer_wrappers(table).first().wrapper)
+    assert wrapper.pages == wrapper.children[0].pages == 300 and str(wrapper) == "[div.*[SLOT]]"
+
+
+def page_with_heading_id(seed: int) -> tuple[str, list[str]]:
+    heading = prose(-seed - 1, 3, "bb")
+    section = f"<h2 id={heading.replace(' ', '-')}>{heading}</h2>{{story}}"
+    source, blocks = page(UNMARKED_LAYOUTS["notice inside"].replace("{story}", section), seed)
+    return source, [blocks[0], heading, *blocks[1:]]
+
+
+def test_a_large_host_keeps_its_template_if_every_page_has_an_id_of_its_own(frame):
+    sources, articles = zip(*map(page_with_heading_id, range(2000)), strict=True)
+    found = rows_of(extract_main_text(one_host(frame, sources)), "page_id", "text")
+    assert found == list(enumerate(map("\n".join, articles)))
 
 
 @pytest.mark.parametrize("name", MARKED_LAYOUTS | UNMARKED_LAYOUTS)
