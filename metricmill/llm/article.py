@@ -12,13 +12,19 @@ from dataclasses import dataclass
 from itertools import pairwise, takewhile
 
 from metricmill.llm.html_tree import HEADINGS, PROSE, TEXT, Node
-from metricmill.llm.wrappers import Term, forget_names, match, named_keys, page_wrapper
+from metricmill.llm.wrappers import (
+    MAX_LINK_SHARE,
+    Term,
+    forget_names,
+    match,
+    named_keys,
+    page_wrapper,
+)
 
 # A text is template if all pages that have its place agree on it, and they are at least so many
 # and such a share of the site. Fewer may be one article that was fetched several times.
 TEMPLATE_PAGES = 3
 TEMPLATE_SHARE = 0.05
-MAX_LINK_SHARE = 0.5
 # An element is the article if this share of its prose stands directly in it.
 OWN_PROSE_SHARE = 0.2
 # Long comments or a long sidebar do not outweigh the part that has the headline.
@@ -74,7 +80,9 @@ def _without_clutter(page: Node, terms: dict[Node, Term]) -> _Part | None:
     def keep(node: Node, in_article: bool, in_heading: bool) -> _Part | None:
         term = terms[node]
         if node.tag == TEXT:
-            if term.link_chars > MAX_LINK_SHARE * term.chars and not in_heading:
+            # Prose is not dropped for the links of other turns, nor if it has none itself.
+            allowed = MAX_LINK_SHARE * len(node.text) if turns[term] > 1 else 0
+            if term.only_links and node.link_chars > allowed and not in_heading:
                 return None
             is_template = term.constant is not None and term.pages >= quorum
             usual_length = term.chars / term.pages / turns[term]

@@ -7,9 +7,10 @@ like its neighbour, and an optional group if not.
 
 import json
 import re
-from collections.abc import Collection, Iterator, Sequence
+from bisect import bisect_left
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass, field
-from difflib import SequenceMatcher
 from itertools import groupby
 from zlib import crc32
 
@@ -18,8 +19,7 @@ from metricmill.llm.html_tree import PROSE, TEXT, Node
 GROUP = "()"
 # Stands in a key for a name that belongs to a few pages rather than to their site.
 ANY_NAME = "*"
-# A longer sequence on one page is generalized to one repeated group.
-MAX_TERMS = 48
+MAX_LINK_SHARE = 0.5
 
 
 @dataclass(eq=False, slots=True)
@@ -28,6 +28,9 @@ class Term:
 
     A text is a ``constant``, known by its checksum, or else a slot. ``nodes`` are the parts of the
     one page that a term was made from, and are not stored.
+
+    Three fields sum up all that lies in a term: ``content`` is a hash of it, ``agreeing`` the
+    fewest pages that agree on one of its texts, and ``only_links`` says that none of them is prose.
     """
 
     key: str
@@ -39,6 +42,22 @@ class Term:
     optional: bool = False
     repeated: bool = False
     nodes: list[Node] = field(default_factory=list)
+    content: int = field(init=False)
+    agreeing: int = field(init=False)
+    only_links: bool = field(init=False)
+
+    def __post_init__(self) -> None:
+        self.sum_up()
+
+    def sum_up(self) -> None:
+        if self.children:
+            self.content = hash((self.key, *[child.content for child in self.children]))
+            self.agreeing = min([child.agreeing for child in self.children])
+            self.only_links = all([child.only_links for child in self.children])
+        else:
+            self.content = hash((self.key, self.constant))
+            self.agreeing = 0 if self.constant is None else self.pages
+            self.only_links = self.key != TEXT or self.link_chars > MAX_LINK_SHARE * self.chars
 
     def __str__(self) -> str:
         inner = " ".join(map(str, self.children))
@@ -58,7 +77,7 @@ def page_wrapper(node: Node) -> Term:
         children = [t for prose, run in runs for t in (_as_repetition(run) if prose else run)]
     # Numbers in names tell instances apart, as in post-17.
     name = re.sub(r"\d+", "", node.names.split()[0]) if node.names else ""
-    return Term(f"{node.tag}.{name}" if name else node.tag, _bounded(children), nodes=[node])
+    return Term(f"{node.tag}.{name}" if name else node.tag, children, nodes=[node])
 
 
 def generalize(wrapper: Term, other: Term, *, same_pages: bool = False) -> Term:
@@ -78,6 +97,7 @@ def generalize(wrapper: Term, other: Term, *, same_pages: bool = False) -> Term:
     wrapper.nodes += other.nodes
     if wrapper.children or other.children:
         wrapper.children = _resolve(wrapper, other, same_pages)
+    wrapper.sum_up()
     return wrapper
 
 
@@ -88,9 +108,10 @@ def named_keys(wrapper: Term) -> set[str]:
 
 def forget_names(page: Term, keys: Collection[str]) -> Term:
     """Take the names out of these ``keys`` in place, so that their elements align by tag."""
-    for term in _terms(page) if keys else ():
+    for term in reversed(_terms(page)) if keys else ():
         if term.key in keys:
             term.key = f"{term.key.partition('.')[0]}.{ANY_NAME}"
+        term.sum_up()
     return page
 
 
@@ -99,10 +120,14 @@ def match(wrapper: Term, page: Term) -> Iterator[tuple[Node, Term]]:
     pending = [(wrapper, page)]
     while pending:
         known, own = pending.pop()
-        yield from ((node, known) for node in own.nodes)
-        for theirs, ours in _pairs(known, own) if own.children else ():
-            if ours:
-                pending.append((theirs or _group_member(known, ours.key) or ours, ours))
+        # A text is not the constant in whose place it stands, unless it reads the same.
+        term = known if known.constant in (None, own.constant) else own
+        yield from ((node, term) for node in own.nodes)
+        if own.children:
+            members = _group_members(known)
+            for theirs, ours in _pairs(known, own):
+                if ours:
+                    pending.append((theirs or members.get(_kind(ours), ours), ours))
 
 
 def dumps(wrapper: Term) -> str:
@@ -128,9 +153,9 @@ def _terms(wrapper: Term) -> list[Term]:
     return terms
 
 
-def _group_member(parent: Term, key: str) -> Term | None:
-    members = (term for group in parent.children if group.key == GROUP for term in group.children)
-    return next((term for term in members if term.key == key), None)
+def _group_members(parent: Term) -> dict[tuple, Term]:
+    groups = [term for term in reversed(parent.children) if term.key == GROUP]
+    return {_kind(term): term for group in groups for term in group.children}
 
 
 def _is_running_prose(term: Term) -> bool:
@@ -157,36 +182,42 @@ def _resolve(wrapper: Term, other: Term, same_pages: bool) -> list[Term]:
 
 def _is_next_turn(term: Term, following: Term) -> bool:
     """Whether two neighbours look alike, and neither is known as a fixed part of the template."""
-    return _outline(term) == _outline(following) and not (_fixed(term) or _fixed(following))
+    return _outline(term) == _outline(following) and max(term.agreeing, following.agreeing) < 2
 
 
-def _fixed(term: Term) -> bool:
-    if term.key == TEXT:
-        return term.constant is not None and term.pages > 1
-    return bool(term.children) and all(map(_fixed, term.children))
+def _kind(term: Term) -> tuple:
+    return term.key, term.only_links
 
 
 def _outline(term: Term) -> tuple:
-    return term.key, *dict.fromkeys(child.key for child in term.children)
+    return _kind(term), *dict.fromkeys(map(_kind, term.children))
 
 
 def _pairs(one: Term, other: Term) -> Iterator[tuple[Term | None, Term | None]]:
-    """Align two terms' children: first those that look alike, then others of the same tag."""
+    """Align two terms' children: first those that look alike, then others of the same kind."""
     left, right = one.children, other.children
-    if len(left) == len(right) == 1 and left[0].key == right[0].key:
+    if len(left) == len(right) == 1 and _kind(left[0]) == _kind(right[0]):
         return zip(left, right, strict=True)
     if one.key == GROUP:
-        by_key = {term.key: term for term in right}
-        paired = [(term, by_key.pop(term.key, None)) for term in left]
-        return iter(paired + [(None, term) for term in by_key.values()])
+        by_kind = {_kind(term): term for term in right}
+        paired = [(term, by_kind.pop(_kind(term), None)) for term in left]
+        taken = {term for _, term in paired}
+        return iter(paired + [(None, term) for term in right if term not in taken])
     keys = [term.key for term in left]
-    if keys == [term.key for term in right] and len(set(keys)) == len(keys):
+    telling = {key for key in keys if not key.endswith(ANY_NAME)}
+    if keys == [term.key for term in right] and len(telling) == len(keys):
         return zip(left, right, strict=True)
-    return _align(left, right, [_content, _outline, lambda term: term.key])
+    counts = Counter(map(_content, left)) | Counter(map(_content, right))
+
+    def landmark(term: Term) -> int | Term:
+        """Constant texts that occur once are paired first, so that no slot can displace them."""
+        return term.content if term.agreeing and counts[term.content] == 1 else term
 
+    return _align(left, right, [landmark, _content, _outline, _kind])
 
-def _content(term: Term) -> tuple:
-    return term.key, term.constant, *map(_content, term.children)
+
+def _content(term: Term) -> int:
+    return term.content
 
 
 def _align(left: Sequence[Term], right: Sequence[Term], views: list) -> Iterator[tuple]:
@@ -194,28 +225,58 @@ def _align(left: Sequence[Term], right: Sequence[Term], views: list) -> Iterator
         yield from ((term, None) for term in left)
         yield from ((None, term) for term in right)
         return
-    matcher = SequenceMatcher(None, [*map(views[0], left)], [*map(views[0], right)], False)
-    for change, *edges in matcher.get_opcodes():
-        sides = left[edges[0] : edges[1]], right[edges[2] : edges[3]]
-        yield from zip(*sides, strict=True) if change == "equal" else _align(*sides, views[1:])
+    next_left = next_right = 0
+    for i, j in _equal_places([*map(views[0], left)], [*map(views[0], right)]):
+        yield from _align(left[next_left:i], right[next_right:j], views[1:])
+        yield left[i], right[j]
+        next_left, next_right = i + 1, j + 1
+    yield from _align(left[next_left:], right[next_right:], views[1:])
+
+
+def _equal_places(left: list, right: list) -> Iterator[tuple[int, int]]:
+    """The places of a common subsequence, found in one pass so that long pages stay cheap.
+
+    At a mismatch, the side that loses less by it skips ahead. Its surplus in length costs nothing.
+    """
+    in_left, in_right = _distance_in(left), _distance_in(right)
+    i = j = 0
+    while i < len(left) and j < len(right):
+        if left[i] == right[j]:
+            yield i, j
+            i, j = i + 1, j + 1
+            continue
+        left_skip, right_skip = in_left(right[j], i), in_right(left[i], j)
+        if left_skip is None or right_skip is None:
+            i, j = i + (right_skip is None), j + (left_skip is None)
+        elif len(left) - i - left_skip >= len(right) - j - right_skip:
+            i += left_skip
+        else:
+            j += right_skip
+
+
+def _distance_in(values: list) -> Callable[[object, int], int | None]:
+    """Tells how far from a place a value next occurs, if it does."""
+    places = defaultdict(list)
+    for place, value in enumerate(values):
+        places[value].append(place)
+
+    def distance(value: object, start: int) -> int | None:
+        found = places.get(value)
+        return found[bisect_left(found, start)] - start if found and found[-1] >= start else None
+
+    return distance
 
 
 def _as_repetition(terms: list[Term]) -> list[Term]:
     """The group ``(a? b? …)+``, which has each different term once and describes any order."""
-    members: dict[str, Term] = {}
-    for term in (t for outer in terms for t in (outer.children if outer.key == GROUP else [outer])):
-        if term.key in members:
-            generalize(members[term.key], term, same_pages=True)
-        else:
-            members[term.key] = term
-    if members.keys() == {TEXT}:
-        members[TEXT].repeated = len(terms) > 1
-        return [members[TEXT]]
+    members: dict[tuple, Term] = {}
+    for term in terms:
+        if (member := members.setdefault(_kind(term), term)) is not term:
+            generalize(member, term, same_pages=True)
+    if len(members) == 1 and terms[0].key == TEXT:
+        terms[0].repeated = len(terms) > 1
+        return terms[:1]
     for member in members.values():
         member.optional, member.repeated = len(members) > 1, False
     pages = max(term.pages for term in terms)
     return [Term(GROUP, list(members.values()), pages=pages, repeated=True)]
-
-
-def _bounded(terms: list[Term]) -> list[Term]:
-    return terms if len(terms) <= MAX_TERMS else _as_repetition(terms)

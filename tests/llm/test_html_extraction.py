@@ -105,6 +105,28 @@ def test_a_lone_page_and_copies_of_one_article(name):
     assert article_blocks(parse_page(source), wrapper_of(*[source] * 5)) == blocks
 
 
+def long_page(seed: int, children: int, row: str, notice: bool = False) -> tuple[str, list[str]]:
+    """A box with a headline, rows of links and ten paragraphs, all in the same bare markup."""
+    blocks = [prose(100 * seed + i, 12 if i else 4) for i in range(11)]
+    links = [f"<a href=/>{prose(seed + i, 3, 'bb')}</a>" for i in range(children - 11 - notice)]
+    rows = map(row.format, [*links, *["Please subscribe today."] * notice, *blocks[1:]])
+    return f"<div><h1>{blocks[0]}</h1>{''.join(rows)}</div>", blocks
+
+
+@pytest.mark.parametrize("row", ["<div>{}</div>", "<tr><td>{}</tr>", "<p>{}</p>"])
+def test_the_number_of_link_rows_does_not_change_the_article(row):
+    for children in (20, 48, 49, 51, 500):
+        source, blocks = long_page(1, children, row)
+        assert article_blocks(parse_page(f"<article>{source}"), None) == blocks
+
+
+@pytest.mark.parametrize("sizes", [[48] * 4, [49] * 4, [30, 48, 49, 70], [5000, 4000, 6000]])
+def test_a_notice_is_told_from_its_neighbours_at_every_length(sizes):
+    pages = [long_page(seed, size, "<div>{}</div>", True) for seed, size in enumerate(sizes)]
+    wrapper = wrapper_of(*(source for source, _ in pages))
+    assert [article_blocks(parse_page(s), wrapper) for s, _ in pages] == [b for _, b in pages]
+
+
 def test_markup_references_and_white_space():
     source = """<TITLE>t</TITLE><script>var s = "</p><p>no";</script><style>p {}</style>
         <!-- <p>no -->
