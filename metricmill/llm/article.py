@@ -59,6 +59,7 @@ class _Part:
     headline_weight: float = 0
     has_headline: bool = False
     has_article_tag: bool = False
+    texts: int = 1
 
 
 def article_blocks(page: Node, wrapper: Term | None) -> list[str]:
@@ -76,6 +77,7 @@ def article_blocks(page: Node, wrapper: Term | None) -> list[str]:
 def _without_clutter(page: Node, terms: dict[Node, Term]) -> _Part | None:
     turns = Counter(terms.values())
     quorum = max(TEMPLATE_PAGES, TEMPLATE_SHARE * terms[page].pages)
+    kept: dict[Node, _Part | None] = {}
 
     def keep(node: Node, in_article: bool, in_heading: bool) -> _Part | None:
         term = terms[node]
@@ -89,16 +91,14 @@ def _without_clutter(page: Node, terms: dict[Node, Term]) -> _Part | None:
             return _Part(node, term, [], 0 if is_template else usual_length)
 
         words = _words(node.names) if node.names else frozenset()
-        if node.tag in CLUTTER_TAGS:
-            return None
-        inside = in_article or node.tag in ARTICLE_TAGS
-        titled = in_heading or node.tag in HEADINGS and inside
-        parts = [part for child in node.children if (part := keep(child, inside, titled))]
+        parts = [part for child in node.children if (part := kept.pop(child, None))]
         if not parts:
             return None
         has_headline = node.tag == "h1" or any(part.has_headline for part in parts)
         has_article_tag = any(part.has_article_tag for part in parts) or node.tag in ARTICLE_TAGS
-        holds_story = has_headline and (has_article_tag or _has_paragraphs(parts))
+        texts = sum(part.texts for part in parts)
+        # A story has more than a headline and a tagline.
+        holds_story = has_headline and (has_article_tag or texts > 3)
         if words & CLUTTER_WORDS and not holds_story:
             return None
         if node.tag in FRAME_TAGS or words & FRAME_WORDS:
@@ -107,45 +107,58 @@ def _without_clutter(page: Node, terms: dict[Node, Term]) -> _Part | None:
                 return None
         weight = sum(part.weight for part in parts)
         headline = weight if node.tag == "h1" else sum(part.headline_weight for part in parts)
-        return _Part(node, term, parts, weight, headline, has_headline, has_article_tag)
+        return _Part(node, term, parts, weight, headline, has_headline, has_article_tag, texts)
 
-    return keep(page, False, False)
+    # Children are judged before their parents, without recursion, since a page has any depth.
+    visits = [(page, False, False)]
+    for node, in_article, in_heading in visits:
+        inside = in_article or node.tag in ARTICLE_TAGS
+        titled = in_heading or node.tag in HEADINGS and inside
+        visits += [(c, inside, titled) for c in node.children if c.tag not in CLUTTER_TAGS]
+    for node, in_article, in_heading in reversed(visits):
+        kept[node] = keep(node, in_article, in_heading)
+    return kept[page]
 
 
 def _words(names: str) -> frozenset[str]:
     return frozenset(word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names))
 
 
-def _has_paragraphs(parts: list[_Part]) -> bool:
-    """Whether there is more than a headline and a tagline."""
-    return sum(1 for part in parts for _ in _leaves(part)) > 3
+def _narrow(box: _Part | None) -> list[_Part]:
+    """Descend to the parts that hold the article and nothing around it."""
+    leading, trailing = [], []
+    while box:
+        before, box, after = _narrow_once(box)
+        leading += before
+        trailing += reversed(after)
+    return leading + trailing[::-1]
 
 
-def _narrow(box: _Part) -> list[_Part]:
-    """Descend to the parts that hold the article and nothing around it."""
+def _narrow_once(box: _Part) -> tuple[list[_Part], _Part | None, list[_Part]]:
+    """The part to descend into, if any, between those that belong to the article whole."""
     parts = [part for part in box.parts if part.weight]
     if box.node.tag == "article" or not parts:
-        return [box]
+        return [box], None, []
     candidates = [part for part in parts if part.has_article_tag] or parts
     if candidates is parts:
         own_prose = sum(part.weight for part in parts if part.node.tag in PROSE - HEADINGS)
         if own_prose >= OWN_PROSE_SHARE * box.weight:
-            return [box]
+            return [box], None, []
         candidates = [part for part in parts if part.node.tag not in HEADINGS] or parts
 
     stories = [part for part in parts if _is_story(part)]
     titled = stories or [after for before, after in pairwise(parts) if before.headline_weight]
     best = max(candidates, key=lambda p: p.weight * (HEADLINE_ADVANTAGE if p in titled else 1))
     if best in stories:
-        return _narrow(best)
+        return [], best, []
     # The text goes on in further turns of the same box, and starts at a headline before it.
     turns = [place for place, part in enumerate(parts) if _continues(best, part)]
     headlines = [place for place, part in enumerate(parts[: turns[0]]) if part.has_headline]
     lead = parts[headlines[-1] : turns[0]] if headlines else []
     if len(turns) > 1:
-        return lead + parts[turns[0] : turns[-1] + 1]
+        return lead + parts[turns[0] : turns[-1] + 1], None, []
     closing = takewhile(lambda part: part.node.tag in PROSE, parts[turns[0] + 1 :]) if lead else []
-    return [*lead, *_narrow(best), *closing]
+    return lead, best, list(closing)
 
 
 def _is_story(part: _Part) -> bool:

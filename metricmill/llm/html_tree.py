@@ -6,8 +6,6 @@ from collections import Counter
 from dataclasses import dataclass, field
 
 TEXT = "#text"
-# Deeper elements are read as if they were their ancestor's text, so nesting costs no recursion.
-MAX_DEPTH = 80
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | {TEXT, *"blockquote dd dl dt figure li ol p pre ul".split()}
@@ -56,7 +54,7 @@ class Node:
 def parse_page(source: str) -> Node:
     """The page's tree. Broken markup is repaired much as a browser would, and never raises."""
     root = Node("")
-    path, open_tags, too_deep = [root], Counter(), 0
+    path, open_tags = [root], Counter()
     pieces, link_chars, in_link, position = [], 0, False, 0
 
     def end_text() -> None:
@@ -83,18 +81,13 @@ def parse_page(source: str) -> Node:
             end_text()
         if tag not in BLOCKS:
             continue
-        if closing and too_deep:
-            too_deep -= 1
-        elif closing:
+        if closing:
             in_link = False
             while open_tags[tag] and close_innermost() != tag:
                 pass
         else:
             while tag in _ENDED_BY.get(path[-1].tag, ()):
                 close_innermost()
-            if len(path) > MAX_DEPTH:
-                too_deep += 1
-                continue
             path[-1].children.append(Node(tag, _names(attributes) if attributes else ""))
             path.append(path[-1].children[-1])
             open_tags[tag] += 1

@@ -3,13 +3,15 @@
 A wrapper starts as one page and is aligned with one page after another. Where texts differ, it
 gets a text slot. Where tags differ, the surplus is another turn of a repeated group if it looks
 like its neighbour, and an optional group if not.
+
+Unclosed tags can nest a page to any depth, so no walk over its terms uses the call stack.
 """
 
 import json
 import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Generator, Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import groupby
 from zlib import crc32
@@ -60,18 +62,30 @@ class Term:
             self.only_links = self.key != TEXT or self.link_chars > MAX_LINK_SHARE * self.chars
 
     def __str__(self) -> str:
-        inner = " ".join(map(str, self.children))
-        text = "SLOT" if self.constant is None else "TEXT"
-        body = {TEXT: text, GROUP: f"({inner})"}.get(self.key, f"{self.key}[{inner}]")
-        return body + ("", "+", "?", "*")[2 * self.optional + self.repeated]
+        spelt: dict[Term, str] = {}
+        for term in reversed(_terms(self)):
+            inner = " ".join(map(spelt.pop, term.children))
+            text = "SLOT" if term.constant is None else "TEXT"
+            body = {TEXT: text, GROUP: f"({inner})"}.get(term.key, f"{term.key}[{inner}]")
+            spelt[term] = body + ("", "+", "?", "*")[2 * term.optional + term.repeated]
+        return spelt[self]
 
 
-def page_wrapper(node: Node) -> Term:
+def page_wrapper(page: Node) -> Term:
     """The wrapper of a single page, in which running prose is a repeated group already."""
+    nodes = [page]
+    for node in nodes:
+        nodes += node.children
+    terms: dict[Node, Term] = {}
+    for node in reversed(nodes):
+        terms[node] = _term_of(node, [*map(terms.pop, node.children)])
+    return terms[page]
+
+
+def _term_of(node: Node, children: list[Term]) -> Term:
     if node.tag == TEXT:
         checksum = crc32(node.text.encode())
         return Term(TEXT, [], checksum, len(node.text), node.link_chars, nodes=[node])
-    children = [page_wrapper(child) for child in node.children]
     if len(children) != 1 or children[0].key != TEXT:
         runs = [(prose, list(run)) for prose, run in groupby(children, _is_running_prose)]
         children = [t for prose, run in runs for t in (_as_repetition(run) if prose else run)]
@@ -85,6 +99,17 @@ def generalize(wrapper: Term, other: Term, *, same_pages: bool = False) -> Term:
 
     With ``same_pages`` the two are turns of a repetition, not the same place on different pages.
     """
+    pending = [_widen(wrapper, other, same_pages)]
+    while pending:
+        if inner := next(pending[-1], None):
+            pending.append(_widen(*inner))
+        else:
+            pending.pop()
+    return wrapper
+
+
+def _widen(wrapper: Term, other: Term, same_pages: bool) -> Iterator[tuple]:
+    """Generalize one term. Yields the arguments for each inner one that must be done first."""
     if wrapper.constant != other.constant:
         both = None not in (wrapper.constant, other.constant)
         joined = same_pages and both and wrapper.pages == other.pages
@@ -96,9 +121,8 @@ def generalize(wrapper: Term, other: Term, *, same_pages: bool = False) -> Term:
     wrapper.repeated |= other.repeated
     wrapper.nodes += other.nodes
     if wrapper.children or other.children:
-        wrapper.children = _resolve(wrapper, other, same_pages)
+        wrapper.children = yield from _resolve(wrapper, other, same_pages)
     wrapper.sum_up()
-    return wrapper
 
 
 def named_keys(wrapper: Term) -> set[str]:
@@ -133,16 +157,18 @@ def match(wrapper: Term, page: Term) -> Iterator[tuple[Node, Term]]:
 def dumps(wrapper: Term) -> str:
     def fields(term: Term) -> list:
         counts = term.chars, term.link_chars, term.pages, int(term.optional), int(term.repeated)
-        return [term.key, [fields(child) for child in term.children], term.constant, *counts]
+        return [term.key, len(term.children), term.constant, *counts]
 
-    return json.dumps(fields(wrapper), separators=(",", ":"))
+    return json.dumps([*map(fields, _terms(wrapper))], separators=(",", ":"))
 
 
 def loads(stored: str) -> Term:
-    def term(key: str, children: list, *rest: int | None) -> Term:
-        return Term(key, [term(*child) for child in children], *rest)
-
-    return term(*json.loads(stored))
+    terms: list[Term] = []
+    adopted = 0
+    for key, size, *rest in reversed(json.loads(stored)):
+        terms.append(Term(key, terms[adopted : adopted + size][::-1], *rest))
+        adopted += size
+    return terms[-1]
 
 
 def _terms(wrapper: Term) -> list[Term]:
@@ -162,17 +188,19 @@ def _is_running_prose(term: Term) -> bool:
     return term.key in PROSE and term.key != "h1"
 
 
-def _resolve(wrapper: Term, other: Term, same_pages: bool) -> list[Term]:
-    """The children that describe those of both terms."""
+def _resolve(wrapper: Term, other: Term, same_pages: bool) -> Generator[tuple, None, list[Term]]:
+    """Returns the children that describe those of both terms, and yields as :func:`_widen` does."""
     resolved: list[Term] = []
     last_was_surplus = False
     for known, new in _pairs(wrapper, other):
         surplus = not (known and new)
-        term = (known or new) if surplus else generalize(known, new, same_pages=same_pages)
+        term = known or new
+        if not surplus:
+            yield known, new, same_pages
         term.optional |= surplus
         if resolved and (surplus or last_was_surplus) and _is_next_turn(resolved[-1], term):
             optional = resolved[-1].optional and term.optional
-            generalize(resolved[-1], term, same_pages=True)
+            yield resolved[-1], term, True
             resolved[-1].optional, resolved[-1].repeated = optional, True
         else:
             resolved.append(term)

@@ -127,6 +127,20 @@ def test_a_notice_is_told_from_its_neighbours_at_every_length(sizes):
     assert [article_blocks(parse_page(s), wrapper) for s, _ in pages] == [b for _, b in pages]
 
 
+@pytest.mark.parametrize("depth", [100, 1500])
+@pytest.mark.parametrize("name", ["semantic", "named boxes", "notice inside"])
+def test_clutter_is_known_below_any_number_of_unclosed_boxes(name, depth):
+    layout = "<div>" * depth + (MARKED_LAYOUTS | UNMARKED_LAYOUTS)[name]
+    pages = [page(layout, seed) for seed in range(4)]
+    wrapper = wrapper_of(*(source for source, _ in pages))
+    assert [article_blocks(parse_page(s), wrapper) for s, _ in pages] == [b for _, b in pages]
+
+
+def test_an_article_ends_with_all_the_boxes_left_open_in_it():
+    source = f"<article><h1>Title</h1>{'<div>Text' * 2000}</article><div>Other</div><footer>Bye"
+    assert article_blocks(parse_page(source), None) == ["Title", *["Text"] * 2000]
+
+
 def test_markup_references_and_white_space():
     source = """<TITLE>t</TITLE><script>var s = "</p><p>no";</script><style>p {}</style>
         <!-- <p>no -->
