@@ -11,7 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from metricmill.llm.decontamination import drop_contaminated
-from metricmill.llm.language_id import keep_identified, learn_profiles
+from metricmill.llm.language_id import keep_identified, learn_min_scores, learn_profiles
 from metricmill.llm.near_duplicates import drop_near_duplicates
 from metricmill.llm.packing import pack_documents
 from metricmill.llm.queries import PACKING_END_ID, TOKENIZER
@@ -19,13 +19,14 @@ from metricmill.llm.secret_scan import learn_formats, redact_secrets, rule_label
 from metricmill.llm.tables import read_corpus_table
 from metricmill.llm.tokenizing import tokenizer_file
 from metricmill.session import job_session
-from metricmill.sources.scratch import scratch_scope
+from metricmill.sources.scratch import materialize, scratch_scope
 from metricmill.sources.sinks import OutputFolder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters, and those unlike every labelled language of the corpus."""
-    return keep_identified(docs, learn_profiles(docs))
+    profiles = materialize(learn_profiles(docs))
+    return keep_identified(docs, profiles, min_score=learn_min_scores(docs, profiles))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ and padded with blanks. A text belongs to the language whose profile is least ou
 its own.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,10 @@ from metricmill.operators.ranking import top_per_group
 UNDETERMINED = "und"
 LANGUAGE_NGRAMS = 1000
 DOCUMENT_NGRAMS = 300
+# About what random letters of a learnt script score. Telling languages apart takes learnt limits.
 MIN_SCORE = 0.3
+# A text is in a language if it reaches this share of the median score of that language's examples.
+TYPICAL_SCORE_SHARE = 0.6
 # These bound the profiles that are collected, and the table of n-grams by languages made of them.
 MAX_PROFILE_ROWS = 500_000
 MAX_RANK_CELLS = 50_000_000
@@ -61,6 +64,22 @@ def learn_profiles(
     return ranked.select("lang", "ngram", (F.col("place") - 1).alias("rank"))
 
 
+def learn_min_scores(
+    labelled: DataFrame, profiles: DataFrame, text: str = "text", label: str = "lang"
+) -> dict[str, float]:
+    """Each language's limit for :func:`keep_identified`, from the scores of all labelled rows."""
+    found = _nearest_language(labelled, _collect(profiles), text).alias("found")
+    medians = (
+        labelled.where(F.col(label).isNotNull())
+        .select(found)
+        .where(F.col("found.lang_pred") != UNDETERMINED)
+        .groupBy("found.lang_pred")
+        # Rounding bounds the different values that a median has to count.
+        .agg(F.median(F.round("found.score", 3)))
+    )
+    return {language: TYPICAL_SCORE_SHARE * median for language, median in medians.collect()}
+
+
 def identify_language(docs: DataFrame, profiles: DataFrame, text: str = "text") -> DataFrame:
     """Add the nearest language as ``lang_pred``, and its ``score``, judging by the whole text.
 
@@ -79,11 +98,14 @@ def keep_identified(
     docs: DataFrame,
     profiles: DataFrame,
     languages: Sequence[str] | None = None,
-    min_score: float = MIN_SCORE,
+    min_score: float | Mapping[str, float] = MIN_SCORE,
     text: str = "text",
 ) -> DataFrame:
     """The rows, unchanged, that reach ``min_score`` in a known language or one of ``languages``.
 
+    The default only rejects other scripts. To reject other languages in a learnt script, pass the
+    limits of :func:`learn_min_scores`. Those are eased for short texts, whose scores scatter more.
+
     Texts that are null or have no letter always go. Without any profile nothing else is known
     about a text, so all others stay unless particular languages are asked for.
     """
@@ -96,6 +118,13 @@ def keep_identified(
     judged = docs.select(
         F.struct("*").alias("row"), _nearest_language(docs, collected, text).alias("found")
     )
+    if isinstance(min_score, Mapping):
+        limit = F.lit(MIN_SCORE)
+        if min_score:
+            limits = F.create_map(*(F.lit(part) for pair in min_score.items() for part in pair))
+            limit = F.try_element_at(limits, found.lang_pred)
+        evidence = F.least(F.length(text_or_empty(f"row.{text}")) + 1, F.lit(DOCUMENT_NGRAMS))
+        min_score = F.greatest(F.lit(MIN_SCORE), limit * (1 - 1 / F.sqrt(evidence)))
     return judged.where(wanted & (found.score >= min_score)).select("row.*")
 
 

@@ -46,5 +46,21 @@ def test_every_stage_takes_effect_and_spares_clean_documents(spark, frame, tmp_p
     assert np.frombuffer(packed, "<u4").tolist() == expected
 
 
+def test_unlearnt_languages_in_a_learnt_script_are_dropped(spark, frame, sample_dir):
+    # News in Dutch and Italian, made up for the test.
+    foreign = [
+        "De gemeenteraad heeft gisteren besloten dat de oude brug over de rivier volgend jaar "
+        "wordt vervangen. Veel bewoners maken zich zorgen over het verkeer en vragen om een "
+        "tijdelijke oplossing voor fietsers.",
+        "Il consiglio comunale ha deciso ieri che il vecchio ponte sul fiume sarà sostituito il "
+        "prossimo anno. Molti abitanti sono preoccupati per il traffico e chiedono una soluzione "
+        "provvisoria.",
+    ]
+    known = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    docs = known.unionByName(frame([(-1, text, None, None, None) for text in foreign], DOCUMENTS))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, sample_dir)
+    assert rows_of(kept, "doc_id") == rows_of(known, "doc_id")
+
+
 def test_empty_tables(spark, frame, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(frame, tmp_path, [], [])).count() == 0
