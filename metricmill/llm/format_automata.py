@@ -6,10 +6,13 @@ a secret but not the secret.
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase, digits
 
+import numpy as np
+
 # The character classes, each written as its first member in a shape.
 CLASSES = (
     digits,
@@ -24,17 +27,45 @@ ALPHABET = "".join(CLASSES)
 _TO_SHAPE = str.maketrans(ALPHABET, "".join(members[0] * len(members) for members in CLASSES))
 _CHANCE = {members[0]: len(members) / len(ALPHABET) for members in CLASSES}
 _END = ""
+# The symbols of running text: those of shapes, and a blank for all that is not in a token.
+_SYMBOLS = " " + "".join(_CHANCE)
+_SYMBOL_NUMBERS = bytes(max(0, _SYMBOLS.find(chr(b).translate(_TO_SHAPE))) for b in range(256))
 
 
 def shape_of(token: str) -> str:
     return token.translate(_TO_SHAPE)
 
 
+def count_steps(text: str) -> dict[str, int]:
+    """How often each symbol follows another in the shapes of a text's tokens."""
+    numbers = np.frombuffer(f" {text} ".encode().translate(_SYMBOL_NUMBERS), np.uint8)
+    counts = np.bincount(numbers[:-1] * len(_SYMBOLS) + numbers[1:], minlength=len(_SYMBOLS) ** 2)
+    return dict(zip((a + b for a in _SYMBOLS for b in _SYMBOLS), counts.tolist(), strict=True))
+
+
+class Background:
+    """A Markov chain for the shapes of ordinary tokens, from the sums of :func:`count_steps`."""
+
+    def __init__(self, counts: Mapping[str, int]) -> None:
+        self.steps = {}
+        for a in _SYMBOLS:
+            seen = {b: counts.get(a + b, 0) + 1 for b in _SYMBOLS}
+            self.steps |= {(a, b): math.log2(n / sum(seen.values())) for b, n in seen.items()}
+
+    def log_likelihood(self, shape: str) -> float:
+        return sum(self.steps[step] for step in pairwise(f" {shape} "))
+
+
 @dataclass(frozen=True)
 class Automaton:
     """For each state, the next state and the log2 probability by symbol. State 0 is the start."""
 
     moves: Sequence[dict[str, tuple[int, float]]]
+    lengths: Mapping[tuple, range]
+
+    def has_examples_like(self, shape: str) -> bool:
+        """Whether the examples with this mix of digits and letter cases span this length."""
+        return len(shape) in self.lengths.get(_mix(shape), ())
 
     def log_likelihood(self, shape: str) -> float:
         """The log2 probability of producing exactly this shape."""
@@ -87,7 +118,15 @@ def infer_automaton(shapes: Sequence[str], alpha: float = 0.05) -> Automaton:
             for symbol, count in state.counts.items()
         }
 
-    return Automaton([moves(state) for state in settled])
+    lengths: dict[tuple, range] = {}
+    for shape in sorted(shapes, key=len):
+        shortest = lengths.get(_mix(shape), [len(shape)])[0]
+        lengths[_mix(shape)] = range(shortest, len(shape) + 1)
+    return Automaton([moves(state) for state in settled], lengths)
+
+
+def _mix(shape: str) -> tuple[bool, bool, bool]:
+    return "0" in shape, "a" in shape or "g" in shape, "A" in shape or "G" in shape
 
 
 def _prefix_tree(shapes: Sequence[str]) -> _State:

@@ -2,15 +2,30 @@
 
 import math
 import re
-from collections.abc import Iterator, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricmill.llm.batches import chunked_udf, merge_spans, text_or_empty, unused_name
-from metricmill.llm.format_automata import ALPHABET, Automaton, infer_automaton, shape_of
+from metricmill.llm.batches import (
+    chunked_udf,
+    merge_spans,
+    rechunk,
+    text_or_empty,
+    unused_name,
+    use_small_batches,
+)
+from metricmill.llm.format_automata import (
+    ALPHABET,
+    Automaton,
+    Background,
+    count_steps,
+    infer_automaton,
+    shape_of,
+)
 from metricmill.sources.scratch import materialize, scratch_scope
 
 # By kind: a pattern, and the least length of its group ``secret`` for a match to count.
@@ -26,15 +41,18 @@ RULES = {
 FORMAT = "format"
 KINDS = (*RULES, FORMAT)
 
-MIN_TOKEN_CHARS = 16
+# A token this long that mixes letters and digits looks like a key. Any other is a plain one.
+KEY_CHARS = 16
+PLAIN = " (plain)"
+# Fewer plain values are stray words, as in "token: required", rather than a format.
+MIN_PLAIN_EXAMPLES = 10
 MIN_EVIDENCE_BITS = 10.0
 EXAMPLES_PER_FORMAT = 1000
 MAX_EXAMPLE_CHARS = 256
 MAX_FORMATS = 64
 
-_TOKEN = rf"[A-Za-z0-9+/_.-]{{{MIN_TOKEN_CHARS},}}={{0,2}}"
 _MIXED_CLASSES = ("[0-9]", "[A-Za-z]")
-# Every rule and every candidate token needs one of these, which most texts can be seen to lack.
+# Every rule and every key-like token needs one of these, which most texts can be seen to lack.
 _ANY_TRACE = r"(?i:passw|secret|token|api_?key)|AKIA|[a-f]{32}|[0-9]"
 _SPANS = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "bits": pa.float64()})
@@ -63,21 +81,27 @@ def learn_formats(
 ) -> dict[str, Automaton]:
     """An automaton for each ``label``, from a sample by hash of its different ``secret`` values.
 
-    Only values that a scan could take for one token teach a format, so null, short and very long
-    ones, and those without both a letter and a digit, are passed over. Only hashes and shapes are
-    shuffled or stored, never a secret.
+    Only values that a scan could take for one token teach a format, so null and very long ones are
+    passed over. Short values, and those without both a letter and a digit, teach a second format,
+    whose name ends in ``PLAIN``. Only hashes and shapes are shuffled or stored, never a secret.
     """
     secret = F.col("secret")
     usable = credentials.select("label", "secret").where(
         F.col("label").isNotNull()
-        & F.length(secret).between(MIN_TOKEN_CHARS, MAX_EXAMPLE_CHARS)
+        & F.length(secret).between(1, MAX_EXAMPLE_CHARS)
         & (F.translate(secret, ALPHABET, "") == "")
     )
+    key_like = F.length(secret) >= KEY_CHARS
     for characters in _MIXED_CLASSES:
-        usable = usable.where(secret.rlike(characters))
+        key_like &= secret.rlike(characters)
     shape = F.translate(secret, ALPHABET, shape_of(ALPHABET)).alias("shape")
-    examples = usable.select("label", F.xxhash64(secret).alias("lot"), shape).distinct()
-    sampled = _sample_shapes(materialize(examples), examples_per_format)
+    lot = F.xxhash64(secret).alias("lot")
+    examples = materialize(usable.select("label", lot, shape, key_like.alias("key")).distinct())
+    sampled = _sample_shapes(examples.where("key"), examples_per_format)
+    plain = _sample_shapes(examples.where("NOT key"), max(examples_per_format, MIN_PLAIN_EXAMPLES))
+    for label, shapes in plain.items():
+        if len(shapes) >= MIN_PLAIN_EXAMPLES:
+            sampled[f"{label}{PLAIN}"] = shapes
     return {label: infer_automaton(shapes) for label, shapes in sampled.items()}
 
 
@@ -89,18 +113,17 @@ def find_secrets(
 ) -> DataFrame:
     """Add ``secrets``: each text's spans (``kind``, ``start``, ``end``, ``bits``) in code points.
 
-    The rules give the leftmost matches of each kind that do not overlap. Besides, every token of
-    at least 16 characters that mixes letters and digits is scored by all ``formats``. If the best
-    explains it at least ``min_bits`` better than chance, it is a span of kind ``format``. Spans of
+    The rules give the leftmost matches of each kind that do not overlap. Besides, a token is a span
+    of kind ``format`` if one of the ``formats`` explains it at least ``min_bits`` better than the
+    ordinary tokens of ``docs`` do. Each format judges the lengths and classes that its examples
+    have. For a key-like token it is also enough to beat random characters by as much. Spans of
     different kinds may overlap, and are ordered by start and then as in ``KINDS``.
 
-    Texts are scanned whole and one by one, without a shuffle: null and empty ones have no spans,
-    repeated rows stay, and an empty table gives an empty one. A ``secrets`` column is replaced.
+    One pass counts the ordinary tokens. Texts are then scanned whole, without a shuffle: null and
+    empty ones have no spans, repeated rows stay, and an empty table gives an empty one. A
+    ``secrets`` column is replaced.
     """
-
-    def scan_all(texts: pa.Array) -> list[list[Span]]:
-        return [_all_spans(content, formats, min_bits) for content in _worth_reading(texts)]
-
+    scan_all = _scanner(docs, formats, min_bits, text)
     return docs.withColumn("secrets", chunked_udf(scan_all, _SPANS)(text_or_empty(text)))
 
 
@@ -116,14 +139,15 @@ def redact_secrets(
 
     A ``length`` column is corrected where the text changes. Rows without secrets stay as they are.
     """
+    scan_all = _scanner(docs, formats, min_bits, text)
 
-    def redact(content: str) -> str | None:
-        spans = merge_spans(span[1:3] for span in _all_spans(content, formats, min_bits))
-        cuts = [0, *(edge for span in spans for edge in span), len(content)]
-        kept = (content[start:end] for start, end in zip(cuts[::2], cuts[1::2], strict=True))
-        return placeholder.join(kept) if spans else None
+    def redact(texts: pa.Array) -> list[str | None]:
+        return [
+            _replace(content.as_py(), spans, placeholder) if spans else None
+            for content, spans in zip(texts, scan_all(texts), strict=True)
+        ]
 
-    redact_all = chunked_udf(lambda texts: [*map(redact, _worth_reading(texts))], pa.string())
+    redact_all = chunked_udf(redact, pa.string())
     redacted = unused_name()
     changes = {text: F.coalesce(redacted, text)}
     if length:
@@ -150,14 +174,53 @@ def _sample_shapes(examples: DataFrame, size: int) -> dict[str, list[str]]:
     return {label: [row.shape for row in drawn if row.label == label][:size] for label in counts}
 
 
-def _worth_reading(texts: pa.Array) -> list[str]:
+def _worth_reading(texts: pa.Array, trace: str = _ANY_TRACE) -> list[str]:
     """The texts, with those that cannot hold a secret emptied by one fast pass."""
-    return pc.if_else(pc.match_substring_regex(texts, _ANY_TRACE), texts, "").to_pylist()
+    return pc.if_else(pc.match_substring_regex(texts, trace), texts, "").to_pylist()
+
+
+def _replace(content: str, spans: Iterable[Span], placeholder: str) -> str:
+    runs = merge_spans(span[1:3] for span in spans)
+    cuts = [0, *(edge for run in runs for edge in run), len(content)]
+    kept = (content[start:end] for start, end in zip(cuts[::2], cuts[1::2], strict=True))
+    return placeholder.join(kept)
 
 
-def _all_spans(content: str, formats: Mapping[str, Automaton], min_bits: float) -> list[Span]:
-    spans = [*_rule_spans(content), *_format_spans(content, formats, min_bits)]
-    return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
+def _learn_background(docs: DataFrame, text: str) -> Background:
+    """The model of all tokens that no rule finds."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = Counter(count_steps(""))
+        for batch in rechunk(batches, "text"):
+            pairs = zip(batch["text"].to_pylist(), _worth_reading(batch["text"]), strict=True)
+            rest = (_replace(t, _rule_spans(t), " ") if suspect else t for t, suspect in pairs)
+            totals.update(count_steps(" ".join(rest)))
+        yield pa.record_batch({"step": list(totals), "n": list(totals.values())})
+
+    use_small_batches(docs.sparkSession)
+    counts = docs.select(text_or_empty(text).alias("text")).mapInArrow(count, "step string, n long")
+    return Background(dict(counts.groupBy("step").sum("n").collect()))
+
+
+def _scanner(
+    docs: DataFrame, formats: Mapping[str, Automaton], min_bits: float, text: str
+) -> Callable[[pa.Array], list[list[Span]]]:
+    """A function for tasks that gives the ordered spans of each text."""
+    background = _learn_background(docs, text) if formats else None
+    lengths = [span.start for known in formats.values() for span in known.lengths.values()]
+    # The last two characters may be padding.
+    token = rf"[A-Za-z0-9+/_.-]{{{max(1, min([KEY_CHARS, *lengths]) - 2)},}}={{0,2}}"
+    trace = f"{_ANY_TRACE}|{token}" if any(map(_is_plain, formats)) else _ANY_TRACE
+
+    def scan(content: str) -> list[Span]:
+        spans = list(_rule_spans(content))
+        for match in re.finditer(token, content) if formats else ():
+            shape = shape_of(match[0].rstrip("."))
+            if (bits := _evidence(shape, formats, background)) >= min_bits:
+                spans.append((FORMAT, match.start(), match.start() + len(shape), bits))
+        return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
+
+    return lambda texts: [*map(scan, _worth_reading(texts, trace))]
 
 
 def _rule_spans(content: str) -> Iterator[Span]:
@@ -166,12 +229,17 @@ def _rule_spans(content: str) -> Iterator[Span]:
         yield from ((kind, start, end, None) for start, end in spans if end - start >= least)
 
 
-def _format_spans(
-    content: str, formats: Mapping[str, Automaton], min_bits: float
-) -> Iterator[Span]:
-    for match in re.finditer(_TOKEN, content) if formats else ():
-        token = match[0].rstrip(".")
-        if len(token) >= MIN_TOKEN_CHARS and all(re.search(c, token) for c in _MIXED_CLASSES):
-            bits = max(automaton.evidence(shape_of(token)) for automaton in formats.values())
-            if bits >= min_bits:
-                yield FORMAT, match.start(), match.start() + len(token), bits
+def _is_plain(name: str) -> bool:
+    return str(name).endswith(PLAIN)
+
+
+def _evidence(shape: str, formats: Mapping[str, Automaton], background: Background) -> float:
+    """The most bits by which a format explains a token better than its alternatives do."""
+    key_like = "0" in shape and len(shape) >= KEY_CHARS and any(map(str.isalpha, shape))
+    bits = -math.inf
+    for name, automaton in formats.items():
+        if key_like and not _is_plain(name):
+            bits = max(bits, automaton.evidence(shape))
+        if automaton.has_examples_like(shape):
+            bits = max(bits, automaton.log_likelihood(shape) - background.log_likelihood(shape))
+    return bits

@@ -106,6 +106,19 @@ def test_redaction_reaches_what_only_the_learnt_format_knows(frame):
     assert rows_of(cleaned) == [("clean", -1), *masked, (None, -1)]
 
 
+@pytest.mark.parametrize(
+    "kind", [(ascii_letters + digits, 32), (ascii_letters + digits, 12), (ascii_letters, 24)]
+)
+def test_unprefixed_short_and_digitless_keys_are_found_outside_assignments(frame, kind):
+    unseen = [made_up(i, "", *kind) for i in range(1000, 1040)]
+    texts = [f"{prose(i, 100)} token={made_up(i, '', *kind)}" for i in range(300)]
+    texts += [f"{prose(i, 50).capitalize()} {key} end." for i, key in enumerate(unseen)]
+    docs = frame(list(enumerate(texts)), DOCS)
+    rows = find_secrets(docs, learn_formats(rule_labelled_credentials(docs))).collect()
+    caught = {r.text[s.start : s.end] for r in rows if r.doc_id >= 300 for s in r.secrets}
+    assert caught <= set(unseen) and len(caught) >= 0.95 * len(unseen)
+
+
 def test_an_empty_table(frame):
     docs = frame([], DOCS)
     assert find_secrets(docs, learn_formats(rule_labelled_credentials(docs))).count() == 0
