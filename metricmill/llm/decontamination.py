@@ -1,6 +1,7 @@
 """Finding passages of evaluation benchmarks in training documents."""
 
 import math
+import pickle
 from collections import defaultdict
 from itertools import pairwise
 
@@ -8,15 +9,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from metricmill.llm import wu_manber
 from metricmill.llm.batches import chunked_udf, merge_spans, text_or_empty, unused_name, with_fields
+from metricmill.llm.task_files import SEGMENT_COLUMNS, read_segments, write_segments
 from metricmill.llm.words import ASCII_NON_ALPHANUMERIC, split_words
-from metricmill.sources.scratch import materialize
+from metricmill.sources.scratch import materialize, scratch_folder
 
 WINDOW_WORDS = 10
 # The benchmark text searched in one pass. Its tables take about 20 times as much memory.
@@ -47,8 +48,8 @@ def find_contamination(
     ``n_words``, ``n_hit`` (words inside any occurrence), ``hit_spans`` (those words as ranges with
     an exclusive end) and ``item_ids`` (the items found, as sorted strings).
 
-    The documents are never shuffled. The benchmark is measured and sent to the tasks in shares of
-    about ``pass_bytes``, each of which takes one pass over the documents.
+    The documents are never shuffled. Tasks index the benchmark in shares of about ``pass_bytes``
+    and store the tables in the shared folder. Each share takes one pass over the documents.
 
     Null and empty texts have no words on either side, and long ones are searched whole. Repeated
     documents stay. An item id counts once however often it is listed, and a null one reads as the
@@ -79,16 +80,28 @@ def _search(
     ).distinct()
     (size,) = items.agg(F.sum(F.octet_length("item_id") + F.octet_length("text"))).first()
     passes = math.ceil((size or 1) / pass_bytes)
+    folder = scratch_folder(docs.sparkSession)
+
+    def store_index(share: pa.Table) -> pa.Table:
+        content = pickle.dumps(_index_items(share, window))
+        return pa.Table.from_batches(list(write_segments(folder, ".index", [(content, {})])))
+
+    # An item without words matches nothing, and gives an empty benchmark its one share.
+    blank = docs.sparkSession.range(1).select(F.lit("").alias("item_id"), F.lit("").alias("text"))
+    places = (
+        items.union(blank)
+        .withColumn("share", F.pmod(F.xxhash64("item_id", "text"), passes))
+        .repartition(passes, "share")
+        .groupBy("share")
+        .applyInArrow(store_index, SEGMENT_COLUMNS)
+        .collect()
+    )
 
     findings = unused_name()
     searched = docs.withColumn(findings, F.lit(None).cast(from_arrow_type(_FINDINGS)))
-    for number in range(passes):
-        share = items.where(F.pmod(F.xxhash64("item_id", "text"), passes) == number).toArrow()
-        index = docs.sparkSession.sparkContext.broadcast(_index_items(share, window))
-        searched = searched.withColumn(findings, _add_findings(index, text, findings))
-        if number < passes - 1:
-            searched = materialize(searched)
-            index.unpersist()
+    for number, place in enumerate(places):
+        found = _add_findings(folder, place.asDict(), text, findings)
+        searched = (materialize(searched) if number else searched).withColumn(findings, found)
     return searched, findings
 
 
@@ -115,11 +128,16 @@ def _index_items(items: pa.Table, window: int) -> dict:
     return {"vocabulary": encoded.dictionary, "groups": groups, "ids": items["item_id"].to_numpy()}
 
 
-def _add_findings(index: Broadcast, text: str, earlier: str) -> Column:
+def _add_findings(folder: str, place: dict, text: str, earlier: str) -> Column:
+    index = {}
+
     def search_chunk(texts: pa.Array, found_before: pa.Array) -> list[tuple]:
+        if not index:
+            ((content, _),) = read_segments(folder, [pa.RecordBatch.from_pylist([place])])
+            index.update(pickle.loads(content))
         words = split_words(texts, ASCII_NON_ALPHANUMERIC)
-        symbols = pc.index_in(words.values, index.value["vocabulary"]).fill_null(-1).to_numpy()
-        spans, item_ids = _occurrences(index.value, symbols, words.bounds)
+        symbols = pc.index_in(words.values, index["vocabulary"]).fill_null(-1).to_numpy()
+        spans, item_ids = _occurrences(index, symbols, words.bounds)
         for doc, before in enumerate(found_before.to_pylist()):
             if before and before["n_hit"]:
                 spans[doc] += [(span["start"], span["end"]) for span in before["hit_spans"]]

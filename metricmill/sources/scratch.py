@@ -58,6 +58,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """The address of a new folder for tasks' files. It lasts as long as a materialized table."""
+    folder = scratch_path(spark, "intermediate")
+    file_system, own_folder = resolve(spark, folder)
+    file_system.mkdirs(own_folder)
+    file_system.deleteOnExit(own_folder)
+    if scope := _scope.get():
+        scope.tables[folder] = spark
+    return file_system.makeQualified(own_folder).toString()
+
+
 @contextmanager
 def scratch_scope() -> Iterator[ScratchScope]:
     """Remove the tables that :func:`materialize` writes in a block, or in a decorated function.

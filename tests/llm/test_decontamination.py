@@ -1,8 +1,9 @@
 import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
-from metricmill.llm import sql, wu_manber
+from metricmill.llm import decontamination, sql, wu_manber
 from metricmill.llm.decontamination import drop_contaminated, find_contamination
 from metricmill.llm.queries import benchmark_overlap
 from tests.llm.support import DOCS, assert_matches_sql, by_id, prose
@@ -47,6 +48,20 @@ def test_clean_rows_stay_as_they_are_and_are_searched_once(frame):
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
+def test_the_benchmark_is_indexed_by_tasks(frame, monkeypatch):
+    split_words = decontamination.split_words
+
+    def split_in_a_task(*arguments):
+        if TaskContext.get() is None:
+            raise RuntimeError("items were read outside a task")
+        return split_words(*arguments)
+
+    monkeypatch.setattr(decontamination, "split_words", split_in_a_task)
+    benchmark = frame([(1, TWELVE), (2, "two three")], ITEMS)
+    found = find_contamination(frame([(1, TWELVE)], DOCS), benchmark, pass_bytes=40)
+    assert rows_of(found, "n_hit") == [(12,)] and found.first().item_ids == ["1", "2"]
+
+
 def test_empty_tables(frame):
     docs = frame([(1, TWELVE)], DOCS)
     assert rows_of(find_contamination(docs, frame([], ITEMS)), "n_words", "n_hit") == [(12, 0)]
