@@ -110,6 +110,7 @@ def find_secrets(
     formats: Mapping[str, Automaton],
     min_bits: float = MIN_EVIDENCE_BITS,
     text: str = "text",
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``secrets``: each text's spans (``kind``, ``start``, ``end``, ``bits``) in code points.
 
@@ -119,11 +120,14 @@ def find_secrets(
     have. For a key-like token it is also enough to beat random characters by as much. Spans of
     different kinds may overlap, and are ordered by start and then as in ``KINDS``.
 
+    An ``assign`` span covers the assigned value. With ``whole_matches`` it starts at the name that
+    the value is assigned to; the least length still applies to the value alone.
+
     One pass counts the ordinary tokens. Texts are then scanned whole, without a shuffle: null and
     empty ones have no spans, repeated rows stay, and an empty table gives an empty one. A
     ``secrets`` column is replaced.
     """
-    scan_all = _scanner(docs, formats, min_bits, text)
+    scan_all = _scanner(docs, formats, min_bits, text, whole_matches)
     return docs.withColumn("secrets", chunked_udf(scan_all, _SPANS)(text_or_empty(text)))
 
 
@@ -203,7 +207,11 @@ def _learn_background(docs: DataFrame, text: str) -> Background:
 
 
 def _scanner(
-    docs: DataFrame, formats: Mapping[str, Automaton], min_bits: float, text: str
+    docs: DataFrame,
+    formats: Mapping[str, Automaton],
+    min_bits: float,
+    text: str,
+    whole_matches: bool = False,
 ) -> Callable[[pa.Array], list[list[Span]]]:
     """A function for tasks that gives the ordered spans of each text."""
     background = _learn_background(docs, text) if formats else None
@@ -213,7 +221,7 @@ def _scanner(
     trace = f"{_ANY_TRACE}|{token}" if any(map(_is_plain, formats)) else _ANY_TRACE
 
     def scan(content: str) -> list[Span]:
-        spans = list(_rule_spans(content))
+        spans = list(_rule_spans(content, whole_matches))
         for match in re.finditer(token, content) if formats else ():
             shape = shape_of(match[0].rstrip("."))
             if (bits := _evidence(shape, formats, background)) >= min_bits:
@@ -223,10 +231,11 @@ def _scanner(
     return lambda texts: [*map(scan, _worth_reading(texts, trace))]
 
 
-def _rule_spans(content: str) -> Iterator[Span]:
+def _rule_spans(content: str, whole_matches: bool = False) -> Iterator[Span]:
+    group = 0 if whole_matches else "secret"
     for kind, (pattern, least) in RULES.items():
-        spans = (match.span("secret") for match in re.finditer(pattern, content))
-        yield from ((kind, start, end, None) for start, end in spans if end - start >= least)
+        found = (match for match in re.finditer(pattern, content) if len(match["secret"]) >= least)
+        yield from ((kind, *match.span(group), None) for match in found)
 
 
 def _is_plain(name: str) -> bool:

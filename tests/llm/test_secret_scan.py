@@ -28,13 +28,14 @@ def made_up(seed: int, prefix: str, alphabet: str, length: int) -> str:
     return prefix + "".join(random.Random(seed).choices(alphabet, k=length))
 
 
-def literal_rule_spans(text: str) -> list[tuple[str, int, int]]:
+def literal_rule_spans(text: str, whole: bool = False) -> list[tuple[str, int, int]]:
     rules = [
         ("assign", re.finditer(ASSIGNMENT, text, re.I | re.A), 2, 8),
         ("access", re.finditer("AKIA[A-Z0-9]+", text), 0, 16),
         ("hex", re.finditer("[0-9a-f]+", text), 0, 32),
     ]
-    spans = [(k, *m.span(g)) for k, found, g, least in rules for m in found if len(m[g]) >= least]
+    kept = [(k, m, g) for k, found, g, least in rules for m in found if len(m[g]) >= least]
+    spans = [(k, *m.span(0 if whole else g)) for k, m, g in kept]
     return sorted(spans, key=lambda span: span[1])
 
 
@@ -124,11 +125,29 @@ def test_an_empty_table(frame):
     assert find_secrets(docs, learn_formats(rule_labelled_credentials(docs))).count() == 0
 
 
+def test_the_query_reports_an_assignment_from_its_name_on(spark, frame, tmp_path):
+    cases = [
+        (f'😀 token = "{made_up(1, "", HEX, 40)}"', "assign:2:51,hex:11:51"),
+        (f"API_KEY:{made_up(2, 'AKIA', ascii_uppercase, 12)}", "assign:0:24,access:8:24"),
+        ("password=abcdefg my_passwd=abcdefgh", "assign:20:35"),
+        (None, ""),
+    ]
+    docs = frame([(i, text) for i, (text, _) in enumerate(cases)], DOCS)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(secret_spans(spark, str(tmp_path)))
+    for i, (_, base) in enumerate(cases):
+        row = found[i]
+        assert ",".join(span for span in row.spans.split(",") if "format" not in span) == base
+        assert row.base_sha256 == hashlib.sha256(base.encode()).hexdigest()
+        assert all(row[f"n_{kind}"] == base.count(kind) for kind in ("assign", "access", "hex"))
+
+
 def test_the_query_keeps_the_rule_spans_and_adds_its_own(spark, sample_dir):
     found = by_id(secret_spans(spark, sample_dir))
     for doc in sample_rows(sample_dir, "documents"):
         row = found[doc["doc_id"]]
-        base = ",".join(":".join(map(str, span)) for span in literal_rule_spans(doc["text"]))
+        expected = literal_rule_spans(doc["text"], whole=True)
+        base = ",".join(":".join(map(str, span)) for span in expected)
         assert row.base_sha256 == hashlib.sha256(base.encode()).hexdigest()
         assert (row.n_assign, row.n_hex) == (base.count("assign"), base.count("hex"))
         assert ",".join(span for span in row.spans.split(",") if "format" not in span) == base
