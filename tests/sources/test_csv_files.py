@@ -3,6 +3,7 @@ from decimal import Decimal
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from metricmill.sources import schemas
 from metricmill.sources.csv_files import (
@@ -36,6 +37,18 @@ def test_odd_rows_survive_a_round_trip(spark, awkward_dir, tmp_path, name, separ
     assert_matches_sql(read_back, f"SELECT * FROM {name}", awkward_dir)
 
 
+def test_a_large_partition_with_line_breaks_is_read_back_by_several_tasks(spark, tmp_path):
+    csv, folder, note = CsvFormat(multiline=True), str(tmp_path / "export"), 'a,\n"b"'
+    rows = spark.range(1_000_000, 2_100_000, numPartitions=1).withColumn("note", F.lit(note))
+    write_csv(rows, folder, csv)
+    by_task = read_csv(spark, folder, rows.schema, csv).groupBy(F.spark_partition_id(), "note")
+    tasks = by_task.agg(F.count("*").alias("n"), F.sum("id").alias("total")).collect()
+    assert max(task.n for task in tasks) <= 600_000
+    assert sum(task.n for task in tasks) == 1_100_000
+    assert sum(task.total for task in tasks) == sum(range(1_000_000, 2_100_000))
+    assert {task.note for task in tasks} == {note}
+
+
 def test_integers_written_as_floats_keep_all_digits(spark, file_with):
     header = ";".join(schemas.USERS.names)
     path = file_with(header, '9007199254740993.0;NA;"";"";1.0;;-5')
