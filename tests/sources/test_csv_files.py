@@ -84,3 +84,13 @@ def test_inferred_times_are_wall_clock_times(spark, file_with):
     rows = read_csv_inferred(spark, path)
     assert [kind for _, kind in rows.dtypes] == ["bigint", "double", "timestamp_ntz", "string"]
     assert rows_of(rows)[0] == (1, 0.5, at("2024-03-10 02:30"), "a")
+
+
+def test_types_are_inferred_from_every_bounded_file_of_a_large_export(spark, tmp_path):
+    csv, folder = CsvFormat(multiline=True), str(tmp_path / "export")
+    share = F.when(F.col("id") == 599_999, "0.5").otherwise("1")
+    write_csv(spark.range(600_000, numPartitions=1).withColumn("share", share), folder, csv)
+    rows = read_csv_inferred(spark, folder, csv)
+    assert rows.dtypes == [("id", "int"), ("share", "double")]
+    files = rows.groupBy(F.input_file_name()).agg(F.count("*"), F.sum("share")).collect()
+    assert sorted(file[1:] for file in files) == [(100_000, 99_999.5), (500_000, 500_000.0)]
